@@ -73,6 +73,13 @@ def pending_hours(calendar: DataFrame, prices: DataFrame, blacklist: DataFrame)
     return missing_hours(calendar, prices.select("datetime").union(blacklist.select("datetime")))
 
 
+def mark_new_hours(rows: DataFrame, before: DataFrame) -> DataFrame:
+    """Add ``is_new``: whether a row's datetime is absent from ``before``."""
+    known = distinct_periods(before).withColumn("is_new", F.lit(False))
+    marked = rows.join(F.broadcast(known), "datetime", "left").fillna({"is_new": True})
+    return marked.select(*rows.columns, "is_new")
+
+
 def hour_ledger(calendar: DataFrame, prices: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Each calendar hour as 'stored', 'blacklisted' or 'pending', with its number of rows."""
     stored = prices.groupBy("datetime").agg(F.count("*").alias("quote_count"))

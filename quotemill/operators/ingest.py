@@ -32,7 +32,6 @@ class Delivery:
     entries: DataFrame
     quoted_hours: frozenset[int]
     empty_hours: frozenset[int]
-    rejected_count: int
 
 
 def receive(store: PriceStore, snapshots: DataFrame) -> Delivery:
@@ -58,10 +57,25 @@ def receive(store: PriceStore, snapshots: DataFrame) -> Delivery:
         entries,
         frozenset(hour.hour_epoch for hour in hours if hour.quoted),
         frozenset(hour.hour_epoch for hour in hours if hour.answered and not hour.quoted),
-        rejected_count,
     )
 
 
+def receive_pending(
+    store: PriceStore, snapshots: DataFrame, now: Moment, origin: Moment = ORIGIN
+) -> Delivery:
+    """Receive the payloads of the due hours that are neither stored nor blacklisted."""
+    calendar = hourly_calendar(store.spark, now, origin)
+    pending = pending_hours(calendar, store.prices.read(), store.blacklist.read())
+    return receive(store, at_hours(snapshots, pending))
+
+
+def blacklist_empty_hours(store: PriceStore, delivery: Delivery) -> None:
+    """Record the hours that were answered without a usable quote, so that none is fetched again."""
+    if delivery.empty_hours:
+        store.blacklist.append(hours_frame(store.spark, delivery.empty_hours))
+        log.info("Blacklisted %d empty hours", len(delivery.empty_hours))
+
+
 def bootstrap_store(
     store: PriceStore, snapshots: DataFrame, mappings: DataFrame, origin: Moment = ORIGIN
 ) -> None:
@@ -85,10 +99,7 @@ def catch_up(
     """
     if writes < 1:
         raise ValueError(f"An update needs at least one write: {writes}")
-    calendar = hourly_calendar(store.spark, now, origin)
-    pending = pending_hours(calendar, store.prices.read(), store.blacklist.read())
-    delivery = receive(store, at_hours(snapshots, pending))
-
+    delivery = receive_pending(store, snapshots, now, origin)
     hours = sorted(delivery.quoted_hours)
     per_write = max(1, math.ceil(len(hours) / writes))
     for start in range(0, len(hours), per_write):
@@ -96,9 +107,7 @@ def catch_up(
         entries = delivery.entries.where(F.col("hour_epoch").between(share[0], share[-1]))
         store.prices.append(payloads.first_quotes(entries))
         yield share
-    if delivery.empty_hours:
-        store.blacklist.append(hours_frame(store.spark, delivery.empty_hours))
-        log.info("Blacklisted %d empty hours", len(delivery.empty_hours))
+    blacklist_empty_hours(store, delivery)
 
 
 def incremental_update(

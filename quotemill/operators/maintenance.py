@@ -9,18 +9,22 @@ from quotemill import schemas
 from quotemill.schemas import QUOTE_KEY, QUOTE_MEASURES
 from quotemill.session import materialize
 from quotemill.sources.payloads import drop_incomplete_quotes, is_complete
+from quotemill.sources.store import PriceStore
 from quotemill.sources.table import Table, days_of
 
 
-def compact_prices(prices: Table) -> DataFrame:
-    """Store each quote once, by day and ordered by item and time, and return the new table.
+def compact_store(store: PriceStore) -> Table:
+    """Store each quote and blacklisted hour once; the quotes by day, ordered by item and time.
 
-    The new files also record in ``copy_count`` how often each row stood in the old ones.
+    The new files also record in ``copy_count`` how often each quote stood in the old ones. The
+    price table is returned with that column in its schema.
     """
+    prices = store.prices
     counted = prices.read().groupBy(prices.schema.names).agg(F.count("*").alias("copy_count"))
     compacted = replace(prices, schema=schemas.record(prices.schema, copy_count=schemas.LONG))
     compacted.overwrite(counted)
-    return compacted.read(with_day=True).select(*prices.schema.names, "utc_day", "copy_count")
+    store.blacklist.overwrite(store.blacklist.read().distinct())
+    return compacted
 
 
 def merge_legacy_prices(prices: Table, legacy: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def merge_legacy_prices(prices: Table, legacy: DataFrame) -> DataFrame:
         .agg(*[F.min_by(measure, "row_id").alias(measure) for measure in QUOTE_MEASURES])
     )
     stored = (
-        prices.read(set(days_of(offered)))
+        prices.read(days_of(offered))
         .join(offered, QUOTE_KEY, "left_semi")
         .groupBy(QUOTE_KEY)
         .agg(F.bool_and(is_complete()).alias("complete"))

@@ -25,20 +25,26 @@ class PriceRollup:
         self.n_hours = n_hours
         self.table = Table(spark, f"{folder}/prices_{n_hours}h", _BUCKETS, by_day=True)
 
-    def merge(self, quotes: DataFrame) -> None:
+    def follow(self, prices: Table) -> None:
+        """Merge whatever has been written to ``prices`` since the last call."""
+        included, current = self.table.version().progress, prices.version().number
+        if included < current:
+            self.merge(prices.written_after(included), progress=current)
+
+    def merge(self, quotes: DataFrame, progress: int = 0) -> None:
         """Count the ``quotes`` that aren't counted yet. Only their days are read and rewritten."""
         arriving = self._as_buckets(quotes).distinct()
         if not self.table.exists():
-            self.table.overwrite(_add_up(arriving))
+            self.table.overwrite(_add_up(arriving), progress)
             return
-        days = set(days_of(quotes))
+        days = days_of(quotes)
         if not days:
             return
         stored = self.table.read(days)
         counted = stored.select(*QUOTE_KEY, F.col("hours").alias("counted"))
         unseen = F.coalesce("counted", F.lit(0)).bitwiseAND(F.col("hours")) == 0
         fresh = arriving.join(counted, QUOTE_KEY, "left").where(unseen).drop("counted")
-        self.table.replace_days(_add_up(stored.unionByName(fresh)), days)
+        self.table.replace_days(_add_up(stored.unionByName(fresh)), days, progress)
 
     def read(self) -> DataFrame:
         """Each bucket's mean price and margin, total volume and number of quotes."""

@@ -20,6 +20,7 @@ LONG = LongType()
 DOUBLE = DoubleType()
 STRING = StringType()
 TIMESTAMP = TimestampType()
+CURVE = ArrayType(DOUBLE)
 
 
 def record(*bases: StructType, **columns: DataType) -> StructType:
@@ -54,5 +55,5 @@ SLICE_REQUESTS = record(
     request_id=LONG, item_ids=ArrayType(LONG), start_date=TIMESTAMP, end_date=TIMESTAMP
 )
 
-CENTROIDS = record(centroid_id=LONG, series=ArrayType(DOUBLE))
+CENTROIDS = record(centroid_id=LONG, series=CURVE)
 FORECASTS = record(item_id=LONG, name=STRING, step=INT, datetime=TIMESTAMP, predicted=DOUBLE)

@@ -13,9 +13,17 @@ class Folder:
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        return self._files.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        """Whether anything lies at the path."""
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The folder's entries in sorted order; none if the folder is absent."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         entries = self._files.listStatus(self._path)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))

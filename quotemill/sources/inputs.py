@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotemill import schemas
+from quotemill.session import work_folder
+from quotemill.sources.store import PriceStore
+
+# The moment that jobs take as "now" unless they are given one, so that a run can be repeated.
+EXPORTED_AT = "2022-06-04 12:30"
 
 
 @dataclass(frozen=True)
@@ -62,5 +67,16 @@ class Inputs:
         """The curves from which clustering starts."""
         return self._scan("start_centroids", schemas.CENTROIDS)
 
+    def as_store(self, workdir: str | None = None) -> PriceStore:
+        """The store in ``workdir``. A new one starts from these prices, catalog and blacklist.
+
+        They are read in place and never changed. One that is absent starts empty.
+        """
+        store = PriceStore(self.spark, work_folder(self.spark, workdir))
+        store.catalog.adopt(self.path("item_catalog"))
+        store.blacklist.adopt(self.path("hour_blacklist"))
+        store.prices.adopt(self.path("hourly_prices"))
+        return store
+
     def _scan(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))

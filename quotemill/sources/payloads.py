@@ -1,5 +1,6 @@
 """Turn the price service's raw JSON answers into typed rows. A bad answer never stops a job."""
 
+import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -68,7 +69,7 @@ def snapshot_entries(payloads: DataFrame) -> DataFrame:
 
 def is_complete() -> Column:
     """Whether a row names its item and has all four measures."""
-    return reduce(Column.__and__, [F.isnotnull(name) for name in ["item_id", *QUOTE_MEASURES]])
+    return reduce(operator.and_, [F.isnotnull(name) for name in ["item_id", *QUOTE_MEASURES]])
 
 
 def drop_incomplete_quotes(quotes: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def parse_snapshots(payloads: DataFrame) -> DataFrame:
 
 def rejected_payloads(entries: DataFrame) -> DataFrame:
     """The failed fetches among ``entries``, in the form of the quarantine table."""
-    rejected = entries.where(F.col("fault").isNotNull()).withColumnRenamed("fault", "status")
+    rejected = entries.where(F.col("fault").isNotNull()).withColumn("status", F.col("fault"))
     return rejected.select(schemas.REJECTED_PAYLOADS.names)
 
 
@@ -107,14 +108,10 @@ def snapshot_verdicts(entries: DataFrame) -> DataFrame:
     """
     complete_count = F.count_if(is_complete())
     status = F.coalesce("fault", F.when(complete_count > 0, "ok").otherwise("empty"))
-    return (
-        entries.groupBy("snapshot_id", "datetime", "fault")
-        .agg(
-            status.alias("status"),
-            F.count("key").alias("entry_count"),
-            complete_count.alias("complete_count"),
-        )
-        .drop("fault")
+    return entries.groupBy(*schemas.SNAPSHOT_PAYLOADS.names, "datetime", "fault").agg(
+        status.alias("status"),
+        F.count("key").alias("entry_count"),
+        complete_count.alias("complete_count"),
     )
 
 

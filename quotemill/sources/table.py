@@ -41,9 +41,9 @@ class Version:
     progress: int = 0
 
 
-def days_of(rows: DataFrame) -> list[date]:
+def days_of(rows: DataFrame) -> set[date]:
     """The UTC days on which ``rows`` have a ``datetime``: 366 per year of history at most."""
-    return [day for (day,) in rows.select(utc_day("datetime")).distinct().collect()]
+    return {day for (day,) in rows.select(utc_day("datetime")).distinct().collect()}
 
 
 def _day_of_folder(folder: str) -> date:
@@ -82,13 +82,16 @@ class Table:
 
     def written_after(self, number: int) -> DataFrame:
         """The rows in force that were written after version ``number``."""
+        if number == 0:
+            return self.read()
         folders = [folder for folder, added in self.version().folders.items() if added > number]
         return self._scan(folders).select(self.schema.names)
 
     def adopt(self, parquet_path: str) -> None:
-        """Start an absent table from existing Parquet data, without copying or changing it."""
-        if not self.exists():
-            self._publish(Version(number=1, adopted=parquet_path))
+        """Start an absent table from the Parquet data at a path, if any, without copying it."""
+        source = Folder(self.spark, parquet_path)
+        if not self.exists() and source.exists():
+            self._publish(Version(number=1, adopted=source.address()))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
@@ -98,23 +101,23 @@ class Table:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         self._commit(Version(self.version().number, progress=progress), self._write(rows))
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[date], progress: int = 0) -> None:
         """Make ``rows`` the content of ``days``, and leave the other days' files alone."""
         version = self.version()
         if version.adopted:
             # Adopted data has no day folders, so the first such change moves all of it in.
             others = self.read(with_day=True).where(~F.col(DAY).isin(list(days))).drop(DAY)
-            self.overwrite(others.unionByName(rows.select(self.schema.names)))
+            self.overwrite(others.unionByName(rows.select(self.schema.names)), progress)
             return
         kept = {f: added for f, added in version.folders.items() if _day_of_folder(f) not in days}
-        self._commit(replace(version, folders=kept), self._write(rows))
+        self._commit(replace(version, folders=kept, progress=progress), self._write(rows))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows``, one per ``key``, in place of the rows that have their keys."""
         rows = materialize(rows.select(self.schema.names))
         if rows.isEmpty():
             return
-        days = set(days_of(rows)) if self.by_day else None
+        days = days_of(rows) if self.by_day else None
         merged = self.read(days).join(rows, list(key), "left_anti").unionByName(rows)
         if self.by_day:
             self.replace_days(merged, days)
@@ -123,8 +126,9 @@ class Table:
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add those of ``rows`` whose ``key`` isn't stored yet, so that a retry adds nothing."""
+        rows = materialize(rows.select(self.schema.names))
         if self.exists():
-            stored = self.read(set(days_of(rows)) if self.by_day else None)
+            stored = self.read(days_of(rows) if self.by_day else None)
             rows = materialize(rows.join(stored, list(key), "left_anti"))
         if not rows.isEmpty():
             self.append(rows)
