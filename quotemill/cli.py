@@ -1,9 +1,13 @@
-"""Run a job from the command line. Its keyword arguments become options."""
+"""Run a job from the command line.
+
+Its keyword arguments become options. ``--now`` defaults to the clock, as a scheduled run needs.
+"""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -22,6 +26,39 @@ from quotemill.session import build_session
 
 Job = Callable[..., DataFrame]
 
+_OPTION_HELP = {
+    "averaging_steps": "centroid updates in each iteration",
+    "bins": "bins per item",
+    "cluster": "the one cluster to return",
+    "column": "a column of the clean panel",
+    "count": "neighbors per item",
+    "counts": "the cluster counts to try",
+    "coverage": "the share of the market's hours that an item needs",
+    "coverage_percents": "the coverage settings to try",
+    "deliveries": "in how many parts the archive is landed",
+    "horizon": "steps that each fold forecasts",
+    "item_id": "the one item to return",
+    "iterations": "how often to label and average at most",
+    "k": "the number of clusters",
+    "lookback": "steps that the baseline averages",
+    "lookbacks": "the lookbacks to try",
+    "max_passes": "how often to test for spikes at most",
+    "min_traded": "the mean hourly traded value that a liquid item exceeds",
+    "min_train": "steps before the first fold",
+    "n": "rows to return",
+    "n_hours": "the width of a time bucket",
+    "now": "the current time; the day before it is held back",
+    "origin": "the first hour of the calendar",
+    "restart_after_hours": "how much later the second run takes place",
+    "seed": "picks one of the repeatable draws",
+    "size": "items to draw",
+    "statement": "Spark SQL over prices, items and blacklist",
+    "threshold": "the z-score above which a change is a spike",
+    "thresholds": "the liquidity thresholds to try",
+    "update": "whether to load the pending hours",
+    "workdir": "where tables are kept; else a new folder under spark.checkpoint.dir",
+}
+
 
 def jobs() -> dict[str, Job]:
     """Every job by name: the public functions of the job modules."""
@@ -37,7 +74,11 @@ def jobs() -> dict[str, Job]:
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
-    note = "default: %(default).60s"
+    if parameter.name == "now":
+        default = datetime.now(UTC).isoformat(timespec="minutes")
+    note = _OPTION_HELP.get(parameter.name, "")
+    if default is not None:
+        note += " (default: %(default).40s)"
     if isinstance(default, bool):
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=note)
         return
@@ -49,7 +90,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="quotemill", description="Jobs over hourly market quotes.")
+    parser = argparse.ArgumentParser("quotemill", description="Jobs over hourly market quotes.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():
         summary = inspect.getdoc(job)

@@ -26,7 +26,7 @@ def volume() -> Column:
 
 
 def traded_value() -> Column:
-    """The money that changed hands on the high side, which is what liquidity is judged by."""
+    """The money that changed hands on the high side, which is the measure of liquidity."""
     return F.col("avg_high_price") * F.col("high_price_volume")
 
 

@@ -29,7 +29,9 @@ def _stacks(pairs: Sequence[Pair]) -> Iterator[tuple[list[int], np.ndarray, np.n
             yield stack, np.stack(lefts, axis=1), np.stack(rights, axis=1)
 
 
-def _least_costs(left: np.ndarray, right: np.ndarray, moves: np.ndarray | None = None) -> np.ndarray:
+def _least_costs(
+    left: np.ndarray, right: np.ndarray, moves: np.ndarray | None = None
+) -> np.ndarray:
     """The cheapest path's cost for each column pair.
 
     A cell depends only on the two anti-diagonals before its own, so a whole diagonal is one array
@@ -50,7 +52,8 @@ def _least_costs(left: np.ndarray, right: np.ndarray, moves: np.ndarray | None =
             np.less_equal(in_right, in_left, out=moves[1, diagonal, low:high])
         np.minimum(best, in_both, out=best)
         shift = m - 1 - diagonal
-        gap = np.subtract(left[low:high], flipped[low + shift : high + shift], out=scratch[low:high])
+        facing = flipped[low + shift : high + shift]
+        gap = np.subtract(left[low:high], facing, out=scratch[low:high])
         best += np.square(gap, out=gap)
         older, last, current = last, current, older
     return last[n]

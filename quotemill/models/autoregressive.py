@@ -22,7 +22,6 @@ from quotemill.models.histories import by_fold_and_step, price_histories
 from quotemill.models.network import Network
 from quotemill.operators.backtest import Folds, forecast_vs_actual
 from quotemill.operators.explore import SEED
-from quotemill.session import ship_package
 
 # The columns of a forecast, and the quantile of the sampled prices that each one holds.
 QUANTILES = {"predicted_low": 0.1, "predicted": 0.5, "predicted_high": 0.9}
@@ -47,11 +46,14 @@ class Autoregression:
     seed: int = SEED
 
 
-def _gapless(prices: np.ndarray, length: int) -> np.ndarray | None:
-    """``prices`` with gaps interpolated and the start extended to at least ``length`` points."""
+def _gapless(prices: np.ndarray, length: int) -> np.ndarray:
+    """``prices`` with gaps interpolated and the start extended to at least ``length`` points.
+
+    Without any price the result is all NaN, which carries through to a null forecast.
+    """
     observed = np.flatnonzero(~np.isnan(prices))
     if not len(observed):
-        return None
+        return np.full(length, np.nan)
     positions = np.arange(min(0, len(prices) - length), len(prices))
     return np.interp(positions, observed, prices[observed])
 
@@ -104,14 +106,14 @@ def _run_epoch(shards: DataFrame, network: Network, epoch: int, model: Autoregre
     return Network(network.widths, weights.round(7)) if averaged else network
 
 
-def train_network(histories: DataFrame, cut: int, model: Autoregression = Autoregression()) -> Network:
+def train_network(histories: DataFrame, cut: int, model: Autoregression) -> Network:
     """Learn one network from the first ``cut`` prices of every item."""
     shard_count = max(_MIN_SHARDS, math.ceil(histories.count() / _SHARD_ITEMS))
     shards = (
         histories.withColumn("prices", F.slice("prices", 1, cut))
         .where(F.array_min("prices") < F.array_max("prices"))
         .withColumn("shard", F.pmod(F.hash("item_id"), F.lit(shard_count)))
-        .repartitionById(shard_count, "shard")
+        .repartitionById(min(shard_count, histories.rdd.getNumPartitions()), "shard")
     )
     network = Network.random(model.context, model.hidden, model.seed)
     for epoch in range(model.epochs):
@@ -119,15 +121,17 @@ def train_network(histories: DataFrame, cut: int, model: Autoregression = Autore
     return network
 
 
-def _sample_paths(network: Network, context: np.ndarray, noise: np.ndarray) -> np.ndarray:
-    """Continue ``context`` once per row of ``noise``, by as many steps as that has columns."""
-    paths = np.hstack([np.tile(context, (len(noise), 1)), np.empty_like(noise)])
-    for step, draws in enumerate(noise.T):
-        recent = paths[:, step : step + len(context)]
+def _sample_paths(network: Network, contexts: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """Continue every context once per row of ``noise``. The axes are context, path and step."""
+    length = contexts.shape[1]
+    draws = np.tile(noise, (len(contexts), 1))
+    paths = np.hstack([contexts.repeat(len(noise), axis=0), np.empty_like(draws)])
+    for step, draw in enumerate(draws.T):
+        recent = paths[:, step : step + length]
         origin, unit = _frame_of(recent)
         center, scale = network.predict(_rescale(recent, origin, unit))
-        paths[:, step + len(context)] = origin[:, 0] + unit[:, 0] * (center + scale * draws)
-    return paths[:, len(context) :]
+        paths[:, step + length] = origin[:, 0] + unit[:, 0] * (center + scale * draw)
+    return paths[:, length:].reshape(len(contexts), *noise.shape)
 
 
 def backtest_autoregressive(folds: Folds, model: Autoregression = Autoregression()) -> DataFrame:
@@ -135,25 +139,22 @@ def backtest_autoregressive(folds: Folds, model: Autoregression = Autoregression
 
     They are null for an item without a price before the cut.
     """
-    ship_package(folds.panel.sparkSession)
     histories, cuts, horizon = price_histories(folds), folds.cuts, folds.sizes.horizon
     network = train_network(histories, cuts.start, model)
     # Each path has a mirror image, which steadies the median. All items share the same draws.
     draws = np.random.default_rng(model.seed).laplace(size=(model.paths // 2, horizon))
     noise = np.vstack([draws, -draws])
 
-    def quantiles_after(history: np.ndarray) -> np.ndarray:
-        known = _gapless(history, model.context)
-        if known is None:
-            return np.full((horizon, len(QUANTILES)), np.nan)
-        paths = _sample_paths(network, known[-model.context :], noise)
-        return np.quantile(paths, list(QUANTILES.values()), axis=0).T
+    def quantiles_of(prices: np.ndarray) -> np.ndarray:
+        contexts = [_gapless(prices[:cut], model.context)[-model.context :] for cut in cuts]
+        paths = _sample_paths(network, np.reshape(contexts, (-1, model.context)), noise)
+        return np.quantile(paths, list(QUANTILES.values()), axis=1).reshape(len(QUANTILES), -1).T
 
     @F.arrow_udf("array<array<double>>")
     def sampled_forecasts(batch: pa.Array) -> pa.Array:
-        cells = [quantiles_after(prices[:cut]) for prices in to_vectors(batch) for cut in cuts]
+        cells = np.vstack([quantiles_of(prices) for prices in to_vectors(batch)])
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(cuts) * horizon
-        return pa.ListArray.from_arrays(offsets, to_lists(np.reshape(cells, (-1, len(QUANTILES)))))
+        return pa.ListArray.from_arrays(offsets, to_lists(cells))
 
     rows = by_fold_and_step(histories.withColumn("forecasts", sampled_forecasts("prices")), folds)
     columns = {name: F.col("forecast")[index] for index, name in enumerate(QUANTILES)}

@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from quotemill.functions.clock import WEEK_HOURS, bucket_number
 from quotemill.operators.backtest import Folds
 from quotemill.operators.explore import SEED
+from quotemill.schemas import QUOTE_KEY
 from quotemill.session import materialize
 
 # Moves are limited to this size while learning, so that a few crashes don't dominate the loss.
 MOVE_LIMIT = 0.1
 # The weekly pattern is the mean over this many earlier examples at the same hour of the week.
 PATTERN_EXAMPLES = 8
-# Examples per task of the fit.
-_TASK_EXAMPLES = 25_000
+# The fit runs in at least this many tasks, each with at most about this many examples.
+_MIN_TASKS = 8
+_TASK_EXAMPLES = 1_000_000
 
 FEATURES = [
     "step",
@@ -98,9 +100,10 @@ def backtest_boosted_trees(
     training = examples.where((F.col("fold") < 0) & F.col("move").isNotNull())
     tested = examples.where(F.col("fold") >= 0)
 
-    if tasks := math.ceil(training.count() / _TASK_EXAMPLES) if folds.cuts else 0:
+    if folds.cuts and (example_count := training.count()):
         # Split points are sampled per partition, so a fixed layout makes the fit repeatable.
-        training = training.repartition(tasks, "item_id").sortWithinPartitions("item_id", "datetime")
+        tasks = max(_MIN_TASKS, math.ceil(example_count / _TASK_EXAMPLES))
+        training = training.repartition(tasks, "item_id").sortWithinPartitions(QUOTE_KEY)
         learner = GBTRegressor(
             labelCol="move",
             maxIter=trees,
@@ -113,4 +116,5 @@ def backtest_boosted_trees(
     else:
         tested = tested.withColumn("prediction", F.lit(0.0))
     predicted = (F.col("level") * (1 + F.col("prediction"))).alias("predicted")
-    return tested.select("item_id", "fold", "step", "datetime", predicted, F.col("price").alias("actual"))
+    actual = F.col("price").alias("actual")
+    return tested.select("item_id", "fold", "step", "datetime", predicted, actual)

@@ -23,7 +23,9 @@ def price_histories(folds: Folds) -> DataFrame:
 def by_fold_and_step(forecasts: DataFrame, folds: Folds) -> DataFrame:
     """Give each element of an item's ``forecasts`` array, ordered by fold and step, its own row."""
     horizon, position = folds.sizes.horizon, F.col("position")
-    return forecasts.select("item_id", F.posexplode_outer("forecasts").alias("position", "forecast")).select(
+    # A plain explode would make Spark compute the array twice, once only to skip empty ones.
+    elements = F.posexplode_outer("forecasts").alias("position", "forecast")
+    return forecasts.select("item_id", elements).select(
         "item_id",
         F.floor(position / horizon).cast("int").alias("fold"),
         (position % horizon).alias("step"),

@@ -13,7 +13,6 @@ from quotemill.functions.arrays import to_lists, to_vectors
 from quotemill.functions.clock import DAY_HOURS, WEEK_HOURS
 from quotemill.models.histories import by_fold_and_step, price_histories
 from quotemill.operators.backtest import Folds, forecast_vs_actual
-from quotemill.session import ship_package
 
 TREND_SEGMENTS = 25
 HARMONICS = 2
@@ -60,7 +59,6 @@ def _extrapolate(history: np.ndarray, regressors: np.ndarray) -> np.ndarray:
 
 def backtest_trend_seasonal(folds: Folds) -> DataFrame:
     """Predicted and actual price for every item, fold and step; null without an earlier price."""
-    ship_package(folds.panel.sparkSession)
     hours, cuts, horizon = np.array(folds.hours), folds.cuts, folds.sizes.horizon
 
     @F.arrow_udf("array<double>")

@@ -58,7 +58,8 @@ class Folds:
             end = cut + self.sizes.horizon
             positions = 0, max(0, cut - self.sizes.lookback), cut - 1, cut, end - 1
             train_rows, all_rows = self._rows_before[cut], self._rows_before[end]
-            rows.append((fold, *[self.hours[p] for p in positions], train_rows, all_rows - train_rows))
+            hours = [self.hours[position] for position in positions]
+            rows.append((fold, *hours, train_rows, all_rows - train_rows))
         schema = record(fold=INT, **dict.fromkeys(bounds, LONG), train_rows=LONG, test_rows=LONG)
         table = small_frame(self.panel.sparkSession, schema, rows)
         return table.withColumns({bound: bucket_time(F.col(bound)) for bound in bounds})
@@ -140,11 +141,11 @@ def mape_by_cluster(forecasts: DataFrame, labels: DataFrame) -> DataFrame:
 
 def lookback_sweep(folds: Folds, lookbacks: Sequence[int]) -> DataFrame:
     """The baseline's error per step for several lookbacks, from one pass over the same folds."""
-    step, fold = F.col("step"), Window.partitionBy("item_id", "fold")
+    step, price, fold = F.col("step"), F.col("price"), Window.partitionBy("item_id", "fold")
     trials = [
         F.struct(
             F.lit(lookback).alias("lookback"),
-            F.avg(F.when(step.between(-lookback, -1), F.col("price"))).over(fold).alias("predicted"),
+            F.avg(F.when(step.between(-lookback, -1), price)).over(fold).alias("predicted"),
         )
         for lookback in lookbacks
     ]
@@ -152,7 +153,7 @@ def lookback_sweep(folds: Folds, lookbacks: Sequence[int]) -> DataFrame:
         folds.rows(range(-max(lookbacks), folds.sizes.horizon))
         .withColumn("trials", F.array(*trials))
         .where(step >= 0)
-        .select("step", F.col("price").alias("actual"), F.inline("trials"))
+        .select("step", price.alias("actual"), F.inline("trials"))
     )
     return mape_by(forecasts, "lookback", "step")
 

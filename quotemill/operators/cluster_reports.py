@@ -42,7 +42,11 @@ def sample_per_cluster(labels: DataFrame, size: int = 7, seed: int = SEED) -> Da
 
 
 def cluster_member_series(
-    scaled: DataFrame, labels: DataFrame, cluster: int | None = None, size: int = 7, seed: int = SEED
+    scaled: DataFrame,
+    labels: DataFrame,
+    cluster: int | None = None,
+    size: int = 7,
+    seed: int = SEED,
 ) -> DataFrame:
     """The whole scaled series of a few members of one ``cluster``, or of each."""
     if cluster is not None:

@@ -9,24 +9,23 @@ costs far more per byte than Spark's partition sizes assume.
 """
 
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill import schemas
 from quotemill.functions import warping
 from quotemill.functions.arrays import small_frame, to_lists, to_vectors
 from quotemill.functions.measures import seeded_draw
 from quotemill.operators.distribute import spread
 from quotemill.operators.explore import SEED
 from quotemill.operators.reshape import series_vectors
-from quotemill.session import materialize, ship_package
+from quotemill.schemas import CENTROIDS, CURVE, DOUBLE, INT, LONG, record
+from quotemill.session import materialize, side_by_side
 
 # The curve of each cluster, by cluster number.
 Centroids = dict[int, np.ndarray]
@@ -35,12 +34,17 @@ Centroids = dict[int, np.ndarray]
 MAX_CLUSTERS = 256
 # Centroid points are rounded to this many decimals after each averaging step.
 CENTROID_DECIMALS = 6
+# In a large market a few borderline series always change cluster; this share counts as none.
+STABLE_SHARE = 0.005
 
 # Starting centroids are chosen by comparing outlines of this many points.
 _OUTLINE_POINTS = 48
 # One task adds up the partial sums of this many others.
 _REDUCE_FAN_IN = 64
 
+_SUMS = record(cluster=LONG, point=LONG, coarse=DOUBLE, fine=DOUBLE, pairs=DOUBLE)
+_SWEEP = record(k=INT, cluster=INT, item_count=LONG, inertia=DOUBLE, centroid=CURVE)
+
 
 @dataclass(frozen=True)
 class Effort:
@@ -48,7 +52,7 @@ class Effort:
 
     iterations: int = 5
     averaging_steps: int = 5
-    # Whether to stop as soon as an iteration moves no series to another cluster.
+    # Whether to stop once an iteration moves no more than STABLE_SHARE of the series.
     stop_when_stable: bool = True
 
 
@@ -69,12 +73,11 @@ def read_centroids(table: DataFrame) -> Centroids:
 
 def centroid_table(spark: SparkSession, centroids: Centroids) -> DataFrame:
     """The inverse of :func:`read_centroids`."""
-    return small_frame(spark, schemas.CENTROIDS, list(centroids.items()))
+    return small_frame(spark, CENTROIDS, list(centroids.items()))
 
 
 def _to_centroids(series: DataFrame, centroids: Centroids) -> Column:
     """A row's ``distance`` and ``cluster`` for every centroid, as an array of structs."""
-    ship_package(series.sparkSession)
     curves = list(centroids.values())
 
     @F.arrow_udf("array<double>")
@@ -99,7 +102,7 @@ def dtw_assign(series: DataFrame, centroids: Centroids) -> DataFrame:
 
 
 def cluster_key(scaled: DataFrame, centroids: Centroids) -> DataFrame:
-    """The cluster of every item of a standardized panel, computed once for the joins that follow."""
+    """Each item's cluster from a standardized panel, computed once for the joins that follow."""
     labeled = dtw_assign(spread(series_vectors(scaled)), centroids)
     return materialize(labeled.select("item_id", "name", "cluster", "distance"))
 
@@ -110,18 +113,17 @@ def _aligned_sums(batch: pa.RecordBatch, centroids: Centroids) -> Iterator[pa.Re
     Each value is split into a coarse and a fine part on fixed binary grids. Such parts add up
     without rounding, so the totals are the same however the series are ordered or partitioned.
     """
-    series, labels = to_vectors(batch["series"]), batch["cluster"].to_numpy()
-    for cluster in np.unique(labels):
-        centroid = centroids[cluster]
-        members = [series[index] for index in np.flatnonzero(labels == cluster)]
-        sums = np.zeros((3, len(centroid)))
-        for index, own, paired in warping.alignments([(member, centroid) for member in members]):
-            values = members[index][own]
-            coarse = np.rint(values * 2.0**20) / 2.0**20
-            fine = np.rint((values - coarse) * 2.0**46) / 2.0**46
-            sums += [np.bincount(paired, weights) for weights in (coarse, fine, None)]
-        keys = [np.full(len(centroid), cluster), np.arange(len(centroid))]
-        yield pa.record_batch([*keys, *sums], ["cluster", "point", "coarse", "fine", "pairs"])
+    series, labels = to_vectors(batch["series"]), batch["cluster"].to_pylist()
+    pairs = [(member, centroids[cluster]) for member, cluster in zip(series, labels, strict=True)]
+    sums = {cluster: np.zeros((3, len(centroids[cluster]))) for cluster in set(labels)}
+    for index, own, paired in warping.alignments(pairs):
+        values = series[index][own]
+        coarse = np.rint(values * 2.0**20) / 2.0**20
+        fine = np.rint((values - coarse) * 2.0**46) / 2.0**46
+        sums[labels[index]] += [np.bincount(paired, weights) for weights in (coarse, fine, None)]
+    for cluster, (coarse, fine, counts) in sums.items():
+        keys = {"cluster": np.full(len(counts), cluster), "point": np.arange(len(counts))}
+        yield pa.record_batch({**keys, "coarse": coarse, "fine": fine, "pairs": counts})
 
 
 def _averaging_step(labeled: DataFrame, centroids: Centroids, reducers: int) -> Centroids:
@@ -132,7 +134,7 @@ def _averaging_step(labeled: DataFrame, centroids: Centroids, reducers: int) ->
     mean = F.round((F.sum("coarse") + F.sum("fine")) / F.sum("pairs"), CENTROID_DECIMALS)
     points = (
         labeled.select("cluster", "series")
-        .mapInArrow(sum_batches, "cluster long, point long, coarse double, fine double, pairs double")
+        .mapInArrow(sum_batches, _SUMS)
         .repartition(reducers, "cluster", "point")
         .groupBy("cluster", "point")
         .agg(mean)
@@ -153,7 +155,6 @@ def dtw_barycenters(labeled: DataFrame, centroids: Centroids, steps: int = 5) ->
 
     Labels are held fixed, so materialize ``labeled`` first. A centroid without members stays.
     """
-    ship_package(labeled.sparkSession)
     reducers = 1 + labeled.rdd.getNumPartitions() // _REDUCE_FAN_IN
     for _ in range(steps):
         centroids, before = _averaging_step(labeled, centroids, reducers), centroids
@@ -171,7 +172,8 @@ def dtw_kmeans(series: DataFrame, centroids: Centroids, effort: Effort = Effort(
             break
         held = labeled.select(*series.columns, F.col("cluster").alias("previous"))
         labeled = materialize(dtw_assign(held, centroids))
-        if effort.stop_when_stable and not labeled.where("cluster != previous").count():
+        moved = F.avg((F.col("cluster") != F.col("previous")).cast("int"))
+        if effort.stop_when_stable and labeled.agg(moved).first()[0] <= STABLE_SHARE:
             break
     return Clustering(centroids, labeled.drop("previous"))
 
@@ -222,19 +224,12 @@ def cluster_count_sweep(
     """
     spark, available = series.sparkSession, series.count()
 
-    @inheritable_thread_target(spark)
-    def summarize(k: int) -> list[tuple]:
+    def summarize(k: int) -> DataFrame:
         centroids, labeled = cluster_series(series, k, seed, effort)
-        totals = labeled.groupBy("cluster").agg(F.count("*"), F.sum(F.pow("distance", 2)))
-        return [(k, *row, centroids[row.cluster]) for row in totals.collect()]
-
-    with ThreadPoolExecutor() as pool:
-        summaries = list(pool.map(summarize, [k for k in counts if k <= available]))
-    schema = schemas.record(
-        k=schemas.INT,
-        cluster=schemas.INT,
-        item_count=schemas.LONG,
-        inertia=schemas.DOUBLE,
-        centroid=schemas.CURVE,
-    )
-    return small_frame(spark, schema, [row for summary in summaries for row in summary])
+        totals = labeled.groupBy("cluster").agg(
+            F.count("*").alias("item_count"), F.sum(F.pow("distance", 2)).alias("inertia")
+        )
+        return with_centroid(totals, centroids).withColumn("k", F.lit(k)).to(_SWEEP)
+
+    summaries = side_by_side(spark, [partial(summarize, k) for k in counts if k <= available])
+    return reduce(DataFrame.union, summaries, small_frame(spark, _SWEEP))

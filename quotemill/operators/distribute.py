@@ -55,4 +55,6 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     stored = materialize(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return stored if stored.rdd.getNumPartitions() >= cores else materialize(stored.repartition(cores))
+    if stored.rdd.getNumPartitions() >= cores:
+        return stored
+    return materialize(stored.repartition(cores))

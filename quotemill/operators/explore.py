@@ -37,20 +37,22 @@ def price_change_histogram(panel: DataFrame, bins: int = 500) -> DataFrame:
     least = F.min("price_change").over(whole_history())
     greatest = F.max("price_change").over(whole_history())
     padding = F.when(least == greatest, 0.5).otherwise(0.0)
-    low, number = F.col("low"), F.col("bin")
-    extent = F.col("high") - low
-    # Multiplying before dividing keeps a value that lies on an edge exactly on it.
-    position = F.floor((F.col("price_change") - low) * bins / extent)
+    change, low, high = F.col("price_change"), F.col("low"), F.col("high")
+    # Rounding could push a quotient across an edge. So it only finds the nearest edge, and two
+    # products, which are equal for a value on that edge, decide the side.
+    edge = F.rint((change - low) * bins / (high - low))
+    below = (bins - edge) * (change - low) < edge * (high - change)
+    number = F.least(edge.cast("int") - below.cast("int"), F.lit(bins - 1))
     return (
         price_change(panel)
         .withColumns({"low": least - padding, "high": greatest + padding})
-        .groupBy("item_id", "low", "high", F.least(position, F.lit(bins - 1)).cast("int").alias("bin"))
+        .groupBy("item_id", "low", "high", number.alias("bin"))
         .count()
         .select(
             "item_id",
             "bin",
-            (low + number * extent / bins).alias("bin_low"),
-            (low + (number + 1) * extent / bins).alias("bin_high"),
+            (low + F.col("bin") * (high - low) / bins).alias("bin_low"),
+            (low + (F.col("bin") + 1) * (high - low) / bins).alias("bin_high"),
             F.col("count").alias("change_count"),
         )
     )

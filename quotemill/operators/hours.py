@@ -37,7 +37,8 @@ def hourly_calendar(spark: SparkSession, now: Moment, origin: Moment = ORIGIN) -
 def hours_frame(spark: SparkSession, epochs: Iterable[int]) -> DataFrame:
     """Hours given in epoch seconds, in the form of the calendar."""
     schema = schemas.record(hour_epoch=schemas.LONG)
-    return _with_datetime(small_frame(spark, schema, [(epoch,) for epoch in sorted(epochs)]))
+    listed = small_frame(spark, schema, [(epoch,) for epoch in sorted(epochs)])
+    return _with_datetime(listed).coalesce(1)
 
 
 def at_hours(payloads: DataFrame, hours: DataFrame) -> DataFrame:

@@ -62,7 +62,9 @@ def upsert_catalog(catalog: Table, items: DataFrame) -> DataFrame:
     details = F.struct("name", "description")
     before = F.col("before")
     outcome = (
-        F.when(before.isNull(), "inserted").when(before == details, "unchanged").otherwise("updated")
+        F.when(before.isNull(), "inserted")
+        .when(before == details, "unchanged")
+        .otherwise("updated")
     )
     stored = catalog.read().select("id", details.alias("before"))
     compared = materialize(

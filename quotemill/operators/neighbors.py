@@ -20,7 +20,7 @@ from quotemill.functions import warping
 from quotemill.functions.arrays import to_lists, to_vectors
 from quotemill.operators.distribute import with_position
 from quotemill.operators.explore import SEED
-from quotemill.session import materialize, ship_package
+from quotemill.session import materialize
 
 _PAIR = ["item_id", "neighbor_id"]
 
@@ -86,7 +86,8 @@ def _blocks(series: DataFrame, search: Search) -> DataFrame:
     signed = series.select("item_id", signature_of("series").alias("signature"))
     placed = materialize(signed.withColumn("places", places_of("signature")))
     item_count = max(1, placed.count())
-    entries = placed.select("item_id", "signature", F.posexplode("places").alias("ordering", "place"))
+    places = F.posexplode("places").alias("ordering", "place")
+    entries = placed.select("item_id", "signature", places)
     # Every ordering holds each item once, so no block reaches from one ordering into the next.
     block = F.floor(F.col("position") * math.ceil(item_count / search.block_size) / item_count)
     ordered = with_position(entries, ["ordering", "place", "item_id"], "position")
@@ -113,6 +114,7 @@ def _candidates(series: DataFrame, count: int, search: Search) -> DataFrame:
 
     proposals = (
         _blocks(series, search)
+        .repartition(series.rdd.getNumPartitions(), "block")
         .groupBy("block")
         .applyInArrow(closest_in_block, "item_id long, neighbor_id long, distance double")
     )
@@ -130,13 +132,14 @@ def _measure(pairs: DataFrame, series: DataFrame) -> DataFrame:
 
     @F.arrow_udf("double")
     def warp_distance(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(warping.distances(list(zip(to_vectors(left), to_vectors(right), strict=True))))
+        vectors = zip(to_vectors(left), to_vectors(right), strict=True)
+        return pa.array(warping.distances(list(vectors)))
 
     curves = series.select("item_id", "series")
     measured = materialize(
         pairs.join(curves, "item_id")
         .join(curves.toDF("neighbor_id", "other"), "neighbor_id")
-        .repartition(series.rdd.getNumPartitions(), *_PAIR)
+        .repartition(series.rdd.getNumPartitions())
         .select(*_PAIR, warp_distance("series", "other").alias("distance"))
     )
     return measured.union(measured.select("neighbor_id", "item_id", "distance"))
@@ -146,7 +149,6 @@ def similar_items(series: DataFrame, count: int = 5, search: Search = Search())
     """For every series, ``count`` others of nearly the closest shape, with their true distances."""
     if search.block_size < 2 * (count + 1):
         raise ValueError(f"Blocks of {search.block_size} are too small for {count} neighbors")
-    ship_package(series.sparkSession)
     candidates = _candidates(series, count * search.candidates_per_neighbor, search)
     edges = _measure(_unordered(candidates), series)
     for _ in range(search.refinements):

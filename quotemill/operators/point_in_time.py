@@ -1,11 +1,12 @@
 """Backtest the baseline on what was known at each fold's cut, cleaning included.
 
 Cleaning the store again for every fold would shuffle and sort it once per fold. But a row's price
-change doesn't depend on later rows; only the statistics that judge it do. So the changes are
-computed once, and each fold takes its own aggregates of them without leaving the item's partition.
+change doesn't depend on later rows; only the statistics that score it do, and running windows give
+those at every cut. So one pass reduces each item to its statistics per fold and to the few rows on
+which the folds can disagree, and each fold is finished from that record.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions import clock, measures
@@ -24,56 +25,112 @@ def backtest_without_lookahead(
     An item has rows for the folds in which it would have passed the screens.
     """
     clock.check_divides_day(rules.n_hours)
-    predictions = materialize(_recent_means(_fold_totals(prices, folds, rules)))
-    return forecast_vs_actual(predictions, folds).join(predictions, ["item_id", "fold"], "left_semi")
+    first_bucket = folds.hours[0] // rules.n_hours if folds.hours else 0
+    cuts = range(first_bucket + folds.cuts.start, first_bucket + folds.cuts.stop, folds.cuts.step)
+    lookback = folds.sizes.lookback
 
+    records = materialize(_item_records(_with_states(prices, cuts, rules), cuts, lookback, rules))
+    totals = materialize(_fold_totals(_covered(records, rules), cuts, lookback, rules))
+    predictions = _recent_means(totals).withColumn("screened_in", F.lit(True))
+    return forecast_vs_actual(predictions, folds).where("screened_in").drop("screened_in")
 
-def _fold_totals(prices: DataFrame, folds: Folds, rules: Cleaning) -> DataFrame:
-    """Per fold and kept item, totals of the despiked prices before the cut.
 
-    There is one row for each ``bucket`` of the lookback, and one with a null bucket for the rest.
+def _with_states(prices: DataFrame, cuts: range, rules: Cleaning) -> DataFrame:
+    """Every quote with the ``first_fold`` that knows it. ``cuts`` are bucket numbers.
+
+    The last quote before a cut also has the ``state`` of its item there, if the item is liquid.
     """
-    horizon, lookback = folds.sizes.horizon, folds.sizes.lookback
     bucket = clock.bucket_number("datetime", rules.n_hours)
-    first_cut = folds.hours[folds.cuts.start] // rules.n_hours if folds.cuts else 0
-    cut = first_cut + F.col("fold") * horizon
-
-    changes = spikes.price_change(
-        screen.distinct_quotes(prices).select(
-            "item_id",
-            "datetime",
-            measures.mid_price().alias("price"),
-            measures.traded_value().alias("traded"),
-        )
+    first_fold = F.greatest(F.floor((bucket - cuts.start) / cuts.step).cast("int") + 1, F.lit(0))
+    quotes = screen.distinct_quotes(prices).select(
+        "item_id",
+        "datetime",
+        first_fold.alias("first_fold"),
+        measures.mid_price().alias("price"),
+        measures.traded_value().alias("traded"),
     )
-    liquid = (
-        changes.withColumn("fold", F.explode(F.lit(list(range(len(folds.cuts)))).cast("array<int>")))
-        .where(bucket < cut)
-        .groupBy("item_id", "fold")
+    so_far = measures.in_time_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {
+        "last_fold": F.lead("first_fold", default=len(cuts)).over(measures.in_time_order()) - 1,
+        "quote_count": F.count("*").over(so_far),
+        "mean_traded": F.avg("traded").over(so_far),
+        "mean_change": F.avg("price_change").over(so_far),
+        "deviation": F.stddev_pop("price_change").over(so_far),
+    }
+    folds = F.sequence("first_fold", "last_fold").alias("folds")
+    state = F.when(
+        (F.col("first_fold") <= F.col("last_fold")) & screen.is_liquid(rules.min_traded),
+        F.struct(folds, "quote_count", "mean_change", "deviation"),
+    )
+    known = quotes.where(F.col("first_fold") < len(cuts))
+    return spikes.price_change(known).withColumns(running).withColumn("state", state)
+
+
+def _item_records(quotes: DataFrame, cuts: range, lookback: int, rules: Cleaning) -> DataFrame:
+    """One row per item that is liquid in some fold. The calendar bounds its lists.
+
+    A quote is ``notable`` if it lies in a lookback or comes near being a spike in some fold. All
+    other quotes count in every fold alike, so their totals are enough.
+    """
+    state = F.col("state")
+    near_spike = state["mean_change"] + state["deviation"] * (rules.spike_threshold - 0.1)
+    recent = clock.bucket_number("datetime", rules.n_hours) >= cuts.start - lookback
+    notable = recent | (F.col("price_change") > F.col("limit"))
+    details = F.struct("datetime", "first_fold", "price", "price_change")
+    return (
+        quotes.withColumn("limit", F.min(near_spike).over(measures.whole_history()))
+        .where(F.col("limit").isNotNull())
+        .groupBy("item_id")
         .agg(
-            F.count("*").alias("quote_count"),
-            F.avg("traded").alias("mean_traded"),
-            F.avg("price_change").alias("mean_change"),
-            F.stddev_pop("price_change").alias("deviation"),
+            F.collect_list("state").alias("states"),
+            F.collect_list(F.struct("datetime", "first_fold")).alias("hours"),
+            F.collect_list(F.when(notable, details)).alias("notable"),
+            F.sum(F.when(~notable, F.col("price"))).alias("price_sum"),
+            F.count(F.when(~notable, F.col("price"))).alias("price_count"),
         )
-        .where(screen.is_liquid(rules.min_traded))
     )
-    known = changes.join(liquid, "item_id").where(bucket < cut)
-    periods = known.groupBy("fold").agg(F.count_distinct("datetime").alias("periods"))
-
-    score = measures.zscore(F.col("price_change"), F.col("mean_change"), F.col("deviation"))
-    recent_bucket = F.when(bucket >= cut - lookback, bucket).alias("bucket")
-    return materialize(
-        known.where(~measures.exceeds(score, rules.spike_threshold))
-        .groupBy("item_id", "fold", "quote_count", recent_bucket)
+
+
+def _covered(records: DataFrame, rules: Cleaning) -> DataFrame:
+    """A record with its ``state`` for each ``fold`` in which the item passes both screens."""
+    required = screen.required_count(F.count_distinct("datetime"), rules.coverage)
+    requirements = (
+        records.select(F.flatten("states.folds").alias("folds"), F.inline("hours"))
+        .distinct()
+        .withColumn("fold", F.explode("folds"))
+        .where(F.col("first_fold") <= F.col("fold"))
+        .groupBy("fold")
+        .agg(required.alias("required_count"))
+    )
+    return (
+        records.withColumn("state", F.explode("states"))
+        .withColumn("fold", F.explode("state.folds"))
+        .join(F.broadcast(requirements), "fold")
+        .where(F.col("state.quote_count") >= F.col("required_count"))
+    )
+
+
+def _fold_totals(covered: DataFrame, cuts: range, lookback: int, rules: Cleaning) -> DataFrame:
+    """Per fold and item, totals of the despiked prices before the cut.
+
+    There is one row for each ``bucket`` of the lookback. Older prices have a null bucket.
+    """
+    state, bucket = F.col("state"), clock.bucket_number("datetime", rules.n_hours)
+    score = measures.zscore(F.col("price_change"), state["mean_change"], state["deviation"])
+    in_lookback = bucket >= cuts.start + F.col("fold") * cuts.step - lookback
+    notable = (
+        covered.select("item_id", "fold", "state", F.inline("notable"))
+        .where(F.col("first_fold") <= F.col("fold"))
+        .where(~measures.exceeds(score, rules.spike_threshold))
+        .groupBy("item_id", "fold", F.when(in_lookback, bucket).alias("bucket"))
         .agg(
             F.sum("price").alias("price_sum"),
             F.count("price").alias("price_count"),
             F.bit_or(clock.hour_bit("datetime", rules.n_hours)).alias("kept"),
         )
-        .join(F.broadcast(periods), "fold")
-        .where(F.col("quote_count") >= screen.required_count(F.col("periods"), rules.coverage))
     )
+    others = covered.select("item_id", "fold", "price_sum", "price_count")
+    return notable.unionByName(others, allowMissingColumns=True)
 
 
 def _recent_means(totals: DataFrame) -> DataFrame:

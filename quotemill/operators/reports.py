@@ -1,48 +1,73 @@
-"""Reports on what cleaning keeps, drops and invents."""
+"""Reports on what cleaning keeps, drops and invents.
+
+Most of them need figures both per item and per hour, and take the two from one pass over the
+quotes. An hour survives a screen if its best item does, so a maximum per hour is enough to count
+the periods at any threshold afterwards.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import DAY_HOURS, bucket_number
 from quotemill.operators import screen, spikes
-from quotemill.operators.hours import period_count
 from quotemill.operators.panel import Cleaning
+from quotemill.session import materialize
+
+
+class _Tallies(NamedTuple):
+    items: DataFrame
+    hours: DataFrame
+
+    def where(self, condition: Column) -> "_Tallies":
+        return _Tallies(self.items.where(condition), self.hours.where(condition))
+
+
+def _tally(quotes: DataFrame, *extra: Column) -> _Tallies:
+    """Per item and per hour, the greatest ``mean_traded`` and ``quote_count``, and ``extra``."""
+    both = materialize(
+        quotes.groupingSets([["item_id"], ["datetime"]], "item_id", "datetime").agg(
+            F.max("quote_count").alias("quote_count"),
+            F.max("mean_traded").alias("mean_traded"),
+            *extra,
+        )
+    )
+    of_item = F.col("item_id").isNotNull()
+    return _Tallies(both.where(of_item).drop("datetime"), both.where(~of_item).drop("item_id"))
+
+
+def _active_quotes(prices: DataFrame) -> DataFrame:
+    return screen.with_activity(screen.distinct_quotes(prices))
+
+
+def _total(condition: Column, value: str) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col(value))), F.lit(0))
 
 
 def item_screen_report(prices: DataFrame, rules: Cleaning = Cleaning()) -> DataFrame:
     """Every item's activity, the coverage it needs, and its verdict: illiquid, sparse or kept."""
-    quotes = screen.distinct_quotes(prices)
-    periods = period_count(screen.liquid_items(quotes, rules.min_traded)).scalar()
+    items, hours = _tally(_active_quotes(prices))
+    liquid = screen.is_liquid(rules.min_traded)
+    periods = F.lit(hours.where(liquid).count()).cast("bigint")
+    required = screen.required_count(periods, rules.coverage)
     verdict = (
-        F.when(~screen.is_liquid(rules.min_traded), "illiquid")
-        .when(F.col("quote_count") < F.col("required_count"), "sparse")
+        F.when(~liquid, "illiquid")
+        .when(F.col("quote_count") < required, "sparse")
         .otherwise("kept")
     )
-    return (
-        screen.item_activity(quotes)
-        .withColumn("period_count", periods)
-        .withColumn("required_count", screen.required_count(F.col("period_count"), rules.coverage))
-        .withColumn("verdict", verdict)
-    )
+    findings = {"period_count": periods, "required_count": required, "verdict": verdict}
+    return items.withColumns(findings)
 
 
 def screen_threshold_sweep(
     prices: DataFrame, thresholds: Sequence[int], coverage_percents: Sequence[int]
 ) -> DataFrame:
-    """What survives the screens for each pair of settings, without screening once per pair.
-
-    An hour is a period under every threshold that its most liquid item exceeds.
-    """
-    quotes = screen.distinct_quotes(prices)
-    period_counts = (
-        screen.with_activity(quotes)
-        .groupBy("datetime")
-        .agg(F.max("mean_traded").alias("mean_traded"))
-        .agg(F.array(*[F.count_if(screen.is_liquid(threshold)) for threshold in thresholds]))
-        .first()[0]
-    )
+    """What survives the screens for each pair of settings, without screening once per pair."""
+    items, hours = _tally(_active_quotes(prices))
+    liquid_hours = [F.count_if(screen.is_liquid(threshold)) for threshold in thresholds]
+    period_counts = hours.agg(*liquid_hours).first()
 
     def outcome(threshold: int, periods: Column, percent: int) -> Column:
         liquid = screen.is_liquid(threshold)
@@ -53,7 +78,7 @@ def screen_threshold_sweep(
             F.count_if(liquid).alias("liquid_items"),
             periods.cast("bigint").alias("period_count"),
             F.count_if(kept).alias("kept_items"),
-            F.coalesce(F.sum(F.when(kept, F.col("quote_count"))), F.lit(0)).alias("kept_rows"),
+            _total(kept, "quote_count").alias("kept_rows"),
         )
 
     outcomes = [
@@ -61,8 +86,7 @@ def screen_threshold_sweep(
         for threshold, periods in zip(thresholds, period_counts, strict=True)
         for percent in coverage_percents
     ]
-    swept = screen.item_activity(quotes).agg(F.array(*outcomes).alias("outcomes"))
-    return swept.select(F.inline("outcomes"))
+    return items.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def market_spike_hours(panel: DataFrame, threshold: float = spikes.SPIKE_THRESHOLD) -> DataFrame:
@@ -81,95 +105,80 @@ def market_spike_hours(panel: DataFrame, threshold: float = spikes.SPIKE_THRESHO
     )
 
 
-def imputation_report(panel: DataFrame, threshold: float = spikes.SPIKE_THRESHOLD) -> DataFrame:
-    """Per item, the rows that were observed, removed as spikes and added by the gap fill.
+def _despiking_tallies(quotes: DataFrame, rules: Cleaning) -> tuple[_Tallies, Column]:
+    """Tallies of what spike removal keeps, and the row count that the coverage screen requires."""
+    liquid, kept = screen.is_liquid(rules.min_traded), ~spikes.is_spike(rules.spike_threshold)
+    tallies = _tally(
+        spikes.price_change_zscore(screen.price_metrics(quotes)),
+        F.count_if(kept).alias("kept_count"),
+        F.sum(F.when(kept, F.col("volume"))).alias("kept_volume"),
+        F.max(F.when(liquid, F.col("quote_count"))).alias("longest_liquid"),
+        F.max(F.when(liquid & kept, F.col("quote_count"))).alias("longest_kept"),
+    )
+    periods = F.lit(tallies.hours.where(liquid).count())
+    return tallies, screen.required_count(periods, rules.coverage)
+
+
+def imputation_report(prices: DataFrame, rules: Cleaning = Cleaning()) -> DataFrame:
+    """Per screened item, the rows that were observed, removed as spikes and added by the fill.
 
     Added rows hold the item's mean volume, so their share of the volume is their share of the rows.
     """
-    scored = spikes.price_change_zscore(panel)
-    spike = spikes.is_spike(threshold)
-    items = scored.groupBy("item_id").agg(
-        F.count("*").alias("observed_rows"),
-        F.count_if(spike).alias("removed_rows"),
-        F.sum(F.when(~spike, F.col("volume"))).alias("volume"),
-    )
-    added = F.col("periods") - F.col("observed_rows") + F.col("removed_rows")
-    return items.withColumn("periods", period_count(scored.where(~spike)).scalar()).select(
+    liquid = _active_quotes(prices).where(screen.is_liquid(rules.min_traded))
+    tallies, required = _despiking_tallies(liquid, rules)
+    items, hours = tallies.where(F.col("longest_kept") >= required)
+    periods = hours.count()
+    added = periods - F.col("kept_count")
+    return items.select(
         "item_id",
-        "observed_rows",
-        "removed_rows",
+        F.col("quote_count").alias("observed_rows"),
+        (F.col("quote_count") - F.col("kept_count")).alias("removed_rows"),
         added.alias("added_rows"),
-        F.when(F.col("volume") != 0, added / F.col("periods")).alias("added_volume_share"),
+        F.when(F.col("kept_volume") != 0, added / periods).alias("added_volume_share"),
     )
 
 
-# The stages of cleaning that only drop rows, in order. A row's depth is the last one it passes.
-_SIEVES = ("distinct", "liquid", "covered", "despiked")
-
-
-def cleaning_funnel(prices: DataFrame, catalog: DataFrame, rules: Cleaning = Cleaning()) -> DataFrame:
+def cleaning_funnel(
+    prices: DataFrame, catalog: DataFrame, rules: Cleaning = Cleaning()
+) -> DataFrame:
     """The rows, items and periods left after each stage of cleaning.
 
     The filled and the resampled panel are dense, so their sizes follow without building them.
     """
-    totals = _sieve_totals(_depth_tallies(prices, rules), catalog)
-    stages = {name: [F.col(f"{name}.{n}") for n in ("rows", "items", "periods")] for name in _SIEVES}
-    _, items, periods = stages["despiked"]
-    named = F.col("named_items")
-    origin = bucket_number("first_time", DAY_HOURS) * DAY_HOURS
-    first, last = (
-        F.floor((bucket_number(time) - origin) / rules.n_hours) for time in ("first_time", "last_time")
-    )
-    buckets = F.when(named > 0, last - first + 1).otherwise(0)
+    (items, hours), required = _despiking_tallies(_active_quotes(prices), rules)
+    every, liquid = F.lit(True), screen.is_liquid(rules.min_traded)
+    covered, clean = F.col("longest_liquid") >= required, F.col("longest_kept") >= required
+    all_hours, liquid_hours, covered_hours, clean_hours, buckets = hours.agg(
+        *[F.count_if(passes) for passes in (every, liquid, covered, clean)],
+        _bucket_count(F.when(clean, F.col("datetime")), rules.n_hours),
+    ).first()
+
+    named = F.count_if(clean & F.isnotnull("name"))
     stages = {
-        "stored": [prices.agg(F.count("*")).scalar(), *stages["distinct"][1:]],
-        **stages,
-        "filled": [items * periods, items, periods],
-        "resampled": [named * buckets, named, buckets],
+        "stored": (prices.agg(F.count("*")).scalar(), F.count_if(every), all_hours),
+        "distinct": (_total(every, "quote_count"), F.count_if(every), all_hours),
+        "liquid": (_total(liquid, "quote_count"), F.count_if(liquid), liquid_hours),
+        "covered": (_total(covered, "quote_count"), F.count_if(covered), covered_hours),
+        "despiked": (_total(clean, "kept_count"), F.count_if(clean), clean_hours),
+        "filled": (F.count_if(clean) * clean_hours, F.count_if(clean), clean_hours),
+        "resampled": (named * buckets, named, F.when(named > 0, buckets).otherwise(0)),
     }
-    cells = [
-        cell
-        for number, (stage, counts) in enumerate(stages.items())
-        for cell in (F.lit(stage), F.lit(number), *counts)
+    rows = [
+        F.struct(
+            F.lit(stage).alias("stage"),
+            F.lit(number).alias("stage_number"),
+            row_count.alias("row_count"),
+            item_count.alias("item_count"),
+            F.lit(period_count).cast("bigint").alias("period_count"),
+        )
+        for number, (stage, (row_count, item_count, period_count)) in enumerate(stages.items())
     ]
-    columns = ("stage", "stage_number", "row_count", "item_count", "period_count")
-    return totals.select(F.stack(F.lit(len(stages)), *cells).alias(*columns))
+    funnel = screen.attach_names(items, catalog).agg(F.array(*rows).alias("stages"))
+    return funnel.select(F.inline("stages"))
 
 
-def _depth_tallies(prices: DataFrame, rules: Cleaning) -> DataFrame:
-    """Rows per sieve, counted in one pass both per item and per datetime."""
-    quotes = screen.with_activity(screen.distinct_quotes(prices))
-    liquid = screen.is_liquid(rules.min_traded)
-    required = screen.required_count(period_count(quotes.where(liquid)).scalar(), rules.coverage)
-    depth = (
-        F.when(~liquid, 0)
-        .when(F.col("quote_count") < required, 1)
-        .when(spikes.is_spike(rules.spike_threshold), 2)
-        .otherwise(3)
-    )
-    return (
-        spikes.price_change_zscore(screen.price_metrics(quotes))
-        .select("item_id", "datetime", depth.alias("depth"))
-        .groupingSets([["item_id"], ["datetime"]], "item_id", "datetime")
-        .agg(*[F.count_if(F.col("depth") >= n).alias(name) for n, name in enumerate(_SIEVES)])
-    )
-
-
-def _sieve_totals(tallies: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row with each sieve's counts, and the span and named items left by the last."""
-    of_item = F.col("item_id").isNotNull()
-
-    def counts(sieve: str) -> Column:
-        return F.struct(
-            F.coalesce(F.sum(F.when(of_item, F.col(sieve))), F.lit(0)).alias("rows"),
-            F.count_if(of_item & (F.col(sieve) > 0)).alias("items"),
-            F.count_if(~of_item & (F.col(sieve) > 0)).alias("periods"),
-        ).alias(sieve)
-
-    clean = F.col("despiked") > 0
-    return screen.attach_names(tallies, catalog).agg(
-        *[counts(sieve) for sieve in _SIEVES],
-        F.count(F.when(clean, F.col("name"))).alias("named_items"),
-        F.min(F.when(clean, F.col("datetime"))).alias("first_time"),
-        F.max(F.when(clean, F.col("datetime"))).alias("last_time"),
-    )
+def _bucket_count(time: Column, n_hours: int) -> Column:
+    """How many buckets resampling makes from the earliest ``time`` to the latest."""
+    origin = bucket_number(F.min(time), DAY_HOURS) * DAY_HOURS
+    first, last = (F.floor((bucket_number(end(time)) - origin) / n_hours) for end in (F.min, F.max))
+    return F.coalesce(last - first + 1, F.lit(0))

@@ -2,19 +2,27 @@
 
 Each bucket keeps sums and counts rather than means, and one bit for every hour that it has
 counted. A quote that comes again finds its bit set and is ignored, whether it is a replayed row
-or a retried batch, so no list of seen quotes has to be kept.
+or a retried batch, so no list of seen quotes has to be kept. For the same reason a counted quote
+is final: after repairing stored quotes, build a new table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions import measures
 from quotemill.functions.clock import bucket_start, check_divides_day, hour_bit
-from quotemill.schemas import DOUBLE, INT, LONG, QUOTE_KEY, TIMESTAMP, record
+from quotemill.operators.screen import price_metrics
+from quotemill.schemas import DOUBLE, INT, LONG, PANEL_MEASURES, QUOTE_KEY, TIMESTAMP, record
 from quotemill.sources.table import Table, days_of
 
-_TOTALS = record(priced_count=LONG, price_sum=DOUBLE, margin_sum=DOUBLE, volume_sum=DOUBLE)
-_BUCKETS = record(record(item_id=LONG, datetime=TIMESTAMP, hours=INT), _TOTALS)
+_BUCKETS = record(
+    item_id=LONG,
+    datetime=TIMESTAMP,
+    hours=INT,
+    priced_count=INT,
+    price_sum=DOUBLE,
+    margin_sum=DOUBLE,
+    volume_sum=DOUBLE,
+)
 
 
 class PriceRollup:
@@ -24,6 +32,7 @@ class PriceRollup:
         check_divides_day(n_hours)
         self.n_hours = n_hours
         self.table = Table(spark, f"{folder}/prices_{n_hours}h", _BUCKETS, by_day=True)
+        self._hour_bits = [1 << hour for hour in range(n_hours)]
 
     def follow(self, prices: Table) -> None:
         """Merge whatever has been written to ``prices`` since the last call."""
@@ -33,18 +42,9 @@ class PriceRollup:
 
     def merge(self, quotes: DataFrame, progress: int = 0) -> None:
         """Count the ``quotes`` that aren't counted yet. Only their days are read and rewritten."""
-        arriving = self._as_buckets(quotes).distinct()
-        if not self.table.exists():
-            self.table.overwrite(_add_up(arriving), progress)
-            return
-        days = days_of(quotes)
-        if not days:
-            return
-        stored = self.table.read(days)
-        counted = stored.select(*QUOTE_KEY, F.col("hours").alias("counted"))
-        unseen = F.coalesce("counted", F.lit(0)).bitwiseAND(F.col("hours")) == 0
-        fresh = arriving.join(counted, QUOTE_KEY, "left").where(unseen).drop("counted")
-        self.table.replace_days(_add_up(stored.unionByName(fresh)), days, progress)
+        days = days_of(quotes) if self.table.exists() else set()
+        buckets = self._by_hour(quotes).join(self.table.read(days), QUOTE_KEY, "full")
+        self.table.replace_days(self._add_new_hours(buckets), days, progress)
 
     def read(self) -> DataFrame:
         """Each bucket's mean price and margin, total volume and number of quotes."""
@@ -52,22 +52,39 @@ class PriceRollup:
             *QUOTE_KEY,
             F.try_divide("price_sum", "priced_count").alias("price"),
             F.try_divide("margin_sum", "priced_count").alias("margin"),
-            F.coalesce("volume_sum", F.lit(0.0)).alias("volume"),
+            F.col("volume_sum").alias("volume"),
             F.bit_count("hours").cast("bigint").alias("quote_count"),
         )
 
-    def _as_buckets(self, quotes: DataFrame) -> DataFrame:
-        return quotes.select(
-            "item_id",
-            bucket_start("datetime", self.n_hours).alias("datetime"),
-            hour_bit("datetime", self.n_hours).alias("hours"),
-            measures.mid_price().isNotNull().cast("bigint").alias("priced_count"),
-            measures.mid_price().alias("price_sum"),
-            measures.margin().alias("margin_sum"),
-            measures.volume().alias("volume_sum"),
+    def _by_hour(self, quotes: DataFrame) -> DataFrame:
+        """One row per item and bucket, with a column for each measure and hour.
+
+        Copies of a quote land in the same column, so they vanish before the shuffle.
+        """
+        slots = [
+            F.max(F.when(F.col("hour") == bit, F.col(measure))).alias(f"{measure}_{bit}")
+            for measure in PANEL_MEASURES
+            for bit in self._hour_bits
+        ]
+        return (
+            price_metrics(quotes)
+            .withColumn("hour", hour_bit("datetime", self.n_hours))
+            .groupBy("item_id", bucket_start("datetime", self.n_hours).alias("datetime"))
+            .agg(F.bit_or("hour").alias("arriving"), *slots)
         )
 
+    def _add_new_hours(self, buckets: DataFrame) -> DataFrame:
+        """Add to the stored totals those arriving hours whose bits aren't set."""
+        is_new = {bit: F.col("hours").bitwiseAND(bit) == 0 for bit in self._hour_bits}
+
+        def new_values(measure: str) -> list[Column]:
+            return [F.when(new, F.col(f"{measure}_{bit}")) for bit, new in is_new.items()]
 
-def _add_up(parts: DataFrame) -> DataFrame:
-    totals = [F.sum(name).alias(name) for name in _TOTALS.names]
-    return parts.groupBy(QUOTE_KEY).agg(F.bit_or("hours").alias("hours"), *totals)
+        terms = {"priced_count": [price.isNotNull().cast("int") for price in new_values("price")]}
+        for measure in PANEL_MEASURES:
+            terms[f"{measure}_sum"] = [F.zeroifnull(value) for value in new_values(measure)]
+        return buckets.fillna(0, ["hours", "arriving", *terms]).select(
+            *QUOTE_KEY,
+            F.col("hours").bitwiseOR(F.col("arriving")).alias("hours"),
+            *[sum(added, F.col(total)).alias(total) for total, added in terms.items()],
+        )

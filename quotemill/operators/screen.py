@@ -2,10 +2,11 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions import measures
+from quotemill.functions.clock import bucket_number
 from quotemill.operators.hours import period_count
 from quotemill.schemas import QUOTE_MEASURES
 
@@ -14,12 +15,20 @@ MIN_TRADED = 10_000_000
 # The share of the market's hours at which a kept item must have a row.
 COVERAGE = 0.95
 
-# Heavy items are looked for in this share of the rows. They have more rows than a year has hours.
+# Heavy items are looked for in this share of the rows. None has fewer than _HEAVY_ROWS.
 _PROBE_FRACTION = 0.01
 _HEAVY_ROWS = 10_000
 _MAX_HEAVY_ITEMS = 1_000
 
 
+def _heavy_items(prices: DataFrame, limit: int) -> list[int]:
+    """Up to ``limit`` items that seem to have far more rows than their history has hours."""
+    span = bucket_number(F.max("datetime")) - bucket_number(F.min("datetime"))
+    is_heavy = F.count("*") / _PROBE_FRACTION > F.greatest(2 * span, F.lit(_HEAVY_ROWS))
+    probe = prices.sample(_PROBE_FRACTION, seed=0).groupBy("item_id").agg(is_heavy.alias("heavy"))
+    return [row.item_id for row in probe.where("heavy").take(limit)]
+
+
 def distinct_quotes(prices: DataFrame) -> DataFrame:
     """One row per item and hour, partitioned by item.
 
@@ -28,12 +37,13 @@ def distinct_quotes(prices: DataFrame) -> DataFrame:
     their copies first, spread over all tasks. The probe only picks an item's route; both routes
     are exact.
     """
-    probe = prices.select("item_id").sample(_PROBE_FRACTION, seed=0).groupBy("item_id").count()
-    found = probe.where(F.col("count") > _HEAVY_ROWS * _PROBE_FRACTION).take(_MAX_HEAVY_ITEMS + 1)
+    # Joins would add these filters to some readers of the shuffle only, which then can't share it.
+    prices = prices.where(F.isnotnull("item_id") & F.isnotnull("datetime"))
+    found = _heavy_items(prices, _MAX_HEAVY_ITEMS + 1)
     if len(found) > _MAX_HEAVY_ITEMS:
-        return prices.distinct().repartition("item_id")
-    if found:
-        heavy = F.col("item_id").isin([row.item_id for row in found])
+        prices = prices.distinct()
+    elif found:
+        heavy = F.col("item_id").isin(sorted(found))
         prices = prices.where(~heavy).union(prices.where(heavy).distinct())
     return prices.repartition("item_id").distinct()
 
@@ -47,11 +57,11 @@ def item_activity(quotes: DataFrame) -> DataFrame:
 
 def with_activity(quotes: DataFrame) -> DataFrame:
     """Put the columns of :func:`item_activity` on each of the item's rows."""
-    item = Window.partitionBy("item_id")
+    history = measures.whole_history()
     return quotes.select(
         "*",
-        F.count("*").over(item).alias("quote_count"),
-        F.avg(measures.traded_value()).over(item).alias("mean_traded"),
+        F.count("*").over(history).alias("quote_count"),
+        F.avg(measures.traded_value()).over(history).alias("mean_traded"),
     )
 
 
@@ -102,7 +112,7 @@ def screened_panel(
 ) -> DataFrame:
     """Hourly price, margin and volume of the liquid, well-covered items.
 
-    Coverage is judged after liquidity, so hours in which only illiquid items traded don't count.
+    Coverage is measured after liquidity, so hours in which only illiquid items traded don't count.
     """
     liquid = with_activity(distinct_quotes(prices)).where(is_liquid(min_traded))
     return price_metrics(_keep_covered(liquid, coverage).select(prices.columns))

@@ -39,9 +39,12 @@ def filter_date_range(
 def name_options(panel: DataFrame) -> DataFrame:
     """The panel's names with their place in sorted order and the ids behind each."""
     names = (
-        item_key(panel).groupBy("name").agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"))
+        item_key(panel)
+        .groupBy("name")
+        .agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"))
     )
-    return with_position(names, ["name"], "sort_position").select("name", "sort_position", "item_ids")
+    options = with_position(names, ["name"], "sort_position")
+    return options.select("name", "sort_position", "item_ids")
 
 
 def _in_order(earlier: str, later: str) -> Column:

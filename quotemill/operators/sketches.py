@@ -22,7 +22,8 @@ def _percentiles(
         .groupBy(groups)
         .agg(F.count("*").alias(count_as), estimates.alias("estimates"))
         .select(*groups, count_as, F.posexplode("estimates").alias("position", "estimate"))
-        .select(*groups, F.get(F.lit(list(percents)), "position").alias("pct"), count_as, "estimate")
+        .withColumn("pct", F.get(F.lit(list(percents)), "position"))
+        .select(*groups, "pct", count_as, "estimate")
     )
 
 

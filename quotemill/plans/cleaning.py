@@ -133,8 +133,7 @@ def market_spike_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each item's clean history was observed, removed and filled in."""
     inputs = Inputs(spark, data_dir)
-    report = reports.imputation_report(screen.screened_panel(inputs.prices()))
-    return screen.attach_names(report, inputs.catalog())
+    return screen.attach_names(reports.imputation_report(inputs.prices()), inputs.catalog())
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

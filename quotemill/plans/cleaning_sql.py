@@ -90,7 +90,7 @@ RESAMPLE_SPARSE = f"""
 WITH bucketed AS (
     SELECT item_id, name, {METRICS},
            time_bucket(
-               INTERVAL 7 HOUR, datetime, (min(datetime) OVER (PARTITION BY item_id))::DATE::TIMESTAMP
+               INTERVAL 7 HOUR, datetime, min(datetime::DATE::TIMESTAMP) OVER (PARTITION BY item_id)
            ) AS bucket
     FROM ({STORED_QUOTES}) JOIN item_catalog ON id = item_id WHERE name IS NOT NULL
 ), buckets AS (
@@ -103,7 +103,7 @@ FROM buckets LEFT JOIN bucketed USING (item_id, name, bucket) GROUP BY ALL
 """
 
 ITEM_SCREEN_REPORT = f"""
-{WITH_STAGES}, judged AS (
+{WITH_STAGES}, rated AS (
     SELECT item_id, name, quote_count, mean_traded,
            (SELECT period_count FROM requirement) AS period_count,
            (SELECT required_count FROM requirement) AS required_count
@@ -111,7 +111,7 @@ ITEM_SCREEN_REPORT = f"""
 )
 SELECT *, CASE WHEN coalesce(mean_traded, 0) <= 1e7 THEN 'illiquid'
                WHEN quote_count < required_count THEN 'sparse' ELSE 'kept' END AS verdict
-FROM judged
+FROM rated
 """
 
 SCREEN_THRESHOLD_SWEEP = f"""
@@ -120,14 +120,14 @@ SCREEN_THRESHOLD_SWEEP = f"""
            (SELECT count(DISTINCT datetime) FROM quotes JOIN activity USING (item_id)
             WHERE mean_traded > min_traded) AS period_count
     FROM unnest([1000000, 10000000, 100000000]) AS thresholds(min_traded)
-), judged AS (
+), rated AS (
     SELECT *, quote_count >= round_even(period_count * coverage_percent / 100, 0) AS kept
     FROM settings LEFT JOIN activity ON mean_traded > min_traded
 )
 SELECT min_traded, coverage_percent, count(item_id) AS liquid_items, period_count,
        count(*) FILTER (kept) AS kept_items,
        coalesce(sum(quote_count) FILTER (kept), 0)::BIGINT AS kept_rows
-FROM judged GROUP BY ALL
+FROM rated GROUP BY ALL
 """
 
 ITEM_GAP_RUNS = f"""

@@ -86,7 +86,9 @@ def forecast_next_steps(
     return publish(forecasts, f"{work_folder(spark, workdir)}/forecasts")
 
 
-def _backtest_model(spark: SparkSession, data_dir: str, workdir: str | None, name: str) -> DataFrame:
+def _backtest_model(
+    spark: SparkSession, data_dir: str, workdir: str | None, name: str
+) -> DataFrame:
     """A model's forecasts. Its error per step is written beside the baseline's as a table."""
     folds = _folds(spark, data_dir)
     forecasts = materialize(MODELS[name](folds))

@@ -152,11 +152,13 @@ def normalize_legacy_prices(
 ) -> DataFrame:
     """Type an old store's export, and write the unreadable rows to a quarantine table."""
     accepted, rejected = normalize_types(Inputs(spark, data_dir).legacy_prices())
-    publish(rejected, f"{work_folder(spark, workdir)}/rejected_legacy_prices")
+    publish(rejected.hint("rebalance"), f"{work_folder(spark, workdir)}/rejected_legacy_prices")
     return accepted
 
 
-def merge_legacy_prices(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
+def merge_legacy_prices(
+    spark: SparkSession, data_dir: str, workdir: str | None = None
+) -> DataFrame:
     """Fill and repair the store from an old store's export, and tell what happened to each row."""
     inputs = Inputs(spark, data_dir)
     store = inputs.as_store(workdir)
@@ -166,7 +168,9 @@ def merge_legacy_prices(spark: SparkSession, data_dir: str, workdir: str | None
     return store.prices.read().join(changes, QUOTE_KEY, "left").fillna({"outcome": "kept"})
 
 
-def upsert_item_catalog(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
+def upsert_item_catalog(
+    spark: SparkSession, data_dir: str, workdir: str | None = None
+) -> DataFrame:
     """Refresh the catalog from newer downloads, and tell what happened to each item."""
     inputs = Inputs(spark, data_dir)
     catalog = inputs.as_store(workdir).catalog
@@ -203,7 +207,8 @@ def refresh_resampled_prices(
     added = ingest.incremental_update(store, inputs.snapshots(), now)
     rollup.follow(store.prices)
 
-    new_counts = added.groupBy("item_id", bucket_start("datetime", n_hours).alias("datetime")).count()
+    bucket = bucket_start("datetime", n_hours).alias("datetime")
+    new_counts = added.groupBy("item_id", bucket).count()
     outcome = (
         F.when(F.col("count").isNull(), "kept")
         .when(F.col("count") == F.col("quote_count"), "inserted")

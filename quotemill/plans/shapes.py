@@ -73,7 +73,7 @@ def dtw_kmeans_warm_start(
     iterations: int = 5,
     averaging_steps: int = 5,
 ) -> DataFrame:
-    """Refit the clusters from the last fit's centroids, or the start centroids, and keep the new."""
+    """Refit the clusters from the last fit's centroids, or the start ones, and keep the new."""
     kept = Table(spark, f"{work_folder(spark, workdir)}/centroids", schemas.CENTROIDS)
     start = kept.read() if kept.exists() else Inputs(spark, data_dir).start_centroids()
     effort = clustering.Effort(iterations, averaging_steps, stop_when_stable=False)

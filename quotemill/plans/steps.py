@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import backtest, cluster_reports, explore, gaps, hours, reshape, screen, spikes
+from quotemill.operators import (
+    backtest,
+    cluster_reports,
+    explore,
+    gaps,
+    hours,
+    reshape,
+    screen,
+    spikes,
+)
 from quotemill.plans import cleaning, shapes
 from quotemill.schemas import QUOTE_KEY
 from quotemill.sources import payloads
@@ -135,4 +144,5 @@ def fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_mean_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the baseline's prediction for every item and backtest fold."""
-    return backtest.trailing_mean_forecast(backtest.Folds(cleaning.preprocess_panel(spark, data_dir)))
+    folds = backtest.Folds(cleaning.preprocess_panel(spark, data_dir))
+    return backtest.trailing_mean_forecast(folds)

@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
-import zipfile
-from functools import cache
-from pathlib import Path
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -15,12 +18,16 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Cleaning alone generates more classes than Spark's default of 100, and later jobs reuse them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("quotemill")
     if master:
@@ -55,14 +62,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@cache
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the session's Python workers."""
-    package = Path(__file__).parent
-    if not package.is_dir():
-        return  # Imported from an archive, which spark-submit has distributed already.
-    archive = Path(tempfile.mkdtemp(prefix="quotemill-")) / f"quotemill-{uuid.uuid4().hex}.zip"
-    with zipfile.ZipFile(archive, "w") as bundle:
-        for source in package.rglob("*.py"):
-            bundle.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark.sparkContext.addPyFile(str(archive))
+def side_by_side(spark: SparkSession, tasks: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent chains of Spark jobs at once, so that one's pauses are filled by another."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        return [task.result() for task in running]

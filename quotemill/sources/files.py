@@ -25,8 +25,7 @@ class Folder:
         """The folder's entries in sorted order; none if the folder is absent."""
         if not self.exists():
             return []
-        entries = self._files.listStatus(self._path)
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
     def read_text(self, name: str) -> str:
         """The content of one file."""

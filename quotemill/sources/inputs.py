@@ -9,7 +9,8 @@ from quotemill import schemas
 from quotemill.session import work_folder
 from quotemill.sources.store import PriceStore
 
-# The moment that jobs take as "now" unless they are given one, so that a run can be repeated.
+# The moment that a job function takes as "now" unless it is given one, so that a call can be
+# repeated. The command line passes the current time.
 EXPORTED_AT = "2022-06-04 12:30"
 
 
@@ -44,8 +45,13 @@ class Inputs:
         return self._scan("hour_blacklist", schemas.HOURS)
 
     def snapshots(self) -> DataFrame:
-        """Raw answers of the price service, one row per fetch."""
-        return self._scan("snapshot_payloads", schemas.SNAPSHOT_PAYLOADS)
+        """Raw answers of the price service, one row per fetch.
+
+        JSON compresses well and parses slowly, so files too small to busy every core are spread.
+        """
+        rows = self._scan("snapshot_payloads", schemas.SNAPSHOT_PAYLOADS)
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
     def mappings(self) -> DataFrame:
         """Raw pages of the item list, one row per fetch."""
@@ -70,12 +76,14 @@ class Inputs:
     def as_store(self, workdir: str | None = None) -> PriceStore:
         """The store in ``workdir``. A new one starts from these prices, catalog and blacklist.
 
-        They are read in place and never changed. One that is absent starts empty.
+        They are read in place and never changed. An absent catalog or blacklist starts empty.
         """
         store = PriceStore(self.spark, work_folder(self.spark, workdir))
         store.catalog.adopt(self.path("item_catalog"))
         store.blacklist.adopt(self.path("hour_blacklist"))
         store.prices.adopt(self.path("hourly_prices"))
+        if not store.exists():
+            raise FileNotFoundError(f"No prices to start from at {self.path('hourly_prices')}")
         return store
 
     def _scan(self, name: str, schema: StructType) -> DataFrame:

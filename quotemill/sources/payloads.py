@@ -20,6 +20,7 @@ QUOTE_MEMBERS = {
 }
 
 _RAW_QUOTE = schemas.record(**{member: VariantType() for member, _ in QUOTE_MEMBERS.values()})
+_RAW_QUOTES = MapType(schemas.STRING, _RAW_QUOTE)
 
 
 def item_id_from_text(text: Column) -> Column:
@@ -45,13 +46,13 @@ def snapshot_entries(payloads: DataFrame) -> DataFrame:
         .when(~strict_json.is_well_formed(sealed, text), "malformed")
         .when(data.isNull(), "no_data")
     )
-    judged = (
+    checked = (
         payloads.withColumn("sealed", strict_json.parse_sealed(text))
-        .withColumn("data", strict_json.extract(sealed, ".data", MapType(schemas.STRING, _RAW_QUOTE)))
+        .withColumn("data", strict_json.extract(sealed, ".data", _RAW_QUOTES))
         .withColumn("fault", fault)
     )
     accepted = F.col("fault").isNull()
-    entries = judged.withColumn("payload", F.when(~accepted, text)).select(
+    entries = checked.withColumn("payload", F.when(~accepted, text)).select(
         *payloads.columns, "fault", F.explode_outer(F.when(accepted, data)).alias("key", "quote")
     )
     return entries.select(

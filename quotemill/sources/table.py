@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from quotemill import schemas
+from quotemill.functions.arrays import small_frame
 from quotemill.functions.clock import instant, utc_day
 from quotemill.session import materialize
 from quotemill.sources.files import Folder
@@ -87,6 +88,12 @@ class Table:
         folders = [folder for folder, added in self.version().folders.items() if added > number]
         return self._scan(folders).select(self.schema.names)
 
+    def unused_folders(self) -> list[str]:
+        """The superseded and abandoned writes, for a retention job to remove between writes."""
+        in_use = {folder.partition("/")[0] for folder in self.version().folders}
+        names = Folder(self.spark, f"{self.path}/data").names()
+        return [f"{self.path}/data/{name}" for name in names if name not in in_use]
+
     def adopt(self, parquet_path: str) -> None:
         """Start an absent table from the Parquet data at a path, if any, without copying it."""
         source = Folder(self.spark, parquet_path)
@@ -122,24 +129,27 @@ class Table:
         if self.by_day:
             self.replace_days(merged, days)
         else:
-            self.overwrite(merged)
+            self.overwrite(merged.hint("rebalance"))
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add those of ``rows`` whose ``key`` isn't stored yet, so that a retry adds nothing."""
-        rows = materialize(rows.select(self.schema.names))
+        rows, days = rows.select(self.schema.names), None
+        if self.by_day:
+            rows = materialize(rows)
+            days = days_of(rows)
         if self.exists():
-            stored = self.read(days_of(rows) if self.by_day else None)
-            rows = materialize(rows.join(stored, list(key), "left_anti"))
-        if not rows.isEmpty():
-            self.append(rows)
+            rows = rows.join(self.read(days).select(*key).distinct(), list(key), "left_anti")
+        missing = materialize(rows if self.by_day else rows.hint("rebalance"))
+        if not missing.isEmpty():
+            self.append(missing)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = schemas.record(self.schema, utc_day=DateType()) if self.by_day else self.schema
+        if not folders:
+            return small_frame(self.spark, schema)
         reader = self.spark.read.schema(schemas.record(schema, write=schemas.STRING))
-        if folders:
-            reader = reader.option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders])
-        return (rows if folders else rows.limit(0)).select(schema.names)
+        paths = [f"{self.path}/data/{folder}" for folder in folders]
+        return reader.option("basePath", f"{self.path}/data").parquet(*paths).drop("write")
 
     def _scan_adopted(self, path: str, days: Collection[date] | None) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(path).select(self.schema.names)
@@ -156,7 +166,7 @@ class Table:
         target = f"{self.path}/data/{folder}"
         rows = rows.select(self.schema.names)
         if not self.by_day:
-            rows.hint("rebalance").write.parquet(target)
+            rows.write.parquet(target)
             return [folder]
         # Rebalancing gives a small day one file and splits a large day over many tasks.
         daily = rows.withColumn(DAY, utc_day("datetime")).hint("rebalance", DAY)

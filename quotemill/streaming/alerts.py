@@ -55,7 +55,8 @@ class SpikeAlerts:
         return self.alerts.read()
 
     def _raise_alerts(self, batch: DataFrame) -> None:
-        scored = materialize(_score_newer(first_quotes(snapshot_entries(batch)), self.watched.read()))
+        quotes = first_quotes(snapshot_entries(batch))
+        scored = materialize(_score_newer(quotes, self.watched.read()))
         self.alerts.append_missing(scored.where(spikes.is_spike(self.threshold)), QUOTE_KEY)
         newest = scored.where("is_newest").withColumns(
             {"newest_time": F.col("datetime"), "newest_price": F.col("price")}
@@ -67,12 +68,14 @@ def _score_newer(quotes: DataFrame, watched: DataFrame) -> DataFrame:
     """Score the quotes that were later than all of their item's others when they arrived."""
     arrival = Window.partitionBy("item_id").orderBy("snapshot_id")
     change = F.col("price") - F.coalesce(F.lag("price").over(arrival), "newest_price")
+    score = zscore(F.col("price_change"), F.col("mean_change"), F.col("deviation"))
     return (
         quotes.withColumn("price", mid_price())
         .join(watched, "item_id")
         .where(F.col("datetime") > F.col("newest_time"))
         .withColumn("latest_so_far", F.max("datetime").over(arrival))
         .where(F.col("datetime") == F.col("latest_so_far"))
-        .withColumns({"price_change": change, "is_newest": F.lead("datetime").over(arrival).isNull()})
-        .withColumn("zscore", zscore(F.col("price_change"), F.col("mean_change"), F.col("deviation")))
+        .withColumn("price_change", change)
+        .withColumn("is_newest", F.lead("datetime").over(arrival).isNull())
+        .withColumn("zscore", score)
     )

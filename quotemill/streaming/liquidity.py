@@ -34,8 +34,8 @@ class LiquidityMonitor:
             return
         self.quotes.adopt(prices_path)
         stored = _with_mean(_sums(self.quotes.read()))
-        judged = stored.withColumn("was_liquid", is_liquid(self.min_traded))
-        self.totals.overwrite(judged, progress=self.quotes.version().number)
+        rated = stored.withColumn("was_liquid", is_liquid(self.min_traded))
+        self.totals.overwrite(rated, progress=self.quotes.version().number)
 
     def run(self, snapshots: DataFrame) -> None:
         """Count what has landed. Batches must follow the order of ``snapshot_id``."""
@@ -54,7 +54,8 @@ class LiquidityMonitor:
         added = _sums(self.quotes.written_after(included)).withColumn("was_liquid", F.lit(False))
         items = self.totals.read().unionByName(added).groupBy("item_id")
         sums = [F.sum(name).alias(name) for name in _SUMS.names]
-        self.totals.overwrite(items.agg(*sums, F.bool_or("was_liquid").alias("was_liquid")), current)
+        merged = items.agg(*sums, F.bool_or("was_liquid").alias("was_liquid"))
+        self.totals.overwrite(merged, progress=current)
 
 
 def _sums(quotes: DataFrame) -> DataFrame:

@@ -59,10 +59,14 @@ def test_items_without_a_label_are_scored_as_a_cluster_of_their_own(spark):
 
 def test_the_sweep_equals_separate_backtests_even_past_the_start_of_the_history(spark):
     rows = panel(spark, {1: RISING, 2: [5.0, 7.0, 3.0, None, 4.0, 6.0, 8.0, 2.0, 1.0]})
+
+    def scores_with(lookback):
+        return backtest.backtest(Folds(rows, WalkForward(4, 2, lookback))).scores
+
     separate = [
         (lookback, step, pytest.approx(mape), count)
         for lookback in (1, 9)
-        for step, mape, count in rows_of(backtest.backtest(Folds(rows, WalkForward(4, 2, lookback)))[1])
+        for step, mape, count in rows_of(scores_with(lookback))
     ]
     assert rows_of(backtest.lookback_sweep(Folds(rows, SMALL), [1, 9])) == separate
 
@@ -94,9 +98,11 @@ def test_without_lookahead_equals_cleaning_each_fold_from_scratch(spark):
     for fold, start in rows_of(folds.spans(), "fold", "test_start"):
         known = clean_panel(stored.where(F.col("datetime") < at(start)), names, rules)
         recent = F.avg(F.when(F.col("datetime") >= at(start - 12), F.col("price")))
-        expected |= {(item, fold): mean for item, mean in known.groupBy("item_id").agg(recent).collect()}
+        means = known.groupBy("item_id").agg(recent).collect()
+        expected |= {(item, fold): mean for item, mean in means}
     assert (4, 0) not in expected and (5, 0) not in expected and expected[1, 2] is None
 
-    forecasts = rows_of(backtest_without_lookahead(stored, folds, rules), "item_id", "fold", "predicted")
+    result = backtest_without_lookahead(stored, folds, rules)
+    forecasts = rows_of(result, "item_id", "fold", "predicted")
     assert len(forecasts) == 2 * len(expected)
     assert {(item, fold): mean for item, fold, mean in forecasts} == pytest.approx(expected)

@@ -12,7 +12,7 @@ from tests import naive
 from tests.builders import frame, panel, rows_of, vectors
 
 RANDOM = np.random.default_rng(3)
-SERIES = {item: RANDOM.normal(size=length) for item, length in enumerate([1, 5, 9, 9, 9, 12, 12, 7])}
+SERIES = dict(enumerate(RANDOM.normal(size=length) for length in [1, 5, 9, 9, 9, 12, 12, 7]))
 # Centroid 8 ties with centroid 2 at first, and centroid 5 is too far away to gain a member.
 START = {
     8: np.array([0.0, 1.0, -1.0]),
@@ -44,7 +44,7 @@ def test_kmeans_equals_the_naive_one(spark):
 
 def test_centroids_survive_a_round_trip_through_a_table(spark):
     restored = clustering.read_centroids(clustering.centroid_table(spark, START))
-    assert {c: list(curve) for c, curve in restored.items()} == {c: list(v) for c, v in START.items()}
+    np.testing.assert_equal(restored, START)
 
 
 def test_shifted_peaks_and_troughs_separate_however_the_rows_are_split(spark):
@@ -53,7 +53,8 @@ def test_shifted_peaks_and_troughs_separate_however_the_rows_are_split(spark):
 
     series = vectors(spark, {item: bump(item) for item in range(12)})
     fit = clustering.cluster_series(series.coalesce(1), k=2)
-    assert len({(item % 2, label) for item, label in rows_of(fit.labeled, "item_id", "cluster")}) == 2
+    labels = rows_of(fit.labeled, "item_id", "cluster")
+    assert len({(item % 2, label) for item, label in labels}) == 2
     assert fit.labeled.select("cluster").distinct().count() == 2
     assert [len(curve) for curve in fit.centroids.values()] == [41, 41]
 

@@ -28,6 +28,10 @@ def test_a_change_on_an_edge_is_not_lost_to_rounding(spark):
     assert int(29 / 100 * 100) == 28
     assert rows_of(histogram, "bin") == [(0,), (29,), (99,)]
 
+    histogram = explore.price_change_histogram(panel(spark, {1: [0.0, 0.07, 0.0]}))
+    assert int(0.07 * 500 / (2 * 0.07)) == 249
+    assert rows_of(histogram, "bin") == [(0,), (250,), (499,)]
+
 
 @pytest.mark.parametrize(
     ("scale", "expected"), [(explore.standardize, [-1, 0, 1]), (explore.minmax_scale, [0, 0.5, 1])]

@@ -17,8 +17,9 @@ def test_pending_hours_are_neither_stored_nor_blacklisted(spark):
     listed = hours.hours_frame(spark, [epoch(2), epoch(2), epoch(-1)])
     assert rows_of(hours.missing_hours(calendar, stored), "datetime") == [(2,), (3,), (5,)]
     assert rows_of(hours.pending_hours(calendar, stored, listed), "datetime") == [(3,), (5,)]
-    ledger = rows_of(hours.hour_ledger(calendar, stored, listed), "datetime", "status", "quote_count")
-    assert ledger[:4] == [(0, "stored", 2), (1, "stored", 1), (2, "blacklisted", 0), (3, "pending", 0)]
+    ledger = hours.hour_ledger(calendar, stored, listed).drop("hour_epoch")
+    expected = [(0, "stored", 2), (1, "stored", 1), (2, "blacklisted", 0), (3, "pending", 0)]
+    assert rows_of(ledger)[:4] == expected
 
 
 def test_the_timeline_numbers_the_hours_that_are_present(spark):

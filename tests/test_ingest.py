@@ -6,6 +6,7 @@ import pytest
 
 from quotemill.operators import ingest
 from quotemill.operators.hours import hours_frame
+from quotemill.sources.inputs import Inputs
 from quotemill.sources.store import PriceStore
 from tests.builders import at, epoch, files_in, mappings, page, prices, quote, rows_of, snapshots
 from tests.failures import dying_before_publishing
@@ -80,13 +81,24 @@ def test_a_partly_written_hour_does_not_count_as_stored(spark, store):
     assert_caught_up(store)
 
 
+def test_a_store_can_start_without_a_blacklist_but_not_without_prices(spark, tmp_path):
+    inputs = Inputs(spark, str(tmp_path / "data"))
+    with pytest.raises(FileNotFoundError, match="hourly_prices"):
+        inputs.as_store(str(tmp_path / "store"))
+    prices(spark, [quote(1, 0)]).write.parquet(inputs.path("hourly_prices"))
+    store = inputs.as_store(str(tmp_path / "store"))
+    ingest.incremental_update(store, snapshots(spark, [(0, page({})), (3, page({}))]), NOW)
+    assert rows_of(store.blacklist.read(), "datetime") == [(3,)]
+
+
 def test_a_new_store_gets_two_hours_the_catalog_and_an_empty_blacklist(spark, tmp_path):
     store, items = PriceStore(spark, str(tmp_path)), mappings(spark, ['[{"id":1,"name":"rope"}]'])
     fetches = snapshots(spark, [(0, page({1: 5})), (1, page({})), (2, page({1: 6}))])
     ingest.bootstrap_store(store, fetches, items)
     assert content(store.prices.read()) == [(1, 0, 5)]
     assert store.blacklist.exists() and store.blacklist.read().isEmpty()
-    named = store.run_sql("SELECT name FROM prices JOIN items ON id = item_id AND id = :id", {"id": 1})
+    statement = "SELECT name FROM prices JOIN items ON id = item_id AND id = :id"
+    named = store.run_sql(statement, {"id": 1})
     assert rows_of(named) == [("rope",)]
 
     written = files_in(tmp_path)

@@ -34,7 +34,8 @@ def test_compaction_stores_each_row_once_by_day_and_in_order(spark, store):
 
 def test_legacy_quotes_fill_and_repair_but_never_overrule(spark, store):
     store.prices.append(prices(spark, [quote(1, 0), quote(2, 0, 7, None), quote(3, 0, None)]))
-    offered = [quote(1, 0, 11), quote(2, 0, 13), quote(2, 0, 12), quote(3, 0, 1, None), quote(4, 30, 14)]
+    complete = [quote(1, 0, 11), quote(2, 0, 13), quote(2, 0, 12), quote(4, 30, 14)]
+    offered = [*complete, quote(3, 0, 1, None)]
     legacy = prices(spark, offered).withColumn("row_id", F.col("avg_high_price").cast("long"))
     changes = maintenance.merge_legacy_prices(store.prices, legacy)
     assert rows_of(changes) == [(2, 0, "repaired"), (4, 30, "inserted")]
@@ -61,7 +62,8 @@ def test_the_catalog_takes_new_text_exactly_and_loses_no_item(spark, store):
 
 def test_the_rollup_follows_the_store_and_counts_no_quote_twice(spark, store):
     rollup = PriceRollup(spark, store.path)
-    store.prices.append(prices(spark, [quote(1, 0, 10, 1), quote(1, 0, 10, 1), quote(1, 30, None, None)]))
+    first = [quote(1, 0, 10, 1), quote(1, 0, 10, 1), quote(1, 30, None, None)]
+    store.prices.append(prices(spark, first))
     rollup.follow(store.prices)
     store.prices.append(prices(spark, [quote(1, 0, 10, 1), quote(1, 5, 30, 2), quote(2, 6, 7, 1)]))
     with dying_before_publishing("prices_6h"):

@@ -96,4 +96,5 @@ def test_the_networks_gradient_is_that_of_its_likelihood():
         return np.mean(np.log(scale) + np.abs(targets - center) / scale)
 
     slopes = [(loss(nudge) - loss(-nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(weights))]
-    assert Network(shape.widths, weights).gradient(inputs, targets) == pytest.approx(slopes, abs=1e-6)
+    gradient = Network(shape.widths, weights).gradient(inputs, targets)
+    assert gradient == pytest.approx(slopes, abs=1e-6)

@@ -12,8 +12,8 @@ def entry(high: str = "3", high_volume: str = "4", key: str = "7", extra: str =
 
 def verdicts(spark, bodies):
     entries = payloads.snapshot_entries(snapshots(spark, [(0, body) for body in bodies]))
-    judged = payloads.snapshot_verdicts(entries)
-    rows = rows_of(judged, "snapshot_id", "status", "entry_count", "complete_count")
+    checked = payloads.snapshot_verdicts(entries)
+    rows = rows_of(checked, "snapshot_id", "status", "entry_count", "complete_count")
     return {bodies[number]: tuple(verdict) for number, *verdict in rows}
 
 
@@ -77,7 +77,8 @@ def test_a_bad_entry_does_not_spoil_its_neighbors(spark):
 
 
 def test_the_first_complete_fetch_of_a_quote_wins(spark):
-    fetches = [(0, page({1: None})), (0, page({1: 20}, 2)), (0, page({1: 5, 2: 6})), (1, page({1: 7}))]
+    pages = [page({1: None}), page({1: 20}, volume=2), page({1: 5, 2: 6})]
+    fetches = [*[(0, body) for body in pages], (1, page({1: 7}))]
     quotes = payloads.parse_snapshots(snapshots(spark, fetches).repartition(3))
     assert rows_of(quotes) == [(1, 0, 20, 2, 20, 2), (1, 1, 7, 1, 7, 1), (2, 0, 6, 1, 6, 1)]
 
@@ -90,7 +91,8 @@ def test_a_long_payload_is_read_to_its_end(spark):
 
 def test_the_newest_record_of_an_item_is_taken_whole(spark):
     pages = [
-        '[{"id":1,"name":"old","description":"gone"},{"id":2,"name":"first"},{"id":2,"name":"last"}]',
+        '[{"id":1,"name":"old","description":"gone"}]',
+        '[{"id":2,"name":"first"},{"id":2,"name":"last"}]',
         '[{"id":1,"name":" Caf\\u00e9 \\"x\\""},7,null,{"id":"3"},{"id":4.5},{"ID":5},{"id":null}]',
         '[{"id":1,"name":"cut off"',
         '[{"id":1,"name":"trailing"}] x',

@@ -36,7 +36,7 @@ def plan_of(capsys, as_if_large):
         cleaning.fill_missing,
         cleaning.resample_sparse,
         cleaning.item_gap_runs,
-        cleaning.imputation_report,
+        cleaning.market_spike_hours,
         exploration.price_change_histogram,
     ],
 )
@@ -58,7 +58,7 @@ def test_finding_pending_hours_reads_one_column(spark, market, plan_of):
 
 
 def test_a_draw_per_cluster_is_cut_down_before_the_shuffle(spark, market, plan_of):
-    assert re.search(r"row_number\(\), 7, Partial", plan_of(steps.sample_per_cluster(spark, market)))
+    assert "row_number(), 7, Partial" in plan_of(steps.sample_per_cluster(spark, market))
 
 
 def test_sql_on_one_day_skips_the_other_days_folders(spark, tmp_path, plan_of):

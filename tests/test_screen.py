@@ -32,7 +32,8 @@ def test_coverage_rounds_half_to_even_and_ignores_hours_of_illiquid_items(spark)
     assert items_in(screen.covered_items(prices(spark, stored))) == {1, 2}
     stored += [quote(3, 0)] * 5 + [quote(4, hour, volume=1) for hour in range(60)]
     assert items_in(screen.screened_panel(prices(spark, stored))) == {1, 2}
-    assert items_in(screen.screened_panel(prices(spark, stored), min_traded=0, coverage=0.5)) == {1, 4}
+    lenient = screen.screened_panel(prices(spark, stored), min_traded=0, coverage=0.5)
+    assert items_in(lenient) == {1, 4}
 
 
 def test_the_required_count_is_exact_where_doubles_are_not(spark):
@@ -43,7 +44,8 @@ def test_the_required_count_is_exact_where_doubles_are_not(spark):
 
 def test_metrics_are_null_when_an_input_is(spark):
     stored = [(1, at(0), 10.0, 2**62, 14.0, 2**62), (2, at(0), 10.0, 3, None, None)]
-    panel = screen.attach_names(screen.price_metrics(prices(spark, stored)), catalog(spark, {1: "a"}))
+    metrics = screen.price_metrics(prices(spark, stored))
+    panel = screen.attach_names(metrics, catalog(spark, {1: "a"}))
     assert rows_of(panel) == [(1, "a", 0, 12, -4, 2.0**63), (2, None, 0, None, None, None)]
 
 

@@ -21,7 +21,8 @@ def series(spark, market):
 
 @pytest.fixture(scope="module")
 def start(market):
-    return list(pd.read_parquet(f"{market}/start_centroids.parquet").sort_values("centroid_id").series)
+    centroids = pd.read_parquet(f"{market}/start_centroids.parquet")
+    return list(centroids.sort_values("centroid_id").series)
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +56,7 @@ def test_barycenters_equal_the_naive_ones(spark, market, series, start, labels):
 
 def test_reports_agree_with_the_labels(spark, market, labels):
     sizes = labels.value_counts()
-    assert dict(rows_of(shapes.cluster_sizes(spark, market), "cluster", "item_count")) == dict(sizes)
+    assert rows_of(shapes.cluster_sizes(spark, market).drop("size_rank")) == sorted(sizes.items())
     profiles = shapes.cluster_price_profiles(spark, market)
     assert dict(rows_of(profiles.groupBy("cluster").max("item_count"))) == dict(sizes)
 
@@ -71,10 +72,10 @@ def test_errors_by_cluster_are_those_of_the_labeled_forecasts(spark, market, lab
     errors = (rows.actual - rows.predicted).abs() / rows.actual
     expected = errors.groupby([rows.item_id.map(labels).fillna(-1), rows.step]).mean()
     scores = rows_of(forecasting.backtest_mape_by_cluster(spark, market), "cluster", "step", "mape")
-    assert {(cluster, step): mape for cluster, step, mape in scores} == pytest.approx(dict(expected))
+    assert {row[:2]: row[2] for row in scores} == pytest.approx(dict(expected))
 
 
-def test_a_warm_start_goes_on_from_the_centroids_that_it_kept(spark, market, series, start, tmp_path):
+def test_a_warm_start_goes_on_from_its_last_centroids(spark, market, series, start, tmp_path):
     kept = Table(spark, f"{tmp_path}/centroids", schemas.CENTROIDS)
     inertia = np.sum(distances(series, start).min(axis=1) ** 2)
     for _ in range(2):

@@ -15,7 +15,8 @@ def removed_by(before, after):
 
 
 def test_a_change_spans_gaps_and_is_zero_beside_a_null(spark):
-    changes = spikes.price_change(panel(spark, {1: {0: 5.0, 9: 8.0, 10: None, 11: 20.0}, 2: [50.0]}))
+    hourly = panel(spark, {1: {0: 5.0, 9: 8.0, 10: None, 11: 20.0}, 2: [50.0]})
+    changes = spikes.price_change(hourly)
     assert [change for *_, change in rows_of(changes)] == [0, 3, 0, 0, 0]
 
 

@@ -71,7 +71,8 @@ def test_ingest_keeps_begun_hours_open_and_loads_held_back_ones_later(spark, fol
 
 def test_resampling_counts_late_rows_and_ignores_repeats(spark, folder):
     landing, rollup = f"{folder}/landing", PriceRollup(spark, folder)
-    for rows in ([quote(1, 0, 10, 1), quote(1, 5000, 7, 1)], [quote(1, 0, 10, 1), quote(1, 1, 30, 1)]):
+    repeated = quote(1, 0, 10, 1)
+    for rows in ([repeated, quote(1, 5000, 7, 1)], [repeated, quote(1, 1, 30, 1)]):
         prices(spark, rows).coalesce(1).write.mode("append").parquet(landing)
     stream = landed(spark, landing, schemas.PRICES, maxFilesPerTrigger="1")
     with dying_before_publishing("prices_6h"):
@@ -121,7 +122,8 @@ def test_alerts_follow_the_order_of_arrival_and_are_raised_once(spark, folder, d
 def test_forecast_scores_take_in_late_quotes_and_ignore_repeats(spark, folder, deliver):
     schema = "item_id long, step int, datetime timestamp, predicted double"
     scores = ForecastScores(spark, folder)
-    scores.track(frame(spark, schema, [(1, 0, at(6), 15.0), (1, 1, at(12), 15.0), (2, 0, at(6), None)]))
+    forecasts = [(1, 0, at(6), 15.0), (1, 1, at(12), 15.0), (2, 0, at(6), None)]
+    scores.track(frame(spark, schema, forecasts))
     scores.run(deliver((5, page({1: 99})), (11, page({1: 10, 2: 10})), (18, page({1: 99}))))
     assert rows_of(scores.read()) == [(1, 0, 6, 15, 10, 1, 0.5)]
     scores.run(deliver((11, page({1: 99})), (6, page({1: 30}))))

@@ -52,8 +52,11 @@ def test_a_failed_write_leaves_the_old_version_in_force(spark, table):
     with dying_before_publishing("prices"):
         table.upsert(prices(spark, [quote(1, 0, 5)]), QUOTE_KEY)
     with pytest.raises(Exception, match="lost executor"):
-        table.overwrite(table.read().withColumn("item_id", F.raise_error("lost executor").cast("long")))
+        table.overwrite(table.read().where(F.raise_error("lost executor").cast("boolean")))
     assert content(table.read()) == [(1, 0, 100)]
+    (in_force,) = table.version().folders
+    unused = table.unused_folders()
+    assert unused and not any(f"{table.path}/data/{in_force}".startswith(path) for path in unused)
 
 
 def test_adopted_data_is_read_in_place_and_never_changed(spark, table, tmp_path):
