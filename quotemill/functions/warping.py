@@ -13,7 +13,7 @@ import numpy as np
 Pair = tuple[np.ndarray, np.ndarray]
 
 # Pairs are stacked until a diagonal has this many cells, which keeps the work in the CPU's cache.
-_DIAGONAL_CELLS = 32_000
+_DIAGONAL_CELLS = 24_000
 
 
 def _stacks(pairs: Sequence[Pair]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
@@ -72,24 +72,32 @@ def distance_table(series: Sequence[np.ndarray], curves: Sequence[np.ndarray]) -
     return distances([(s, c) for s in series for c in curves]).reshape(len(series), len(curves))
 
 
+def _trace_back(moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The left and right indexes along each pair's path, one row per pair, padded with zeros."""
+    _, diagonals, n, width = moves.shape
+    in_both, in_right = moves.reshape(2, -1).view(np.uint8)
+    # How far back in the flattened table a move in the left, the right or both series leads.
+    strides = np.array([n + 1, n, 2 * n + 1, 2 * n + 1]) * width
+    starts = np.arange(width)
+    trail = [starts + (diagonals * n - 1) * width]
+    while (cells := trail[-1]).max() >= width:
+        move = 2 * in_both.take(cells) + in_right.take(cells)
+        trail.append(np.maximum(cells - strides.take(move), starts))
+    diagonal, left = np.divmod(np.array(trail).T // width, n, order="C")
+    return left, diagonal - left
+
+
 def alignments(pairs: Sequence[Pair]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each pair, its index and the left and right point indexes along its cheapest path.
 
     Going back from the end, ties prefer a move in both, then in the right series, then the left.
     """
     for stack, left, right in _stacks(pairs):
-        n, m, columns = len(left), len(right), np.arange(len(stack))
-        moves = np.zeros((2, n + m - 1, n, len(stack)), dtype=bool)
+        moves = np.zeros((2, len(left) + len(right) - 1, *left.shape), dtype=bool)
         _least_costs(left, right, moves)
-        i, j = np.full(len(stack), n - 1), np.full(len(stack), m - 1)
-        trail = [(i, j)]
-        while (diagonal := i + j).any():
-            in_both, in_right = moves[:, diagonal, i, columns]
-            i, j = np.maximum(i - (in_both | ~in_right), 0), np.maximum(j - (in_both | in_right), 0)
-            trail.append((i, j))
-        for index, path in zip(stack, np.array(trail).T, strict=True):
-            length = np.count_nonzero(path.any(axis=0)) + 1
-            yield index, path[0, :length], path[1, :length]
+        for index, i, j in zip(stack, *_trace_back(moves), strict=True):
+            length = np.count_nonzero(i + j) + 1
+            yield index, i[:length], j[:length]
 
 
 def stretch(series: np.ndarray, length: int) -> np.ndarray:

@@ -7,9 +7,8 @@ The clean panel is made from the whole history, so these scores look ahead a lit
 cleaning. :mod:`quotemill.operators.point_in_time` removes that.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -158,14 +157,11 @@ def lookback_sweep(folds: Folds, lookbacks: Sequence[int]) -> DataFrame:
     return mape_by(forecasts, "lookback", "step")
 
 
-def compare_with_baseline(models: Mapping[str, DataFrame], folds: Folds) -> DataFrame:
-    """Per model and step, its error beside the baseline's on the rows that both score."""
-    columns = ["item_id", "fold", "step", "predicted", "actual"]
-    named = [rows.select(F.lit(name).alias("model"), *columns) for name, rows in models.items()]
+def compare_with_baseline(forecasts: DataFrame, folds: Folds) -> DataFrame:
+    """Per step, a model's error beside the baseline's on the rows that both score."""
     baseline = trailing_mean_forecast(folds).withColumnRenamed("predicted", "baseline").dropna()
     baseline_mape = F.avg(relative_error(F.col("actual"), F.col("baseline"))).alias("baseline_mape")
-    paired = reduce(DataFrame.union, named).join(baseline, ["item_id", "fold"])
-    return mape_by(paired, "model", "step", extra=[baseline_mape])
+    return mape_by(forecasts.join(baseline, ["item_id", "fold"]), "step", extra=[baseline_mape])
 
 
 def forecast_next_steps(folds: Folds, n_hours: int) -> DataFrame:

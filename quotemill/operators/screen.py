@@ -25,27 +25,33 @@ def _heavy_items(prices: DataFrame, limit: int) -> list[int]:
     """Up to ``limit`` items that seem to have far more rows than their history has hours."""
     span = bucket_number(F.max("datetime")) - bucket_number(F.min("datetime"))
     is_heavy = F.count("*") / _PROBE_FRACTION > F.greatest(2 * span, F.lit(_HEAVY_ROWS))
-    probe = prices.sample(_PROBE_FRACTION, seed=0).groupBy("item_id").agg(is_heavy.alias("heavy"))
-    return [row.item_id for row in probe.where("heavy").take(limit)]
+    probe = prices.sample(fraction=_PROBE_FRACTION, seed=0)
+    heavy = probe.groupBy("item_id").agg(is_heavy.alias("is_heavy")).where("is_heavy")
+    return [row.item_id for row in heavy.take(limit)]
 
 
 def distinct_quotes(prices: DataFrame) -> DataFrame:
-    """One row per item and hour, partitioned by item.
+    """One row per item and hour, partitioned by item and in time order.
 
     This is the only shuffle that the hourly rows need: later aggregates, windows and joins by item
     reuse it. Replayed writes can give one item a large share of the table, so heavy items lose
     their copies first, spread over all tasks. The probe only picks an item's route; both routes
     are exact.
     """
-    # Joins would add these filters to some readers of the shuffle only, which then can't share it.
-    prices = prices.where(F.isnotnull("item_id") & F.isnotnull("datetime"))
+    # Joins would add this filter to some readers of the shuffle only, which then couldn't share it.
+    prices = prices.where(F.isnotnull("item_id"))
     found = _heavy_items(prices, _MAX_HEAVY_ITEMS + 1)
     if len(found) > _MAX_HEAVY_ITEMS:
         prices = prices.distinct()
     elif found:
         heavy = F.col("item_id").isin(sorted(found))
         prices = prices.where(~heavy).union(prices.where(heavy).distinct())
-    return prices.repartition("item_id").distinct()
+    # A sort on one integer is a radix sort, and leaves little to do for the one on item and time.
+    by_item = prices.repartition("item_id").sortWithinPartitions("item_id")
+    # In time order copies are neighbors, so finding them needs no hash table.
+    row = F.struct(*prices.columns)
+    is_copy = F.lag(row).over(measures.in_time_order()).eqNullSafe(row)
+    return by_item.withColumn("is_copy", is_copy).where(~F.col("is_copy")).drop("is_copy")
 
 
 def item_activity(quotes: DataFrame) -> DataFrame:

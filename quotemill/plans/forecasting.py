@@ -92,7 +92,7 @@ def _backtest_model(
     """A model's forecasts. Its error per step is written beside the baseline's as a table."""
     folds = _folds(spark, data_dir)
     forecasts = materialize(MODELS[name](folds))
-    scores = backtest.compare_with_baseline({name: forecasts}, folds)
+    scores = backtest.compare_with_baseline(forecasts, folds)
     publish(scores, f"{work_folder(spark, workdir)}/{name}_scores")
     return forecasts
 

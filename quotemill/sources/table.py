@@ -14,7 +14,7 @@ import json
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,7 +120,10 @@ class Table:
         self._commit(replace(version, folders=kept, progress=progress), self._write(rows))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store ``rows``, one per ``key``, in place of the rows that have their keys."""
+        """Store ``rows``, one per ``key``, in place of the rows that have their keys.
+
+        A table by day rewrites only the days of ``rows``, so its key must include ``datetime``.
+        """
         rows = materialize(rows.select(self.schema.names))
         if rows.isEmpty():
             return
@@ -158,8 +161,9 @@ class Table:
         if days is None:
             return rows
         # The range says nothing new, but unlike the list of days it reaches Parquet's statistics.
-        span = instant(str(min(days))), instant(str(max(days) + timedelta(days=1)))
-        return rows.where(F.col("datetime").between(*span) & F.col(DAY).isin(list(days)))
+        first, last = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
+        in_range = F.col("datetime").between(instant(first), instant(last))
+        return rows.where(in_range & F.col(DAY).isin(list(days)))
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write={uuid.uuid4().hex}"

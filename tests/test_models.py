@@ -11,6 +11,7 @@ from quotemill.models.boosted_trees import backtest_boosted_trees
 from quotemill.models.network import Network
 from quotemill.models.trend_seasonal import backtest_trend_seasonal
 from quotemill.operators.backtest import Folds, WalkForward, backtest, compare_with_baseline
+from quotemill.session import materialize
 from tests.builders import at, panel, rows_of
 from tests.compare import assert_same_frame
 
@@ -49,10 +50,10 @@ def cyclic(spark):
 @pytest.mark.parametrize("name", MODELS)
 def test_a_model_beats_the_baseline_without_seeing_the_future(cyclic, name):
     folds = Folds(cyclic, SIZES)
-    forecasts = MODELS[name](folds).checkpoint()
+    forecasts = materialize(MODELS[name](folds))
     shared = ["item_id", "fold", "step", "datetime", "actual"]
     assert rows_of(forecasts, *shared) == rows_of(backtest(folds).forecasts, *shared)
-    for score in compare_with_baseline({name: forecasts}, folds).collect():
+    for score in compare_with_baseline(forecasts, folds).collect():
         assert score.mape < 0.7 * score.baseline_mape
 
     predicted = {row[:3]: row.predicted for row in forecasts.collect()}

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from quotemill.operators import screen
 from quotemill.plans import cleaning, exploration, ingestion, steps
 from quotemill.sources.store import PriceStore
-from tests.builders import prices, quote
+from tests.builders import at, prices, quote
 
 
 @pytest.fixture
@@ -47,6 +49,13 @@ def test_hourly_rows_are_shuffled_once_and_stay_in_the_jvm(spark, market, plan_o
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_only_a_heavy_item_takes_the_extra_shuffle(spark, plan_of):
+    copies = spark.range(30_000).select(F.greatest(F.col("id") - 29_000, F.lit(7)).alias("item_id"))
+    plan = plan_of(screen.distinct_quotes(copies.withColumn("datetime", F.lit(at(0)))))
+    assert len(re.findall(r"\) Exchange\n", plan)) == 2
+    assert re.search(r"Condition : \(.* = 7\)\n", plan)
+
+
 @pytest.mark.parametrize("job", [ingestion.parse_snapshots, ingestion.parse_item_mapping])
 def test_each_payload_is_parsed_once(spark, market, plan_of, job):
     assert plan_of(job(spark, market)).count("parseJson") == 1
