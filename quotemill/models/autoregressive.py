@@ -84,6 +84,7 @@ def _training_batches(
 
 
 def _run_epoch(shards: DataFrame, network: Network, epoch: int, model: Autoregression) -> Network:
+    """Train a copy on every shard, and collect one averaged value per weight."""
     rate = model.rate * (1 - epoch / model.epochs)
 
     def train_shard(shard: pa.Table) -> pa.Table:

@@ -37,8 +37,9 @@ class WalkForward:
 class Folds:
     """A panel's timeline, cut into expanding training spans and the test spans that follow them.
 
-    ``hours`` lists the panel's datetimes in hours since the epoch. Fold ``f`` trains on the
-    positions before ``cuts[f]`` and tests the ``horizon`` from there. A short tail is left out.
+    ``hours`` lists the panel's datetimes in hours since the epoch; the calendar bounds its length.
+    Fold ``f`` trains on the positions before ``cuts[f]`` and tests the ``horizon`` from there. A
+    short tail is left out.
     """
 
     def __init__(self, panel: DataFrame, sizes: WalkForward = WalkForward()) -> None:

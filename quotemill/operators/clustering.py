@@ -183,6 +183,7 @@ def seed_centroids(series: DataFrame, k: int, seed: int = SEED) -> Centroids:
 
     They are medoids of a small seeded draw, each chosen to lower the draw's squared distances the
     most (Kaufman and Rousseeuw, 1990). Unlike a random pick, this rarely misses a common shape.
+    The draw's size depends on ``k`` alone, and it only sets the start: every series is then fitted.
     """
     if not 1 <= k <= MAX_CLUSTERS:
         raise ValueError(f"The cluster count must be from 1 to {MAX_CLUSTERS}: {k}")

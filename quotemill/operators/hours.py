@@ -19,9 +19,10 @@ ORIGIN = "2022-01-01 00:00"
 HOLD_BACK_HOURS = DAY_HOURS
 
 
-def last_due_hour(now: Moment) -> int:
-    """The newest hour that may be loaded at ``now``, in epoch seconds."""
-    return hour_epoch_of(now) - HOLD_BACK_HOURS * HOUR_SECONDS
+def due_hours(now: Moment, origin: Moment = ORIGIN) -> range:
+    """The hours that may be loaded at ``now``, in epoch seconds: up to a day before its hour."""
+    last = hour_epoch_of(now) - HOLD_BACK_HOURS * HOUR_SECONDS
+    return range(hour_epoch_of(origin), last + HOUR_SECONDS, HOUR_SECONDS)
 
 
 def _with_datetime(epochs: DataFrame) -> DataFrame:
@@ -30,8 +31,8 @@ def _with_datetime(epochs: DataFrame) -> DataFrame:
 
 def hourly_calendar(spark: SparkSession, now: Moment, origin: Moment = ORIGIN) -> DataFrame:
     """Every hour from ``origin`` to the last one that is due at ``now``, both inclusive."""
-    epochs = spark.range(hour_epoch_of(origin), last_due_hour(now) + 1, HOUR_SECONDS, 1)
-    return _with_datetime(epochs.toDF("hour_epoch"))
+    due = due_hours(now, origin)
+    return _with_datetime(spark.range(due.start, due.stop, due.step, 1).toDF("hour_epoch"))
 
 
 def hours_frame(spark: SparkSession, epochs: Iterable[int]) -> DataFrame:
@@ -51,6 +52,12 @@ def distinct_periods(rows: DataFrame) -> DataFrame:
     return rows.select("datetime").distinct()
 
 
+def hours_of(rows: DataFrame) -> set[int]:
+    """The hours at which ``rows`` has a row, in epoch seconds."""
+    epochs = distinct_periods(rows).select(F.unix_seconds("datetime"))
+    return {epoch for (epoch,) in epochs.collect()}
+
+
 def period_count(rows: DataFrame) -> DataFrame:
     """One row with the number of distinct datetimes."""
     return rows.agg(F.count_distinct("datetime").alias("period_count"))

@@ -7,7 +7,7 @@ write, so an update can be stopped at any point and simply started again.
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +25,7 @@ log = logging.getLogger(__name__)
 BOOTSTRAP_HOURS = 2
 
 
-@dataclass(frozen=True)
-class Delivery:
+class Delivery(NamedTuple):
     """Parsed payloads, and what they say about their hours (in epoch seconds)."""
 
     entries: DataFrame
@@ -37,7 +36,8 @@ class Delivery:
 def receive(store: PriceStore, snapshots: DataFrame) -> Delivery:
     """Parse ``snapshots`` once, and put the failed fetches in the store's quarantine.
 
-    An hour with nothing but failed fetches is neither quoted nor empty.
+    An hour with nothing but failed fetches is neither quoted nor empty. Only one row per hour is
+    collected, so pass the payloads of calendar hours.
     """
     entries = materialize(payloads.snapshot_entries(snapshots))
     hours = (

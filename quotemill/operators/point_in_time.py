@@ -3,7 +3,8 @@
 Cleaning the store again for every fold would shuffle and sort it once per fold. But a row's price
 change doesn't depend on later rows; only the statistics that score it do, and running windows give
 those at every cut. So one pass reduces each item to its statistics per fold and to the few rows on
-which the folds can disagree, and each fold is finished from that record.
+which the folds can disagree, and each fold is finished from that record. Only tables with one row
+per fold are broadcast.
 """
 
 from pyspark.sql import Column, DataFrame, Window

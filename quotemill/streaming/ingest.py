@@ -8,26 +8,37 @@ The result equals a batch update's, however the stream is cut into batches. Two
   later run loads them.
 """
 
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.functions.clock import Moment
-from quotemill.operators import hours
-from quotemill.operators.ingest import Delivery, receive
-from quotemill.session import materialize
+from quotemill.operators.hours import ORIGIN, at_hours, due_hours, hours_frame, hours_of
+from quotemill.operators.ingest import receive
 from quotemill.sources.payloads import first_quotes
 from quotemill.sources.store import PriceStore
-from quotemill.sources.table import Table, days_of
+from quotemill.sources.table import Table
 from quotemill.streaming.landing import drain
 
 
+@dataclass
+class _KnownHours:
+    """What the tables say about each hour. It is read once per run, not once per batch."""
+
+    stored: set[int]
+    listed: set[int]
+    begun: set[int]
+
+    def closed(self) -> set[int]:
+        return (self.stored | self.listed) - self.begun
+
+
 class StreamIngest:
     """The streaming writer of ``store``. Its checkpoint and its own tables lie in ``folder``."""
 
-    def __init__(self, store: PriceStore, folder: str, origin: Moment = hours.ORIGIN) -> None:
+    def __init__(self, store: PriceStore, folder: str, origin: Moment = ORIGIN) -> None:
         self.store = store
         self.origin = origin
         self.checkpoint = f"{folder}/checkpoint"
@@ -35,43 +46,43 @@ class StreamIngest:
         self.waiting = Table(store.spark, f"{folder}/waiting_payloads", schemas.SNAPSHOT_PAYLOADS)
 
     def run(self, snapshots: DataFrame, now: Moment) -> None:
-        """Load the waiting payloads that are due at ``now``, then all that have landed since."""
-        store, last_due = self.store, hours.last_due_hour(now)
-        calendar = hours.hourly_calendar(store.spark, now, self.origin)
-        pending = hours.pending_hours(calendar, store.prices.read(), store.blacklist.read())
-        open_hours = materialize(pending.unionByName(self.begun.read()))
-
-        waiting, due = self.waiting.read(), F.col("hour_epoch") <= last_due
-        if not waiting.where(due).isEmpty():
-            self._load(hours.at_hours(waiting, open_hours))
-            self.waiting.overwrite(waiting.where(~due))
-        drain(snapshots, partial(self._accept, open_hours, last_due), self.checkpoint)
-
-    def _accept(self, open_hours: DataFrame, last_due: int, batch: DataFrame) -> None:
-        self.waiting.append_missing(batch.where(F.col("hour_epoch") > last_due), ["snapshot_id"])
-        self._load(hours.at_hours(batch, open_hours))
-
-    def _load(self, snapshots: DataFrame) -> None:
-        delivery = receive(self.store, snapshots)
+        """Load the waiting payloads that are due at ``now``, then all that have landed since.
+
+        Batches must follow the order of ``snapshot_id``, so that a quote's first fetch wins.
+        """
+        tables = self.store.prices, self.store.blacklist, self.begun
+        known = _KnownHours(*[hours_of(table.read()) for table in tables])
+        due = due_hours(now, self.origin)
+        open_hours = hours_frame(self.store.spark, set(due) - known.closed())
+        too_early = F.col("hour_epoch") >= due.stop
+
+        def accept(batch: DataFrame) -> None:
+            self.waiting.append_missing(batch.where(too_early), ["snapshot_id"])
+            self._load(at_hours(batch, open_hours), known)
+
+        waiting = self.waiting.read()
+        if not waiting.where(~too_early).isEmpty():
+            self._load(at_hours(waiting, open_hours), known)
+            self.waiting.overwrite(waiting.where(too_early))
+        drain(snapshots, accept, self.checkpoint)
+
+    def _load(self, snapshots: DataFrame, known: _KnownHours) -> None:
+        store = self.store
+        entries, quoted, empty = receive(store, snapshots)
+
         # Hours are marked as begun first, so that they are still open if a later write fails.
-        if new_hours := (delivery.quoted_hours | delivery.empty_hours) - _epochs(self.begun):
-            self.begun.append(hours.hours_frame(self.store.spark, new_hours))
-        if delivery.quoted_hours:
-            self.store.prices.append_missing(first_quotes(delivery.entries), schemas.QUOTE_KEY)
-        self._revise_blacklist(delivery)
-
-    def _revise_blacklist(self, delivery: Delivery) -> None:
-        """List the empty hours that have no stored quote, and strike those that now have one."""
-        store, listed = self.store, _epochs(self.store.blacklist)
-        revised = listed - delivery.quoted_hours
-        if unlisted := delivery.empty_hours - listed:
-            empty = hours.hours_frame(store.spark, unlisted)
-            missing = hours.missing_hours(empty, store.prices.read(days_of(empty)))
-            revised |= {hour.hour_epoch for hour in missing.collect()}
-        if revised != listed:
-            store.blacklist.overwrite(hours.hours_frame(store.spark, revised))
-
-
-def _epochs(table: Table) -> set[int]:
-    """The hours in a table of hours, which the calendar bounds."""
-    return {epoch for (epoch,) in table.read().select("hour_epoch").distinct().collect()}
+        if new := (quoted | empty) - known.begun:
+            self.begun.append(hours_frame(store.spark, new))
+            known.begun |= new
+
+        if quoted & known.stored:
+            store.prices.append_missing(first_quotes(entries), schemas.QUOTE_KEY)
+        elif quoted:
+            store.prices.append(first_quotes(entries))
+        known.stored |= quoted
+
+        # A late page can bring the first quote of an hour that looked empty.
+        listed = (known.listed - quoted) | (empty - known.stored)
+        if listed != known.listed:
+            store.blacklist.overwrite(hours_frame(store.spark, listed))
+            known.listed = listed
