@@ -1,6 +1,7 @@
 """Small text files on whichever Hadoop-compatible file system a path names."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +10,8 @@ class Folder:
     """Lists, reads and adds the files of one folder. It never replaces or removes any."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._to_path = self._java("org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,7 +27,11 @@ class Folder:
         """The folder's entries in sorted order; none if the folder is absent."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # The paths come over as one text, since a call per entry is slow for thousands of them.
+        entries = self._files.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        text = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in text.split("\0") if path)
 
     def read_text(self, name: str) -> str:
         """The content of one file."""

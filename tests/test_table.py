@@ -90,3 +90,10 @@ def test_a_version_is_never_published_twice(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.publish_text("1.json", "second")
     assert folder.read_text("1.json") == "first"
+
+
+def test_a_folder_lists_its_entries_by_name(spark, tmp_path):
+    assert Folder(spark, str(tmp_path)).names() == []
+    for name in ("b, c", "a"):
+        (tmp_path / name).touch()
+    assert Folder(spark, str(tmp_path)).names() == ["a", "b, c"]
