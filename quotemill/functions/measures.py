@@ -35,11 +35,6 @@ def relative_error(actual: Column, predicted: Column) -> Column:
     return F.abs(actual - predicted) / F.greatest(F.abs(actual), F.lit(sys.float_info.epsilon))
 
 
-def zscore(value: Column, mean: Column, deviation: Column) -> Column:
-    """How many deviations ``value`` lies above ``mean``; null where nothing varies."""
-    return F.try_divide(value - mean, deviation)
-
-
 def exceeds(value: Column, threshold: float) -> Column:
     """Whether ``value`` is strictly above ``threshold``; false, not null, for a null value."""
     return F.coalesce(value > threshold, F.lit(False))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.measures import seeded_draw, whole_history, zscore
+from quotemill.functions.measures import seeded_draw, whole_history
 from quotemill.operators.spikes import price_change
 from quotemill.schemas import QUOTE_KEY
 
@@ -62,7 +62,7 @@ def standardize(panel: DataFrame) -> DataFrame:
     """Add ``price_scaled``, with mean 0 and sample deviation 1 per item; null for a flat item."""
     history = whole_history()
     mean, deviation = F.avg("price").over(history), F.stddev_samp("price").over(history)
-    return panel.withColumn("price_scaled", zscore(F.col("price"), mean, deviation))
+    return panel.withColumn("price_scaled", F.try_divide(F.col("price") - mean, deviation))
 
 
 def minmax_scale(panel: DataFrame) -> DataFrame:

@@ -55,13 +55,12 @@ def _with_states(prices: DataFrame, cuts: range, rules: Cleaning) -> DataFrame:
         "last_fold": F.lead("first_fold", default=len(cuts)).over(measures.in_time_order()) - 1,
         "quote_count": F.count("*").over(so_far),
         "mean_traded": F.avg("traded").over(so_far),
-        "mean_change": F.avg("price_change").over(so_far),
-        "deviation": F.stddev_pop("price_change").over(so_far),
+        "moments": spikes.change_moments(so_far),
     }
     folds = F.sequence("first_fold", "last_fold").alias("folds")
     state = F.when(
         (F.col("first_fold") <= F.col("last_fold")) & screen.is_liquid(rules.min_traded),
-        F.struct(folds, "quote_count", "mean_change", "deviation"),
+        F.struct(folds, "quote_count", "moments"),
     )
     known = quotes.where(F.col("first_fold") < len(cuts))
     return spikes.price_change(known).withColumns(running).withColumn("state", state)
@@ -73,8 +72,7 @@ def _item_records(quotes: DataFrame, cuts: range, lookback: int, rules: Cleaning
     A quote is ``notable`` if it lies in a lookback or comes near being a spike in some fold. All
     other quotes count in every fold alike, so their totals are enough.
     """
-    state = F.col("state")
-    near_spike = state["mean_change"] + state["deviation"] * (rules.spike_threshold - 0.1)
+    near_spike = spikes.change_at_score(rules.spike_threshold - 0.1, F.col("state.moments"))
     recent = clock.bucket_number("datetime", rules.n_hours) >= cuts.start - lookback
     notable = recent | (F.col("price_change") > F.col("limit"))
     details = F.struct("datetime", "first_fold", "price", "price_change")
@@ -116,8 +114,8 @@ def _fold_totals(covered: DataFrame, cuts: range, lookback: int, rules: Cleaning
 
     There is one row for each ``bucket`` of the lookback. Older prices have a null bucket.
     """
-    state, bucket = F.col("state"), clock.bucket_number("datetime", rules.n_hours)
-    score = measures.zscore(F.col("price_change"), state["mean_change"], state["deviation"])
+    bucket = clock.bucket_number("datetime", rules.n_hours)
+    score = spikes.change_score(F.col("state.moments"))
     in_lookback = bucket >= cuts.start + F.col("fold") * cuts.step - lookback
     notable = (
         covered.select("item_id", "fold", "state", F.inline("notable"))

@@ -5,24 +5,55 @@ The test is one-sided. A one-hour crash therefore stays, and the row that recove
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.functions.measures import exceeds, in_time_order, whole_history, zscore
+from quotemill.functions.measures import exceeds, in_time_order, whole_history
+from quotemill.schemas import DOUBLE, LONG, record
 from quotemill.session import materialize
 
 # Cleaning removes the rows that score above the first value; a review flags those above the second.
 SPIKE_THRESHOLD = 3
 REVIEW_THRESHOLD = 5
 
+MOMENTS = record(count=LONG, sum=DOUBLE, squares=DOUBLE)
+
 
 def _change_from(previous: Column) -> Column:
     return F.coalesce(F.col("price") - previous, F.lit(0.0))
 
 
-def _score(change: str) -> Column:
-    history = whole_history()
-    return zscore(F.col(change), F.avg(change).over(history), F.stddev_pop(change).over(history))
+def change_moments(window: WindowSpec | None = None) -> Column:
+    """The count, sum and sum of squares of ``price_change``, over a group or a ``window``."""
+    change = F.col("price_change")
+    totals = F.count(change), F.sum(change), F.sum(change * change)
+    return F.struct(*[total.over(window) if window else total for total in totals]).cast(MOMENTS)
+
+
+def _spread(moments: Column) -> Column:
+    """The population deviation times the count."""
+    return F.sqrt(moments["count"] * moments["squares"] - moments["sum"] * moments["sum"])
+
+
+def change_score(moments: Column) -> Column:
+    """The z-score of ``price_change`` under ``moments``; null where the price never changes.
+
+    Sums of whole or half prices are exact, and nothing is divided until the end, so a score that
+    equals a threshold doesn't come out just above it. Since every history starts with a change of
+    0, the subtraction can't cancel badly.
+    """
+    excess = moments["count"] * F.col("price_change") - moments["sum"]
+    return F.try_divide(excess, _spread(moments))
+
+
+def change_at_score(score: float, moments: Column) -> Column:
+    """The price change that would get ``score`` under ``moments``."""
+    return (moments["sum"] + score * _spread(moments)) / moments["count"]
+
+
+def _with_zscore(changes: DataFrame) -> DataFrame:
+    measured = changes.withColumn("moments", change_moments(whole_history()))
+    return measured.withColumn("zscore", change_score(F.col("moments"))).drop("moments")
 
 
 def is_spike(threshold: float = SPIKE_THRESHOLD) -> Column:
@@ -37,7 +68,7 @@ def price_change(panel: DataFrame) -> DataFrame:
 
 def price_change_zscore(panel: DataFrame) -> DataFrame:
     """Add ``price_change`` and its ``zscore`` by the item's mean and population deviation."""
-    return price_change(panel).withColumn("zscore", _score("price_change"))
+    return _with_zscore(price_change(panel))
 
 
 def flag_anomalies(panel: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
@@ -75,11 +106,9 @@ def remove_outliers_repeatedly(
     marked = panel.withColumn("removal", no_removal)
     for number in range(1, max_passes + 1):
         found = F.struct(F.lit(number).alias("round_number"), "price_change", "zscore")
-        marked = (
-            marked.withColumn("price_change", F.when(present, _change_from(previous)))
-            .withColumn("zscore", _score("price_change"))
-            .withColumn("removal", F.when(is_spike(threshold), found).otherwise(F.col("removal")))
-        )
+        removal = F.when(is_spike(threshold), found).otherwise(F.col("removal"))
+        changes = marked.withColumn("price_change", F.when(present, _change_from(previous)))
+        marked = _with_zscore(changes).withColumn("removal", removal)
     marked = materialize(marked.select(*panel.columns, "removal"))
     return Despiked(
         remaining=marked.where(present).select(panel.columns),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.measures import mid_price, zscore
+from quotemill.functions.measures import mid_price
 from quotemill.operators import spikes
 from quotemill.schemas import DOUBLE, LONG, QUOTE_KEY, TIMESTAMP, record
 from quotemill.session import materialize
@@ -11,9 +11,7 @@ from quotemill.sources.payloads import first_quotes, snapshot_entries
 from quotemill.sources.table import Table
 from quotemill.streaming.landing import drain
 
-_WATCHED = record(
-    item_id=LONG, mean_change=DOUBLE, deviation=DOUBLE, newest_time=TIMESTAMP, newest_price=DOUBLE
-)
+_WATCHED = record(item_id=LONG, moments=spikes.MOMENTS, newest_time=TIMESTAMP, newest_price=DOUBLE)
 _ALERTS = record(item_id=LONG, datetime=TIMESTAMP, price=DOUBLE, price_change=DOUBLE, zscore=DOUBLE)
 
 
@@ -39,12 +37,11 @@ class SpikeAlerts:
         priced_time = F.when(F.col("price").isNotNull(), F.col("datetime"))
         histories = spikes.price_change(panel).groupBy("item_id")
         statistics = histories.agg(
-            F.avg("price_change").alias("mean_change"),
-            F.stddev_pop("price_change").alias("deviation"),
+            spikes.change_moments().alias("moments"),
             F.max(priced_time).alias("newest_time"),
             F.max_by("price", priced_time).alias("newest_price"),
         )
-        self.watched.overwrite(statistics.where(F.col("deviation") > 0))
+        self.watched.overwrite(statistics.where(F.col("moments.squares") > 0))
 
     def run(self, snapshots: DataFrame) -> None:
         """Score what has landed. Batches must follow the order of ``snapshot_id``."""
@@ -68,7 +65,6 @@ def _score_newer(quotes: DataFrame, watched: DataFrame) -> DataFrame:
     """Score the quotes that were later than all of their item's others when they arrived."""
     arrival = Window.partitionBy("item_id").orderBy("snapshot_id")
     change = F.col("price") - F.coalesce(F.lag("price").over(arrival), "newest_price")
-    score = zscore(F.col("price_change"), F.col("mean_change"), F.col("deviation"))
     return (
         quotes.withColumn("price", mid_price())
         .join(watched, "item_id")
@@ -77,5 +73,5 @@ def _score_newer(quotes: DataFrame, watched: DataFrame) -> DataFrame:
         .where(F.col("datetime") == F.col("latest_so_far"))
         .withColumn("price_change", change)
         .withColumn("is_newest", F.lead("datetime").over(arrival).isNull())
-        .withColumn("zscore", score)
+        .withColumn("zscore", spikes.change_score(F.col("moments")))
     )

@@ -67,6 +67,7 @@ def test_few_series_give_few_clusters(spark):
     swept = clustering.cluster_count_sweep(series, [3, 4])
     assert rows_of(swept, "k", "item_count", "inertia") == [(3, 1, 0), (3, 2, 0)]
     assert clustering.cluster_series(series.limit(0)).labeled.isEmpty()
+    assert clustering.dtw_assign(series, {}).isEmpty()
     with pytest.raises(ValueError, match="cluster count"):
         clustering.cluster_series(series, k=0)
 

@@ -40,6 +40,13 @@ def test_flags_are_never_null_and_use_the_population_deviation(spark):
     assert spikes.flag_anomalies(hourly).where("anomalous = 1").isEmpty()
 
 
+def test_a_score_exactly_at_the_threshold_is_no_spike(spark):
+    hourly = panel(spark, {step: [100.0] * 5 + [100.0 + step / 2] * 5 for step in range(1, 200)})
+    scores = spikes.price_change_zscore(hourly).where("price_change > 0")
+    assert set(rows_of(scores, "zscore")) == {(3,)}
+    assert not removed_by(hourly, spikes.remove_outliers(hourly))
+
+
 def test_repeated_removal_finds_the_spikes_that_larger_ones_hide(spark):
     moved = {10: 90_000.0, 20: 900.0, 21: 90_000.0, 29: None, 30: 5_000.0, 31: None, 40: 105.0}
     hourly = panel(spark, {1: level_with(80, moved), 2: level_with(80, {})})
