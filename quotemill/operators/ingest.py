@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import small_frame
 from quotemill.functions.clock import HOUR_SECONDS, Moment, hour_epoch_of
-from quotemill.operators.hours import ORIGIN, at_hours, hourly_calendar, hours_frame, pending_hours
+from quotemill.operators.hours import ORIGIN, at_hours, due_hours, hours_frame, hours_of
 from quotemill.session import materialize
 from quotemill.sources import payloads
 from quotemill.sources.store import PriceStore
@@ -60,20 +60,35 @@ def receive(store: PriceStore, snapshots: DataFrame) -> Delivery:
     )
 
 
-def receive_pending(
-    store: PriceStore, snapshots: DataFrame, now: Moment, origin: Moment = ORIGIN
-) -> Delivery:
-    """Receive the payloads of the due hours that are neither stored nor blacklisted."""
-    calendar = hourly_calendar(store.spark, now, origin)
-    pending = pending_hours(calendar, store.prices.read(), store.blacklist.read())
+def stored_hours(store: PriceStore) -> set[int]:
+    """The hours that have a quote. Only the prices written after the hour index are scanned."""
+    unindexed = store.prices.written_after(store.hour_index.version().progress)
+    return hours_of(unindexed.select("datetime").union(store.hour_index.read().select("datetime")))
+
+
+def index_hours(store: PriceStore, stored: set[int]) -> None:
+    """Record that the prices, as they are now, have exactly the ``stored`` hours."""
+    store.hour_index.overwrite(hours_frame(store.spark, stored), store.prices.version().number)
+
+
+def _receive_pending(store: PriceStore, snapshots: DataFrame, missing: set[int]) -> Delivery:
+    """Receive the payloads of those ``missing`` hours that aren't blacklisted."""
+    pending = hours_frame(store.spark, missing - hours_of(store.blacklist.read()))
     return receive(store, at_hours(snapshots, pending))
 
 
-def blacklist_empty_hours(store: PriceStore, delivery: Delivery) -> None:
-    """Record the hours that were answered without a usable quote, so that none is fetched again."""
-    if delivery.empty_hours:
-        store.blacklist.append(hours_frame(store.spark, delivery.empty_hours))
-        log.info("Blacklisted %d empty hours", len(delivery.empty_hours))
+def _blacklist(store: PriceStore, hours: frozenset[int]) -> None:
+    if hours:
+        store.blacklist.append(hours_frame(store.spark, hours))
+        log.info("Blacklisted %d empty hours", len(hours))
+
+
+def blacklist_empty_hours(
+    store: PriceStore, snapshots: DataFrame, now: Moment, origin: Moment = ORIGIN
+) -> None:
+    """Record the pending hours that were answered without a usable quote, and load nothing."""
+    missing = set(due_hours(now, origin)) - stored_hours(store)
+    _blacklist(store, _receive_pending(store, snapshots, missing).empty_hours)
 
 
 def bootstrap_store(
@@ -99,7 +114,9 @@ def catch_up(
     """
     if writes < 1:
         raise ValueError(f"An update needs at least one write: {writes}")
-    delivery = receive_pending(store, snapshots, now, origin)
+    stored = stored_hours(store)
+    delivery = _receive_pending(store, snapshots, set(due_hours(now, origin)) - stored)
+
     hours = sorted(delivery.quoted_hours)
     per_write = max(1, math.ceil(len(hours) / writes))
     for start in range(0, len(hours), per_write):
@@ -107,7 +124,9 @@ def catch_up(
         entries = delivery.entries.where(F.col("hour_epoch").between(share[0], share[-1]))
         store.prices.append(payloads.first_quotes(entries))
         yield share
-    blacklist_empty_hours(store, delivery)
+    _blacklist(store, delivery.empty_hours)
+    if hours:
+        index_hours(store, stored | delivery.quoted_hours)
 
 
 def incremental_update(

@@ -13,17 +13,27 @@ from quotemill.sources.store import PriceStore
 from quotemill.sources.table import Table, days_of
 
 
+def _counted(quotes: DataFrame) -> DataFrame:
+    return quotes.groupBy(quotes.columns).agg(F.count("*").alias("copy_count"))
+
+
 def compact_store(store: PriceStore) -> Table:
     """Store each quote and blacklisted hour once; the quotes by day, ordered by item and time.
 
-    The new files also record in ``copy_count`` how often each quote stood in the old ones. The
-    price table is returned with that column in its schema.
+    After the first time, only the days written to since are rewritten. The new files also record
+    in ``copy_count`` how often each quote stood in the old ones, and the price table is returned
+    with that column in its schema.
     """
-    prices = store.prices
-    counted = prices.read().groupBy(prices.schema.names).agg(F.count("*").alias("copy_count"))
+    prices, version = store.prices, store.prices.version()
     compacted = replace(prices, schema=schemas.record(prices.schema, copy_count=schemas.LONG))
-    compacted.overwrite(counted)
-    store.blacklist.overwrite(store.blacklist.read().distinct())
+    if not version.progress:
+        compacted.overwrite(_counted(prices.read()), progress=version.number + 1)
+    elif days := days_of(prices.written_after(version.progress)):
+        compacted.replace_days(_counted(prices.read(days)), days, progress=version.number + 1)
+
+    listed = store.blacklist.version()
+    if listed.progress < listed.number:
+        store.blacklist.overwrite(store.blacklist.read().distinct(), progress=listed.number + 1)
     return compacted
 
 

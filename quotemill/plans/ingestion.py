@@ -143,7 +143,7 @@ def blacklist_empty_hours(
     inputs = Inputs(spark, data_dir)
     store = inputs.as_store(workdir)
     before = store.blacklist.read()
-    ingest.blacklist_empty_hours(store, ingest.receive_pending(store, inputs.snapshots(), now))
+    ingest.blacklist_empty_hours(store, inputs.snapshots(), now)
     return hours.mark_new_hours(store.blacklist.read().distinct(), before)
 
 

@@ -16,6 +16,8 @@ class PriceStore:
         self.catalog = Table(spark, f"{path}/items", schemas.CATALOG)
         self.blacklist = Table(spark, f"{path}/blacklist", schemas.HOURS)
         self.quarantine = Table(spark, f"{path}/rejected_payloads", schemas.REJECTED_PAYLOADS)
+        # The hours in ``prices`` as of some version, so that an update needn't scan the history.
+        self.hour_index = Table(spark, f"{path}/stored_hours", schemas.HOURS)
 
     def exists(self) -> bool:
         """Whether the store has been created, which ends with the first write of prices."""

@@ -38,7 +38,8 @@ class Version:
     folders: dict[str, int] = field(default_factory=dict)
     # Parquet data elsewhere that the table started from, and still reads in place.
     adopted: str | None = None
-    # How far the writer has got in its source. It is stored with the rows, so a retry can tell.
+    # A bookmark for incremental work: the version of its source that it has dealt with. It is
+    # published together with the rows, so a retry can't find one without the other.
     progress: int = 0
 
 
@@ -100,15 +101,17 @@ class Table:
         if not self.exists() and source.exists():
             self._publish(Version(number=1, adopted=source.address()))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, progress: int | None = None) -> None:
         """Add ``rows``."""
-        self._commit(self.version(), self._write(rows))
+        self._commit(self.version(), rows, progress)
 
-    def overwrite(self, rows: DataFrame, progress: int = 0) -> None:
+    def overwrite(self, rows: DataFrame, progress: int | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._commit(Version(self.version().number, progress=progress), self._write(rows))
+        self._commit(replace(self.version(), folders={}, adopted=None), rows, progress)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date], progress: int = 0) -> None:
+    def replace_days(
+        self, rows: DataFrame, days: Collection[date], progress: int | None = None
+    ) -> None:
         """Make ``rows`` the content of ``days``, and leave the other days' files alone."""
         version = self.version()
         if version.adopted:
@@ -117,7 +120,7 @@ class Table:
             self.overwrite(others.unionByName(rows.select(self.schema.names)), progress)
             return
         kept = {f: added for f, added in version.folders.items() if _day_of_folder(f) not in days}
-        self._commit(replace(version, folders=kept, progress=progress), self._write(rows))
+        self._commit(replace(version, folders=kept), rows, progress)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows``, one per ``key``, in place of the rows that have their keys.
@@ -178,10 +181,11 @@ class Table:
         names = Folder(self.spark, target).names()
         return [f"{folder}/{name}" for name in names if name.startswith(f"{DAY}=")]
 
-    def _commit(self, base: Version, added: list[str]) -> None:
-        number = base.number + 1
-        folders = base.folders | dict.fromkeys(added, number)
-        self._publish(replace(base, number=number, folders=folders))
+    def _commit(self, kept: Version, rows: DataFrame, progress: int | None) -> None:
+        number = kept.number + 1
+        folders = kept.folders | dict.fromkeys(self._write(rows), number)
+        progress = kept.progress if progress is None else progress
+        self._publish(Version(number, folders, kept.adopted, progress))
 
     def _publish(self, version: Version) -> None:
         log = Folder(self.spark, f"{self.path}/versions")

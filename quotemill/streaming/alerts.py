@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.measures import mid_price
 from quotemill.operators import spikes
-from quotemill.schemas import DOUBLE, LONG, QUOTE_KEY, TIMESTAMP, record
+from quotemill.schemas import DOUBLE, LONG, TIMESTAMP, record
 from quotemill.session import materialize
 from quotemill.sources.payloads import first_quotes, snapshot_entries
 from quotemill.sources.table import Table
@@ -19,7 +19,7 @@ class SpikeAlerts:
     """Scores each newer quote of a watched item against statistics fixed from its history.
 
     The state is one row per watched item, kept in a table. A batch's alerts are stored before the
-    state moves on, so a retried batch finds either the same alerts or none.
+    state moves on, and are marked with the state's version, so a retry doesn't repeat them.
     """
 
     def __init__(
@@ -54,7 +54,9 @@ class SpikeAlerts:
     def _raise_alerts(self, batch: DataFrame) -> None:
         quotes = first_quotes(snapshot_entries(batch))
         scored = materialize(_score_newer(quotes, self.watched.read()))
-        self.alerts.append_missing(scored.where(spikes.is_spike(self.threshold)), QUOTE_KEY)
+        raised, state = scored.where(spikes.is_spike(self.threshold)), self.watched.version().number
+        if self.alerts.version().progress < state and not raised.isEmpty():
+            self.alerts.append(raised.hint("rebalance"), progress=state)
         newest = scored.where("is_newest").withColumns(
             {"newest_time": F.col("datetime"), "newest_price": F.col("price")}
         )

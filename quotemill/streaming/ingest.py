@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quotemill import schemas
 from quotemill.functions.clock import Moment
 from quotemill.operators.hours import ORIGIN, at_hours, due_hours, hours_frame, hours_of
-from quotemill.operators.ingest import receive
+from quotemill.operators.ingest import index_hours, receive, stored_hours
 from quotemill.sources.payloads import first_quotes
 from quotemill.sources.store import PriceStore
 from quotemill.sources.table import Table
@@ -50,10 +50,10 @@ class StreamIngest:
 
         Batches must follow the order of ``snapshot_id``, so that a quote's first fetch wins.
         """
-        tables = self.store.prices, self.store.blacklist, self.begun
-        known = _KnownHours(*[hours_of(table.read()) for table in tables])
-        due = due_hours(now, self.origin)
-        open_hours = hours_frame(self.store.spark, set(due) - known.closed())
+        store, due = self.store, due_hours(now, self.origin)
+        stored_before, listed = stored_hours(store), hours_of(store.blacklist.read())
+        known = _KnownHours(set(stored_before), listed, hours_of(self.begun.read()))
+        open_hours = hours_frame(store.spark, set(due) - known.closed())
         too_early = F.col("hour_epoch") >= due.stop
 
         def accept(batch: DataFrame) -> None:
@@ -65,6 +65,8 @@ class StreamIngest:
             self._load(at_hours(waiting, open_hours), known)
             self.waiting.overwrite(waiting.where(too_early))
         drain(snapshots, accept, self.checkpoint)
+        if known.stored != stored_before:
+            index_hours(store, known.stored)
 
     def _load(self, snapshots: DataFrame, known: _KnownHours) -> None:
         store = self.store

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from quotemill.functions import clock
 from quotemill.functions.measures import mid_price, relative_error
+from quotemill.operators.hours import hours_of
 from quotemill.schemas import DOUBLE, INT, LONG, QUOTE_KEY, TIMESTAMP, record
+from quotemill.session import materialize
 from quotemill.sources.payloads import drop_incomplete_quotes, snapshot_entries
 from quotemill.sources.table import Table
 from quotemill.streaming.landing import drain
@@ -17,8 +19,8 @@ _SCORES = record(_FORECASTS, actual=DOUBLE, quote_count=LONG, relative_error=DOU
 class ForecastScores:
     """The error of each forecast for which a quote has landed.
 
-    The stream's state is one price per forecast and hour of its bucket. Quotes outside the
-    forecasts never enter it, and a repeated quote falls into a slot that is already taken.
+    The stream's state is one price per item and forecast hour. Payloads of other hours aren't even
+    parsed, and a repeated quote falls into a slot that is already taken.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n_hours: int = 6) -> None:
@@ -35,28 +37,31 @@ class ForecastScores:
 
     def run(self, snapshots: DataFrame) -> None:
         """Take in what has landed. Of several fetches of an hour, the first counts."""
-        quotes = drop_incomplete_quotes(snapshot_entries(snapshots)).select(
-            "item_id",
-            clock.bucket_start("datetime", self.n_hours).alias("datetime"),
-            clock.hour_in_bucket("datetime", self.n_hours).alias("slot"),
-            mid_price().alias("price"),
-            "snapshot_id",
-        )
-        slots = [
-            F.min_by("price", F.when(F.col("slot") == slot, F.col("snapshot_id")))
-            for slot in range(self.n_hours)
+        bucket = clock.bucket_start(F.timestamp_seconds("hour_epoch"), self.n_hours)
+        relevant = snapshots.where(F.unix_seconds(bucket).isin(hours_of(self.forecasts.read())))
+        slot = clock.hour_in_bucket("datetime", self.n_hours)
+        first_prices = [
+            F.min_by(mid_price(), F.when(slot == number, F.col("snapshot_id")))
+            for number in range(self.n_hours)
         ]
-        total = F.aggregate("prices", F.lit(0.0), lambda so_far, price: so_far + price)
-        scores = (
-            quotes.join(self.forecasts.read(), QUOTE_KEY)
-            .groupBy(_FORECASTS.names)
-            .agg(F.array_compact(F.array(*slots)).alias("prices"))
-            .withColumn("quote_count", F.size("prices").cast("bigint"))
-            .withColumn("actual", total / F.col("quote_count"))
-            .withColumn("relative_error", relative_error(F.col("actual"), F.col("predicted")))
+        buckets = (
+            drop_incomplete_quotes(snapshot_entries(relevant))
+            .groupBy("item_id", bucket.alias("datetime"))
+            .agg(F.array_compact(F.array(*first_prices)).alias("prices"))
         )
-        drain(scores, lambda changed: self.scores.upsert(changed, QUOTE_KEY), self.checkpoint)
+        drain(buckets, self._score, self.checkpoint)
 
     def read(self) -> DataFrame:
         """The scores so far."""
         return self.scores.read()
+
+    def _score(self, changed: DataFrame) -> None:
+        total = F.aggregate("prices", F.lit(0.0), lambda so_far, price: so_far + price)
+        # Every group must be read for the stream to save its state, and a join might skip them.
+        observed = self.forecasts.read().join(materialize(changed), QUOTE_KEY)
+        scores = (
+            observed.withColumn("quote_count", F.size("prices").cast("bigint"))
+            .withColumn("actual", total / F.col("quote_count"))
+            .withColumn("relative_error", relative_error(F.col("actual"), F.col("predicted")))
+        )
+        self.scores.upsert(scores, QUOTE_KEY)

@@ -81,6 +81,22 @@ def test_a_partly_written_hour_does_not_count_as_stored(spark, store):
     assert_caught_up(store)
 
 
+def test_later_updates_do_not_read_the_history_again(spark, tmp_path):
+    inputs = Inputs(spark, str(tmp_path / "data"))
+    prices(spark, [quote(1, 0)]).write.parquet(inputs.path("hourly_prices"))
+    store = inputs.as_store(str(tmp_path / "store"))
+    ingest.incremental_update(store, snapshots(spark, [(2, page({1: 21}))]), NOW)
+    # The history is spoiled on purpose, so that any further scan of it fails.
+    for part in (tmp_path / "data").rglob("part-*"):
+        part.write_text("made up for the test")
+
+    fetches = snapshots(spark, [(hour, page({1: 9})) for hour in (0, 2, 3)])
+    with dying_before_publishing("stored_hours"):
+        ingest.incremental_update(store, fetches, NOW)
+    assert ingest.incremental_update(store, fetches, NOW).isEmpty()
+    assert content(store.prices.written_after(1)) == [(1, 2, 21), (1, 3, 9)]
+
+
 def test_a_store_can_start_without_a_blacklist_but_not_without_prices(spark, tmp_path):
     inputs = Inputs(spark, str(tmp_path / "data"))
     with pytest.raises(FileNotFoundError, match="hourly_prices"):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from quotemill.operators import maintenance
 from quotemill.operators.rollup import PriceRollup
 from quotemill.sources.store import PriceStore
-from tests.builders import catalog, prices, quote, rows_of
+from tests.builders import catalog, files_in, prices, quote, rows_of
 from tests.failures import dying_before_publishing
 
 
@@ -32,6 +32,20 @@ def test_compaction_stores_each_row_once_by_day_and_in_order(spark, store):
     assert [(row["item_id"], row["datetime"].hour) for row in in_file] == [(1, 1), (1, 2), (2, 1)]
 
 
+def test_a_later_compaction_rewrites_only_the_days_written_to_since(spark, store, tmp_path):
+    store.prices.append(prices(spark, [quote(1, 0), quote(1, 24)]))
+    before = set(maintenance.compact_store(store).read().inputFiles())
+    store.prices.append(prices(spark, [quote(1, 24), quote(1, 25)]))
+    compacted = maintenance.compact_store(store).read()
+    assert rows_of(compacted, "datetime", "copy_count") == [(0, 1), (24, 2), (25, 1)]
+    (untouched,) = before & set(compacted.inputFiles())
+    assert "utc_day=2022-01-01" in untouched
+
+    written = files_in(tmp_path)
+    maintenance.compact_store(store)
+    assert files_in(tmp_path) == written
+
+
 def test_legacy_quotes_fill_and_repair_but_never_overrule(spark, store):
     store.prices.append(prices(spark, [quote(1, 0), quote(2, 0, 7, None), quote(3, 0, None)]))
     complete = [quote(1, 0, 11), quote(2, 0, 13), quote(2, 0, 12), quote(4, 30, 14)]
