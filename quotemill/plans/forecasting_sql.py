@@ -79,7 +79,7 @@ BACKTEST_WITHOUT_LOOKAHEAD = f"""
 ), recent_hours AS (
     SELECT DISTINCT fold, datetime FROM known WHERE datetime >= test_start - INTERVAL 42 HOUR
 ), recent_buckets AS (
-    SELECT fold, item_id, avg(coalesce(price, mean_price)) AS price
+    SELECT fold, item_id, avg(coalesce(price, mean_price)) FILTER (datetime IS NOT NULL) AS price
     FROM (SELECT fold, item_id, avg(price) AS mean_price FROM known GROUP BY ALL)
     LEFT JOIN recent_hours USING (fold) LEFT JOIN known USING (fold, item_id, datetime)
     GROUP BY fold, item_id, time_bucket(INTERVAL 6 HOUR, datetime)

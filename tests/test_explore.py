@@ -60,7 +60,8 @@ def test_previews_and_lists_come_in_order(spark):
 @pytest.fixture
 def scaled(spark):
     series = {1: {2: 5.0, 0: 5.0, 1: None}, 2: [None], 3: {1: 3.0}, 4: {0: 4.0, 3: None}, 5: [6.0]}
-    names = {"item 1": "b", "item 2": "\U0001d11e", "item 3": "Z", "item 4": "b", "item 5": "～"}
+    spellings = ["b", "\U0001d11e", "Z", "b", "\uff5e"]
+    names = {f"item {item}": name for item, name in enumerate(spellings, start=1)}
     return panel(spark, series).replace(names).withColumnRenamed("price", "price_scaled")
 
 

@@ -25,7 +25,7 @@ def test_readable_rows_are_typed_and_repeats_stay(spark):
 
 
 def test_unreadable_rows_are_set_aside_with_a_reason(spark):
-    bad_ids = ["", "n/a", "7x", "+7", "7.0", "7\n", "\t7", "9" * 19, "٧"]
+    bad_ids = ["", "n/a", "7x", "+7", "7.0", "7\n", "\t7", "9" * 19, "\u0667"]
     bad_times = [
         "2022-02-29 05:00:00",
         "2022-13-01 05:00:00",

@@ -1,5 +1,8 @@
 """Parsing of raw service answers. Every payload here is made up, the damaged ones on purpose."""
 
+import json
+import re
+
 from quotemill import schemas
 from quotemill.sources import payloads
 from tests.builders import frame, mappings, page, rows_of, snapshots
@@ -32,7 +35,7 @@ def test_failed_fetches_are_told_from_empty_hours(spark):
             entry(high="01"),
             '{"data":{},}',
             "<html></html>",
-            " ",
+            "\u00a0",
         ],
         "no_data": [
             '{"error":"busy"}',
@@ -61,7 +64,7 @@ def test_a_quote_is_complete_only_with_values_of_the_right_kind(spark):
     incomplete = [
         *[entry(high=value) for value in ("null", '"3"', '"NaN"', "true", "[3]", "{}")],
         *[entry(high_volume=value) for value in ("null", '"4"', "4.5", "false", "9" * 20)],
-        *[entry(key=key) for key in ("", "x", "-7", " 7", "7\\n", "9" * 19, "٧")],
+        *[entry(key=key) for key in ("", "x", "-7", " 7", "7\\n", "9" * 19, "\u0667")],
         entry().replace("avgHighPrice", "avghighprice"),
         '{"data":{"7":null}}',
         '{"data":{"7":[1]}}',
@@ -114,3 +117,33 @@ def test_batches_are_stacked_by_column_name_with_their_repeats(spark):
     first, second = frame(spark, "a int, b int", [(1, 2)]), frame(spark, "b int", [(3,)])
     stacked = payloads.union_snapshots(first, second, first.select("b", "a"))
     assert rows_of(stacked) == [(None, 3), (1, 2), (1, 2)]
+
+
+def plain_verdict(body):
+    """What Python's own JSON parser makes of a payload."""
+    try:
+        parsed = json.loads(body)
+    except ValueError:
+        return "malformed" if body.strip(" \t\r\n") else "blank", 0, 0
+    if not isinstance(parsed, dict) or not isinstance(data := parsed.get("data"), dict):
+        return "no_data", 0, 0
+    complete = sum(
+        bool(re.fullmatch("[0-9]{1,18}", key))
+        and isinstance(quote, dict)
+        and all(type(quote.get(f"avg{side}Price")) in (int, float) for side in ("High", "Low"))
+        and all(type(quote.get(f"{side}PriceVolume")) is int for side in ("high", "low"))
+        for key, quote in data.items()
+    )
+    return "ok" if complete else "empty", len(data), complete
+
+
+def test_every_one_character_damage_gets_the_verdict_of_a_plain_parser(spark):
+    good = entry(high="30.5", high_volume="40", extra=',"note":["a",true]')
+    marks = ["", *' \t\f\0"\'\\/,:{}[]0.eE+-x#\ufeff']
+    bodies = {good[:end] for end in range(len(good))} | {
+        good[:place] + mark + good[place + replaced :]
+        for place in range(len(good) + 1)
+        for mark in marks
+        for replaced in (0, 1)
+    }
+    assert verdicts(spark, sorted(bodies)) == {body: plain_verdict(body) for body in bodies}
