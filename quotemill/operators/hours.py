@@ -42,9 +42,13 @@ def hours_frame(spark: SparkSession, epochs: Iterable[int]) -> DataFrame:
     return _with_datetime(listed).coalesce(1)
 
 
-def at_hours(payloads: DataFrame, hours: DataFrame) -> DataFrame:
-    """The rows of ``payloads`` whose ``hour_epoch`` is among ``hours``."""
-    return payloads.join(F.broadcast(hours.select("hour_epoch")), "hour_epoch", "left_semi")
+def at_hours(payloads: DataFrame, epochs: Iterable[int]) -> DataFrame:
+    """The rows of ``payloads`` whose ``hour_epoch`` is among ``epochs``.
+
+    Unlike a join, a list reaches the scan, which then skips the long-loaded part of an archive.
+    """
+    listing = ", ".join(f"{epoch:d}L" for epoch in sorted(epochs))
+    return payloads.where(f"hour_epoch IN ({listing})" if listing else "false")
 
 
 def distinct_periods(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ write, so an update can be stopped at any point and simply started again.
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -33,13 +33,12 @@ class Delivery(NamedTuple):
     empty_hours: frozenset[int]
 
 
-def receive(store: PriceStore, snapshots: DataFrame) -> Delivery:
-    """Parse ``snapshots`` once, and put the failed fetches in the store's quarantine.
+def receive(store: PriceStore, snapshots: DataFrame, wanted: Iterable[int]) -> Delivery:
+    """Parse the payloads of the ``wanted`` hours once, and quarantine the failed fetches.
 
-    An hour with nothing but failed fetches is neither quoted nor empty. Only one row per hour is
-    collected, so pass the payloads of calendar hours.
+    One row per hour is collected. An hour with only failed fetches is neither quoted nor empty.
     """
-    entries = materialize(payloads.snapshot_entries(snapshots))
+    entries = materialize(payloads.snapshot_entries(at_hours(snapshots, wanted)))
     hours = (
         entries.groupBy("hour_epoch")
         .agg(
@@ -73,8 +72,7 @@ def index_hours(store: PriceStore, stored: set[int]) -> None:
 
 def _receive_pending(store: PriceStore, snapshots: DataFrame, missing: set[int]) -> Delivery:
     """Receive the payloads of those ``missing`` hours that aren't blacklisted."""
-    pending = hours_frame(store.spark, missing - hours_of(store.blacklist.read()))
-    return receive(store, at_hours(snapshots, pending))
+    return receive(store, snapshots, missing - hours_of(store.blacklist.read()))
 
 
 def _blacklist(store: PriceStore, hours: frozenset[int]) -> None:
@@ -98,10 +96,10 @@ def bootstrap_store(
     if store.exists():
         return
     first = hour_epoch_of(origin)
-    opening = F.col("hour_epoch").between(first, first + (BOOTSTRAP_HOURS - 1) * HOUR_SECONDS)
+    opening = [first + number * HOUR_SECONDS for number in range(BOOTSTRAP_HOURS)]
     store.catalog.overwrite(payloads.parse_item_mapping(mappings))
     store.blacklist.overwrite(small_frame(store.spark, store.blacklist.schema))
-    store.prices.overwrite(payloads.parse_snapshots(snapshots.where(opening)))
+    store.prices.overwrite(payloads.first_quotes(receive(store, snapshots, opening).entries))
 
 
 def catch_up(

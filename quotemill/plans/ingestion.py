@@ -128,12 +128,13 @@ def resume_update(
     """Rehearse recovery: abandon an update halfway, start it again, and return the whole store."""
     inputs = Inputs(spark, data_dir)
     store = inputs.as_store(workdir)
+    before = store.prices.read()
     maintenance.compact_store(store)
     next(ingest.catch_up(store, inputs.snapshots(), now, writes=2), None)
 
     reopened = PriceStore(spark, store.path)
     ingest.incremental_update(reopened, inputs.snapshots(), now)
-    return hours.mark_new_hours(reopened.prices.read(), inputs.prices())
+    return hours.mark_new_hours(reopened.prices.read(), before)
 
 
 def blacklist_empty_hours(

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from quotemill import schemas
 from quotemill.session import work_folder
 from quotemill.sources.store import PriceStore
+from quotemill.sources.table import Table
 
 # The moment that a job function takes as "now" unless it is given one, so that a call can be
 # repeated. The command line passes the current time.
@@ -18,6 +19,9 @@ EXPORTED_AT = "2022-06-04 12:30"
 class Inputs:
     """Reads the tables of a data folder with their fixed schemas.
 
+    If the folder holds a price store, its current prices, catalog and blacklist are read instead
+    of the plain tables, so that analysis can run on what updates have loaded.
+
     The tables hold UTC times without a zone. Opening them sets the session's time zone to UTC,
     so that results are shown as they were stored.
     """
@@ -34,15 +38,15 @@ class Inputs:
 
     def prices(self) -> DataFrame:
         """Hourly quotes. Rows of one item and hour are exact copies."""
-        return self._scan("hourly_prices", schemas.PRICES)
+        return self._current("hourly_prices", PriceStore(self.spark, self.folder).prices)
 
     def catalog(self) -> DataFrame:
         """The items' names and descriptions, one row per id."""
-        return self._scan("item_catalog", schemas.CATALOG)
+        return self._current("item_catalog", PriceStore(self.spark, self.folder).catalog)
 
     def blacklist(self) -> DataFrame:
         """The hours known to have no usable quote."""
-        return self._scan("hour_blacklist", schemas.HOURS)
+        return self._current("hour_blacklist", PriceStore(self.spark, self.folder).blacklist)
 
     def snapshots(self) -> DataFrame:
         """Raw answers of the price service, one row per fetch.
@@ -74,17 +78,18 @@ class Inputs:
         return self._scan("start_centroids", schemas.CENTROIDS)
 
     def as_store(self, workdir: str | None = None) -> PriceStore:
-        """The store in ``workdir``. A new one starts from these prices, catalog and blacklist.
+        """The store in ``workdir``. A new one starts from the plain prices, catalog and blacklist.
 
         They are read in place and never changed. An absent catalog or blacklist starts empty.
         """
         store = PriceStore(self.spark, work_folder(self.spark, workdir))
-        store.catalog.adopt(self.path("item_catalog"))
-        store.blacklist.adopt(self.path("hour_blacklist"))
         store.prices.adopt(self.path("hourly_prices"))
-        if not store.exists():
-            raise FileNotFoundError(f"No prices to start from at {self.path('hourly_prices')}")
+        store.catalog.adopt(self.path("item_catalog"), missing_ok=True)
+        store.blacklist.adopt(self.path("hour_blacklist"), missing_ok=True)
         return store
 
+    def _current(self, name: str, stored: Table) -> DataFrame:
+        return stored.read() if stored.exists() else self._scan(name, stored.schema)
+
     def _scan(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))

@@ -95,11 +95,15 @@ class Table:
         names = Folder(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in names if name not in in_use]
 
-    def adopt(self, parquet_path: str) -> None:
-        """Start an absent table from the Parquet data at a path, if any, without copying it."""
+    def adopt(self, parquet_path: str, missing_ok: bool = False) -> None:
+        """Start an absent table from the Parquet data at a path, without copying it."""
+        if self.exists():
+            return
         source = Folder(self.spark, parquet_path)
-        if not self.exists() and source.exists():
+        if source.exists():
             self._publish(Version(number=1, adopted=source.address()))
+        elif not missing_ok:
+            raise FileNotFoundError(f"There is no table to start from at {parquet_path}")
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
         """Add ``rows``."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.functions.clock import Moment
-from quotemill.operators.hours import ORIGIN, at_hours, due_hours, hours_frame, hours_of
+from quotemill.operators.hours import ORIGIN, due_hours, hours_frame, hours_of
 from quotemill.operators.ingest import index_hours, receive, stored_hours
 from quotemill.sources.payloads import first_quotes
 from quotemill.sources.store import PriceStore
@@ -53,24 +53,24 @@ class StreamIngest:
         store, due = self.store, due_hours(now, self.origin)
         stored_before, listed = stored_hours(store), hours_of(store.blacklist.read())
         known = _KnownHours(set(stored_before), listed, hours_of(self.begun.read()))
-        open_hours = hours_frame(store.spark, set(due) - known.closed())
+        open_hours = set(due) - known.closed()
         too_early = F.col("hour_epoch") >= due.stop
 
         def accept(batch: DataFrame) -> None:
             self.waiting.append_missing(batch.where(too_early), ["snapshot_id"])
-            self._load(at_hours(batch, open_hours), known)
+            self._load(batch, open_hours, known)
 
         waiting = self.waiting.read()
         if not waiting.where(~too_early).isEmpty():
-            self._load(at_hours(waiting, open_hours), known)
+            self._load(waiting, open_hours, known)
             self.waiting.overwrite(waiting.where(too_early))
         drain(snapshots, accept, self.checkpoint)
         if known.stored != stored_before:
             index_hours(store, known.stored)
 
-    def _load(self, snapshots: DataFrame, known: _KnownHours) -> None:
+    def _load(self, snapshots: DataFrame, open_hours: set[int], known: _KnownHours) -> None:
         store = self.store
-        entries, quoted, empty = receive(store, snapshots)
+        entries, quoted, empty = receive(store, snapshots, open_hours)
 
         # Hours are marked as begun first, so that they are still open if a later write fails.
         if new := (quoted | empty) - known.begun:

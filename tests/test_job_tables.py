@@ -50,6 +50,14 @@ def test_the_update_can_be_switched_off(spark, market):
     assert_same_frame(unchanged, cleaning.preprocess_panel(spark, market))
 
 
+def test_other_jobs_can_run_on_the_updated_store(spark, market, tmp_path):
+    store = str(tmp_path)
+    updated = cleaning.update_and_preprocess(spark, market, store)
+    assert_same_frame(cleaning.preprocess_panel(spark, store), updated)
+    before, after = (ingestion.pending_hours(spark, folder).count() for folder in (market, store))
+    assert after < before
+
+
 def test_rejected_rows_are_written_aside(spark, market, tmp_path, written):
     inputs, folder = Inputs(spark, market), str(tmp_path)
     verdicts = ingestion.validate_snapshots(spark, market, folder)

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.operators import screen
+from quotemill.operators.hours import at_hours
 from quotemill.plans import cleaning, exploration, ingestion, steps
+from quotemill.sources.inputs import Inputs
 from quotemill.sources.store import PriceStore
-from tests.builders import at, prices, quote
+from tests.builders import at, epoch, prices, quote
 
 
 @pytest.fixture
@@ -66,6 +68,11 @@ def test_finding_pending_hours_reads_one_column(spark, market, plan_of):
     assert set(scanned) == {"struct<datetime:timestamp>"}
 
 
+def test_the_wanted_hours_reach_the_scan_of_the_payloads(spark, market, plan_of):
+    plan = plan_of(at_hours(Inputs(spark, market).snapshots(), map(epoch, range(50))))
+    assert "PushedFilters: [In(hour_epoch" in plan
+
+
 def test_a_draw_per_cluster_is_cut_down_before_the_shuffle(spark, market, plan_of):
     assert "row_number(), 7, Partial" in plan_of(steps.sample_per_cluster(spark, market))
 
