@@ -8,6 +8,7 @@ The functions take the output of ``series_vectors``. Pass it through ``spread``
 costs far more per byte than Spark's partition sizes assume.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -27,6 +28,8 @@ from quotemill.operators.reshape import series_vectors
 from quotemill.schemas import CENTROIDS, CURVE, DOUBLE, INT, LONG, record
 from quotemill.session import materialize, side_by_side
 
+log = logging.getLogger(__name__)
+
 # The curve of each cluster, by cluster number.
 Centroids = dict[int, np.ndarray]
 
@@ -34,8 +37,10 @@ Centroids = dict[int, np.ndarray]
 MAX_CLUSTERS = 256
 # Centroid points are rounded to this many decimals after each averaging step.
 CENTROID_DECIMALS = 6
-# In a large market a few borderline series always change cluster; this share counts as none.
+# In a large market some borderline series always change cluster. A fit is stable once an iteration
+# moves at most the first share of the series, or lowers the inertia by at most the second.
 STABLE_SHARE = 0.005
+STABLE_GAIN = 0.02
 
 # Starting centroids are chosen by comparing outlines of this many points.
 _OUTLINE_POINTS = 48
@@ -52,7 +57,6 @@ class Effort:
 
     iterations: int = 5
     averaging_steps: int = 5
-    # Whether to stop once an iteration moves no more than STABLE_SHARE of the series.
     stop_when_stable: bool = True
 
 
@@ -163,6 +167,17 @@ def dtw_barycenters(labeled: DataFrame, centroids: Centroids, steps: int = 5) ->
     return centroids
 
 
+def _is_stable(labeled: DataFrame) -> bool:
+    """Whether the labels or the inertia have all but stopped changing since ``previous``."""
+    inertia, before = (F.sum(F.pow(column, 2)) for column in ("distance", "previous.distance"))
+    moved, gain = labeled.agg(
+        F.avg((F.col("cluster") != F.col("previous.cluster")).cast("int")),
+        F.zeroifnull(1 - F.try_divide(inertia, before)),
+    ).first()
+    log.info("%.1f%% of the series changed cluster; inertia fell %.1f%%", 100 * moved, 100 * gain)
+    return moved <= STABLE_SHARE or gain <= STABLE_GAIN
+
+
 def dtw_kmeans(series: DataFrame, centroids: Centroids, effort: Effort = Effort()) -> Clustering:
     """Alternate labeling and averaging from the given ``centroids``, whose numbers carry over."""
     labeled = materialize(dtw_assign(series, centroids))
@@ -170,10 +185,9 @@ def dtw_kmeans(series: DataFrame, centroids: Centroids, effort: Effort = Effort(
         centroids, before = dtw_barycenters(labeled, centroids, effort.averaging_steps), centroids
         if _same(centroids, before):
             break
-        held = labeled.select(*series.columns, F.col("cluster").alias("previous"))
+        held = labeled.select(*series.columns, F.struct("cluster", "distance").alias("previous"))
         labeled = materialize(dtw_assign(held, centroids))
-        moved = F.avg((F.col("cluster") != F.col("previous")).cast("int"))
-        if effort.stop_when_stable and labeled.agg(moved).first()[0] <= STABLE_SHARE:
+        if effort.stop_when_stable and _is_stable(labeled):
             break
     return Clustering(centroids, labeled.drop("previous"))
 
