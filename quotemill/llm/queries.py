@@ -1,10 +1,14 @@
 """The corpus jobs: each applies one operator to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.byte_pairs import BytePairCodec
 from quotemill.llm.exact_dedup import copy_groups
+from quotemill.llm.jaccard_join import jaccard_components
+from quotemill.llm.language_id import identify_languages, train_language_model
+from quotemill.llm.line_dedup import drop_repeated_lines
+from quotemill.llm.packing import best_fit, cut_pieces
 from quotemill.llm.token_files import read_token_files, write_token_files
 from quotemill.llm.tokenizing import DocumentEncoder, vocabulary_path
 from quotemill.session import work_folder
@@ -15,12 +19,48 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A document's fold for held-out evaluation, from its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and identify that of every one."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(4) == 2)
+    model = train_language_model(docs.where(~F.col("held_out")))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the documents whose five-word shingles are 75% alike, and name their components."""
+    return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents with equal text, and tell which one of each group stays."""
     docs = read_table(spark, data_dir, "documents")
     return copy_groups(docs, describe={"text_sha256": F.sha2("text", 256)})
 
 
+def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that are at most one edit away from an earlier line."""
+    return drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of ``docs`` goes in sequences of 4,096 ids, with a checksum of its ids."""
+    vocabulary = vocabulary_path("word_bpe_49k.json", tokenizer_dir)
+    pieces = cut_pieces(docs, DocumentEncoder(docs.sparkSession, vocabulary, end_id=1))
+    return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into as few training sequences as best fit finds."""
+    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
 def token_files(
     spark: SparkSession, data_dir: str, workdir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:

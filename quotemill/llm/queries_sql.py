@@ -10,3 +10,29 @@ SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
 FROM squeezed
 WINDOW copies AS (PARTITION BY text)
 """
+
+NEAR_DUPLICATES = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(greatest(len(words) - 4, 1)), i -> array_to_string(words[i + 1:i + 5], ' '))) AS shingle
+    FROM worded WHERE len(words) > 0
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+), common AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common.n >= 75 * (a.n + b.n - common.n)
+), reached AS (
+    SELECT doc_id, doc_id AS node FROM documents
+    UNION SELECT doc_id, other FROM reached JOIN links ON one = node
+)
+SELECT doc_id, n AS n_shingles, min(node) AS component_id
+FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
+"""
