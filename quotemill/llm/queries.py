@@ -11,6 +11,7 @@ from quotemill.llm.line_dedup import drop_repeated_lines
 from quotemill.llm.packing import best_fit, cut_pieces
 from quotemill.llm.token_files import read_token_files, write_token_files
 from quotemill.llm.tokenizing import DocumentEncoder, vocabulary_path
+from quotemill.llm.toxicity import score_toxicity, train_toxicity_model
 from quotemill.session import work_folder
 
 
@@ -31,6 +32,13 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the labels, and score every document."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(5) == 0)
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(_fold(5) != 0))
+    return score_toxicity(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the documents whose five-word shingles are 75% alike, and name their components."""
     return jaccard_components(read_table(spark, data_dir, "documents"))
