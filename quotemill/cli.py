@@ -1,18 +1,20 @@
 """Run a job from the command line.
 
-Its keyword arguments become options. ``--now`` defaults to the clock, as a scheduled run needs.
+Its keyword arguments become options, and so does each of its cleaning rules.
 """
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from dataclasses import asdict, fields
 from typing import get_args
 
 from pyspark.sql import DataFrame
 
+from quotemill.operators.panel import Cleaning
 from quotemill.plans import (
+    analysis,
     cleaning,
     dashboard,
     exploration,
@@ -28,6 +30,7 @@ Job = Callable[..., DataFrame]
 
 _OPTION_HELP = {
     "averaging_steps": "centroid updates in each iteration",
+    "batch_bytes": "the size of the files that one micro-batch reads at most",
     "bins": "bins per item",
     "cluster": "the one cluster to return",
     "column": "a column of the clean panel",
@@ -35,7 +38,6 @@ _OPTION_HELP = {
     "counts": "the cluster counts to try",
     "coverage": "the share of the market's hours that an item needs",
     "coverage_percents": "the coverage settings to try",
-    "deliveries": "in how many parts the archive is landed",
     "horizon": "steps that each fold forecasts",
     "item_id": "the one item to return",
     "iterations": "how often to label and average at most",
@@ -47,25 +49,29 @@ _OPTION_HELP = {
     "min_train": "steps before the first fold",
     "n": "rows to return",
     "n_hours": "the width of a time bucket",
-    "now": "the current time; the day before it is held back",
+    "now": "the current time, if not the clock's; the day before it is held back",
     "origin": "the first hour of the calendar",
     "restart_after_hours": "how much later the second run takes place",
+    "retrain": "whether to train the network although one is saved",
     "seed": "picks one of the repeatable draws",
     "size": "items to draw",
+    "spike_threshold": "the z-score above which cleaning removes a change",
     "statement": "Spark SQL over prices, items and blacklist",
     "threshold": "the z-score above which a change is a spike",
     "thresholds": "the liquidity thresholds to try",
     "update": "whether to load the pending hours",
-    "workdir": "where tables are kept; else a new folder under spark.checkpoint.dir",
+    "width": "items per block",
+    "workdir": "where tables and clean panels are kept for later jobs",
 }
 
+_MODULES = ingestion, cleaning, analysis, exploration, dashboard, shapes, forecasting, streams, steps
+
 
 def jobs() -> dict[str, Job]:
     """Every job by name: the public functions of the job modules."""
-    modules = ingestion, cleaning, exploration, dashboard, shapes, forecasting, streams, steps
     return {
         name: function
-        for module in modules
+        for module in _MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function) and inspect.getmodule(function) is module
         if not name.startswith("_")
@@ -74,8 +80,10 @@ def jobs() -> dict[str, Job]:
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
-    if parameter.name == "now":
-        default = datetime.now(UTC).isoformat(timespec="minutes")
+    if isinstance(default, Cleaning):
+        for name, value in asdict(default).items():
+            _add_option(parser, inspect.signature(Cleaning).parameters[name].replace(default=value))
+        return
     note = _OPTION_HELP.get(parameter.name, "")
     if default is not None:
         note += " (default: %(default).40s)"
@@ -108,6 +116,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that ``arguments`` name, and write or preview its result."""
     options = vars(build_parser().parse_args(arguments))
     job, output, master = options.pop("job"), options.pop("output"), options.pop("master")
+    if "rules" in inspect.signature(job).parameters:
+        options["rules"] = Cleaning(*[options.pop(rule.name) for rule in fields(Cleaning)])
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("quotemill").setLevel(logging.INFO)
     result = job(build_session(master), **options)

@@ -1,5 +1,6 @@
 """UTC time arithmetic. It works on epoch numbers, so the session's time zone has no effect."""
 
+import os
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -20,6 +21,11 @@ def as_utc(moment: Moment) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def current_time() -> datetime:
+    """The clock's time, unless the variable QUOTEMILL_NOW pins it to repeat a past run."""
+    return as_utc(os.environ.get("QUOTEMILL_NOW") or datetime.now(UTC))
+
+
 def hour_epoch_of(moment: Moment) -> int:
     """The start of the moment's hour in epoch seconds."""
     return (as_utc(moment) - _EPOCH) // timedelta(hours=1) * HOUR_SECONDS

@@ -4,17 +4,17 @@ As in Salinas and others (2020), the network maps an item's rescaled recent pric
 distribution of its next price, and longer forecasts are made by feeding samples back in.
 
 Training is data-parallel. In each epoch every shard of items improves its own copy of the
-weights, and Spark averages the copies (McMahan and others, 2017). Only prices from before the
-first fold are learned from.
+weights, and Spark averages the copies (McMahan and others, 2017). A backtest learns only from
+the prices before its first fold.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import to_lists, to_vectors
@@ -28,19 +28,21 @@ QUANTILES = {"predicted_low": 0.1, "predicted": 0.5, "predicted_high": 0.9}
 
 _MIN_SHARDS = 8
 _SHARD_ITEMS = 512
-_BATCH_WINDOWS = 128
-_MIN_BATCHES = 100
 # Rescaled prices are limited to this size, so that one crash can't swamp a window.
 _VALUE_LIMIT = 6.0
 
 
 @dataclass(frozen=True)
 class Autoregression:
-    """The network's shape, and how it is trained and sampled."""
+    """The network's shape, and how it is trained and sampled.
+
+    In each epoch, a shard of any size passes once over all its windows, in ``batches`` steps.
+    """
 
     context: int = 56
     hidden: tuple[int, ...] = (48, 32)
     epochs: int = 6
+    batches: int = 100
     rate: float = 0.004
     paths: int = 100
     seed: int = SEED
@@ -69,13 +71,12 @@ def _rescale(prices: np.ndarray, origin: np.ndarray, unit: np.ndarray) -> np.nda
 
 
 def _training_batches(
-    histories: np.ndarray, context: int, random: np.random.Generator
+    histories: np.ndarray, model: Autoregression, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every window of every history in random order; several times over for a small shard."""
-    windows = np.lib.stride_tricks.sliding_window_view(histories, context + 1, axis=1)
+    """Every window of every history once, in random order."""
+    windows = np.lib.stride_tricks.sliding_window_view(histories, model.context + 1, axis=1)
     order = random.permutation(windows.shape[0] * windows.shape[1])
-    batch_count = max(_MIN_BATCHES, math.ceil(len(order) / _BATCH_WINDOWS))
-    for picks in np.resize(order, (batch_count, _BATCH_WINDOWS)):
+    for picks in np.array_split(order, model.batches):
         batch = windows[np.divmod(picks, windows.shape[1])]
         origin, unit = _frame_of(batch[:, :-1])
         moving = _rescale(batch, origin, unit)[unit[:, 0] > 0]
@@ -91,7 +92,7 @@ def _run_epoch(shards: DataFrame, network: Network, epoch: int, model: Autoregre
         prices = to_vectors(shard.sort_by("item_id")["prices"].combine_chunks())
         histories = np.array([_gapless(history, model.context + 1) for history in prices])
         random = np.random.default_rng([model.seed, epoch, shard["shard"][0].as_py()])
-        local = network.trained(_training_batches(histories, model.context, random), rate)
+        local = network.trained(_training_batches(histories, model, random), rate)
         return pa.table({"items": [len(histories)], "weights": to_lists(local.weights[None])})
 
     averaged = (
@@ -135,13 +136,13 @@ def _sample_paths(network: Network, contexts: np.ndarray, noise: np.ndarray) ->
     return paths[:, length:].reshape(len(contexts), *noise.shape)
 
 
-def backtest_autoregressive(folds: Folds, model: Autoregression = Autoregression()) -> DataFrame:
-    """The median and 80% interval of the price for every item, fold and step, and the actual price.
+def forecast_quantiles(
+    network: Network, model: Autoregression, cuts: Sequence[int], horizon: int
+) -> Column:
+    """From a row's ``prices``, the ``QUANTILES`` for each cut and step, in that order.
 
-    They are null for an item without a price before the cut.
+    Only the prices before a cut affect its forecasts. Without any, they are null.
     """
-    histories, cuts, horizon = price_histories(folds), folds.cuts, folds.sizes.horizon
-    network = train_network(histories, cuts.start, model)
     # Each path has a mirror image, which steadies the median. All items share the same draws.
     draws = np.random.default_rng(model.seed).laplace(size=(model.paths // 2, horizon))
     noise = np.vstack([draws, -draws])
@@ -157,6 +158,22 @@ def backtest_autoregressive(folds: Folds, model: Autoregression = Autoregression
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(cuts) * horizon
         return pa.ListArray.from_arrays(offsets, to_lists(cells))
 
-    rows = by_fold_and_step(histories.withColumn("forecasts", sampled_forecasts("prices")), folds)
+    return sampled_forecasts("prices")
+
+
+def with_quantile_columns(rows: DataFrame) -> DataFrame:
+    """Replace ``forecast``, one element of :func:`forecast_quantiles`, by a column per quantile."""
     columns = {name: F.col("forecast")[index] for index, name in enumerate(QUANTILES)}
-    return forecast_vs_actual(rows.withColumns(columns).drop("forecast"), folds)
+    return rows.withColumns(columns).drop("forecast")
+
+
+def backtest_autoregressive(folds: Folds, model: Autoregression = Autoregression()) -> DataFrame:
+    """The median and 80% interval of the price for every item, fold and step, and the actual price.
+
+    They are null for an item without a price before the cut.
+    """
+    histories = price_histories(folds)
+    network = train_network(histories, folds.cuts.start, model)
+    forecasts = forecast_quantiles(network, model, folds.cuts, folds.sizes.horizon)
+    rows = by_fold_and_step(histories.withColumn("forecasts", forecasts), folds)
+    return forecast_vs_actual(with_quantile_columns(rows), folds)

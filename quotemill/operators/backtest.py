@@ -118,8 +118,14 @@ def mape_by(forecasts: DataFrame, *keys: str, extra: Sequence[Column] = ()) -> D
 
 
 def backtest(folds: Folds) -> Backtest:
-    """Backtest the trailing-mean baseline."""
-    forecasts = forecast_vs_actual(trailing_mean_forecast(folds), folds)
+    """Backtest the trailing-mean baseline, with one shuffle of the rows that the folds use."""
+    step, price, fold = F.col("step"), F.col("price"), Window.partitionBy("item_id", "fold")
+    forecasts = (
+        folds.rows(range(-folds.sizes.lookback, folds.sizes.horizon))
+        .withColumn("predicted", F.avg(F.when(step < 0, price)).over(fold))
+        .where(step >= 0)
+        .select("item_id", "fold", "step", "datetime", "predicted", price.alias("actual"))
+    )
     return Backtest(forecasts, mape_by(forecasts, "step"))
 
 

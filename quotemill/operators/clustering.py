@@ -8,7 +8,7 @@ The functions take the output of ``series_vectors``. Pass it through ``spread``
 costs far more per byte than Spark's partition sizes assume.
 """
 
-import logging
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -21,29 +21,20 @@ from pyspark.sql import functions as F
 
 from quotemill.functions import warping
 from quotemill.functions.arrays import small_frame, to_lists, to_vectors
-from quotemill.functions.measures import seeded_draw
 from quotemill.operators.distribute import spread
 from quotemill.operators.explore import SEED
 from quotemill.operators.reshape import series_vectors
 from quotemill.schemas import CENTROIDS, CURVE, DOUBLE, INT, LONG, record
 from quotemill.session import materialize, side_by_side
 
-log = logging.getLogger(__name__)
-
 # The curve of each cluster, by cluster number.
 Centroids = dict[int, np.ndarray]
 
-# Centroids travel with every task, so their number is limited.
-MAX_CLUSTERS = 256
 # Centroid points are rounded to this many decimals after each averaging step.
 CENTROID_DECIMALS = 6
-# In a large market some borderline series always change cluster. A fit is stable once an iteration
-# moves at most the first share of the series, or lowers the inertia by at most the second.
-STABLE_SHARE = 0.005
-STABLE_GAIN = 0.02
 
-# Starting centroids are chosen by comparing outlines of this many points.
-_OUTLINE_POINTS = 48
+# Each starting centroid is the best of this many drawn series.
+_SEED_TRIALS = 3
 # One task adds up the partial sums of this many others.
 _REDUCE_FAN_IN = 64
 
@@ -53,15 +44,14 @@ _SWEEP = record(k=INT, cluster=INT, item_count=LONG, inertia=DOUBLE, centroid=CU
 
 @dataclass(frozen=True)
 class Effort:
-    """How long k-means may run."""
+    """How long k-means runs. It ends sooner only at an exact fixed point."""
 
     iterations: int = 5
     averaging_steps: int = 5
-    stop_when_stable: bool = True
 
 
 class Clustering(NamedTuple):
-    """Final centroids, and the series with the ``cluster`` and ``distance`` of the nearest one."""
+    """Final centroids, and the items with the ``cluster`` and ``distance`` of the nearest one."""
 
     centroids: Centroids
     labeled: DataFrame
@@ -69,9 +59,7 @@ class Clustering(NamedTuple):
 
 def read_centroids(table: DataFrame) -> Centroids:
     """The centroids in a table of ``centroid_id`` and ``series``."""
-    rows = table.select("centroid_id", "series").take(MAX_CLUSTERS + 1)
-    if len(rows) > MAX_CLUSTERS:
-        raise ValueError(f"There are more than {MAX_CLUSTERS} centroids")
+    rows = table.select("centroid_id", "series").collect()
     return {cluster: np.array(curve) for cluster, curve in rows}
 
 
@@ -82,11 +70,11 @@ def centroid_table(spark: SparkSession, centroids: Centroids) -> DataFrame:
 
 def _to_centroids(series: DataFrame, centroids: Centroids) -> Column:
     """A row's ``distance`` and ``cluster`` for every centroid, as an array of structs."""
-    curves = list(centroids.values())
+    curves = series.sparkSession.sparkContext.broadcast(list(centroids.values()))
 
     @F.arrow_udf("array<double>")
     def warp_distances(batch: pa.Array) -> pa.Array:
-        return to_lists(warping.distance_table(to_vectors(batch), curves))
+        return to_lists(warping.distance_table(to_vectors(batch), curves.value))
 
     clusters = F.lit(list(centroids)).cast("array<bigint>")
     return F.arrays_zip(warp_distances("series").alias("distance"), clusters.alias("cluster"))
@@ -131,9 +119,11 @@ def _aligned_sums(batch: pa.RecordBatch, centroids: Centroids) -> Iterator[pa.Re
 
 
 def _averaging_step(labeled: DataFrame, centroids: Centroids, reducers: int) -> Centroids:
+    shared = labeled.sparkSession.sparkContext.broadcast(centroids)
+
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _aligned_sums(batch, centroids)
+            yield from _aligned_sums(batch, shared.value)
 
     mean = F.round((F.sum("coarse") + F.sum("fine")) / F.sum("pairs"), CENTROID_DECIMALS)
     points = (
@@ -157,7 +147,7 @@ def _same(first: Centroids, second: Centroids) -> bool:
 def dtw_barycenters(labeled: DataFrame, centroids: Centroids, steps: int = 5) -> Centroids:
     """Move each centroid point to the mean of the member points that warp to it, ``steps`` times.
 
-    Labels are held fixed, so materialize ``labeled`` first. A centroid without members stays.
+    Labels are held fixed, so persist ``labeled`` first. A centroid without members stays.
     """
     reducers = 1 + labeled.rdd.getNumPartitions() // _REDUCE_FAN_IN
     for _ in range(steps):
@@ -167,54 +157,54 @@ def dtw_barycenters(labeled: DataFrame, centroids: Centroids, steps: int = 5) ->
     return centroids
 
 
-def _is_stable(labeled: DataFrame) -> bool:
-    """Whether the labels or the inertia have all but stopped changing since ``previous``."""
-    inertia, before = (F.sum(F.pow(column, 2)) for column in ("distance", "previous.distance"))
-    moved, gain = labeled.agg(
-        F.avg((F.col("cluster") != F.col("previous.cluster")).cast("int")),
-        F.zeroifnull(1 - F.try_divide(inertia, before)),
-    ).first()
-    log.info("%.1f%% of the series changed cluster; inertia fell %.1f%%", 100 * moved, 100 * gain)
-    return moved <= STABLE_SHARE or gain <= STABLE_GAIN
-
-
 def dtw_kmeans(series: DataFrame, centroids: Centroids, effort: Effort = Effort()) -> Clustering:
-    """Alternate labeling and averaging from the given ``centroids``, whose numbers carry over."""
-    labeled = materialize(dtw_assign(series, centroids))
-    for _ in range(effort.iterations):
-        centroids, before = dtw_barycenters(labeled, centroids, effort.averaging_steps), centroids
-        if _same(centroids, before):
-            break
-        held = labeled.select(*series.columns, F.struct("cluster", "distance").alias("previous"))
-        labeled = materialize(dtw_assign(held, centroids))
-        if effort.stop_when_stable and _is_stable(labeled):
-            break
-    return Clustering(centroids, labeled.drop("previous"))
+    """Alternate labeling and averaging from the given ``centroids``, whose numbers carry over.
+
+    An iteration's labels are only cached. If they are lost, they follow from ``series`` again.
+    """
+    for remaining in range(effort.iterations, -1, -1):
+        labeled = dtw_assign(series, centroids).persist()
+        try:
+            moved = dtw_barycenters(labeled, centroids, effort.averaging_steps if remaining else 0)
+            if _same(moved, centroids):
+                return Clustering(centroids, materialize(labeled.drop("series")))
+        finally:
+            labeled.unpersist()
+        centroids = moved
+    raise ValueError(f"The number of iterations can't be negative: {effort.iterations}")
+
+
+def _draw_trials(series: DataFrame, costs: DataFrame, seed: int, number: int) -> Centroids:
+    """A few series by item, drawn with chances in proportion to their ``cost``."""
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), F.lit(number), "item_id"), 2**52) + 0.5) / 2**52
+    wait = F.try_divide(-F.log(uniform), "cost")
+    drawn = costs.orderBy(wait.asc_nulls_last(), uniform, "item_id").take(_SEED_TRIALS)
+    chosen = series.where(F.col("item_id").isin([row.item_id for row in drawn]))
+    return read_centroids(chosen.withColumnRenamed("item_id", "centroid_id"))
 
 
 def seed_centroids(series: DataFrame, k: int, seed: int = SEED) -> Centroids:
     """Up to ``k`` of the series as first centroids, stretched to the length of the longest.
 
-    They are medoids of a small seeded draw, each chosen to lower the draw's squared distances the
-    most (Kaufman and Rousseeuw, 1990). Unlike a random pick, this rarely misses a common shape.
-    The draw's size depends on ``k`` alone, and it only sets the start: every series is then fitted.
+    This is greedy k-means++ (Arthur and Vassilvitskii, 2007) over all whole series, with one
+    distance pass per centroid. A series' cost is its squared distance to the nearest centroid so
+    far. The centroids for a smaller ``k`` are the first of those for a larger one.
     """
-    if not 1 <= k <= MAX_CLUSTERS:
-        raise ValueError(f"The cluster count must be from 1 to {MAX_CLUSTERS}: {k}")
-    longest = series.agg(F.max(F.size("series"))).first()[0]
-    draw = series.orderBy(seeded_draw(seed), "item_id").select("series").take(64 + 4 * k)
-    drawn = [np.array(row.series) for row in draw]
-    outlines = [warping.outline(curve, min(_OUTLINE_POINTS, longest)) for curve in drawn]
-    costs = warping.distance_table(outlines, outlines) ** 2
-
-    chosen: list[int] = []
-    nearest = np.full(len(drawn), np.inf)
-    for _ in range(min(k, len(drawn))):
-        totals = np.minimum(costs, nearest).sum(axis=1)
-        totals[chosen] = np.inf
-        chosen.append(int(totals.argmin()))
-        nearest = np.minimum(nearest, costs[chosen[-1]])
-    return {cluster: warping.stretch(drawn[index], longest) for cluster, index in enumerate(chosen)}
+    if k < 1:
+        raise ValueError(f"The cluster count must be at least 1: {k}")
+    available, longest = series.agg(F.count("*"), F.max(F.size("series"))).first()
+    costs, centroids = series.select("item_id", F.lit(math.inf).alias("cost")), {}
+    for number in range(min(k, available)):
+        trials = _draw_trials(series, costs, seed, number)
+        lowered = F.least("cost", F.pow("distance", 2))
+        measured = series.select("item_id", _to_centroids(series, trials).alias("trials"))
+        outcomes = materialize(measured.join(costs, "item_id")).select("*", F.inline("trials"))
+        # Decimals add up alike in any order, so the partitioning can't tip a close choice.
+        totals = outcomes.groupBy("cluster").agg(F.sum(lowered.try_cast("decimal(28, 8)")))
+        best = min(totals.collect(), key=lambda trial: (trial[1] or 0, trial.cluster)).cluster
+        costs = outcomes.where(F.col("cluster") == best).select("item_id", lowered.alias("cost"))
+        centroids[number] = warping.stretch(trials[best], longest)
+    return centroids
 
 
 def cluster_series(
@@ -237,14 +227,15 @@ def cluster_count_sweep(
 
     The fits run side by side, so that one keeps the cluster busy while another gathers its sums.
     """
-    spark, available = series.sparkSession, series.count()
+    spark = series.sparkSession
+    seeds = list(seed_centroids(series, max(counts, default=1), seed).items())
 
     def summarize(k: int) -> DataFrame:
-        centroids, labeled = cluster_series(series, k, seed, effort)
+        centroids, labeled = dtw_kmeans(series, dict(seeds[:k]), effort)
         totals = labeled.groupBy("cluster").agg(
             F.count("*").alias("item_count"), F.sum(F.pow("distance", 2)).alias("inertia")
         )
         return with_centroid(totals, centroids).withColumn("k", F.lit(k)).to(_SWEEP)
 
-    summaries = side_by_side(spark, [partial(summarize, k) for k in counts if k <= available])
+    summaries = side_by_side(spark, [partial(summarize, k) for k in counts if k <= len(seeds)])
     return reduce(DataFrame.union, summaries, small_frame(spark, _SWEEP))

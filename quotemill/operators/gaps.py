@@ -3,14 +3,17 @@
 The periods are the datetimes that some item has, not the calendar. Each row looks at its
 neighbors and accounts for the periods between them, so no grid of items and times is ever joined
 or shuffled. Only the timeline is broadcast, and it has at most one row per calendar hour.
+
+The timeline takes a pass of its own, so the rows are first materialized with their links.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.measures import in_time_order, steady_mean, whole_history
 from quotemill.operators.hours import timeline
 from quotemill.schemas import PANEL_MEASURES
+from quotemill.session import materialize
 
 
 def item_columns(panel: DataFrame) -> list[str]:
@@ -18,15 +21,35 @@ def item_columns(panel: DataFrame) -> list[str]:
     return [column for column in ("item_id", "name") if column in panel.columns]
 
 
-def _with_reach(rows: DataFrame, periods: DataFrame) -> DataFrame:
-    """Add a row's ``period``, whether it is the item's first, and the last period it stands for."""
-    following = F.lead("period").over(in_time_order())
-    return rows.join(F.broadcast(periods), "datetime").withColumns(
-        {
-            "is_first": F.lag("period").over(in_time_order()).isNull(),
-            "reach": F.coalesce(following, "period_count") - 1,
-        }
+def with_links(rows: DataFrame, present: Column | None = None) -> DataFrame:
+    """Add ``links``: all that filling has to know about the other rows of a row's item.
+
+    That is whether it is the first, the time of the next, and the means of the measures. Only the
+    rows that are ``present`` count, and the others must be dropped before filling.
+    """
+    measures = [name for name in PANEL_MEASURES if name in rows.columns]
+    own = F.struct("datetime", *measures)
+    links = F.struct(
+        F.expr("lag(own.datetime) IGNORE NULLS").over(in_time_order()).isNull().alias("is_first"),
+        F.expr("lead(own.datetime) IGNORE NULLS").over(in_time_order()).alias("next_time"),
+        *[steady_mean(f"own.{name}", whole_history()).alias(name) for name in measures],
+    )
+    marked = rows.withColumn("own", own if present is None else F.when(present, own))
+    return marked.withColumn("links", links).drop("own")
+
+
+def _with_reach(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The linked rows with their ``period`` and the last that they stand for, and the timeline."""
+    linked = rows if "links" in rows.columns else materialize(with_links(rows))
+    periods = timeline(linked)
+    following = periods.select(F.col("datetime").alias("next_time"), F.col("period").alias("next"))
+    reaching = (
+        linked.join(F.broadcast(periods), "datetime")
+        .select("*", "links.is_first", "links.next_time")
+        .join(F.broadcast(following), "next_time", "left")
+        .withColumn("reach", F.coalesce("next", "period_count") - 1)
     )
+    return reaching, periods
 
 
 def _with_time(rows: DataFrame, periods: DataFrame, number: str, name: str) -> DataFrame:
@@ -35,27 +58,30 @@ def _with_time(rows: DataFrame, periods: DataFrame, number: str, name: str) -> D
     return rows.join(F.broadcast(times), number)
 
 
-def densify(panel: DataFrame) -> DataFrame:
-    """Give every item a row at every period. Added rows have null values and ``imputed`` set."""
+def _dense_with_links(panel: DataFrame) -> DataFrame:
     item = item_columns(panel)
-    values = [column for column in panel.columns if column not in (*item, "datetime")]
-    periods = timeline(panel)
+    values = [column for column in panel.columns if column not in (*item, "datetime", "links")]
+    rows, periods = _with_reach(panel)
     start = F.when(F.col("is_first"), 0).otherwise(F.col("period"))
-    spread = _with_reach(panel, periods).select(
-        *item, *values, "period", F.explode(F.sequence(start, "reach")).alias("slot")
-    )
+    spread = rows.drop("datetime").withColumn("slot", F.explode(F.sequence(start, "reach")))
     imputed = F.col("slot") != F.col("period")
     return _with_time(spread, periods, "slot", "datetime").select(
         *item,
         "datetime",
         *[F.when(~imputed, F.col(value)).alias(value) for value in values],
         imputed.alias("imputed"),
+        "links",
     )
 
 
+def densify(panel: DataFrame) -> DataFrame:
+    """Give every item a row at every period. Added rows have null values and ``imputed`` set."""
+    return _dense_with_links(panel).drop("links")
+
+
 def item_time_grid(panel: DataFrame) -> DataFrame:
     """Every item of the panel at every period of the panel."""
-    return densify(panel.select(*item_columns(panel), "datetime")).drop("imputed")
+    return densify(panel.drop(*PANEL_MEASURES)).select(*item_columns(panel), "datetime")
 
 
 def impute_item_mean(panel: DataFrame) -> DataFrame:
@@ -68,18 +94,18 @@ def impute_item_mean(panel: DataFrame) -> DataFrame:
 
 def fill_missing(panel: DataFrame) -> DataFrame:
     """The dense panel, with every gap filled by the item's own mean."""
-    return impute_item_mean(densify(panel))
+    filled = {name: F.coalesce(name, f"links.{name}") for name in PANEL_MEASURES}
+    return _dense_with_links(panel).withColumns(filled).drop("links")
 
 
 def gap_runs(rows: DataFrame) -> DataFrame:
     """Each maximal run of periods that an item misses, those at either end included."""
-    periods = timeline(rows)
+    reaching, periods = _with_reach(rows.select("item_id", "datetime"))
     period = F.col("period")
     before = F.struct(F.lit(0).alias("first"), (period - 1).alias("last"))
     after = F.struct((period + 1).alias("first"), F.col("reach").alias("last"))
     gaps = (
-        _with_reach(rows.select("item_id", "datetime"), periods)
-        .where(F.col("is_first") | (F.col("reach") > period))
+        reaching.where(F.col("is_first") | (F.col("reach") > period))
         .select("item_id", F.inline(F.array(F.when(F.col("is_first"), before), after)))
         .where(F.col("first") <= F.col("last"))
     )

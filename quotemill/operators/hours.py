@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.functions.arrays import small_frame
-from quotemill.functions.clock import DAY_HOURS, HOUR_SECONDS, Moment, hour_epoch_of
+from quotemill.functions.clock import DAY_HOURS, HOUR_SECONDS, Moment, current_time, hour_epoch_of
 
 # The first hour that the store covers.
 ORIGIN = "2022-01-01 00:00"
@@ -19,9 +19,12 @@ ORIGIN = "2022-01-01 00:00"
 HOLD_BACK_HOURS = DAY_HOURS
 
 
-def due_hours(now: Moment, origin: Moment = ORIGIN) -> range:
-    """The hours that may be loaded at ``now``, in epoch seconds: up to a day before its hour."""
-    last = hour_epoch_of(now) - HOLD_BACK_HOURS * HOUR_SECONDS
+def due_hours(now: Moment | None, origin: Moment = ORIGIN) -> range:
+    """The hours that may be loaded at ``now``, in epoch seconds: up to a day before its hour.
+
+    ``None`` stands for the current time.
+    """
+    last = hour_epoch_of(now or current_time()) - HOLD_BACK_HOURS * HOUR_SECONDS
     return range(hour_epoch_of(origin), last + HOUR_SECONDS, HOUR_SECONDS)
 
 
@@ -29,7 +32,7 @@ def _with_datetime(epochs: DataFrame) -> DataFrame:
     return epochs.select(F.timestamp_seconds("hour_epoch").alias("datetime"), "hour_epoch")
 
 
-def hourly_calendar(spark: SparkSession, now: Moment, origin: Moment = ORIGIN) -> DataFrame:
+def hourly_calendar(spark: SparkSession, now: Moment | None, origin: Moment = ORIGIN) -> DataFrame:
     """Every hour from ``origin`` to the last one that is due at ``now``, both inclusive."""
     due = due_hours(now, origin)
     return _with_datetime(spark.range(due.start, due.stop, due.step, 1).toDF("hour_epoch"))

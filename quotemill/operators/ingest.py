@@ -82,7 +82,7 @@ def _blacklist(store: PriceStore, hours: frozenset[int]) -> None:
 
 
 def blacklist_empty_hours(
-    store: PriceStore, snapshots: DataFrame, now: Moment, origin: Moment = ORIGIN
+    store: PriceStore, snapshots: DataFrame, now: Moment | None, origin: Moment = ORIGIN
 ) -> None:
     """Record the pending hours that were answered without a usable quote, and load nothing."""
     missing = set(due_hours(now, origin)) - stored_hours(store)
@@ -97,13 +97,17 @@ def bootstrap_store(
         return
     first = hour_epoch_of(origin)
     opening = [first + number * HOUR_SECONDS for number in range(BOOTSTRAP_HOURS)]
-    store.catalog.overwrite(payloads.parse_item_mapping(mappings))
+    store.item_records.overwrite(payloads.parse_item_mapping(mappings, store.item_records.schema))
     store.blacklist.overwrite(small_frame(store.spark, store.blacklist.schema))
     store.prices.overwrite(payloads.first_quotes(receive(store, snapshots, opening).entries))
 
 
 def catch_up(
-    store: PriceStore, snapshots: DataFrame, now: Moment, origin: Moment = ORIGIN, writes: int = 1
+    store: PriceStore,
+    snapshots: DataFrame,
+    now: Moment | None,
+    origin: Moment = ORIGIN,
+    writes: int = 1,
 ) -> Iterator[list[int]]:
     """Load the pending hours oldest first, yielding the hours of each write once it is safe.
 
@@ -128,7 +132,11 @@ def catch_up(
 
 
 def incremental_update(
-    store: PriceStore, snapshots: DataFrame, now: Moment, origin: Moment = ORIGIN, writes: int = 1
+    store: PriceStore,
+    snapshots: DataFrame,
+    now: Moment | None,
+    origin: Moment = ORIGIN,
+    writes: int = 1,
 ) -> DataFrame:
     """Run :func:`catch_up` to its end, and return the appended quotes read back."""
     before = store.prices.version().number

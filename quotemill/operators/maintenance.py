@@ -65,9 +65,10 @@ def merge_legacy_prices(prices: Table, legacy: DataFrame) -> DataFrame:
 
 
 def upsert_catalog(catalog: Table, items: DataFrame) -> DataFrame:
-    """Take names and descriptions from ``items``, and keep the catalog's other rows.
+    """Store ``items`` in place of the rows with their ids, and keep the catalog's other rows.
 
-    Returns each id of ``items`` with its ``outcome``: 'inserted', 'updated' or 'unchanged'.
+    Returns each id of ``items`` with the ``outcome`` for its name and description: 'inserted',
+    'updated' or 'unchanged'.
     """
     details = F.struct("name", "description")
     before = F.col("before")
@@ -76,9 +77,9 @@ def upsert_catalog(catalog: Table, items: DataFrame) -> DataFrame:
         .when(before == details, "unchanged")
         .otherwise("updated")
     )
-    stored = catalog.read().select("id", details.alias("before"))
-    compared = materialize(
-        items.join(stored, "id", "left").select(*items.columns, outcome.alias("outcome"))
-    )
-    catalog.upsert(compared.where(F.col("outcome") != "unchanged"), ["id"])
+    whole = F.to_json(F.struct(*catalog.schema.names))
+    stored = catalog.read().select("id", details.alias("before"), whole.alias("whole"))
+    findings = outcome.alias("outcome"), whole.eqNullSafe(F.col("whole")).alias("same")
+    compared = materialize(items.join(stored, "id", "left").select(*items.columns, *findings))
+    catalog.upsert(compared.where(~F.col("same")), ["id"])
     return compared.select("id", "outcome")

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from quotemill.functions import clock
 from quotemill.operators import screen, spikes
-from quotemill.operators.gaps import fill_missing
+from quotemill.operators.gaps import fill_missing, with_links
+from quotemill.operators.hours import period_count
 from quotemill.operators.resample import resample
-from quotemill.schemas import PANEL_MEASURES
+from quotemill.schemas import PANEL_MEASURES, QUOTE_KEY
 from quotemill.session import materialize
 
 
@@ -51,9 +52,23 @@ def clean_panel(prices: DataFrame, catalog: DataFrame, rules: Cleaning = Cleanin
 
 def clean_panel_stepwise(prices: DataFrame, catalog: DataFrame, rules: Cleaning) -> DataFrame:
     """The clean panel by its definition, for any bucket width."""
-    hourly = screen.screened_panel(prices, rules.min_traded, rules.coverage)
-    filled = fill_missing(spikes.remove_outliers(hourly, rules.spike_threshold))
-    return resample(filled, catalog, rules.n_hours)
+    return resample(fill_missing(despiked_with_links(prices, rules)), catalog, rules.n_hours)
+
+
+def despiked_with_links(prices: DataFrame, rules: Cleaning = Cleaning()) -> DataFrame:
+    """``remove_outliers(screened_panel(prices))``, ready for filling, from one sort of the quotes.
+
+    Coverage keeps or drops whole items, so it can wait until all windows have run.
+    """
+    active = screen.with_activity(screen.distinct_quotes(prices))
+    liquid = screen.price_metrics(active.where(screen.is_liquid(rules.min_traded)))
+    kept = (~spikes.is_spike(rules.spike_threshold)).alias("kept")
+    scored = spikes.price_change_zscore(liquid)
+    narrow = scored.select(*QUOTE_KEY, *PANEL_MEASURES, "quote_count", kept)
+    rows = materialize(with_links(narrow, F.col("kept")))
+    required = screen.required_count(F.lit(period_count(rows).first()[0]), rules.coverage)
+    covered = rows.where(F.col("quote_count") >= required)
+    return covered.where("kept").drop("quote_count", "kept")
 
 
 def _item_summaries(prices: DataFrame, rules: Cleaning) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.clock import DAY_HOURS, bucket_number
 from quotemill.operators import screen, spikes
 from quotemill.operators.panel import Cleaning
+from quotemill.schemas import ACTIVITY_COLUMNS
 from quotemill.session import materialize
 
 
@@ -48,7 +49,7 @@ def _total(condition: Column, value: str) -> Column:
 
 def item_screen_report(prices: DataFrame, rules: Cleaning = Cleaning()) -> DataFrame:
     """Every item's activity, the coverage it needs, and its verdict: illiquid, sparse or kept."""
-    items, hours = _tally(_active_quotes(prices))
+    items, hours = _tally(_active_quotes(prices.select(ACTIVITY_COLUMNS)))
     liquid = screen.is_liquid(rules.min_traded)
     periods = F.lit(hours.where(liquid).count()).cast("bigint")
     required = screen.required_count(periods, rules.coverage)
@@ -65,7 +66,7 @@ def screen_threshold_sweep(
     prices: DataFrame, thresholds: Sequence[int], coverage_percents: Sequence[int]
 ) -> DataFrame:
     """What survives the screens for each pair of settings, without screening once per pair."""
-    items, hours = _tally(_active_quotes(prices))
+    items, hours = _tally(_active_quotes(prices.select(ACTIVITY_COLUMNS)))
     liquid_hours = [F.count_if(screen.is_liquid(threshold)) for threshold in thresholds]
     period_counts = hours.agg(*liquid_hours).first()
 

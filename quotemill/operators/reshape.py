@@ -4,12 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.distribute import with_position
-from quotemill.operators.gaps import densify
 
 # A block of the matrix holds this many items, which makes 32 KB per row.
 BLOCK_WIDTH = 4096
-# A whole row of the matrix may hold this many items, which makes 80 MB.
-MAX_MATRIX_WIDTH = 10_000_000
 
 
 def ordered_list(value: str, order: str) -> Column:
@@ -42,10 +39,12 @@ def matrix_header(scaled: DataFrame) -> DataFrame:
 
 
 def matrix_blocks(scaled: DataFrame, header: DataFrame, width: int = BLOCK_WIDTH) -> DataFrame:
-    """The time-by-item matrix cut into blocks of ``width`` items: the form that fits any market."""
-    cells = densify(scaled.select("item_id", "datetime", "price_scaled"))
+    """The time-by-item matrix cut into blocks of ``width`` items: the form that fits any market.
+
+    The panel must have a row for every item and datetime, as the clean panel has.
+    """
     return (
-        cells.join(header.select("item_id", "position"), "item_id")
+        scaled.join(header.select("item_id", "position"), "item_id")
         .groupBy("datetime", F.floor(F.col("position") / width).alias("block"))
         .agg(
             ordered_list("price_scaled", "position").alias("prices_scaled"),
@@ -58,10 +57,8 @@ def pivot_wide(scaled: DataFrame, header: DataFrame, width: int = BLOCK_WIDTH) -
     """One row per datetime, with every item's scaled price at its position in ``header``.
 
     Rows are joined from sorted blocks, so no task sorts a whole row's cells. A row still grows
-    with the market; past ``MAX_MATRIX_WIDTH`` items, export :func:`matrix_blocks` instead.
+    with the market, by 8 bytes an item; for a very large one, export :func:`matrix_blocks`.
     """
-    if (items := header.count()) > MAX_MATRIX_WIDTH:
-        raise ValueError(f"{items} items don't fit in one row; use matrix_blocks")
     return (
         matrix_blocks(scaled, header, width)
         .groupBy("datetime")

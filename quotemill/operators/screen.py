@@ -37,6 +37,9 @@ def distinct_quotes(prices: DataFrame) -> DataFrame:
     reuse it. Replayed writes can give one item a large share of the table, so heavy items lose
     their copies first, spread over all tasks. The probe only picks an item's route; both routes
     are exact.
+
+    Every column given is read and compared, so that all readers share the one shuffle. Select the
+    columns that are needed first.
     """
     # Joins would add this filter to some readers of the shuffle only, which then couldn't share it.
     prices = prices.where(F.isnotnull("item_id"))

@@ -58,11 +58,14 @@ def reversed_requests(requests: DataFrame) -> DataFrame:
 
 
 class ServingPanel:
-    """A clean panel and its lookup of ids and names, computed once for any number of requests."""
+    """A clean panel and its lookup of ids and names, computed once for any number of requests.
 
-    def __init__(self, panel: DataFrame) -> None:
-        self.panel = materialize(panel)
-        self.items = materialize(item_key(self.panel))
+    A published panel comes with its ``items``, and is used as it is.
+    """
+
+    def __init__(self, panel: DataFrame, items: DataFrame | None = None) -> None:
+        self.panel = materialize(panel) if items is None else panel
+        self.items = materialize(item_key(self.panel)) if items is None else items
 
     def select_by_name(self, names: Collection[str] | None = None) -> DataFrame:
         """The series of every item that has one of ``names``; of all items for ``None``."""

@@ -1,6 +1,9 @@
 """The jobs: each takes a session and a data folder, and returns its result as a DataFrame.
 
 A job that writes tables keeps them in ``workdir``, or in a new folder under
-``spark.checkpoint.dir`` if none is given. Beside each module of jobs lies a ``*_sql`` module that
-states the same results in DuckDB's SQL, against which the tests compare them.
+``spark.checkpoint.dir`` if none is given. A job that starts from the clean panel takes its
+``rules``; given a ``workdir``, it uses the panel published there, or publishes it for the next job.
+
+Beside most modules of jobs lies a ``*_sql`` module that states the same results in DuckDB's SQL,
+against which the tests compare them.
 """

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.clock import Moment
 from quotemill.operators import gaps, ingest, reports, screen, spikes
-from quotemill.operators.panel import Cleaning, clean_panel
+from quotemill.operators.panel import Cleaning, clean_panel, despiked_with_links
 from quotemill.operators.resample import resample
-from quotemill.schemas import QUOTE_KEY
+from quotemill.schemas import ACTIVITY_COLUMNS, QUOTE_KEY
 from quotemill.session import work_folder
-from quotemill.sources.inputs import EXPORTED_AT, Inputs
+from quotemill.sources.inputs import Inputs
 from quotemill.sources.table import publish
 
 
@@ -30,7 +30,7 @@ def update_and_preprocess(
     spark: SparkSession,
     data_dir: str,
     workdir: str | None = None,
-    now: Moment = EXPORTED_AT,
+    now: Moment | None = None,
     update: bool = True,
     n_hours: int = 6,
 ) -> DataFrame:
@@ -86,7 +86,7 @@ def remove_outliers_in_rounds(
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the despiked hourly panel made dense, with each gap filled by the item's mean."""
     inputs = Inputs(spark, data_dir)
-    despiked = spikes.remove_outliers(screen.screened_panel(inputs.prices()))
+    despiked = despiked_with_links(inputs.prices())
     return screen.attach_names(gaps.fill_missing(despiked), inputs.catalog())
 
 
@@ -121,7 +121,7 @@ def screen_threshold_sweep(
 
 def item_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches of the market's hours in which a liquid item has no quote."""
-    quotes = screen.distinct_quotes(Inputs(spark, data_dir).prices())
+    quotes = screen.distinct_quotes(Inputs(spark, data_dir).prices().select(ACTIVITY_COLUMNS))
     return gaps.gap_runs(screen.liquid_items(quotes))
 
 

@@ -3,15 +3,16 @@
 from quotemill.plans.ingestion_sql import BUCKET_MEASURES, METRICS, RESUME_UPDATE, STORED_QUOTES
 
 # Every stage of cleaning, as named subqueries over a relation of distinct quotes.
-STAGES = f"""
+STAGES_BY_RULES = f"""
 activity AS (
     SELECT item_id, count(*) AS quote_count, avg(avg_high_price * high_price_volume) AS mean_traded
     FROM quotes GROUP BY item_id
 ), liquid AS (
-    SELECT * FROM quotes WHERE item_id IN (SELECT item_id FROM activity WHERE mean_traded > 1e7)
+    SELECT * FROM quotes
+    WHERE item_id IN (SELECT item_id FROM activity WHERE mean_traded > {{min_traded}})
 ), requirement AS (
     SELECT count(DISTINCT datetime) AS period_count,
-           round_even(period_count * 95 / 100, 0)::BIGINT AS required_count
+           round_even(period_count * {{percent}} / 100, 0)::BIGINT AS required_count
     FROM liquid
 ), covered AS (
     SELECT * FROM liquid
@@ -39,11 +40,11 @@ activity AS (
                       coalesce(volume, avg(volume) OVER item) AS volume)
     FROM dense WINDOW item AS (PARTITION BY item_id)
 ), bucketed AS (
-    SELECT * REPLACE (time_bucket(INTERVAL 6 HOUR, datetime) AS datetime)
+    SELECT * REPLACE (time_bucket(INTERVAL {{n_hours}} HOUR, datetime) AS datetime)
     FROM filled WHERE name IS NOT NULL
 ), buckets AS (
     SELECT item_id, name,
-           unnest(generate_series(min(datetime), max(datetime), INTERVAL 6 HOUR)) AS datetime
+           unnest(generate_series(min(datetime), max(datetime), to_hours({{n_hours}}))) AS datetime
     FROM bucketed GROUP BY item_id, name
 ), panel AS (
     SELECT item_id, name, datetime, {BUCKET_MEASURES}
@@ -51,6 +52,8 @@ activity AS (
 )
 """
 
+STAGES = STAGES_BY_RULES.format(n_hours=6, min_traded=1e7, percent=95)
+
 WITH_STAGES = f"WITH quotes AS ({STORED_QUOTES}), {STAGES}"
 
 PREPROCESS_PANEL = f"{WITH_STAGES} SELECT * FROM panel"

@@ -3,25 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import serving
-from quotemill.plans import cleaning
+from quotemill.operators.panel import Cleaning
+from quotemill.operators.published import open_panel, published_panel
 from quotemill.session import work_folder
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.table import publish
 
 
-def serve_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _serving(inputs: Inputs, workdir: str | None, rules: Cleaning) -> serving.ServingPanel:
+    if workdir:
+        published = published_panel(inputs, workdir, rules)
+        return serving.ServingPanel(published.panel, published.items)
+    return serving.ServingPanel(open_panel(inputs.spark, inputs.folder, None, rules))
+
+
+def serve_charts(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, rules: Cleaning = Cleaning()
+) -> DataFrame:
     """Answer every chart request with the clean prices of the items that it names."""
-    panel = serving.ServingPanel(cleaning.preprocess_panel(spark, data_dir))
-    return panel.serve_charts(Inputs(spark, data_dir).chart_requests())
+    inputs = Inputs(spark, data_dir)
+    return _serving(inputs, workdir, rules).serve_charts(inputs.chart_requests())
 
 
-def filter_time_series(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
+def filter_time_series(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, rules: Cleaning = Cleaning()
+) -> DataFrame:
     """Answer every request by item ids and dates, and write those with reversed dates aside."""
-    requests = Inputs(spark, data_dir).slice_requests()
+    inputs = Inputs(spark, data_dir)
+    requests = inputs.slice_requests()
     publish(serving.reversed_requests(requests), f"{work_folder(spark, workdir)}/rejected_requests")
-    return serving.ServingPanel(cleaning.preprocess_panel(spark, data_dir)).serve_slices(requests)
+    return _serving(inputs, workdir, rules).serve_slices(requests)
 
 
-def item_name_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_name_options(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, rules: Cleaning = Cleaning()
+) -> DataFrame:
     """List the names that the dashboard can offer, in order, with the ids behind each."""
-    return serving.name_options(cleaning.preprocess_panel(spark, data_dir))
+    return serving.name_options(open_panel(spark, data_dir, workdir, rules))

@@ -3,12 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import explore, reshape, screen, sketches
+from quotemill.operators.panel import Cleaning
+from quotemill.operators.published import open_panel
 from quotemill.plans import cleaning
+from quotemill.schemas import QUOTE_KEY
 from quotemill.session import materialize, work_folder
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.table import publish
 
 
+def _clean_prices(
+    spark: SparkSession, data_dir: str, workdir: str | None, rules: Cleaning
+) -> DataFrame:
+    return open_panel(spark, data_dir, workdir, rules).drop("margin", "volume")
+
+
+def _cells_and_header(
+    spark: SparkSession, data_dir: str, workdir: str | None, rules: Cleaning
+) -> tuple[DataFrame, DataFrame]:
+    scaled = materialize(standardize_prices(spark, data_dir, workdir, rules))
+    target = f"{work_folder(spark, workdir)}/matrix_header"
+    return scaled, publish(reshape.matrix_header(scaled), target)
+
+
 def price_band(spark: SparkSession, data_dir: str, item_id: int | None = None) -> DataFrame:
     """Return hourly prices with a margin on either side, for one item or all, ready to chart."""
     return explore.price_band(cleaning.load_prices(spark, data_dir), item_id)
@@ -20,39 +37,62 @@ def price_change_histogram(spark: SparkSession, data_dir: str, bins: int = 500)
     return explore.price_change_histogram(panel, bins)
 
 
-def standardize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_prices(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, rules: Cleaning = Cleaning()
+) -> DataFrame:
     """Scale each item's clean prices to mean 0 and deviation 1, so that shapes are comparable."""
-    return explore.standardize(cleaning.preprocess_panel(spark, data_dir).drop("margin", "volume"))
+    return explore.standardize(_clean_prices(spark, data_dir, workdir, rules))
 
 
-def minmax_scale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def minmax_scale_prices(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, rules: Cleaning = Cleaning()
+) -> DataFrame:
     """Scale each item's clean prices to run from 0 to 1."""
-    return explore.minmax_scale(cleaning.preprocess_panel(spark, data_dir).drop("margin", "volume"))
+    return explore.minmax_scale(_clean_prices(spark, data_dir, workdir, rules))
 
 
-def series_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_vectors(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, rules: Cleaning = Cleaning()
+) -> DataFrame:
     """Return each item's standardized prices as one vector, the input of clustering."""
-    return reshape.series_vectors(standardize_prices(spark, data_dir))
+    return reshape.series_vectors(standardize_prices(spark, data_dir, workdir, rules))
 
 
-def pivot_wide(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
+def pivot_wide(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, rules: Cleaning = Cleaning()
+) -> DataFrame:
     """Return the time-by-item matrix of standardized prices, and write its header as a table."""
-    scaled = materialize(standardize_prices(spark, data_dir))
-    header = publish(reshape.matrix_header(scaled), f"{work_folder(spark, workdir)}/matrix_header")
-    return reshape.pivot_wide(scaled, header)
+    return reshape.pivot_wide(*_cells_and_header(spark, data_dir, workdir, rules))
+
+
+def matrix_blocks(
+    spark: SparkSession,
+    data_dir: str,
+    width: int = reshape.BLOCK_WIDTH,
+    workdir: str | None = None,
+    rules: Cleaning = Cleaning(),
+) -> DataFrame:
+    """Return the time-by-item matrix in blocks of items, so that no row grows with the market."""
+    return reshape.matrix_blocks(*_cells_and_header(spark, data_dir, workdir, rules), width)
 
 
 def sample_items(
-    spark: SparkSession, data_dir: str, size: int = 10, seed: int = explore.SEED
+    spark: SparkSession,
+    data_dir: str,
+    size: int = 10,
+    seed: int = explore.SEED,
+    workdir: str | None = None,
+    rules: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Return the whole standardized series of a repeatable sample of items."""
-    panel = cleaning.preprocess_panel(spark, data_dir).drop("margin", "volume")
+    panel = _clean_prices(spark, data_dir, workdir, rules)
     return explore.standardize(explore.sample_items(panel, size, seed))
 
 
 def approx_price_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for each day the median and tails of the market's relative price changes."""
-    return sketches.price_change_quantiles(screen.distinct_quotes(Inputs(spark, data_dir).prices()))
+    prices = Inputs(spark, data_dir).prices().select(*QUOTE_KEY, "avg_high_price", "avg_low_price")
+    return sketches.price_change_quantiles(screen.distinct_quotes(prices))
 
 
 def approx_traded_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,14 @@ SELECT datetime, list(price_scaled ORDER BY name, item_id) AS prices_scaled,
 FROM ({STANDARDIZE_PRICES}) GROUP BY datetime
 """
 
+MATRIX_BLOCKS = f"""
+SELECT datetime, position // 4096 AS block, list(price_scaled ORDER BY position) AS prices_scaled,
+       count(price_scaled) AS value_count
+FROM (SELECT *, dense_rank() OVER (ORDER BY name, item_id) - 1 AS position
+      FROM ({STANDARDIZE_PRICES}))
+GROUP BY datetime, block
+"""
+
 SAMPLE_ITEMS = f"""
 SELECT * FROM ({STANDARDIZE_PRICES})
 QUALIFY dense_rank() OVER (ORDER BY md5('42:' || item_id), item_id) <= 10

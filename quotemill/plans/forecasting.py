@@ -4,14 +4,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.functions.arrays import small_frame
+from quotemill.functions.clock import Moment
 from quotemill.models.autoregressive import backtest_autoregressive
 from quotemill.models.boosted_trees import backtest_boosted_trees
+from quotemill.models.saved import FORECASTS, PriceModel
 from quotemill.models.trend_seasonal import backtest_trend_seasonal
-from quotemill.operators import backtest, clustering, point_in_time
+from quotemill.operators import backtest, clustering, ingest, point_in_time
 from quotemill.operators.backtest import Folds, WalkForward
 from quotemill.operators.explore import standardize
-from quotemill.operators.screen import attach_names
-from quotemill.plans.cleaning import preprocess_panel
+from quotemill.operators.panel import Cleaning
+from quotemill.operators.published import open_panel
+from quotemill.operators.reshape import item_key
 from quotemill.session import materialize, work_folder
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.table import publish
@@ -23,74 +27,100 @@ MODELS: dict[str, Callable[[Folds], DataFrame]] = {
 }
 
 
-def _folds(spark: SparkSession, data_dir: str, sizes: WalkForward = WalkForward()) -> Folds:
-    return Folds(preprocess_panel(spark, data_dir), sizes)
-
-
 def walk_forward_folds(
-    spark: SparkSession, data_dir: str, min_train: int = 500, horizon: int = 7, lookback: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    min_train: int = 500,
+    horizon: int = 7,
+    lookback: int = 7,
+    workdir: str | None = None,
+    rules: Cleaning = Cleaning(),
 ) -> DataFrame:
     """List the backtest's folds with their training and test spans."""
-    return _folds(spark, data_dir, WalkForward(min_train, horizon, lookback)).spans()
+    panel = open_panel(spark, data_dir, workdir, rules)
+    return Folds(panel, WalkForward(min_train, horizon, lookback)).spans()
 
 
 def backtest_forecasts(
-    spark: SparkSession, data_dir: str, min_train: int = 500, horizon: int = 7, lookback: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    min_train: int = 500,
+    horizon: int = 7,
+    lookback: int = 7,
+    workdir: str | None = None,
+    rules: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Backtest the trailing mean: its prediction and the actual price per item, fold and step."""
-    folds = _folds(spark, data_dir, WalkForward(min_train, horizon, lookback))
-    return backtest.backtest(folds).forecasts
+    panel = open_panel(spark, data_dir, workdir, rules)
+    return backtest.backtest(Folds(panel, WalkForward(min_train, horizon, lookback))).forecasts
 
 
 def backtest_mape_by_step(
-    spark: SparkSession, data_dir: str, min_train: int = 500, horizon: int = 7, lookback: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    min_train: int = 500,
+    horizon: int = 7,
+    lookback: int = 7,
+    workdir: str | None = None,
+    rules: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Score the trailing mean at each step of the horizon."""
-    folds = _folds(spark, data_dir, WalkForward(min_train, horizon, lookback))
-    return backtest.backtest(folds).scores
+    panel = open_panel(spark, data_dir, workdir, rules)
+    return backtest.backtest(Folds(panel, WalkForward(min_train, horizon, lookback))).scores
 
 
-def backtest_mape_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_mape_by_item(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, rules: Cleaning = Cleaning()
+) -> DataFrame:
     """Score the trailing mean for each item, to show where it does well or badly."""
-    scores = backtest.mape_by_item(backtest_forecasts(spark, data_dir))
-    return attach_names(scores, Inputs(spark, data_dir).catalog())
+    panel = open_panel(spark, data_dir, workdir, rules)
+    scores = backtest.mape_by_item(backtest.backtest(Folds(panel)).forecasts)
+    return item_key(panel).join(scores, "item_id")
 
 
-def backtest_mape_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_mape_by_cluster(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, rules: Cleaning = Cleaning()
+) -> DataFrame:
     """Score the trailing mean for each shape cluster and step."""
-    folds = _folds(spark, data_dir)
+    folds = Folds(open_panel(spark, data_dir, workdir, rules))
     centroids = clustering.read_centroids(Inputs(spark, data_dir).start_centroids())
     labels = clustering.cluster_key(standardize(folds.panel), centroids)
     return backtest.mape_by_cluster(backtest.backtest(folds).forecasts, labels)
 
 
 def backtest_lookback_sweep(
-    spark: SparkSession, data_dir: str, lookbacks: Sequence[int] = (1, 4, 7, 28)
+    spark: SparkSession,
+    data_dir: str,
+    lookbacks: Sequence[int] = (1, 4, 7, 28),
+    workdir: str | None = None,
+    rules: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Score trailing means of several lengths on the same folds."""
-    return backtest.lookback_sweep(_folds(spark, data_dir), lookbacks)
+    return backtest.lookback_sweep(Folds(open_panel(spark, data_dir, workdir, rules)), lookbacks)
 
 
-def backtest_without_lookahead(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_without_lookahead(
+    spark: SparkSession, data_dir: str, rules: Cleaning = Cleaning()
+) -> DataFrame:
     """Backtest the trailing mean with each fold cleaned from the quotes known at its cut."""
-    prices = Inputs(spark, data_dir).prices()
-    return point_in_time.backtest_without_lookahead(prices, _folds(spark, data_dir))
+    prices, panel = Inputs(spark, data_dir).prices(), open_panel(spark, data_dir, None, rules)
+    return point_in_time.backtest_without_lookahead(prices, Folds(panel), rules)
 
 
 def forecast_next_steps(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, n_hours: int = 6
+    spark: SparkSession, data_dir: str, workdir: str | None = None, rules: Cleaning = Cleaning()
 ) -> DataFrame:
     """Forecast the steps after the end of the history, replacing any forecasts published before."""
-    folds = Folds(preprocess_panel(spark, data_dir, n_hours))
-    forecasts = backtest.forecast_next_steps(folds, n_hours)
+    folds = Folds(open_panel(spark, data_dir, workdir, rules))
+    forecasts = backtest.forecast_next_steps(folds, rules.n_hours)
     return publish(forecasts, f"{work_folder(spark, workdir)}/forecasts")
 
 
 def _backtest_model(
-    spark: SparkSession, data_dir: str, workdir: str | None, name: str
+    spark: SparkSession, data_dir: str, workdir: str | None, rules: Cleaning, name: str
 ) -> DataFrame:
     """A model's forecasts. Its error per step is written beside the baseline's as a table."""
-    folds = _folds(spark, data_dir)
+    folds = Folds(open_panel(spark, data_dir, workdir, rules))
     forecasts = materialize(MODELS[name](folds))
     scores = backtest.compare_with_baseline(forecasts, folds)
     publish(scores, f"{work_folder(spark, workdir)}/{name}_scores")
@@ -98,21 +128,47 @@ def _backtest_model(
 
 
 def forecast_trend_seasonal(
-    spark: SparkSession, data_dir: str, workdir: str | None = None
+    spark: SparkSession, data_dir: str, workdir: str | None = None, rules: Cleaning = Cleaning()
 ) -> DataFrame:
     """Backtest a trend with daily and weekly cycles per item, and write its scores."""
-    return _backtest_model(spark, data_dir, workdir, "trend_seasonal")
+    return _backtest_model(spark, data_dir, workdir, rules, "trend_seasonal")
 
 
 def forecast_boosted_trees(
-    spark: SparkSession, data_dir: str, workdir: str | None = None
+    spark: SparkSession, data_dir: str, workdir: str | None = None, rules: Cleaning = Cleaning()
 ) -> DataFrame:
     """Backtest gradient-boosted trees learned from all items, and write their scores."""
-    return _backtest_model(spark, data_dir, workdir, "boosted_trees")
+    return _backtest_model(spark, data_dir, workdir, rules, "boosted_trees")
 
 
 def forecast_deep_autoregressive(
-    spark: SparkSession, data_dir: str, workdir: str | None = None
+    spark: SparkSession, data_dir: str, workdir: str | None = None, rules: Cleaning = Cleaning()
 ) -> DataFrame:
     """Backtest a network that forecasts a median and an 80% interval, and write its scores."""
-    return _backtest_model(spark, data_dir, workdir, "deep_autoregressive")
+    return _backtest_model(spark, data_dir, workdir, rules, "deep_autoregressive")
+
+
+def forecast_from_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    workdir: str | None = None,
+    now: Moment | None = None,
+    retrain: bool = False,
+    update: bool = True,
+    rules: Cleaning = Cleaning(),
+) -> DataFrame:
+    """Update the store, and publish forecasts from its saved network, trained first if absent."""
+    inputs = Inputs(spark, data_dir)
+    store = inputs.as_store(workdir)
+    saved_at = f"{store.path}/price_model"
+    if retrain or not PriceModel.load(spark, saved_at):
+        history = Folds(open_panel(spark, data_dir, store.path, rules))
+        if not history.hours:
+            return small_frame(spark, FORECASTS)
+        PriceModel.train(history, rules).save(spark, saved_at)
+
+    if update:
+        ingest.incremental_update(store, inputs.snapshots(), now)
+    model = PriceModel.load(spark, saved_at)
+    updated = Folds(open_panel(spark, data_dir, store.path, model.rules))
+    return model.publish_forecasts(updated, f"{store.path}/model_forecasts")

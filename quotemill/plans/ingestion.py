@@ -10,7 +10,7 @@ from quotemill.operators.screen import attach_names
 from quotemill.schemas import QUOTE_KEY
 from quotemill.session import materialize, work_folder
 from quotemill.sources import payloads
-from quotemill.sources.inputs import EXPORTED_AT, Inputs
+from quotemill.sources.inputs import Inputs
 from quotemill.sources.legacy import normalize_types
 from quotemill.sources.store import PriceStore
 from quotemill.sources.table import publish
@@ -46,6 +46,21 @@ SELECT utc_day,
 FROM stored FULL JOIN listed USING (utc_day)
 """
 
+# Two members of the whole item records, where they are of the right kind, beside the stored prices.
+ITEM_FACTS = """
+WITH members AS (
+    SELECT id, name, description, record['stackable'] AS stackable, record['tradeCap'] AS cap
+    FROM items
+), counts AS (
+    SELECT item_id AS id, count(*) AS quote_count FROM prices GROUP BY item_id
+)
+SELECT id, name, description,
+       CASE schema_of_variant(stackable) WHEN 'BOOLEAN' THEN stackable::boolean END AS stackable,
+       CASE schema_of_variant(cap) WHEN 'BIGINT' THEN cap::bigint END AS trade_cap,
+       coalesce(quote_count, 0L) AS quote_count
+FROM members LEFT JOIN counts USING (id)
+"""
+
 
 def parse_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the landed snapshots into typed quotes, one per item and hour."""
@@ -67,7 +82,7 @@ def parse_item_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_hours(
-    spark: SparkSession, data_dir: str, now: Moment = EXPORTED_AT, origin: Moment = hours.ORIGIN
+    spark: SparkSession, data_dir: str, now: Moment | None = None, origin: Moment = hours.ORIGIN
 ) -> DataFrame:
     """List the due hours that have no stored quote, those known to be empty included."""
     calendar = hours.hourly_calendar(spark, now, origin)
@@ -75,7 +90,7 @@ def missing_hours(
 
 
 def pending_hours(
-    spark: SparkSession, data_dir: str, now: Moment = EXPORTED_AT, origin: Moment = hours.ORIGIN
+    spark: SparkSession, data_dir: str, now: Moment | None = None, origin: Moment = hours.ORIGIN
 ) -> DataFrame:
     """List the due hours that a fetcher should still ask for."""
     inputs = Inputs(spark, data_dir)
@@ -97,7 +112,7 @@ def build_store(
     spark: SparkSession,
     data_dir: str,
     workdir: str | None = None,
-    now: Moment = EXPORTED_AT,
+    now: Moment | None = None,
     origin: Moment = hours.ORIGIN,
     update: bool = True,
 ) -> DataFrame:
@@ -110,11 +125,24 @@ def build_store(
     return hours.hour_ledger(calendar, store.prices.read(), store.blacklist.read())
 
 
+def store_item_records(
+    spark: SparkSession,
+    data_dir: str,
+    workdir: str | None = None,
+    now: Moment | None = None,
+    statement: str = ITEM_FACTS,
+) -> DataFrame:
+    """Build a store, and run SQL that uses any member of the item records beside the prices."""
+    folder = work_folder(spark, workdir)
+    build_store(spark, data_dir, folder, now)
+    return PriceStore(spark, folder).run_sql(statement)
+
+
 def incremental_update(
     spark: SparkSession,
     data_dir: str,
     workdir: str | None = None,
-    now: Moment = EXPORTED_AT,
+    now: Moment | None = None,
     origin: Moment = hours.ORIGIN,
 ) -> DataFrame:
     """Load the pending hours into the store, and return the quotes that were added."""
@@ -123,7 +151,7 @@ def incremental_update(
 
 
 def resume_update(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, now: Moment = EXPORTED_AT
+    spark: SparkSession, data_dir: str, workdir: str | None = None, now: Moment | None = None
 ) -> DataFrame:
     """Rehearse recovery: abandon an update halfway, start it again, and return the whole store."""
     inputs = Inputs(spark, data_dir)
@@ -138,7 +166,7 @@ def resume_update(
 
 
 def blacklist_empty_hours(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, now: Moment = EXPORTED_AT
+    spark: SparkSession, data_dir: str, workdir: str | None = None, now: Moment | None = None
 ) -> DataFrame:
     """Blacklist the pending hours that were answered without a usable quote; return the list."""
     inputs = Inputs(spark, data_dir)
@@ -174,9 +202,10 @@ def upsert_item_catalog(
 ) -> DataFrame:
     """Refresh the catalog from newer downloads, and tell what happened to each item."""
     inputs = Inputs(spark, data_dir)
-    catalog = inputs.as_store(workdir).catalog
-    outcomes = maintenance.upsert_catalog(catalog, payloads.parse_item_mapping(inputs.mappings()))
-    return catalog.read().join(outcomes, "id", "left").fillna({"outcome": "retained"})
+    store = inputs.as_store(workdir)
+    records = payloads.parse_item_mapping(inputs.mappings(), store.item_records.schema)
+    outcomes = maintenance.upsert_catalog(store.item_records, records)
+    return store.catalog.read().join(outcomes, "id", "left").fillna({"outcome": "retained"})
 
 
 def compact_store(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
@@ -197,7 +226,7 @@ def refresh_resampled_prices(
     spark: SparkSession,
     data_dir: str,
     workdir: str | None = None,
-    now: Moment = EXPORTED_AT,
+    now: Moment | None = None,
     n_hours: int = 6,
 ) -> DataFrame:
     """Update the store and merge its new quotes into a stored table of time buckets."""

@@ -58,7 +58,7 @@ FROM ({FETCHES}) fetches LEFT JOIN ({ENTRIES}) entries USING (snapshot_id)
 GROUP BY snapshot_id, fetches.datetime, fault
 """
 
-PARSE_ITEM_MAPPING = """
+ITEM_RECORDS = """
 WITH pages AS (
     SELECT mapping_id,
            json_extract(CASE WHEN json_valid(payload) THEN payload END, '$[*]') AS records
@@ -68,12 +68,15 @@ WITH pages AS (
 )
 SELECT try_cast(item ->> 'id' AS BIGINT) AS id,
        item ->> 'name' AS name,
-       item ->> 'description' AS description
+       item ->> 'description' AS description,
+       item
 FROM records
 WHERE json_type(item, '$.id') IN ('BIGINT', 'UBIGINT')
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY mapping_id DESC, place DESC) = 1
 """
 
+PARSE_ITEM_MAPPING = f"SELECT id, name, description FROM ({ITEM_RECORDS})"
+
 MISSING_HOURS = f"SELECT * FROM ({CALENDAR}) ANTI JOIN hourly_prices USING (datetime)"
 
 PENDING_HOURS = f"SELECT * FROM ({MISSING_HOURS}) ANTI JOIN hour_blacklist USING (datetime)"
@@ -99,6 +102,20 @@ FROM ({CALENDAR}) LEFT JOIN ({PARSE_SNAPSHOTS}) USING (datetime)
 GROUP BY datetime, hour_epoch
 """
 
+STORE_ITEM_RECORDS = f"""
+WITH counts AS (
+    SELECT item_id AS id, count(*) AS quote_count
+    FROM ({PARSE_SNAPSHOTS}) SEMI JOIN ({CALENDAR}) USING (datetime) GROUP BY item_id
+)
+SELECT id, name, description,
+       CASE WHEN json_type(item, '$.stackable') = 'BOOLEAN'
+            THEN try_cast(item ->> 'stackable' AS BOOLEAN) END AS stackable,
+       CASE WHEN json_type(item, '$.tradeCap') IN ('BIGINT', 'UBIGINT')
+            THEN try_cast(item ->> 'tradeCap' AS BIGINT) END AS trade_cap,
+       coalesce(quote_count, 0) AS quote_count
+FROM ({ITEM_RECORDS}) LEFT JOIN counts USING (id)
+"""
+
 INCREMENTAL_UPDATE = f"""
 SELECT * FROM ({PARSE_SNAPSHOTS}) SEMI JOIN ({PENDING_HOURS}) USING (datetime)
 """

@@ -9,6 +9,7 @@ from quotemill import schemas
 from quotemill.operators import cluster_reports, clustering, neighbors
 from quotemill.operators.distribute import spread
 from quotemill.operators.explore import SEED
+from quotemill.operators.panel import Cleaning
 from quotemill.operators.reshape import series_vectors
 from quotemill.plans.exploration import standardize_prices
 from quotemill.session import materialize, work_folder
@@ -16,8 +17,8 @@ from quotemill.sources.inputs import Inputs
 from quotemill.sources.table import Table
 
 
-def _series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(series_vectors(standardize_prices(spark, data_dir)))
+def _series(spark: SparkSession, data_dir: str, workdir: str | None, rules: Cleaning) -> DataFrame:
+    return spread(series_vectors(standardize_prices(spark, data_dir, workdir, rules)))
 
 
 def _start_centroids(spark: SparkSession, data_dir: str) -> clustering.Centroids:
@@ -31,37 +32,56 @@ def cluster_items(
     iterations: int = 5,
     averaging_steps: int = 5,
     seed: int = SEED,
+    workdir: str | None = None,
+    rules: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Group the items into clusters of like shape, and give each its centroid and distance."""
     effort = clustering.Effort(iterations, averaging_steps)
-    centroids, labeled = clustering.cluster_series(_series(spark, data_dir), k, seed, effort)
+    series = _series(spark, data_dir, workdir, rules)
+    centroids, labeled = clustering.cluster_series(series, k, seed, effort)
     return clustering.with_centroid(labeled, centroids).select(
         "item_id", "name", F.col("cluster").cast("int"), "centroid", "distance"
     )
 
 
 def cluster_count_sweep(
-    spark: SparkSession, data_dir: str, counts: Sequence[int] = (3, 5, 8), seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    counts: Sequence[int] = (3, 5, 8),
+    seed: int = SEED,
+    workdir: str | None = None,
+    rules: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Cluster with several cluster counts, to see from the inertia how many shapes there are."""
-    return clustering.cluster_count_sweep(_series(spark, data_dir), counts, seed)
+    return clustering.cluster_count_sweep(_series(spark, data_dir, workdir, rules), counts, seed)
 
 
-def dtw_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def dtw_distances(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, rules: Cleaning = Cleaning()
+) -> DataFrame:
     """Measure the warped distance from every item's shape to each start centroid."""
-    return clustering.dtw_distances(_series(spark, data_dir), _start_centroids(spark, data_dir))
+    series = _series(spark, data_dir, workdir, rules)
+    return clustering.dtw_distances(series, _start_centroids(spark, data_dir))
 
 
-def dtw_assign(spark: SparkSession, data_dir: str) -> DataFrame:
+def dtw_assign(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, rules: Cleaning = Cleaning()
+) -> DataFrame:
     """Label every item with the nearest start centroid."""
-    scaled = standardize_prices(spark, data_dir)
+    scaled = standardize_prices(spark, data_dir, workdir, rules)
     return clustering.cluster_key(scaled, _start_centroids(spark, data_dir))
 
 
-def dtw_barycenters(spark: SparkSession, data_dir: str, averaging_steps: int = 5) -> DataFrame:
+def dtw_barycenters(
+    spark: SparkSession,
+    data_dir: str,
+    averaging_steps: int = 5,
+    workdir: str | None = None,
+    rules: Cleaning = Cleaning(),
+) -> DataFrame:
     """Average the shapes nearest to each start centroid along their warping paths."""
     start = _start_centroids(spark, data_dir)
-    labeled = materialize(clustering.dtw_assign(_series(spark, data_dir), start))
+    labeled = materialize(clustering.dtw_assign(_series(spark, data_dir, workdir, rules), start))
     averaged = clustering.dtw_barycenters(labeled, start, averaging_steps)
     return cluster_reports.centroid_points(labeled, averaged)
 
@@ -72,37 +92,55 @@ def dtw_kmeans_warm_start(
     workdir: str | None = None,
     iterations: int = 5,
     averaging_steps: int = 5,
+    rules: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Refit the clusters from the last fit's centroids, or the start ones, and keep the new."""
     kept = Table(spark, f"{work_folder(spark, workdir)}/centroids", schemas.CENTROIDS)
     start = kept.read() if kept.exists() else Inputs(spark, data_dir).start_centroids()
-    effort = clustering.Effort(iterations, averaging_steps, stop_when_stable=False)
-    fit = clustering.dtw_kmeans(_series(spark, data_dir), clustering.read_centroids(start), effort)
+    effort = clustering.Effort(iterations, averaging_steps)
+    series = _series(spark, data_dir, workdir, rules)
+    fit = clustering.dtw_kmeans(series, clustering.read_centroids(start), effort)
     kept.overwrite(clustering.centroid_table(spark, fit.centroids))
     return fit.labeled.select("item_id", "name", "cluster", "distance")
 
 
-def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_sizes(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, rules: Cleaning = Cleaning()
+) -> DataFrame:
     """Count the items nearest to each start centroid, largest cluster first."""
-    return cluster_reports.cluster_sizes(dtw_assign(spark, data_dir))
+    return cluster_reports.cluster_sizes(dtw_assign(spark, data_dir, workdir, rules))
 
 
 def cluster_member_series(
-    spark: SparkSession, data_dir: str, cluster: int | None = None, size: int = 7, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    cluster: int | None = None,
+    size: int = 7,
+    seed: int = SEED,
+    workdir: str | None = None,
+    rules: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Return the standardized series of a few members of one cluster, or of each, for a chart."""
-    scaled = standardize_prices(spark, data_dir)
+    scaled = standardize_prices(spark, data_dir, workdir, rules)
     labels = clustering.cluster_key(scaled, _start_centroids(spark, data_dir))
     return cluster_reports.cluster_member_series(scaled, labels, cluster, size, seed)
 
 
-def cluster_price_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_price_profiles(
+    spark: SparkSession, data_dir: str, workdir: str | None = None, rules: Cleaning = Cleaning()
+) -> DataFrame:
     """Trace each cluster through time by the mean and range of its standardized prices."""
-    scaled = standardize_prices(spark, data_dir)
+    scaled = standardize_prices(spark, data_dir, workdir, rules)
     labels = clustering.cluster_key(scaled, _start_centroids(spark, data_dir))
     return cluster_reports.cluster_price_profiles(scaled, labels)
 
 
-def similar_items(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def similar_items(
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 5,
+    workdir: str | None = None,
+    rules: Cleaning = Cleaning(),
+) -> DataFrame:
     """Find for every item a few others whose price history has nearly the same shape."""
-    return neighbors.similar_items(_series(spark, data_dir), count)
+    return neighbors.similar_items(_series(spark, data_dir, workdir, rules), count)

@@ -12,15 +12,16 @@ from quotemill.operators import (
     screen,
     spikes,
 )
+from quotemill.operators.panel import despiked_with_links
 from quotemill.plans import cleaning, shapes
-from quotemill.schemas import QUOTE_KEY
+from quotemill.schemas import ACTIVITY_COLUMNS, QUOTE_KEY
 from quotemill.sources import payloads
 from quotemill.sources.inputs import Inputs
 from quotemill.sources.legacy import normalize_types
 
 
-def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return screen.distinct_quotes(scan_prices(spark, data_dir))
+def _quotes(spark: SparkSession, data_dir: str, columns: list[str] | str = "*") -> DataFrame:
+    return screen.distinct_quotes(scan_prices(spark, data_dir).select(columns))
 
 
 def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +58,13 @@ def distinct_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_traded_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every item's mean hourly traded value, which the liquidity screen tests."""
-    return screen.item_activity(_quotes(spark, data_dir)).select("item_id", "mean_traded")
+    return screen.item_activity(_quotes(spark, data_dir, ACTIVITY_COLUMNS)).drop("quote_count")
 
 
 def item_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every item's number of quoted hours, which the coverage screen tests."""
-    return screen.item_activity(_quotes(spark, data_dir)).select("item_id", "quote_count")
+    counts = _quotes(spark, data_dir, QUOTE_KEY).groupBy("item_id").count()
+    return counts.withColumnRenamed("count", "quote_count")
 
 
 def liquid_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +74,7 @@ def liquid_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the hours in which a liquid item was quoted, against which coverage is measured."""
-    return hours.period_count(liquid_items(spark, data_dir))
+    return hours.period_count(screen.liquid_items(_quotes(spark, data_dir, ACTIVITY_COLUMNS)))
 
 
 def covered_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +99,12 @@ def price_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_time_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the items and hours that the filled panel will have."""
-    return gaps.item_time_grid(spikes.remove_outliers(_screened(spark, data_dir)))
+    return gaps.item_time_grid(despiked_with_links(scan_prices(spark, data_dir)))
 
 
 def densify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the despiked panel with a row of nulls in every gap."""
-    return gaps.densify(spikes.remove_outliers(_screened(spark, data_dir)))
+    return gaps.densify(despiked_with_links(scan_prices(spark, data_dir)))
 
 
 def impute_item_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,105 +1,108 @@
-"""Jobs that backfill the streaming tables from an archive.
+"""Jobs that keep the streaming tables current from the tables of a data folder.
 
-Each job lands the archived rows in order, in several ``deliveries``. After every delivery the
-stream starts from its checkpoint, takes what has landed and stops, as it would on a schedule.
+A job goes on from its checkpoint in ``workdir``, takes what is new in batches of ``batch_bytes``,
+and stops, as it would on a schedule. Where the order of the fetches counts, they are first landed
+in that order. The other jobs read their source where it lies.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import Moment, as_utc
+from quotemill.functions.clock import Moment, as_utc, current_time
 from quotemill.operators.backtest import Folds, forecast_next_steps
 from quotemill.operators.rollup import PriceRollup
 from quotemill.operators.screen import attach_names, screened_panel
 from quotemill.plans.cleaning import preprocess_panel
+from quotemill.schemas import PRICES, SNAPSHOT_PAYLOADS
 from quotemill.session import work_folder
-from quotemill.sources.inputs import EXPORTED_AT, Inputs
+from quotemill.sources.inputs import Inputs
 from quotemill.streaming.alerts import SpikeAlerts
 from quotemill.streaming.ingest import StreamIngest
-from quotemill.streaming.landing import replay
+from quotemill.streaming.landing import BATCH_BYTES, landed, replay
 from quotemill.streaming.latest import QuoteBoard
 from quotemill.streaming.liquidity import LiquidityMonitor
 from quotemill.streaming.resample import maintain_rollup
 from quotemill.streaming.scoring import ForecastScores
 
 
-def _replay_snapshots(inputs: Inputs, folder: str, deliveries: int) -> Iterator[DataFrame]:
-    return replay(inputs.snapshots(), "snapshot_id", f"{folder}/landing", deliveries)
+def _ordered_snapshots(inputs: Inputs, folder: str, batch_bytes: int) -> DataFrame:
+    return replay(inputs.snapshots(), "snapshot_id", f"{folder}/landing", batch_bytes)
+
+
+def _snapshots_in_place(inputs: Inputs, batch_bytes: int) -> DataFrame:
+    return landed(inputs.spark, inputs.path("snapshot_payloads"), SNAPSHOT_PAYLOADS, batch_bytes)
 
 
 def stream_ingest(
     spark: SparkSession,
     data_dir: str,
     workdir: str | None = None,
-    deliveries: int = 2,
-    now: Moment = EXPORTED_AT,
+    batch_bytes: int = BATCH_BYTES,
+    now: Moment | None = None,
     restart_after_hours: int = 12,
 ) -> DataFrame:
     """Stream the snapshots into the store, and run again later to load those held back."""
-    inputs = Inputs(spark, data_dir)
+    inputs, now = Inputs(spark, data_dir), as_utc(now or current_time())
     store = inputs.as_store(workdir)
-    folder, prices = f"{store.path}/stream_ingest", store.prices
-
-    version = prices.version().number
-    for snapshots in _replay_snapshots(inputs, folder, deliveries):
-        StreamIngest(store, folder).run(snapshots, now)
-    first = prices.written_after(version).withColumn("run_number", F.lit(1))
-
-    version = prices.version().number
-    StreamIngest(store, folder).run(snapshots, as_utc(now) + timedelta(hours=restart_after_hours))
-    return first.union(prices.written_after(version).withColumn("run_number", F.lit(2)))
+    folder, runs = f"{store.path}/stream_ingest", []
+    snapshots = _ordered_snapshots(inputs, folder, batch_bytes)
+    for number, moment in enumerate([now, now + timedelta(hours=restart_after_hours)], 1):
+        version = store.prices.version().number
+        StreamIngest(store, folder).run(snapshots, moment)
+        runs.append(store.prices.written_after(version).withColumn("run_number", F.lit(number)))
+    return DataFrame.union(*runs)
 
 
 def stream_resample(
     spark: SparkSession,
     data_dir: str,
     workdir: str | None = None,
-    deliveries: int = 2,
+    batch_bytes: int = BATCH_BYTES,
     n_hours: int = 6,
 ) -> DataFrame:
     """Stream the quotes into a table of price, margin and volume per item and time bucket."""
-    folder = f"{work_folder(spark, workdir)}/stream_resample"
-    rollup, prices = PriceRollup(spark, folder, n_hours), Inputs(spark, data_dir).prices()
-    for quotes in replay(prices, "datetime", f"{folder}/landing", deliveries):
-        maintain_rollup(quotes, rollup)
+    inputs = Inputs(spark, data_dir)
+    rollup = PriceRollup(spark, f"{work_folder(spark, workdir)}/stream_resample", n_hours)
+    if inputs.has_store():
+        # A store's folders also hold superseded files, so it is followed by its versions.
+        rollup.follow(inputs.as_store().prices)
+    else:
+        maintain_rollup(landed(spark, inputs.path("hourly_prices"), PRICES, batch_bytes), rollup)
     return rollup.read()
 
 
 def stream_item_liquidity(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, workdir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream the snapshots into the liquidity screen, to see which items enter or leave it."""
     inputs, folder = Inputs(spark, data_dir), f"{work_folder(spark, workdir)}/item_liquidity"
     monitor = LiquidityMonitor(spark, folder)
     monitor.start_from(inputs.path("hourly_prices"))
-    for snapshots in _replay_snapshots(inputs, folder, deliveries):
-        monitor.run(snapshots)
+    monitor.run(_ordered_snapshots(inputs, folder, batch_bytes))
     return monitor.read()
 
 
 def stream_latest_quotes(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, workdir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream the snapshots onto a board of every item's newest price."""
-    inputs, folder = Inputs(spark, data_dir), f"{work_folder(spark, workdir)}/latest_quotes"
-    board = QuoteBoard(spark, folder)
-    for snapshots in _replay_snapshots(inputs, folder, deliveries):
-        board.run(snapshots)
+    inputs = Inputs(spark, data_dir)
+    board = QuoteBoard(spark, f"{work_folder(spark, workdir)}/latest_quotes")
+    board.run(_snapshots_in_place(inputs, batch_bytes))
     return attach_names(board.read(), inputs.catalog())
 
 
 def stream_spike_alerts(
-    spark: SparkSession, data_dir: str, workdir: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, workdir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream the snapshots past the screened items' statistics, and return the alerts raised."""
     inputs, folder = Inputs(spark, data_dir), f"{work_folder(spark, workdir)}/spike_alerts"
     alerts = SpikeAlerts(spark, folder)
-    alerts.watch(screened_panel(inputs.prices()))
-    for snapshots in _replay_snapshots(inputs, folder, deliveries):
-        alerts.run(snapshots)
+    if not alerts.watched.exists():
+        alerts.watch(screened_panel(inputs.prices()))
+    alerts.run(_ordered_snapshots(inputs, folder, batch_bytes))
     return attach_names(alerts.read(), inputs.catalog())
 
 
@@ -107,13 +110,13 @@ def stream_forecast_error(
     spark: SparkSession,
     data_dir: str,
     workdir: str | None = None,
-    deliveries: int = 2,
+    batch_bytes: int = BATCH_BYTES,
     n_hours: int = 6,
 ) -> DataFrame:
     """Stream the snapshots against the baseline's next forecasts, and return their errors."""
-    inputs, folder = Inputs(spark, data_dir), f"{work_folder(spark, workdir)}/forecast_error"
-    scores = ForecastScores(spark, folder, n_hours)
-    scores.track(forecast_next_steps(Folds(preprocess_panel(spark, data_dir, n_hours)), n_hours))
-    for snapshots in _replay_snapshots(inputs, folder, deliveries):
-        scores.run(snapshots)
+    scores = ForecastScores(spark, f"{work_folder(spark, workdir)}/forecast_error", n_hours)
+    if not scores.forecasts.exists():
+        folds = Folds(preprocess_panel(spark, data_dir, n_hours))
+        scores.track(forecast_next_steps(folds, n_hours))
+    scores.run(_snapshots_in_place(Inputs(spark, data_dir), batch_bytes))
     return scores.read()

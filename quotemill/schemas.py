@@ -9,10 +9,12 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 INT = IntegerType()
@@ -35,10 +37,15 @@ QUOTE_SIDES = record(
 
 QUOTE_KEY = ["item_id", "datetime"]
 QUOTE_MEASURES = QUOTE_SIDES.fieldNames()
+# All that the liquidity and coverage screens need of a quote.
+ACTIVITY_COLUMNS = [*QUOTE_KEY, "avg_high_price", "high_price_volume"]
 PANEL_MEASURES = ["price", "margin", "volume"]
 
 PRICES = record(record(item_id=LONG, datetime=TIMESTAMP), QUOTE_SIDES)
 CATALOG = record(id=LONG, name=STRING, description=STRING)
+FETCHED_PRICES = record(PRICES, snapshot_id=LONG)
+# As one variant, a record would be shredded on writing, which can turn integers into decimals.
+ITEM_RECORDS = record(CATALOG, record=MapType(STRING, VariantType()))
 HOURS = record(datetime=TIMESTAMP, hour_epoch=LONG)
 
 SNAPSHOT_PAYLOADS = record(snapshot_id=LONG, hour_epoch=LONG, fetched_at=TIMESTAMP, payload=STRING)

@@ -1,5 +1,6 @@
 """Small text files on whichever Hadoop-compatible file system a path names."""
 
+import time
 import uuid
 from functools import partial
 
@@ -33,6 +34,34 @@ class Folder:
         text = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in text.split("\0") if path)
 
+    def stamp(self) -> str:
+        """A text that changes when files at the path are added, removed or replaced."""
+        content, status = self._files.getContentSummary(self._path), self._status(self._path)
+        sizes = f"{content.getFileCount()} files, {content.getLength()} bytes"
+        return f"{self.address()}: {sizes}, changed at {status.getModificationTime()}"
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file."""
+        return self._files.isFile(self._path)
+
+    def _status(self, path: object) -> object:
+        return self._files.getFileStatus(path)
+
+    def take_in_order(self, drafts: "Folder", suffix: str) -> None:
+        """Move files that this job has just written into the folder, in the order of their names.
+
+        Each is numbered and dated after all before it, which is the order a stream reads them in.
+        """
+        self._files.mkdirs(self._path)
+        present = [name for name in self.names() if name.endswith(suffix)]
+        newest = [self._status(self._to_path(self._path, name)) for name in present[-1:]]
+        moment = max([int(time.time() * 1000), *(file.getModificationTime() for file in newest)])
+        names = [name for name in drafts.names() if name.endswith(suffix)]
+        for number, name in enumerate(names, 1):
+            draft = self._to_path(drafts._path, name)
+            self._files.setTimes(draft, moment + number, -1)
+            self._move_in(draft, f"{len(present) + number:010d}{suffix}")
+
     def read_text(self, name: str) -> str:
         """The content of one file."""
         stream = self._files.open(self._to_path(self._path, name))
@@ -42,13 +71,20 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all. Fails if the name is taken."""
+        """Make a new file appear whole or not at all.
+
+        A taken name fails. Two writers at the same moment are told apart only where a rename never
+        replaces a file, as on HDFS.
+        """
         draft = self._to_path(self._path, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        self._move_in(draft, name)
+
+    def _move_in(self, draft: object, name: str) -> None:
         target = self._to_path(self._path, name)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"Another writer published {target.toString()} first")

@@ -7,13 +7,10 @@ from pyspark.sql.types import StructType
 
 from quotemill import schemas
 from quotemill.session import work_folder
+from quotemill.sources.files import Folder
 from quotemill.sources.store import PriceStore
 from quotemill.sources.table import Table
 
-# The moment that a job function takes as "now" unless it is given one, so that a call can be
-# repeated. The command line passes the current time.
-EXPORTED_AT = "2022-06-04 12:30"
-
 
 @dataclass(frozen=True)
 class Inputs:
@@ -77,19 +74,46 @@ class Inputs:
         """The curves from which clustering starts."""
         return self._scan("start_centroids", schemas.CENTROIDS)
 
+    def has_store(self) -> bool:
+        """Whether the folder holds a price store."""
+        return PriceStore(self.spark, self.folder).exists()
+
+    def state(self) -> dict[str, str]:
+        """For the prices and the catalog, a text that changes whenever they do. No row is read."""
+        store = PriceStore(self.spark, self.folder)
+        tables = {"hourly_prices": store.prices, "item_catalog": store.catalog}
+        return {
+            name: (table if self._is_stored(name, table) else self._plain(name)).stamp()
+            for name, table in tables.items()
+        }
+
     def as_store(self, workdir: str | None = None) -> PriceStore:
-        """The store in ``workdir``. A new one starts from the plain prices, catalog and blacklist.
+        """The store in ``workdir``; without one, the folder's own store, or else a new one.
 
-        They are read in place and never changed. An absent catalog or blacklist starts empty.
+        A new store starts from the folder's prices, catalog and blacklist. Plain tables are read in
+        place and never changed, and an absent catalog or blacklist starts empty.
         """
-        store = PriceStore(self.spark, work_folder(self.spark, workdir))
+        if self.has_store():
+            store = PriceStore(self.spark, workdir or self.folder)
+            if not store.exists():
+                store.item_records.overwrite(PriceStore(self.spark, self.folder).item_records.read())
+                store.blacklist.overwrite(self.blacklist())
+                store.prices.overwrite(self.prices())
+        else:
+            store = PriceStore(self.spark, work_folder(self.spark, workdir))
         store.prices.adopt(self.path("hourly_prices"))
         store.catalog.adopt(self.path("item_catalog"), missing_ok=True)
         store.blacklist.adopt(self.path("hour_blacklist"), missing_ok=True)
         return store
 
+    def _plain(self, name: str) -> Folder:
+        return Folder(self.spark, self.path(name))
+
+    def _is_stored(self, name: str, stored: Table) -> bool:
+        return stored.exists() or (self.has_store() and not self._plain(name).exists())
+
     def _current(self, name: str, stored: Table) -> DataFrame:
-        return stored.read() if stored.exists() else self._scan(name, stored.schema)
+        return stored.read() if self._is_stored(name, stored) else self._scan(name, stored.schema)
 
     def _scan(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))

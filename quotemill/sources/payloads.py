@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType, VariantType
 
 from quotemill import schemas
 from quotemill.functions import strict_json
@@ -120,20 +120,23 @@ def parse_item_mapping(payloads: DataFrame, schema: StructType = schemas.CATALOG
     """The newest record of each item id in downloaded item lists.
 
     A record is taken whole, so a member that it lacks is null even if an older record has it.
-    Pass a wider ``schema`` to keep more members than the catalog does.
+    Pass a wider ``schema`` to keep more members than the catalog does. ``ITEM_RECORDS`` keeps all
+    of them.
     """
-    members = StructType([field for field in schema if field.name != "id"])
-    raw_records = ArrayType(schemas.record(members, id=VariantType()))
-    text, sealed = F.col("payload"), F.col("sealed")
-    listed = F.when(
-        strict_json.is_well_formed(sealed, text), strict_json.extract(sealed, "", raw_records)
-    )
+    text, sealed, record = F.col("payload"), F.col("sealed"), F.col("record")
+    elements = strict_json.extract(sealed, "", ArrayType(VariantType()))
+    listed = F.when(strict_json.is_well_formed(sealed, text), elements)
+
+    def member(field: StructField) -> Column:
+        path = "$" if field == schemas.ITEM_RECORDS["record"] else f'$["{field.name}"]'
+        return F.try_variant_get(record, path, field.dataType.json()).alias(field.name)
+
     return (
         payloads.withColumn("sealed", strict_json.parse_sealed(text))
         .select("mapping_id", F.posexplode(listed).alias("position", "record"))
-        .withColumn("id", strict_json.as_integer(F.col("record.id")))
+        .withColumn("id", strict_json.as_integer(F.try_variant_get(record, "$.id", "variant")))
         .where(F.col("id").isNotNull())
         .groupBy("id")
-        .agg(F.max_by("record", F.struct("mapping_id", "position")).alias("record"))
-        .select("id", *[F.col("record")[name].alias(name) for name in members.names])
+        .agg(F.max_by(record, F.struct("mapping_id", "position")).alias("record"))
+        .select("id", *[member(field) for field in schema if field.name != "id"])
     )

@@ -14,6 +14,8 @@ class PriceStore:
         self.path = path
         self.prices = Table(spark, f"{path}/prices", schemas.PRICES, by_day=True)
         self.catalog = Table(spark, f"{path}/items", schemas.CATALOG)
+        # The same table with each item's whole downloaded record; null where there was none.
+        self.item_records = Table(spark, f"{path}/items", schemas.ITEM_RECORDS)
         self.blacklist = Table(spark, f"{path}/blacklist", schemas.HOURS)
         self.quarantine = Table(spark, f"{path}/rejected_payloads", schemas.REJECTED_PAYLOADS)
         # The hours in ``prices`` as of some version, so that an update needn't scan the history.
@@ -26,10 +28,10 @@ class PriceStore:
     def run_sql(self, statement: str, parameters: dict[str, object] | None = None) -> DataFrame:
         """Run Spark SQL over the views ``prices``, ``items`` and ``blacklist``, as stored.
 
-        ``prices`` also has its partition column, ``utc_day``. ``parameters`` fill ``:name``
-        markers in the statement.
+        ``prices`` also has its partition column, ``utc_day``, and ``items`` has every member of an
+        item in ``record``, a map of variants. ``parameters`` fill ``:name`` markers in the statement.
         """
         self.prices.read(with_day=True).createOrReplaceTempView("prices")
-        self.catalog.read().createOrReplaceTempView("items")
+        self.item_records.read().createOrReplaceTempView("items")
         self.blacklist.read().createOrReplaceTempView("blacklist")
         return self.spark.sql(statement, args=parameters)

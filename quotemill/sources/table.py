@@ -71,6 +71,13 @@ class Table:
         """Whether any write has been completed."""
         return self.version().number > 0
 
+    def stamp(self) -> str:
+        """A text that changes with every write, and with the adopted data."""
+        version = self.version()
+        adopted = version.adopted and Folder(self.spark, version.adopted).stamp()
+        newest = max(version.folders, key=version.folders.get, default=None)
+        return f"version {version.number}, newest folder {newest}, adopted {adopted}"
+
     def read(self, days: Collection[date] | None = None, with_day: bool = False) -> DataFrame:
         """All rows, or those of some ``days``. An absent table reads as empty.
 
@@ -126,7 +133,7 @@ class Table:
         kept = {f: added for f, added in version.folders.items() if _day_of_folder(f) not in days}
         self._commit(replace(version, folders=kept), rows, progress)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], progress: int | None = None) -> None:
         """Store ``rows``, one per ``key``, in place of the rows that have their keys.
 
         A table by day rewrites only the days of ``rows``, so its key must include ``datetime``.
@@ -137,9 +144,9 @@ class Table:
         days = days_of(rows) if self.by_day else None
         merged = self.read(days).join(rows, list(key), "left_anti").unionByName(rows)
         if self.by_day:
-            self.replace_days(merged, days)
+            self.replace_days(merged, days, progress)
         else:
-            self.overwrite(merged.hint("rebalance"))
+            self.overwrite(merged.hint("rebalance"), progress)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add those of ``rows`` whose ``key`` isn't stored yet, so that a retry adds nothing."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.arrays import small_frame
 from quotemill.functions.measures import mid_price
 from quotemill.operators import spikes
 from quotemill.schemas import DOUBLE, LONG, TIMESTAMP, record
@@ -29,6 +30,7 @@ class SpikeAlerts:
         self.checkpoint = f"{folder}/checkpoint"
         self.watched = Table(spark, f"{folder}/watched_items", _WATCHED)
         self.alerts = Table(spark, f"{folder}/alerts", _ALERTS)
+        self.last_batch = Table(spark, f"{folder}/last_batch", record(first=LONG, last=LONG))
 
     def watch(self, panel: DataFrame) -> None:
         """Start watching the items of an hourly panel whose price varies, unless already begun."""
@@ -44,14 +46,25 @@ class SpikeAlerts:
         self.watched.overwrite(statistics.where(F.col("moments.squares") > 0))
 
     def run(self, snapshots: DataFrame) -> None:
-        """Score what has landed. Batches must follow the order of ``snapshot_id``."""
+        """Score what has landed. Fails on a batch that breaks the order of ``snapshot_id``."""
         drain(snapshots, self._raise_alerts, self.checkpoint)
 
     def read(self) -> DataFrame:
         """All alerts so far."""
         return self.alerts.read()
 
+    def _check_order(self, batch: DataFrame) -> None:
+        """An alert can't be taken back, so a batch must follow the last one, or be its retry."""
+        ids = tuple(batch.agg(F.min("snapshot_id"), F.max("snapshot_id")).first())
+        before = self.last_batch.read().first()
+        if ids[0] is None or ids == before:
+            return
+        if before and ids[0] <= before.last:
+            raise ValueError(f"Snapshot {ids[0]} arrived after snapshot {before.last}")
+        self.last_batch.overwrite(small_frame(batch.sparkSession, self.last_batch.schema, [ids]))
+
     def _raise_alerts(self, batch: DataFrame) -> None:
+        self._check_order(batch)
         quotes = first_quotes(snapshot_entries(batch))
         scored = materialize(_score_newer(quotes, self.watched.read()))
         raised, state = scored.where(spikes.is_spike(self.threshold)), self.watched.version().number

@@ -20,6 +20,7 @@ from quotemill.operators.ingest import index_hours, receive, stored_hours
 from quotemill.sources.payloads import first_quotes
 from quotemill.sources.store import PriceStore
 from quotemill.sources.table import Table
+from quotemill.streaming.fetches import merge_first_fetches, with_fetch_ids
 from quotemill.streaming.landing import drain
 
 
@@ -45,10 +46,10 @@ class StreamIngest:
         self.begun = Table(store.spark, f"{folder}/begun_hours", schemas.HOURS)
         self.waiting = Table(store.spark, f"{folder}/waiting_payloads", schemas.SNAPSHOT_PAYLOADS)
 
-    def run(self, snapshots: DataFrame, now: Moment) -> None:
+    def run(self, snapshots: DataFrame, now: Moment | None = None) -> None:
         """Load the waiting payloads that are due at ``now``, then all that have landed since.
 
-        Batches must follow the order of ``snapshot_id``, so that a quote's first fetch wins.
+        Batches may come in any order: a quote's first fetch wins, until the store is compacted.
         """
         store, due = self.store, due_hours(now, self.origin)
         stored_before, listed = stored_hours(store), hours_of(store.blacklist.read())
@@ -78,9 +79,9 @@ class StreamIngest:
             known.begun |= new
 
         if quoted & known.stored:
-            store.prices.append_missing(first_quotes(entries), schemas.QUOTE_KEY)
+            merge_first_fetches(store.prices, first_quotes(entries))
         elif quoted:
-            store.prices.append(first_quotes(entries))
+            with_fetch_ids(store.prices).append(first_quotes(entries))
         known.stored |= quoted
 
         # A late page can bring the first quote of an hour that looked empty.

@@ -1,32 +1,46 @@
 """Folders in which Parquet files land, and running a stream over what has landed."""
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemill.sources.files import Folder
 
-def landed(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
-    """The files of a landing folder as a stream. ``options`` go to Spark's file source."""
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+# A micro-batch reads files up to this size in all, and a failure repeats no more than that.
+BATCH_BYTES = 16 << 30
 
 
-def replay(archive: DataFrame, order: str, folder: str, deliveries: int = 2) -> Iterator[DataFrame]:
-    """Land an archived table in ``order``, yielding the folder's stream after each delivery.
+def landed(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A folder's Parquet files, oldest first, as a stream. A batch has one file at least."""
+    if Folder(spark, path).is_file():
+        # The file source takes a single file only as the match of a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    # Spark would otherwise skip a file that is dated a week before the newest.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
-    This backfills a streaming job from history: run the job on every stream that is yielded.
+
+def replay(archive: DataFrame, order: str, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """An archived table as a stream whose batches follow the unique column ``order``.
+
+    Rows beyond those already in ``folder`` are landed as files of ascending ranges, which become
+    visible one after another. So a second call, also after a failure, lands nothing twice.
     """
-    position = F.col(order).cast("bigint")
-    shares = F.lit([number / deliveries for number in range(1, deliveries + 1)])
-    ends = archive.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
-    splits = [F.lit(end).cast(archive.schema[order].dataType) for end in ends[:-1]]
-    for after, until in pairwise([None, *splits, None]):
-        delivery = archive if after is None else archive.where(F.col(order) > after)
-        delivery = delivery if until is None else delivery.where(F.col(order) <= until)
-        delivery.write.mode("append").parquet(folder)
-        yield landed(archive.sparkSession, folder, archive.schema)
+    spark, landing = archive.sparkSession, Folder(archive.sparkSession, folder)
+    files = max(archive.rdd.getNumPartitions(), 1)
+    if names := [name for name in landing.names() if name.endswith(".parquet")]:
+        reached = spark.read.parquet(f"{folder}/{names[-1]}").agg(F.max(order)).first()[0]
+        archive = archive.where(F.col(order) > reached)
+    drafts = f"{folder}-drafts/{uuid.uuid4().hex}"
+    if not archive.isEmpty():
+        archive.repartitionByRange(files, order).write.parquet(drafts)
+    landing.take_in_order(Folder(spark, drafts), ".parquet")
+    return landed(spark, folder, archive.schema, batch_bytes)
 
 
 def drain(stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str) -> None:

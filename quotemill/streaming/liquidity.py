@@ -7,8 +7,9 @@ from pyspark.sql.types import BooleanType
 from quotemill.functions.measures import traded_value
 from quotemill.operators.screen import MIN_TRADED, is_liquid
 from quotemill.schemas import DOUBLE, LONG, PRICES, QUOTE_KEY, record
-from quotemill.sources.payloads import parse_snapshots
+from quotemill.sources.payloads import first_quotes, snapshot_entries
 from quotemill.sources.table import Table
+from quotemill.streaming.fetches import merge_first_fetches
 from quotemill.streaming.landing import drain
 
 _SUMS = record(quote_count=LONG, traded_count=LONG, traded_sum=DOUBLE)
@@ -38,7 +39,7 @@ class LiquidityMonitor:
         self.totals.overwrite(rated, progress=self.quotes.version().number)
 
     def run(self, snapshots: DataFrame) -> None:
-        """Count what has landed. Batches must follow the order of ``snapshot_id``."""
+        """Count what has landed, in any order. Of several fetches of a quote, the first counts."""
         drain(snapshots, self._count, self.checkpoint)
 
     def read(self) -> DataFrame:
@@ -47,15 +48,20 @@ class LiquidityMonitor:
         return totals.select("item_id", "quote_count", "mean_traded", "is_liquid", "was_liquid")
 
     def _count(self, batch: DataFrame) -> None:
-        self.quotes.append_missing(parse_snapshots(batch), QUOTE_KEY)
-        included, current = self.totals.version().progress, self.quotes.version().number
-        if included == current:
+        fetched = first_quotes(snapshot_entries(batch))
+        merge_first_fetches(self.quotes, fetched, progress=self.quotes.version().number + 1)
+        included, current = self.totals.version().progress, self.quotes.version()
+        if included == current.number:
             return
+        totals = self.totals.read()
+        if current.progress > included:
+            # A counted quote has been replaced, so the sums start over.
+            totals, included = totals.select("item_id", "was_liquid"), 0
         added = _sums(self.quotes.written_after(included)).withColumn("was_liquid", F.lit(False))
-        items = self.totals.read().unionByName(added).groupBy("item_id")
+        items = totals.unionByName(added, allowMissingColumns=True).groupBy("item_id")
         sums = [F.sum(name).alias(name) for name in _SUMS.names]
         merged = items.agg(*sums, F.bool_or("was_liquid").alias("was_liquid"))
-        self.totals.overwrite(merged, progress=current)
+        self.totals.overwrite(merged, progress=current.number)
 
 
 def _sums(quotes: DataFrame) -> DataFrame:

@@ -26,9 +26,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample markets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample markets", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_time() -> Iterator[None]:
+    """Pin the clock to the moment at which the sample markets were exported."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("QUOTEMILL_NOW", "2022-06-04 12:30")
+        yield
+
+
 @pytest.fixture(scope="session")
 def market(data_root: Path) -> str:
     return str(data_root / "sf0.01")

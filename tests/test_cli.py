@@ -19,6 +19,11 @@ def test_a_jobs_arguments_become_typed_options():
     assert parse("build_store in --now 2023-01-01T08:00").now == "2023-01-01T08:00"
 
 
+def test_cleaning_rules_become_options(spark, market, tmp_path):
+    cli.main(["series_vectors", market, "--n-hours", "24", "--output", f"{tmp_path}/out"])
+    assert set(rows_of(spark.read.parquet(f"{tmp_path}/out"), "point_count")) == {(140,)}
+
+
 def test_every_job_explains_itself(capsys):
     parser = cli.build_parser()
     for name, job in cli.jobs().items():

@@ -34,7 +34,7 @@ def test_distances_and_labels_equal_the_naive_ones(spark):
 
 
 def test_kmeans_equals_the_naive_one(spark):
-    fit = clustering.dtw_kmeans(vectors(spark, SERIES), START, Effort(3, 2, stop_when_stable=False))
+    fit = clustering.dtw_kmeans(vectors(spark, SERIES), START, Effort(3, 2))
     expected = naive.kmeans(list(SERIES.values()), START, iterations=3, steps=2)
     assert {cluster: curve.tolist() for cluster, curve in fit.centroids.items()} == expected
     labels = rows_of(fit.labeled, "item_id", "distance", "cluster")
@@ -42,9 +42,27 @@ def test_kmeans_equals_the_naive_one(spark):
     assert expected[5] == [90, 91]
 
 
+def test_a_seeded_fit_runs_as_long_as_the_naive_one(spark):
+    walks = dict(enumerate(np.random.default_rng(5).normal(size=(60, 8)).cumsum(axis=1)))
+    series = vectors(spark, walks).coalesce(2)
+    start = clustering.seed_centroids(series, k=3)
+    fit = clustering.cluster_series(series, k=3, effort=Effort(5, 2))
+    after = [naive.kmeans(list(walks.values()), start, count, steps=2) for count in (2, 5)]
+    assert {cluster: curve.tolist() for cluster, curve in fit.centroids.items()} == after[1]
+    assert after[0] != after[1]
+
+
+def test_a_rare_shape_gets_its_own_cluster(spark):
+    ramp, noise = np.linspace(-1, 1, 12), np.random.default_rng(0).normal(0, 0.05, (1000, 12))
+    shapes = [np.cos(9 * ramp) if item % 100 == 7 else ramp * (-1) ** item for item in range(1000)]
+    series = vectors(spark, dict(enumerate(shapes + noise))).coalesce(2)
+    fit = clustering.cluster_series(series, k=3, effort=Effort(1, 1))
+    assert rows_of(fit.labeled.groupBy("cluster").count(), "count") == [(10,), (490,), (500,)]
+
+
 def test_centroids_survive_a_round_trip_through_a_table(spark):
-    restored = clustering.read_centroids(clustering.centroid_table(spark, START))
-    np.testing.assert_equal(restored, START)
+    many = START | {cluster: np.array([1.0]) for cluster in range(10, 400)}
+    np.testing.assert_equal(clustering.read_centroids(clustering.centroid_table(spark, many)), many)
 
 
 def test_shifted_peaks_and_troughs_separate_however_the_rows_are_split(spark):

@@ -5,7 +5,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.operators import explore, reshape
+from quotemill.operators import explore, gaps, reshape
 from tests.builders import panel, rows_of
 
 
@@ -70,15 +70,17 @@ def test_vectors_keep_equal_points_and_leave_out_nulls(scaled):
     assert vectors == [(1, 2, [5, 5]), (3, 1, [3]), (4, 1, [4]), (5, 1, [6])]
 
 
-def test_the_matrix_orders_items_by_code_point_across_blocks(scaled, monkeypatch):
-    header = reshape.matrix_header(scaled)
+def test_the_matrix_orders_items_by_code_point_across_blocks(scaled):
+    header, dense = reshape.matrix_header(scaled), gaps.densify(scaled)
     assert rows_of(header, "position", "item_id") == [(0, 3), (1, 1), (2, 4), (3, 5), (4, 2)]
-    assert rows_of(reshape.pivot_wide(scaled, header, width=2)) == [
+    assert rows_of(reshape.pivot_wide(dense, header, width=2)) == [
         (0, [None, 5, 4, 6, None], 3),
         (1, [3, None, None, None, None], 1),
         (2, [None, 5, None, None, None], 1),
         (3, [None] * 5, 0),
     ]
-    monkeypatch.setattr(reshape, "MAX_MATRIX_WIDTH", 4)
-    with pytest.raises(ValueError, match="matrix_blocks"):
-        reshape.pivot_wide(scaled, header)
+    assert rows_of(reshape.matrix_blocks(dense, header, width=2))[:3] == [
+        (0, 0, [None, 5], 1),
+        (0, 1, [4, 6], 2),
+        (0, 2, [None], 0),
+    ]

@@ -6,11 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quotemill.models import autoregressive
 from quotemill.models.autoregressive import Autoregression, backtest_autoregressive
 from quotemill.models.boosted_trees import backtest_boosted_trees
 from quotemill.models.network import Network
+from quotemill.models.saved import PriceModel
 from quotemill.models.trend_seasonal import backtest_trend_seasonal
 from quotemill.operators.backtest import Folds, WalkForward, backtest, compare_with_baseline
+from quotemill.operators.panel import Cleaning
 from quotemill.session import materialize
 from tests.builders import at, panel, rows_of
 from tests.compare import assert_same_frame
@@ -68,6 +71,26 @@ def test_a_model_beats_the_baseline_without_seeing_the_future(cyclic, name):
     assert_same_frame(first_fold.drop("actual"), forecasts.where("fold = 0").drop("actual"))
 
 
+def test_the_network_learns_as_well_from_one_large_shard(cyclic, monkeypatch):
+    monkeypatch.setattr(autoregressive, "_MIN_SHARDS", 1)
+    copies = F.explode(F.sequence(F.col("item_id"), F.lit(40_000), F.lit(1000)))
+    folds = Folds(cyclic.withColumn("item_id", copies), SIZES)
+    for score in compare_with_baseline(MODELS["network"](folds), folds).collect():
+        assert score.mape < 0.7 * score.baseline_mape
+
+
+def test_a_saved_model_forecasts_like_the_backtest_and_replaces_its_rows(spark, cyclic, tmp_path):
+    past = Folds(cyclic.where(F.col("datetime") < at(6 * SIZES.min_train)))
+    PriceModel.train(past, Cleaning(), Autoregression(epochs=3)).save(spark, f"{tmp_path}/model")
+    model = PriceModel.load(spark, f"{tmp_path}/model")
+    for _ in range(2):
+        forecasts = model.publish_forecasts(Folds(cyclic), f"{tmp_path}/forecasts")
+    counts = rows_of(forecasts.groupBy("origin").count())
+    assert counts == [(6 * position, 13 * 7) for position in (150, 157, STEPS)]
+    within = forecasts.where(F.col("origin") < at(6 * STEPS)).drop("origin")
+    assert_same_frame(within, MODELS["network"](Folds(cyclic, SIZES)).drop("fold"))
+
+
 def test_the_trend_model_of_an_item_ignores_the_other_items(cyclic):
     together = backtest_trend_seasonal(Folds(cyclic, SIZES)).where(f"item_id IN (3, {PRICED_ONCE})")
     apart = backtest_trend_seasonal(Folds(cyclic.where(f"item_id IN (3, {PRICED_ONCE})"), SIZES))

@@ -33,6 +33,22 @@ def plan_of(capsys, as_if_large):
     return explain
 
 
+@pytest.fixture
+def all_plans_of(spark, market, plan_of, monkeypatch):
+    """A job's plan, after those of the checkpoints that it writes on the way."""
+    frames, plans = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(
+        frames, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows)
+    )
+
+    def explain(job):
+        last = plan_of(job(spark, market))
+        return "".join(plans) + last
+
+    return explain
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -44,13 +60,38 @@ def plan_of(capsys, as_if_large):
         exploration.price_change_histogram,
     ],
 )
-def test_hourly_rows_are_shuffled_once_and_stay_in_the_jvm(spark, market, plan_of, job):
-    plan = plan_of(job(spark, market))
+def test_hourly_rows_are_shuffled_once_and_stay_in_the_jvm(all_plans_of, job):
+    plan = all_plans_of(job)
     shuffled = re.findall(r"\) Exchange\nInput.*?: \[(.*)\]", plan)
     assert sum("item_id" in columns and "name" not in columns for columns in shuffled) == 1
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    "job", [cleaning.fill_missing, steps.densify, steps.item_time_grid, cleaning.item_gap_runs]
+)
+def test_gaps_are_found_with_one_sort_of_the_quotes(all_plans_of, job):
+    sorts = re.findall(r"\) Sort.*\nInput.*\nArguments: (.*)", all_plans_of(job))
+    assert sum("datetime" in order for order in sorts) == 1
+
+
+@pytest.mark.parametrize(
+    "job, columns",
+    [
+        (steps.item_row_counts, 2),
+        (steps.avg_traded_value, 4),
+        (steps.period_count, 4),
+        (cleaning.item_gap_runs, 4),
+        (cleaning.item_screen_report, 4),
+        (cleaning.screen_threshold_sweep, 4),
+        (exploration.approx_price_change_quantiles, 4),
+    ],
+)
+def test_only_the_needed_columns_of_the_quotes_are_read(all_plans_of, job, columns):
+    scanned = re.findall("ReadSchema: struct<(item_id.*)>", all_plans_of(job))
+    assert {len(schema.split(",")) for schema in scanned} == {columns}
+
+
 def test_only_a_heavy_item_takes_the_extra_shuffle(spark, plan_of):
     copies = spark.range(30_000).select(F.greatest(F.col("id") - 29_000, F.lit(7)).alias("item_id"))
     plan = plan_of(screen.distinct_quotes(copies.withColumn("datetime", F.lit(at(0)))))

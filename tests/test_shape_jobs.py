@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.functions import warping
-from quotemill.plans import exploration, forecasting, shapes, steps
+from quotemill.plans import cleaning, exploration, forecasting, shapes, steps
 from quotemill.sources.table import Table
 from tests import naive
 from tests.builders import rows_of
@@ -119,3 +119,17 @@ def test_a_model_job_beats_the_baseline_and_writes_its_scores(spark, market, tmp
     if "predicted_low" in forecasts.columns:
         inside = F.col("actual").between(F.col("predicted_low"), F.col("predicted_high"))
         assert forecasts.agg(F.avg(inside.cast("int"))).first()[0] == pytest.approx(0.8, abs=0.1)
+
+
+def test_a_saved_model_beats_the_baseline_on_the_updated_store(spark, market, tmp_path):
+    forecasts = forecasting.forecast_from_saved_model(spark, market, str(tmp_path)).toPandas()
+    panel = cleaning.preprocess_panel(spark, str(tmp_path)).toPandas().sort_values("datetime")
+    recent = panel.groupby("item_id").price.transform(lambda p: p.shift().rolling(7, 1).mean())
+    baselines = panel.assign(baseline=recent).rename(columns={"datetime": "origin"})
+    rows = forecasts.merge(baselines).dropna(subset=["predicted", "baseline", "actual"])
+    ours, theirs = ((rows[name] / rows.actual - 1).abs().mean() for name in ("predicted", "baseline"))
+    assert ours < theirs
+
+    again = forecasting.forecast_from_saved_model(spark, market, str(tmp_path))
+    assert again.count() == len(forecasts)
+    assert len(list((tmp_path / "price_model").glob("[0-9]*.json"))) == 1

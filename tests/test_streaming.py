@@ -39,10 +39,39 @@ def deliver(spark, tmp_path):
 
 def test_a_replay_delivers_every_row_once_and_in_order(spark, folder):
     batches = []
-    for stream in replay(spark.range(30).repartition(4), "id", f"{folder}/landing", deliveries=3):
+    for size in (0, 30, 30, 50):
+        stream = replay(spark.range(size).repartition(4), "id", f"{folder}/landing", batch_bytes=1)
         drain(stream, lambda batch: batches.append(rows_of(batch)), f"{folder}/checkpoint")
-    assert len(batches) == 3
-    assert [row for batch in batches for row in batch] == [(number,) for number in range(30)]
+    assert len(batches) == 8
+    assert [row for batch in batches for row in batch] == [(number,) for number in range(50)]
+
+
+@pytest.fixture
+def out_of_order(spark, tmp_path):
+    """Two fetches of one quote as two batches, the later fetch first."""
+    for number, quotes in ((9, {1: 90, 2: 20}), (3, {1: 30})):
+        fetch = snapshots(spark, [(8, page(quotes))], number)
+        fetch.coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    return landed(spark, f"{tmp_path}/landing", schemas.SNAPSHOT_PAYLOADS, batch_bytes=1)
+
+
+def test_the_first_fetch_wins_although_it_lands_later(spark, folder, out_of_order):
+    store = PriceStore(spark, folder)
+    StreamIngest(store, f"{folder}/stream").run(out_of_order, now=at(40))
+    assert rows_of(store.prices.read(), "item_id", "avg_low_price") == [(1, 30), (2, 20)]
+
+    prices(spark, [quote(1, 0, 70, 1)]).write.parquet(f"{folder}/export")
+    monitor = LiquidityMonitor(spark, f"{folder}/monitor", min_traded=60)
+    monitor.start_from(f"{folder}/export")
+    monitor.run(out_of_order)
+    assert rows_of(monitor.read()) == [(1, 2, 50, False, True), (2, 1, 20, False, False)]
+
+
+def test_alerts_refuse_a_batch_out_of_order(spark, folder, out_of_order):
+    alerts = SpikeAlerts(spark, folder)
+    alerts.watch(panel(spark, {1: [10.0, 12.0]}))
+    with pytest.raises(Exception, match="Snapshot 3 arrived after snapshot 9"):
+        alerts.run(out_of_order)
 
 
 def test_ingest_keeps_begun_hours_open_and_loads_held_back_ones_later(spark, folder, deliver):
