@@ -16,7 +16,7 @@ the submitting machine don't grow with the corpus either. About ten steps pack a
 
 from collections import Counter
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -77,17 +77,36 @@ def sequences_needed(pieces: Counter, gaps: Counter, capacity: int, smallest: in
     return int(needed)
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Step:
-    """One step, from the length of the largest waiting piece and the next unused sequence id."""
+    """One step, planned from how many waiting pieces and how many gaps have each length."""
 
     capacity: int
-    largest: int
+    pieces: Counter
+    gaps: Counter
     next_sequence: int
 
+    @cached_property
+    def largest(self) -> int:
+        return max(self.pieces)
+
+    @cached_property
+    def opened(self) -> int:
+        smallest = int(self.largest * _OPENING_SHARE) + 1
+        return sequences_needed(self.pieces, self.gaps, self.capacity, smallest)
+
+    def _most_slots(self) -> int:
+        """A number of slots per gap at which every piece gets one, if there is room for that."""
+        most, rooms = 1, [(size // self.largest, count) for size, count in self.gaps.items()]
+        waiting = self.pieces.total()
+        while most < self.capacity and sum(min(room, most) * n for room, n in rooms) < waiting:
+            most *= 2
+        return most
+
     def _offers(self, gaps: DataFrame) -> DataFrame:
-        """A gap with room for several of the largest piece is offered as that many slots."""
-        slots = F.greatest(F.floor(F.col("length") / self.largest), F.lit(1))
+        """A gap with room for several of the largest piece is offered as several slots."""
+        room = F.greatest(F.floor(F.col("length") / self.largest), F.lit(1))
+        slots = F.least(room, F.lit(self._most_slots()))
         rest = F.col("length") - (slots - 1) * self.largest
         return gaps.withColumn("slot", F.explode(F.sequence(F.lit(1), slots))).select(
             "sequence_id",
@@ -96,34 +115,28 @@ class _Step:
             F.lit(_GAP).alias("bracket"),
         )
 
-    def _depths(self, brackets: DataFrame) -> tuple[DataFrame, int]:
-        """Give each bracket its depth, and tell how many sequences to open."""
+    def _depths(self, brackets: DataFrame) -> DataFrame:
+        """Range-sort the brackets, and give each its ``rank`` and ``depth``."""
         order = F.desc("length"), F.desc("bracket"), "sequence_id", "doc_id", "piece"
         places = {"part": F.spark_partition_id(), "rank": F.monotonically_increasing_id()}
         ranked = materialize(brackets.orderBy(*order).withColumns(places))
         runs = ranked.groupBy(*_RUN).agg(F.min("rank"), F.count("*")).collect()
 
-        depth, bases, tally = 0, [], {_GAP: Counter(), _PIECE: Counter()}
+        depth, bases = 0, []
         for part, length, bracket, first, count in sorted(runs, key=lambda run: run[3]):
             bases.append((part, length, bracket, depth + (bracket == _GAP) - bracket * first))
             depth += bracket * count
-            tally[bracket][length] += count
         schema = schemas.record(**dict.fromkeys([*_RUN, "base"], schemas.LONG))
         based = ranked.join(F.broadcast(small_frame(ranked.sparkSession, schema, bases)), _RUN)
+        return based.withColumn("depth", F.col("base") + F.col("bracket") * F.col("rank"))
 
-        smallest = int(self.largest * _OPENING_SHARE) + 1
-        return (
-            based.withColumn("depth", F.col("base") + F.col("bracket") * F.col("rank")),
-            sequences_needed(tally[_PIECE], tally[_GAP], self.capacity, smallest),
-        )
-
-    def _match(self, brackets: DataFrame, opened: int) -> DataFrame:
+    def _match(self, brackets: DataFrame) -> DataFrame:
         """Give pieces the ``sequence_id`` and ``offset`` of their successor or a new sequence."""
         sweep = Window.partitionBy("depth").orderBy("rank")
         successor = {name: F.lag(name).over(sweep) for name in ("sequence_id", "offset")}
         # A piece without a gap is the first at its depth, and these depths count down from 0.
         new = F.floor(-F.col("depth") / (self.capacity // self.largest))
-        new_id = F.when(new < opened, self.next_sequence + new)
+        new_id = F.when(new < self.opened, self.next_sequence + new)
         return brackets.withColumns(
             {
                 "sequence_id": F.coalesce("sequence_id", successor["sequence_id"], new_id),
@@ -156,13 +169,19 @@ class _Step:
         rows = F.array_compact(F.array(F.when(is_piece, piece), F.when(has_gap, gap)))
         return lined.select("sequence_id", F.inline(rows))
 
-    def run(self, waiting: DataFrame, gaps: DataFrame) -> tuple[DataFrame, int]:
-        """Placed pieces, waiting ones (no sequence) and gaps (no ``doc_id``); the number opened."""
+    def run(self, waiting: DataFrame, gaps: DataFrame) -> DataFrame:
+        """The placed pieces, those that still wait (no sequence), and the gaps (no ``doc_id``)."""
         pieces = waiting.select("doc_id", "piece", "length", F.lit(_PIECE).alias("bracket"))
-        brackets, opened = self._depths(
-            pieces.unionByName(self._offers(gaps), allowMissingColumns=True)
-        )
-        return self._fill(self._match(brackets, opened)), opened
+        brackets = pieces.unionByName(self._offers(gaps), allowMissingColumns=True)
+        return self._fill(self._match(self._depths(brackets)))
+
+
+def _count_lengths(unfinished: DataFrame) -> tuple[Counter, Counter]:
+    """How many of the waiting pieces, and how many of the gaps, have each length."""
+    counts = Counter(), Counter()
+    for is_gap, length, count in unfinished.groupBy(F.isnull("doc_id"), "length").count().collect():
+        counts[is_gap][length] = count
+    return counts
 
 
 def best_fit(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
@@ -178,20 +197,19 @@ def best_fit(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         stored = scratch.table(pieces.drop(*unplaced))
         states = [stored.select("doc_id", "piece", "length").withColumns(unplaced)]
         sequences = 0
-        while largest := states[-1].where(is_waiting).agg(F.max("length")).first()[0]:
-            if largest > capacity:
-                raise ValueError(f"A piece has {largest} ids, but a sequence holds {capacity}")
-            state, opened = _Step(capacity, largest, sequences).run(
-                states[-1].where(is_waiting), states[-1].where(is_gap)
-            )
+        while (counts := _count_lengths(states[-1].where(is_waiting | is_gap)))[0]:
+            step = _Step(capacity, *counts, sequences)
+            if step.largest > capacity or min(step.pieces) < 1:
+                raise ValueError(f"A piece is empty or too long: a sequence holds {capacity} ids")
+            state = step.run(states[-1].where(is_waiting), states[-1].where(is_gap))
             states.append(scratch.table(state))
-            sequences += opened
+            sequences += step.opened
         placed = reduce(DataFrame.unionByName, states).where(~is_gap & ~is_waiting)
         return materialize(stored.join(placed.drop("length"), ["doc_id", "piece"]))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of ``best_fit``: its ``ids``, and ``doc_ids`` and ``offsets`` in order."""
+    """One row per sequence of ``best_fit``: its ``ids``, ``doc_ids`` and their ``offsets``."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")

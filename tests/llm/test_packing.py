@@ -56,6 +56,11 @@ def test_equal_lengths_pack_perfectly(spark, length, expected):
     assert (len(packed), count_sequences(packed, 100)) == (3000, expected)
 
 
+def test_a_few_tiny_pieces_go_into_many_large_gaps(spark):
+    packed = best_fit(pieces_of(spark, [2049] * 3000 + [1] * 5000)).collect()
+    assert (len(packed), count_sequences(packed, 4096)) == (8000, 3000)
+
+
 def test_the_packing_does_not_depend_on_partitions(spark):
     lengths = random.Random(0).choices(range(1, 65), k=2000)
     pieces = pieces_of(spark, lengths)
