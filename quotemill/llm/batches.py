@@ -142,7 +142,7 @@ def batch_function(
 
 
 class PerWorker(Generic[Built]):
-    """An object that every Python worker builds once, from a broadcast source, for all its tasks."""
+    """An object that each Python worker builds once for all its tasks, from a broadcast source."""
 
     def __init__(self, spark: SparkSession, source: Any, build: Callable[[Any], Built]) -> None:
         self._shared = spark.sparkContext.broadcast({"source": source})

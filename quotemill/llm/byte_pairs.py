@@ -158,7 +158,9 @@ class BytePairCodec:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add ``token_ids``, the ids of ``text``."""
-        ids = batch_function(lambda texts: self._tree.get().encode(texts), "array<int>", BATCH_BYTES)
+        ids = batch_function(
+            lambda texts: self._tree.get().encode(texts), "array<int>", BATCH_BYTES
+        )
         return docs.withColumn("token_ids", ids(text_or_empty()))
 
     def decode(self, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from quotemill.llm.scratch import Scratch
 
 def _edges(rows: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
     """Distinct edges, each from its greater ``node`` to its smaller ``neighbor``."""
-    ordered = rows.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("neighbor"))
+    ordered = rows.select(F.greatest(one, other), F.least(one, other)).toDF("node", "neighbor")
     return ordered.where(F.col("node") != F.col("neighbor")).distinct()
 
 
@@ -25,7 +25,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     node, neighbor, least = F.col("node"), F.col("neighbor"), F.col("least")
     for large_star in cycle([False, True]):
         both_ways = edges.union(edges.select("neighbor", "node"))
-        nodes = both_ways.groupBy("node").agg(F.min(neighbor).alias("least"), F.count("*").alias("n"))
+        nodes = both_ways.groupBy("node").agg(F.min(neighbor), F.count("*"))
+        nodes = nodes.toDF("node", "least", "n")
         movers = scratch.table(nodes.where((least < node) & (F.col("n") > 1)).drop("n"))
         if movers.isEmpty():
             return edges.withColumnRenamed("neighbor", "root")

@@ -153,7 +153,7 @@ class _Join:
         above, below = self.threshold.as_integer_ratio()
         size, left = F.col("size"), F.col("shared") - F.col("rank")
         early = F.slice("tokens", 1, (F.col("shared") - size * above / below + 1).cast("int"))
-        ranked = queries.select("group", "size", "shared", F.posexplode(early).alias("rank", "token"))
+        ranked = queries.select("*", F.posexplode(early).alias("rank", "token"))
         cells = ranked.groupBy("token", "group").agg(
             F.min(F.when(left * (above + below) >= 2 * above * size, size)).alias("smaller"),
             F.max(size).alias("larger"),
@@ -182,7 +182,7 @@ class _Join:
 
         sides = volumes.select("group", F.struct("volume", "group"))
         sized = pairs.join(sides.toDF("one", "a"), "one").join(sides.toDF("other", "b"), "other")
-        visits = sized.select(F.least("a", "b")["group"].alias("home"), F.greatest("a", "b").alias("to"))
+        visits = sized.select(F.least("a", "b")["group"], F.greatest("a", "b")).toDF("home", "to")
         visits = visits.select("home", "to.*").withColumn(
             "number", F.explode(F.sequence(F.lit(0), n_blocks - 1))
         )

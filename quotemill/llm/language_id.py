@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import batch_function, bounds_of, from_bytes, row_sums, rows_of, run_starts, slices
+from quotemill.llm.batches import (
+    batch_function,
+    bounds_of,
+    from_bytes,
+    row_sums,
+    rows_of,
+    run_starts,
+    slices,
+)
 from quotemill.llm.documents import text_or_empty, with_fields
 
 UNDETERMINED = "und"
@@ -59,7 +67,7 @@ class Vectors:
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of the texts in lower case, with 0 for all but letters and after each text."""
+    """The lower-case code points of the texts, with 0 for non-letters and after each text."""
     lowered = pc.utf8_lower(texts.cast(pa.string()).fill_null(""))
     lowered = pc.binary_join_element_wise(lowered, " " * (_GRAM_SIZES - 1), "")
     whole = from_bytes(lowered)[0].tobytes().decode()
@@ -143,7 +151,7 @@ def _spherical_kmeans(parts: list[Vectors], count: int) -> np.ndarray:
     for _ in range(_KMEANS_STEPS):
         sums = np.zeros(_FEATURES * count, np.float32)
         for part, label in zip(parts, labels, strict=True):
-            np.add.at(sums, part.features * count + np.repeat(label, np.diff(part.bounds)), part.weights)
+            np.add.at(sums, part.features * count + label[rows_of(part.bounds)], part.weights)
         sums = sums.reshape(_FEATURES, count)
         norms = np.linalg.norm(sums, axis=0)
         centroids = np.ascontiguousarray(sums[:, norms > 0] / norms[norms > 0])
@@ -214,7 +222,8 @@ def train_language_model(
         fitted = sorted(found.collect())
     columns = np.frombuffer(b"".join(row.centroid for row in fitted), np.float32)
     centroids = np.ascontiguousarray(columns.reshape(-1, _FEATURES).T)
-    model = LanguageModel(idf, centroids, [row.lang for row in fitted], np.zeros((len(fitted), _BANDS)))
+    languages = [row.lang for row in fitted]
+    model = LanguageModel(idf, centroids, languages, np.zeros((len(fitted), _BANDS)))
     return replace(model, floors=_floors(labelled, model, max_deviations, min_share))
 
 

@@ -149,4 +149,6 @@ def private_counts(
         lambda bucket: _count_bucket(bucket, buckets),
         "bucket long, doc_id binary, size binary, private binary",
     )
-    return counts.groupBy("bucket").applyInArrow(_add_counts, "doc_id long, size long, private long")
+    return counts.groupBy("bucket").applyInArrow(
+        _add_counts, "doc_id long, size long, private long"
+    )

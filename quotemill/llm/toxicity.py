@@ -136,8 +136,9 @@ def _fit_and_average(
         fitted = factorization.fit(model.parameters, *data, penalties, *settings)
         return pa.table({"rows": [len(rows)], "parameters": [fitted.tobytes()]})
 
-    fits = sorted(shards.groupBy("shard").applyInArrow(fit, "rows long, parameters binary").collect())
-    mean = np.average([np.frombuffer(row.parameters) for row in fits], 0, [row.rows for row in fits])
+    fits = shards.groupBy("shard").applyInArrow(fit, "rows long, parameters binary")
+    sizes, parameters = zip(*sorted(fits.collect()), strict=True)
+    mean = np.average([np.frombuffer(packed) for packed in parameters], axis=0, weights=sizes)
     return replace(model, parameters=mean.reshape(model.parameters.shape))
 
 
@@ -147,8 +148,8 @@ def train_toxicity_model(
     """Learn from the texts of ``docs`` for which ``labels`` has a ``toxic`` of 0 or 1.
 
     Up to ``training.max_labels`` labels are drawn by a hash of their ``doc_id``. Null ids and null
-    labels are ignored, and a document with conflicting labels is toxic. Without a label 1, the model
-    finds nothing toxic.
+    labels are ignored, and a document with conflicting labels is toxic. Without a label 1, the
+    model finds nothing toxic.
     """
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.table(_examples(docs, labels, training))
@@ -161,9 +162,12 @@ def train_toxicity_model(
         if not len(terms):
             return model
 
-        known = batch_function(lambda own: to_lists(*model.features(*from_lists(own))), "array<int>")
+        known = batch_function(
+            lambda lists: to_lists(*model.features(*from_lists(lists))), "array<int>"
+        )
         shard = F.pmod(F.hash("doc_id"), -(-(toxic + clean) // training.shard_rows)).alias("shard")
-        shards = scratch.table(examples.select("doc_id", "toxic", shard, known("terms").alias("features")))
+        features = known("terms").alias("features")
+        shards = scratch.table(examples.select("doc_id", "toxic", shard, features))
         penalties = np.append((_FAIR_EVIDENCE / evidence) ** 3 + _LEAST_PENALTY, 0)
         for _ in range(training.averagings):
             model = _fit_and_average(shards, model, penalties[:, None] / (toxic + clean), training)

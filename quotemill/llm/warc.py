@@ -46,7 +46,8 @@ def digest(data: Column | str) -> Column:
     """The SHA-1 digest of some bytes, as WARC headers spell it."""
     forty_bits = F.regexp_extract_all(F.sha1(data), F.lit(".{10}"), 0)
     digits = F.transform(forty_bits, lambda part: F.lpad(F.conv(part, 16, 32), 8, "0"))
-    return F.concat(F.lit("sha1:"), F.translate(F.array_join(digits, ""), _CONV_DIGITS, _BASE32_DIGITS))
+    spelled = F.translate(F.array_join(digits, ""), _CONV_DIGITS, _BASE32_DIGITS)
+    return F.concat(F.lit("sha1:"), spelled)
 
 
 def record_id(name: Column) -> Column:
@@ -90,7 +91,7 @@ def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[bytes, bytes, str
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = {"file": pa.string(), "head": pa.string(), "block": pa.binary(), "error": pa.string()}
+        kinds = dict(file=pa.string(), head=pa.string(), block=pa.binary(), error=pa.string())
         return pa.record_batch(list(zip(*rows, strict=True)), schema=pa.schema(kinds))
 
     rows, size = [], 0

@@ -79,14 +79,14 @@ def derive_records(records: DataFrame, copied: Sequence[str] = COPIED_FIELDS) ->
         .where(F.col("block").isNotNull())
         .withColumn("block", F.col("block").cast("binary"))
     )
-    is_metadata = F.col("kind") == "metadata"
+    json_type = F.when(F.col("kind") == "metadata", "application/json")
     headers = {
         "WARC-Type": F.col("kind"),
         "WARC-Record-ID": id_of(F.col("kind")),
         "WARC-Refers-To": F.col("source_id"),
         **{name: F.col("copied")[number] for number, name in enumerate(copied)},
         "Source-Payload-Digest": F.col("payload_digest"),
-        "Content-Type": F.when(is_metadata, "application/json").otherwise("text/plain; charset=utf-8"),
+        "Content-Type": json_type.otherwise("text/plain; charset=utf-8"),
     }
     return derived.select(
         F.col("kind").alias("record_type"), warc.make_head(headers).alias("head"), "block"

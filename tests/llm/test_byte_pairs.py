@@ -14,6 +14,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashes
 from tests.llm.test_tokenizing import TRICKY_TEXT
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+CYRILLIC_TEXT = st.text(st.characters(codec="cp1251"))
 
 
 def library_encoder(ranks, pattern=SPLIT_PATTERN):
@@ -37,7 +38,7 @@ def expected(ranks):
 
 
 @settings(deadline=None, max_examples=300)
-@given(text=TRICKY_TEXT | st.text("abeinrst", max_size=300) | st.text(st.characters(codec="cp1251")))
+@given(text=TRICKY_TEXT | st.text("abeinrst", max_size=300) | CYRILLIC_TEXT)
 def test_ids_equal_those_of_tiktoken(tree, expected, text):
     ids = tree.encode(pa.array([text]))
     assert ids.to_pylist() == [expected(text)]
@@ -93,5 +94,6 @@ def test_the_job_reports_digests(spark, market, expected):
     result = by_id(queries.byte_pair_round_trip(spark, market))
     for doc in queries.read_table(spark, market, "documents").collect():
         ids = expected(doc.text)
-        digests = (sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), doc.text))
+        listed = ",".join(map(str, ids))
+        digests = (sha256(text.encode()).hexdigest() for text in (listed, doc.text))
         assert tuple(result[doc.doc_id]) == (doc.doc_id, len(ids), *digests)

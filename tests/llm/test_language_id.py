@@ -49,8 +49,8 @@ def test_new_texts_get_their_language_and_foreign_ones_are_rejected(spark, model
 def test_several_centroids_fit_two_scripts_better_than_one(spark, examples, model):
     docs = documents(spark, [(1, text_in(letters, 5, 3000)) for _, letters in ALPHABETS[1:]])
     single = train_language_model(examples, centroids_per_language=1)
-    several, one = ([row.score for row in identify_languages(docs, m).collect()] for m in (model, single))
-    assert min(several) > max(one) + 0.1
+    several, one = (identify_languages(docs, fitted).toPandas() for fitted in (model, single))
+    assert several.score.min() > one.score.max() + 0.1
 
 
 def test_odd_rows_each_get_their_result(spark, model):

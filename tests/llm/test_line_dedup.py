@@ -50,7 +50,7 @@ def test_repeats_match_all_pairs(spark, max_edits):
     draw = random.Random(max_edits)
     seeds = ["".join(draw.choices("abé🙂 ", k=draw.randint(0, 40))) for _ in range(60)]
     rows = [
-        (doc_id, "\n".join(edited(draw, seed, draw.randint(0, 3)) for seed in draw.sample(seeds, 5)))
+        (doc_id, "\n".join(edited(draw, one, draw.randint(0, 3)) for one in draw.sample(seeds, 5)))
         for doc_id in draw.sample(range(-50, 50), 80)
     ]
     found = repeated_lines(documents(spark, rows), max_edits).collect()

@@ -12,7 +12,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 def write_corpus(spark, folder, texts, labels):
     rows = [(i, text, "one" if i else None, None, len(text or "")) for i, text in texts]
-    docs = with_clashes(spark.createDataFrame(rows, SCHEMA), "score", "rejected", "document", "piece")
+    docs = spark.createDataFrame(rows, SCHEMA)
+    docs = with_clashes(docs, "score", "rejected", "document", "piece")
     docs.coalesce(2).write.parquet(str(folder / "documents.parquet"))
     marks = spark.createDataFrame(labels, "doc_id long, toxic int")
     marks.coalesce(1).write.parquet(str(folder / "labels.parquet"))

@@ -11,7 +11,7 @@ from quotemill.llm import factorization, queries
 from quotemill.llm.toxicity import Training, score_toxicity, train_toxicity_model
 from tests.llm.corpora import by_id, documents, with_clashes, words
 
-# Made-up insults and groups. Each insult offends only its own group, which no sum of weights can say.
+# Made-up insults and groups. Each insult offends only its own group; no sum of weights says that.
 INSULTS, GROUPS = ["grubnik", "slorpy"], ["zentians", "quorbs"]
 FILLER = words(random.Random(0), 300)
 

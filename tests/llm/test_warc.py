@@ -27,8 +27,8 @@ def response(body, *headers):
 
 
 def record(block, *headers, kind="response"):
-    head = "\r\n".join(["WARC/1.0", f"warc-type: {kind}", *headers, f"Content-Length: {len(block)}"])
-    return head, block
+    lines = ["WARC/1.0", f"warc-type: {kind}", *headers, f"Content-Length: {len(block)}"]
+    return "\r\n".join(lines), block
 
 
 def as_file(*records):
