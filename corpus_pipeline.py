@@ -14,5 +14,5 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, workdir: str | None = None) -> DataFrame:
-    """Apply ``STAGES`` to the ``documents`` of a data folder, keeping their tables in ``workdir``."""
+    """Apply ``STAGES`` to a data folder's ``documents``, keeping their tables in ``workdir``."""
     return stages.run_stages(spark, STAGES, sf_dir, workdir)
