@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -59,25 +60,31 @@ _OPTION_HELP = {
     "statement": "Spark SQL over prices, items and blacklist",
     "threshold": "the z-score above which a change is a spike",
     "thresholds": "the liquidity thresholds to try",
+    "tokenizer_dir": "the folder of the vocabulary files, if not TOKENIZER_DIR",
     "update": "whether to load the pending hours",
     "width": "items per block",
     "workdir": "where tables and clean panels are kept for later jobs",
 }
 
-_MODULES = ingestion, cleaning, analysis, exploration, dashboard, shapes, forecasting, streams, steps
 
-
-def jobs() -> dict[str, Job]:
-    """Every job by name: the public functions of the job modules."""
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of some job modules, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and inspect.getmodule(function) is module
         if not name.startswith("_")
     }
 
 
+def jobs() -> dict[str, Job]:
+    """Every market job by name."""
+    return jobs_in(
+        ingestion, cleaning, analysis, exploration, dashboard, shapes, forecasting, streams, steps
+    )
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if isinstance(default, Cleaning):
@@ -96,11 +103,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     parser.add_argument(flag, type=kind, nargs=count, default=default, help=note)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
-    parser = argparse.ArgumentParser("quotemill", description="Jobs over hourly market quotes.")
+def build_parser(offered: dict[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per ``offered`` job; by default, per market job."""
+    parser = argparse.ArgumentParser("quotemill", description="Jobs over a folder of tables.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
         command.set_defaults(job=job)
@@ -112,9 +119,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: dict[str, Job] | None = None) -> None:
     """Run the job that ``arguments`` name, and write or preview its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     job, output, master = options.pop("job"), options.pop("output"), options.pop("master")
     if "rules" in inspect.signature(job).parameters:
         options["rules"] = Cleaning(*[options.pop(rule.name) for rule in fields(Cleaning)])

@@ -29,7 +29,7 @@ FORECASTS = record(
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A network with its settings, the cleaning of its panel, and the last hour that it has seen."""
+    """A network with its settings, its panel's cleaning, and the last hour that it has seen."""
 
     network: Network
     settings: Autoregression
@@ -92,7 +92,7 @@ class PriceModel:
         return autoregressive.with_quantile_columns(rows).select(FORECASTS.names)
 
     def publish_forecasts(self, folds: Folds, path: str) -> DataFrame:
-        """Write :meth:`forecast` in place of earlier forecasts from its origins, and read it back."""
+        """Write :meth:`forecast` in place of earlier rows of its origins, and read it back."""
         table = Table(folds.panel.sparkSession, path, FORECASTS)
         is_fresh = bucket_number("origin").isin(self.origins(folds))
         table.overwrite(table.read().where(~is_fresh).union(self.forecast(folds)))

@@ -49,7 +49,7 @@ def publish_clean_panel(
 def analyze_published_panel(
     spark: SparkSession, data_dir: str, workdir: str | None = None, rules: Cleaning = STUDY
 ) -> DataFrame:
-    """Cluster, backtest and forecast every item from one panel; also write sizes and step errors."""
+    """Cluster, backtest and forecast every item from one panel; write sizes and step errors."""
     inputs, folder = Inputs(spark, data_dir), work_folder(spark, workdir)
     panel, items, _ = published_panel(inputs, folder, rules)
 

@@ -93,10 +93,10 @@ class Inputs:
         A new store starts from the folder's prices, catalog and blacklist. Plain tables are read in
         place and never changed, and an absent catalog or blacklist starts empty.
         """
-        if self.has_store():
+        if (own := PriceStore(self.spark, self.folder)).exists():
             store = PriceStore(self.spark, workdir or self.folder)
             if not store.exists():
-                store.item_records.overwrite(PriceStore(self.spark, self.folder).item_records.read())
+                store.item_records.overwrite(own.item_records.read())
                 store.blacklist.overwrite(self.blacklist())
                 store.prices.overwrite(self.prices())
         else:

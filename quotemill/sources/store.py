@@ -29,7 +29,7 @@ class PriceStore:
         """Run Spark SQL over the views ``prices``, ``items`` and ``blacklist``, as stored.
 
         ``prices`` also has its partition column, ``utc_day``, and ``items`` has every member of an
-        item in ``record``, a map of variants. ``parameters`` fill ``:name`` markers in the statement.
+        item in ``record``, a map of variants. ``parameters`` fill ``:name`` markers.
         """
         self.prices.read(with_day=True).createOrReplaceTempView("prices")
         self.item_records.read().createOrReplaceTempView("items")

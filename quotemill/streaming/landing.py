@@ -25,7 +25,9 @@ def landed(
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def replay(archive: DataFrame, order: str, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def replay(
+    archive: DataFrame, order: str, folder: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """An archived table as a stream whose batches follow the unique column ``order``.
 
     Rows beyond those already in ``folder`` are landed as files of ascending ranges, which become

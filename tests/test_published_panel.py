@@ -14,7 +14,8 @@ from tests.failures import dying_before_publishing
 
 @pytest.fixture
 def inputs(spark, tmp_path):
-    prices(spark, [quote(1, 0, 20), quote(1, 6, 40)]).write.parquet(f"{tmp_path}/hourly_prices.parquet")
+    stored = prices(spark, [quote(1, 0, 20), quote(1, 6, 40)])
+    stored.write.parquet(f"{tmp_path}/hourly_prices.parquet")
     catalog(spark, {1: "rope"}).write.parquet(f"{tmp_path}/item_catalog.parquet")
     return Inputs(spark, str(tmp_path))
 

@@ -127,8 +127,8 @@ def test_a_saved_model_beats_the_baseline_on_the_updated_store(spark, market, tm
     recent = panel.groupby("item_id").price.transform(lambda p: p.shift().rolling(7, 1).mean())
     baselines = panel.assign(baseline=recent).rename(columns={"datetime": "origin"})
     rows = forecasts.merge(baselines).dropna(subset=["predicted", "baseline", "actual"])
-    ours, theirs = ((rows[name] / rows.actual - 1).abs().mean() for name in ("predicted", "baseline"))
-    assert ours < theirs
+    errors = (rows[["predicted", "baseline"]].div(rows.actual, axis=0) - 1).abs().mean()
+    assert errors.predicted < errors.baseline
 
     again = forecasting.forecast_from_saved_model(spark, market, str(tmp_path))
     assert again.count() == len(forecasts)

@@ -20,7 +20,8 @@ def scattered(data_root, tmp_path_factory):
     for name in ("hourly_prices", "snapshot_payloads"):
         rows = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
         (folder / f"{name}.parquet").mkdir()
-        for number, part in enumerate(np.array_split(np.random.default_rng(0).permutation(len(rows)), 3)):
+        order = np.random.default_rng(0).permutation(len(rows))
+        for number, part in enumerate(np.array_split(order, 3)):
             pq.write_table(rows.take(part), folder / f"{name}.parquet" / f"{number}.parquet")
     return str(folder)
 
