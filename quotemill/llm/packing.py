@@ -26,7 +26,7 @@ from quotemill import schemas
 from quotemill.functions.arrays import small_frame
 from quotemill.llm.documents import unique_texts
 from quotemill.llm.scratch import Scratch
-from quotemill.llm.tokenizing import DocumentEncoder
+from quotemill.llm.tokenizing import DocumentEncoder, vocabulary_path
 from quotemill.session import materialize
 
 _ID_BYTES = 4
@@ -208,6 +208,13 @@ def best_fit(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         return materialize(stored.join(placed.drop("length"), ["doc_id", "piece"]))
 
 
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``best_fit`` under the word-level vocabulary, with a checksum in place of a piece's ids."""
+    vocabulary = vocabulary_path("word_bpe_49k.json", tokenizer_dir)
+    pieces = cut_pieces(docs, DocumentEncoder(docs.sparkSession, vocabulary, end_id=1))
+    return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of ``best_fit``: its ``ids``, ``doc_ids`` and their ``offsets``."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")

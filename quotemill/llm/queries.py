@@ -4,22 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.byte_pairs import BytePairCodec
+from quotemill.llm.documents import read_table
 from quotemill.llm.exact_dedup import copy_groups
 from quotemill.llm.jaccard_join import jaccard_components
 from quotemill.llm.language_id import identify_languages, train_language_model
 from quotemill.llm.line_dedup import drop_repeated_lines
-from quotemill.llm.packing import best_fit, cut_pieces
+from quotemill.llm.packing import packing_plan
 from quotemill.llm.token_files import read_token_files, write_token_files
 from quotemill.llm.tokenizing import DocumentEncoder, vocabulary_path
 from quotemill.llm.toxicity import score_toxicity, train_toxicity_model
 from quotemill.session import work_folder
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def _fold(folds: int) -> Column:
     """A document's fold for held-out evaluation, from its id."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
@@ -55,13 +51,6 @@ def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` goes in sequences of 4,096 ids, with a checksum of its ids."""
-    vocabulary = vocabulary_path("word_bpe_49k.json", tokenizer_dir)
-    pieces = cut_pieces(docs, DocumentEncoder(docs.sparkSession, vocabulary, end_id=1))
-    return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -11,10 +11,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.llm.documents import read_table
 from quotemill.llm.jaccard_join import drop_near_duplicates
 from quotemill.llm.language_id import identify_languages, train_language_model
 from quotemill.llm.line_dedup import drop_repeated_lines, has_content
-from quotemill.llm.queries import packing_plan, read_table
+from quotemill.llm.packing import packing_plan
 from quotemill.llm.toxicity import score_toxicity, train_toxicity_model
 from quotemill.session import work_folder
 from quotemill.sources.files import Folder

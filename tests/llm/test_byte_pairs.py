@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm import queries
 from quotemill.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, MergeTree, read_ranks
+from quotemill.llm.documents import read_table
 from quotemill.llm.tokenizing import vocabulary_path
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashes
 from tests.llm.test_tokenizing import TRICKY_TEXT
@@ -92,7 +93,7 @@ def test_null_and_unknown_ids_decode_to_nothing(spark, ranks):
 
 def test_the_job_reports_digests(spark, market, expected):
     result = by_id(queries.byte_pair_round_trip(spark, market))
-    for doc in queries.read_table(spark, market, "documents").collect():
+    for doc in read_table(spark, market, "documents").collect():
         ids = expected(doc.text)
         listed = ",".join(map(str, ids))
         digests = (sha256(text.encode()).hexdigest() for text in (listed, doc.text))

@@ -5,6 +5,7 @@ from statistics import mean
 import pytest
 
 from quotemill.llm import queries
+from quotemill.llm.documents import read_table
 from quotemill.llm.language_id import identify_languages, train_language_model
 from tests.llm.corpora import by_id, documents, with_clashes, words
 
@@ -71,7 +72,7 @@ def test_a_model_without_languages_rejects_only_letterless_texts(spark):
 
 def test_held_out_documents_are_identified(spark, market):
     result = by_id(queries.languages(spark, market))
-    docs = queries.read_table(spark, market, "documents").collect()
+    docs = read_table(spark, market, "documents").collect()
     held_out = [doc for doc in docs if zlib.crc32(str(doc.doc_id).encode()) % 4 == 2]
     assert {doc.doc_id for doc in held_out} == {i for i, row in result.items() if row.held_out}
     assert mean(result[doc.doc_id].lang_pred == doc.lang for doc in held_out) > 0.97

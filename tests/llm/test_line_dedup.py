@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from quotemill.llm import queries
+from quotemill.llm.documents import read_table
 from quotemill.llm.line_dedup import drop_repeated_lines, repeated_lines
 from tests.llm.corpora import by_id, documents, with_clashes
 
@@ -87,7 +88,7 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_job_keeps_only_first_lines(spark, data_root):
     folder, seen = str(data_root / "sf0.001"), []
     result = by_id(queries.lines_deduplicated(spark, folder))
-    for doc in sorted(queries.read_table(spark, folder, "documents").collect()):
+    for doc in sorted(read_table(spark, folder, "documents").collect()):
         kept = []
         for line in doc.text.split("\n"):
             similar = (other for other in seen if abs(len(other) - len(line)) <= 1)

@@ -10,6 +10,7 @@ import pytest
 from quotemill import schemas
 from quotemill.functions.arrays import small_frame
 from quotemill.llm import queries
+from quotemill.llm.documents import read_table
 from quotemill.llm.packing import assemble_sequences, best_fit, cut_pieces, sequences_needed
 from quotemill.llm.tokenizing import DocumentEncoder, vocabulary_path
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
@@ -96,7 +97,7 @@ def test_an_empty_table_and_an_oversized_piece(spark):
 
 
 def test_the_job_comes_within_one_sequence_of_the_volume(spark, market):
-    rows = sorted(queries.read_table(spark, market, "documents").select("doc_id", "text").collect())
+    rows = sorted(read_table(spark, market, "documents").select("doc_id", "text").collect())
     expected = [(*row[:4], zlib.crc32(row[4])) for row in brute_force_pieces(rows, 4096)]
     packed = queries.packed_sequences(spark, market).collect()
     assert sorted(row[:5] for row in packed) == expected

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from quotemill.llm import elias_fano, queries
+from quotemill.llm.documents import read_table
 from quotemill.llm.token_files import TokenShard, read_manifest, read_token_files, write_token_files
 from quotemill.llm.tokenizing import DocumentEncoder, vocabulary_path
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
@@ -74,6 +75,6 @@ def test_a_cut_off_shard_is_refused():
 
 
 def test_the_job_reports_what_it_stored(spark, market):
-    rows = queries.read_table(spark, market, "documents").select("doc_id", "text").collect()
+    rows = read_table(spark, market, "documents").select("doc_id", "text").collect()
     expected = [(*row[:3], zlib.crc32(row[3])) for row in brute_force(rows)]
     assert sorted(map(tuple, queries.token_files(spark, market).collect())) == expected

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from quotemill.llm import factorization, queries
+from quotemill.llm.documents import read_table
 from quotemill.llm.toxicity import Training, score_toxicity, train_toxicity_model
 from tests.llm.corpora import by_id, documents, with_clashes, words
 
@@ -79,7 +80,7 @@ def test_held_out_labels_are_predicted(spark, data_root):
     folder = str(data_root / "sf0.1")
     result = by_id(queries.toxicity(spark, folder))
     assert all(row.held_out == (zlib.crc32(b"%d" % i) % 5 == 0) for i, row in result.items())
-    labels = queries.read_table(spark, folder, "labels").collect()
+    labels = read_table(spark, folder, "labels").collect()
     held_out = [(row.toxic, result[row.doc_id]) for row in labels if result[row.doc_id].held_out]
     assert mean(row.predicted for toxic, row in held_out if toxic) > 0.8
     assert mean(row.predicted for toxic, row in held_out if not toxic) < 0.01
