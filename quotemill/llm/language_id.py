@@ -8,12 +8,12 @@ if that is still far below what texts of that language and length reach.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import (
@@ -36,6 +36,9 @@ _BANDS = _FEATURE_BITS + 2
 _SLICE_BYTES = 1 << 17
 _KMEANS_STEPS = 8
 
+# Shares are counted in parts of this whole, since integers add up alike in any order.
+_WHOLE = 1 << 48
+
 # The 32-bit golden ratio, for multiplicative hashing.
 _SCATTER = np.uint32(0x9E3779B1)
 
@@ -129,19 +132,31 @@ def _classified(docs: DataFrame, model: LanguageModel, fields: list[str]) -> Dat
     return with_fields(docs, classify(F.make_valid_utf8(text_or_empty())), fields)
 
 
-def _inverse_frequencies(labelled: DataFrame, total: int) -> np.ndarray:
+def _language_size(sizes: dict[str, int]) -> Column:
+    return F.create_map(*map(F.lit, chain.from_iterable(sizes.items())))[F.col("lang")]
+
+
+def _inverse_frequencies(labelled: DataFrame, sizes: dict[str, int]) -> np.ndarray:
+    """The IDF of every feature, with all languages weighing the same.
+
+    Otherwise all n-grams of the commonest language would count less, and it would lose every text
+    that it shares with another.
+    """
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_FEATURES, np.int64)
+        totals = np.zeros(_FEATURES, np.int64)
         for batch in batches:
             for rows in slices(batch["text"], _SLICE_BYTES):
-                np.add.at(counts, count_grams(batch["text"][rows]).features, 1)
-        yield pa.record_batch({"feature": np.flatnonzero(counts), "n": counts[counts > 0]})
+                grams, weights = count_grams(batch["text"][rows]), batch["weight"][rows].to_numpy()
+                np.add.at(totals, grams.features, np.repeat(weights, np.diff(grams.bounds)))
+        yield pa.record_batch({"feature": np.flatnonzero(totals), "total": totals[totals > 0]})
 
-    partial_counts = labelled.select("text").mapInArrow(count, "feature long, n long")
-    features, counts = partial_counts.groupBy("feature").sum("n").toArrow().columns
-    frequencies = np.zeros(_FEATURES)
-    frequencies[features.to_numpy()] = counts.to_numpy()
-    return (1 + np.log((1 + total) / (1 + frequencies))).astype(np.float32)
+    weighted = labelled.select("text", F.floor(_WHOLE / _language_size(sizes)).alias("weight"))
+    partial_totals = weighted.mapInArrow(count, "feature long, total long")
+    features, totals = partial_totals.groupBy("feature").sum("total").toArrow().columns
+    shares = np.zeros(_FEATURES)
+    shares[features.to_numpy()] = totals.to_numpy() / _WHOLE / len(sizes)
+    return (1 - np.log(shares + 1 / (1 + sum(sizes.values())))).astype(np.float32)
 
 
 def _spherical_kmeans(parts: list[Vectors], count: int) -> np.ndarray:
@@ -171,8 +186,7 @@ def _cluster_language(idf: np.ndarray, count: int, sample: pa.Table) -> pa.Table
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
     """Up to ``limit`` texts of each language, drawn by hash before anything is shuffled."""
-    shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, limit / n)))
-    drawn = labelled.where(F.col("draw") < shares[F.col("lang")])
+    drawn = labelled.where(F.col("draw") < limit / _language_size(sizes))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     return drawn.withColumn("place", place).where(F.col("place") <= limit)
 
@@ -207,19 +221,22 @@ def train_language_model(
     at ``min_share`` of that mean. Without any such row, the model knows no language.
     """
     text = F.make_valid_utf8(text_or_empty())
-    draw = F.pmod(F.xxhash64("doc_id", "text"), 1 << 40) / (1 << 40)
+    draw = F.pmod(F.xxhash64("doc_id", "text"), _WHOLE) / _WHOLE
     labelled = docs.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}")).select(
         F.col("lang").cast("string").alias("lang"), text.alias("text"), draw.alias("draw")
     )
     sizes = dict(labelled.groupBy("lang").count().collect())
-    idf = _inverse_frequencies(labelled, sum(sizes.values()))
-
-    fitted = []
-    if sizes:
-        cluster = partial(_cluster_language, idf, centroids_per_language)
-        samples = _sample(labelled, sizes, sample_per_language).groupBy("lang")
-        found = samples.applyInArrow(lambda rows: cluster(rows), "lang string, centroid binary")
-        fitted = sorted(found.collect())
+    if not sizes:
+        centroids, floors = np.empty((_FEATURES, 0)), np.empty((0, _BANDS))
+        return LanguageModel(np.ones(_FEATURES), centroids, [], floors)
+
+    idf = _inverse_frequencies(labelled, sizes)
+    samples = _sample(labelled, sizes, sample_per_language).groupBy("lang")
+    found = samples.applyInArrow(
+        lambda sample: _cluster_language(idf, centroids_per_language, sample),
+        "lang string, centroid binary",
+    )
+    fitted = sorted(found.collect())
     columns = np.frombuffer(b"".join(row.centroid for row in fitted), np.float32)
     centroids = np.ascontiguousarray(columns.reshape(-1, _FEATURES).T)
     languages = [row.lang for row in fitted]
