@@ -20,8 +20,9 @@ def test_a_jobs_arguments_become_typed_options():
 
 
 def test_cleaning_rules_become_options(spark, market, tmp_path):
-    cli.main(["series_vectors", market, "--n-hours", "24", "--output", f"{tmp_path}/out"])
-    assert set(rows_of(spark.read.parquet(f"{tmp_path}/out"), "point_count")) == {(140,)}
+    out = f"{tmp_path}/out"
+    cli.main(["standardize_prices", market, "--n-hours", "24", "--output", out])
+    assert {hour % 24 for (hour,) in rows_of(spark.read.parquet(out), "datetime")} == {0}
 
 
 def test_every_job_explains_itself(capsys):
