@@ -21,6 +21,9 @@ PENALTY = 0.3
 # The share of the latest misfit that is still expected one step later.
 PERSISTENCE = 0.9
 
+# Items are fitted this many at a time.
+_STACK_ITEMS = 32
+
 
 def _regressors(hours: np.ndarray, cut: int) -> np.ndarray:
     """One row per hour: a constant, a hinge for each trend segment before ``cut``, and waves."""
@@ -35,26 +38,38 @@ def _regressors(hours: np.ndarray, cut: int) -> np.ndarray:
     return np.column_stack([np.ones(len(hours)), hinges, *waves])
 
 
-def _extrapolate(history: np.ndarray, regressors: np.ndarray) -> np.ndarray:
-    """Fit ``history`` to the first rows of ``regressors`` and predict the remaining ones."""
-    future = regressors[len(history) :]
-    observed = np.flatnonzero(~np.isnan(history))
-    if not len(observed):
-        return np.full(len(future), np.nan)
-    past, last = regressors[observed], history[observed[-1]]
-    moves = history[observed] - last
+def _median(values: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """Per row, as a column, the median of the ``counted`` values; 0 if there are none."""
+    ordered, count = np.sort(np.where(counted, values, np.inf)), counted.sum(axis=1, keepdims=True)
+    middle = np.take_along_axis(ordered, np.hstack([(count - 1) // 2, count // 2]), axis=1)
+    return np.where(count > 0, middle.mean(axis=1, keepdims=True), 0)
+
+
+def _extrapolate(histories: np.ndarray, regressors: np.ndarray) -> np.ndarray:
+    """Fit each row of ``histories`` to the first rows of ``regressors``, and predict the others.
+
+    Products are stacked per item, so that an item's result doesn't depend on the others.
+    """
+    past, future = np.split(regressors, [histories.shape[1]])
+    observed = ~np.isnan(histories)
+    age = observed[:, ::-1].cumsum(axis=1)[:, ::-1]
+    last = _median(histories, observed & (age == 1))
+    moves = np.where(observed, histories - last, 0)
     ridge = np.diag([0.0] + [PENALTY] * (past.shape[1] - 1))
+    unpriced = age[:, :1] == 0
 
     def fit(weights: np.ndarray) -> np.ndarray:
-        weighted = past.T * weights
-        return np.linalg.solve(weighted @ past + ridge, weighted @ moves)
+        weighted = past.T * (weights * observed + unpriced)[:, None, :]
+        return np.linalg.solve(weighted @ past + ridge, weighted @ moves[..., None])
 
     # Crashes and mean-filled gaps survive cleaning, so refit with large misfits weighted down.
-    misfit = np.abs(moves - past @ fit(np.ones(len(moves))))
-    usual = 2 * np.median(misfit) or 1.0
+    misfit = np.abs(moves - (past @ fit(np.ones_like(moves)))[..., 0])
+    usual = 2 * _median(misfit, observed)
+    usual[usual == 0] = 1
     coefficients = fit(usual / np.maximum(misfit, usual))
-    latest = np.median((moves - past @ coefficients)[-3:])
-    return last + future @ coefficients + latest * PERSISTENCE ** np.arange(len(future))
+    latest = _median(moves - (past @ coefficients)[..., 0], observed & (age <= 3))
+    fading = latest * PERSISTENCE ** np.arange(len(future))
+    return np.where(unpriced, np.nan, last + (future @ coefficients)[..., 0] + fading)
 
 
 def backtest_trend_seasonal(folds: Folds) -> DataFrame:
@@ -63,11 +78,12 @@ def backtest_trend_seasonal(folds: Folds) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def trend_forecasts(batch: pa.Array) -> pa.Array:
-        histories = to_vectors(batch)
+        histories = np.array(to_vectors(batch))
+        stacks = np.split(histories, range(_STACK_ITEMS, len(histories), _STACK_ITEMS))
         predicted = np.empty((len(histories), len(cuts), horizon))
         for fold, cut in enumerate(cuts):
             regressors = _regressors(hours[: cut + horizon], cut)
-            predicted[:, fold] = [_extrapolate(prices[:cut], regressors) for prices in histories]
+            predicted[:, fold] = np.vstack([_extrapolate(s[:, :cut], regressors) for s in stacks])
         return to_lists(predicted.reshape(len(histories), -1))
 
     forecasts = price_histories(folds).withColumn("forecasts", trend_forecasts("prices"))

@@ -57,6 +57,13 @@ def reversed_requests(requests: DataFrame) -> DataFrame:
     return requests.where(~_in_order("start_date", "end_date"))
 
 
+def _hand_out(askers: DataFrame, panel: DataFrame) -> DataFrame:
+    """Give each asker its item's rows. They travel as one array, with the item's name once."""
+    cells = F.struct(*[column for column in panel.columns if column not in ("item_id", "name")])
+    series = panel.groupBy("item_id", "name").agg(F.collect_list(cells).alias("cells"))
+    return fan_out(askers, series, "item_id").select(*askers.columns, "name", F.inline("cells"))
+
+
 class ServingPanel:
     """A clean panel and its lookup of ids and names, computed once for any number of requests.
 
@@ -86,14 +93,14 @@ class ServingPanel:
     def serve_charts(self, requests: DataFrame) -> DataFrame:
         """For each request, the prices of the items whose name is in its ``item_names``."""
         prices = self.panel.select("item_id", "name", "datetime", "price")
-        served = fan_out(self._resolve(requests, "item_names", "name"), prices, "item_id")
+        served = _hand_out(self._resolve(requests, "item_names", "name"), prices)
         return served.select("request_id", *prices.columns)
 
     def serve_slices(self, requests: DataFrame) -> DataFrame:
         """For each request, the rows of its ``item_ids`` from ``start_date`` to ``end_date``."""
         valid = requests.where(_in_order("start_date", "end_date"))
         return (
-            fan_out(self._resolve(valid, "item_ids", "item_id"), self.panel, "item_id")
+            _hand_out(self._resolve(valid, "item_ids", "item_id"), self.panel)
             .where(_in_order("start_date", "datetime") & _in_order("datetime", "end_date"))
             .select("request_id", *self.panel.columns)
         )
