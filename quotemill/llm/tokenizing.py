@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from quotemill.llm.batches import PerWorker, batch_function, to_bytes
-from quotemill.llm.word_cache import BATCH_BYTES, WordCache
+from quotemill.llm.word_cache import BATCH_BYTES, CACHE_BYTES, WordCache
 
 # The split pattern of the public word-level BPE vocabularies.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -27,6 +28,9 @@ _LOCAL_STEPS = [
     {"type": "ByteLevel", "add_prefix_space": False},
 ]
 
+# The letters below this code point never combine with their neighbors under NFC.
+_END_OF_CYRILLIC = 0x530
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The named vocabulary file in ``folder``, or else in the folder that TOKENIZER_DIR names."""
@@ -46,15 +50,30 @@ def encodes_by_words(definition: dict) -> bool:
     def among(step: dict, kinds: list[dict]) -> bool:
         return any(kind.items() <= step.items() for kind in kinds)
 
-    steps = _steps(definition.get("normalizer")) + _steps(definition.get("pre_tokenizer"))
+    splitting = _steps(definition.get("pre_tokenizer"))
+    steps = _steps(definition.get("normalizer")) + splitting
     return (
-        any(among(step, _SPLITTING_STEPS) for step in steps)
+        any(among(step, _SPLITTING_STEPS) for step in splitting[:1])
         and all(among(step, _SPLITTING_STEPS + _LOCAL_STEPS) for step in steps)
         and all(token["special"] for token in definition.get("added_tokens", []))
     )
 
 
-def _open_tokenizer(definition: str) -> WordCache:
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the steps before the model make of a leading space, and of each letter within a word."""
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    letters = filter(str.isalpha, map(chr, range(_END_OF_CYRILLIC)))
+    framed = {ord(letter): pieces(f"a{letter}a") for letter in letters}
+    spellings = {point: found[0][1:-1] for point, found in framed.items() if len(found) == 1}
+    return spellings | {ord(" "): pieces(" a")[0][:-1]}
+
+
+def open_tokenizer(definition: str, cache_bytes: int = CACHE_BYTES) -> WordCache:
+    """The tokenizer that a file's content defines, behind a cache of its words."""
     # Spark gives a task one core, so the library must not start a thread for each of the host's.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
@@ -65,7 +84,22 @@ def _open_tokenizer(definition: str) -> WordCache:
     def encode_texts(texts: list[str]) -> list[list[int]]:
         return [row.ids for row in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return WordCache(encode_texts, encodes_by_words(json.loads(definition)))
+    if not encodes_by_words(json.loads(definition)):
+        return WordCache(encode_texts, by_words=False, max_bytes=cache_bytes)
+
+    spellings, tokenize = _letter_spellings(tokenizer), tokenizer.model.tokenize
+    is_plain = re.compile(f" ?[{''.join(map(chr, spellings)).strip()}]+").fullmatch
+
+    def encode_words(words: list[str]) -> list[list[int]]:
+        """Plain words go straight to the model: the steps before it cost three times as much."""
+        return [
+            [token.id for token in tokenize(word.translate(spellings))]
+            if is_plain(word)
+            else encode_texts([word])[0]
+            for word in words
+        ]
+
+    return WordCache(encode_words, max_bytes=cache_bytes)
 
 
 class DocumentEncoder:
@@ -79,7 +113,7 @@ class DocumentEncoder:
         definition = Path(tokenizer_path).read_text(encoding="utf-8")
         self.end_id = end_id
         self.max_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self._tokenizer = PerWorker(spark, definition, _open_tokenizer)
+        self._tokenizer = PerWorker(spark, definition, open_tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Within a task: the ids of the texts, as a ragged array."""

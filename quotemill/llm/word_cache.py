@@ -9,6 +9,7 @@ from quotemill.llm.batches import from_bytes, from_lists, is_space, slices, to_b
 
 # How much text to pass to ``WordCache.encode`` at once, to make up for indexing the known words.
 BATCH_BYTES = 6 << 20
+CACHE_BYTES = 32 << 20
 
 # The second-to-last UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
@@ -39,7 +40,7 @@ class WordCache:
         self,
         encode_texts: Callable[[list[str]], list[Sequence[int]]],
         by_words: bool = True,
-        max_bytes: int = 32 << 20,
+        max_bytes: int = CACHE_BYTES,
     ) -> None:
         self._encode_texts = encode_texts
         self._by_words = by_words

@@ -9,8 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from quotemill.llm.tokenizing import DocumentEncoder, encodes_by_words, vocabulary_path
-from quotemill.llm.word_cache import WordCache
+from quotemill.llm.tokenizing import (
+    DocumentEncoder,
+    encodes_by_words,
+    open_tokenizer,
+    vocabulary_path,
+)
 from tests.llm.corpora import ODD_TEXTS
 
 TRICKY_TEXT = st.text("aZs'tl1.,=é ß\n\t\x1c\x85\xa0   　̸́Σİ中🙂")
@@ -23,6 +27,11 @@ def tokenizer(name):
     return loaded
 
 
+@cache
+def by_words(name):
+    return open_tokenizer(Path(vocabulary_path(name)).read_text(), cache_bytes=200)
+
+
 def plain_ids(name, text):
     return tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
@@ -35,12 +44,18 @@ def as_lists(ids, bounds):
 @settings(deadline=None, max_examples=150)
 @given(texts=st.lists(TRICKY_TEXT | st.text() | st.none(), min_size=1, max_size=8))
 def test_words_give_the_ids_of_the_whole_text(name, texts):
-    words = WordCache(lambda batch: [plain_ids(name, word) for word in batch], max_bytes=200)
     for _ in range(2):
-        encoded = as_lists(*words.encode(pa.array(texts, pa.string())))
+        encoded = as_lists(*by_words(name).encode(pa.array(texts, pa.string())))
         assert encoded == [plain_ids(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_letter_is_spelled_as_the_tokenizer_does(name):
+    texts = [f"{c} {c}x x{c} {c}{c}{chr(ord(c) + 1)}" for c in map(chr, range(0x600))]
+    encoded = as_lists(*by_words(name).encode(pa.array(texts)))
+    assert encoded == [plain_ids(name, text) for text in texts]
+
+
 def test_other_tokenizers_get_whole_texts(spark, tmp_path):
     definition = json.loads(Path(vocabulary_path("byte_bpe_50k.json")).read_text())
     assert encodes_by_words(definition)
