@@ -19,7 +19,7 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(greatest(len(words) - 4, 1)), i -> array_to_string(words[i + 1:i + 5], ' ')
+        range(greatest(len(words) - 4, 1)), lambda i: array_to_string(words[i + 1:i + 5], ' ')
     )) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS MATERIALIZED (
