@@ -4,7 +4,6 @@ A record is two columns: ``head``, the version line and header lines as text, an
 bytes. Nothing is reordered or rewritten on reading.
 """
 
-import gzip
 import io
 import re
 import zlib
@@ -44,28 +43,54 @@ def fields(head: Column | str = "head") -> Column:
 
 def digest(data: Column | str) -> Column:
     """The SHA-1 digest of some bytes, as WARC headers spell it."""
-    forty_bits = F.regexp_extract_all(F.sha1(data), F.lit(".{10}"), 0)
-    digits = F.transform(forty_bits, lambda part: F.lpad(F.conv(part, 16, 32), 8, "0"))
-    spelled = F.translate(F.array_join(digits, ""), _CONV_DIGITS, _BASE32_DIGITS)
+    forty_bits = (F.substring(F.sha1(data), first, 10) for first in range(1, 41, 10))
+    digits = F.concat(*(F.lpad(F.conv(part, 16, 32), 8, "0") for part in forty_bits))
+    spelled = F.translate(digits, _CONV_DIGITS, _BASE32_DIGITS)
     return F.concat(F.lit("sha1:"), spelled)
 
 
 def record_id(name: Column) -> Column:
     """A name-based UUID, so that a repeated task or run gives a record the same id."""
-    parts = "(.{8})(.{4}).(.{3}).(.{3})(.{12}).*"
-    return F.regexp_replace(F.sha1(name), parts, "<urn:uuid:$1-$2-5$3-8$4-$5>")
+    spans = (1, 8), (9, 4), (14, 3), (18, 3), (21, 12)
+    groups = [F.substring(F.sha1(name), *span) for span in spans]
+    marks = map(F.lit, ["<urn:uuid:", "-", "-5", "-8", "-"])
+    return F.concat(*chain.from_iterable(zip(marks, groups, strict=True)), F.lit(">"))
+
+
+def _one_line(value: Column) -> Column:
+    return F.replace(F.replace(value.cast("string"), F.lit("\r")), F.lit("\n"), F.lit(" "))
 
 
 def make_head(headers: Mapping[str, Column], block: Column | str = "block") -> Column:
     """A head with the headers that aren't null, and the block's digest and length."""
     headers = {**headers, "WARC-Block-Digest": digest(block), "Content-Length": F.length(block)}
-    lines = (
-        F.concat(F.lit(f"{name}: "), F.regexp_replace(value.cast("string"), r"[\r\n]", " "))
-        for name, value in headers.items()
-    )
+    lines = (F.concat(F.lit(f"{name}: "), _one_line(value)) for name, value in headers.items())
     return F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines)
 
 
+class _Members(io.RawIOBase):
+    """Unpacks a row of gzip members. For small ones, this is far cheaper than ``gzip.GzipFile``."""
+
+    def __init__(self, packed: io.BufferedIOBase) -> None:
+        self._packed, self._pending, self._member = packed, b"", None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while (data := self._pending or self._packed.read(io.DEFAULT_BUFFER_SIZE)) or self._member:
+            member = self._member or zlib.decompressobj(wbits=31)
+            plain = member.decompress(data, len(buffer))
+            self._pending = member.unused_data if member.eof else member.unconsumed_tail
+            self._member = None if member.eof else member
+            if plain:
+                buffer[: len(plain)] = plain
+                return len(plain)
+            if self._member and not data:
+                raise zlib.error("The last member is cut off")
+        return 0
+
+
 def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[bytes, bytes, str | None]]:
     """Head, block and error of each record. After a bad one, reading goes on at the next."""
     lines = iter(partial(stream.readline, _CHUNK_BYTES), b"")
@@ -85,7 +110,7 @@ def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[bytes, bytes, str
                 parts.append(part)
                 missing -= len(part)
             yield head, b"".join(parts), "cut off" if missing else None
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+    except zlib.error:
         yield b"", b"", "damaged gzip"
 
 
@@ -99,7 +124,7 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open_file(address) as file:
             stream = raw = io.BufferedReader(file, _CHUNK_BYTES)
             if raw.peek(2).startswith(b"\x1f\x8b"):
-                stream = gzip.GzipFile(fileobj=raw, mode="rb")
+                stream = io.BufferedReader(_Members(raw), _CHUNK_BYTES)
             for head, block, error in parse_records(stream):
                 rows.append((address, head.decode(errors="replace"), block, error))
                 size += len(head) + len(block)

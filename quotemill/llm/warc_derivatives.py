@@ -18,9 +18,9 @@ from quotemill.llm.web_pages import PAGE, read_responses
 COPIED_FIELDS = ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address")
 
 
-def _checked_digest(name: str, actual: Column) -> Column:
+def _checked_digest(part: str) -> Column:
     """A digest as stated and as computed. ``matches`` is null unless it is SHA-1 in base 32."""
-    stated = warc.field(name)
+    stated, actual = F.col(f"stated_{part}_digest"), F.col(f"{part}_digest")
     matches = F.when(stated.rlike("(?i)^sha1:.{32}$"), F.upper(stated) == F.upper(actual))
     return F.struct(stated.alias("stated"), actual.alias("actual"), matches.alias("matches"))
 
@@ -29,8 +29,8 @@ def _envelope(conversion_id: Column) -> Column:
     status = F.regexp_extract("page.head", r"^\S+ +(\d{3})", 1).try_cast("int")
     parts = {
         "warc_headers": warc.fields(),
-        "block_digest": _checked_digest("WARC-Block-Digest", F.col("block_digest")),
-        "payload_digest": _checked_digest("WARC-Payload-Digest", F.col("payload_digest")),
+        "block_digest": _checked_digest("block"),
+        "payload_digest": _checked_digest("payload"),
         "payload_length": F.col("payload_length"),
         "http_status": status,
         "http_headers": warc.fields("page.head"),
@@ -62,6 +62,8 @@ def derive_records(records: DataFrame, copied: Sequence[str] = COPIED_FIELDS) ->
         "head",
         "page",
         F.coalesce(warc.field("WARC-Record-ID"), stand_in).alias("source_id"),
+        warc.field("WARC-Block-Digest").alias("stated_block_digest"),
+        warc.field("WARC-Payload-Digest").alias("stated_payload_digest"),
         warc.digest("block").alias("block_digest"),
         warc.digest(payload).alias("payload_digest"),
         (F.length("block") - F.col("page.body_start")).alias("payload_length"),

@@ -40,7 +40,8 @@ _MAX_BODY_BYTES = 1 << 28
 
 
 def _one_line(markup: str) -> str:
-    return " ".join(html.unescape(markup).split())
+    text = html.unescape(markup)
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def read_html(markup: str) -> tuple[str, str | None, list[tuple[str, str]]]:

@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import json
+import uuid
 
 import pytest
 
@@ -80,6 +81,7 @@ def test_derivatives_keep_links_headers_and_digests(spark):
     for row in (conversion, metadata):
         headers = headers_of(row)
         assert headers["WARC-Type"] == row.record_type
+        assert uuid.UUID(headers["WARC-Record-ID"].strip("<>")).version == 5
         assert headers["WARC-Refers-To"] == "<urn:x:1>"
         assert headers["WARC-Target-URI"] == "http://example.org/"
         assert headers["WARC-Block-Digest"] == sha1(row.block)
