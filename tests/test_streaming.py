@@ -103,7 +103,7 @@ def test_resampling_counts_late_rows_and_ignores_repeats(spark, folder):
     repeated = quote(1, 0, 10, 1)
     for rows in ([repeated, quote(1, 5000, 7, 1)], [repeated, quote(1, 1, 30, 1)]):
         prices(spark, rows).coalesce(1).write.mode("append").parquet(landing)
-    stream = landed(spark, landing, schemas.PRICES, maxFilesPerTrigger="1")
+    stream = landed(spark, landing, schemas.PRICES, batch_bytes=1)
     with dying_before_publishing("prices_6h"):
         maintain_rollup(stream, rollup)
     maintain_rollup(stream, rollup)
