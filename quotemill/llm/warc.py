@@ -28,14 +28,17 @@ _CHUNK_BYTES = 1 << 22
 
 
 def field(name: str, head: Column | str = "head") -> Column:
-    """The value of the first header of this name, in any case; null if there is none."""
-    pattern = rf"(?i)\n\Q{name}\E:[ \t]*([^\r\n]*)"
-    return F.nullif(F.rtrim(F.regexp_extract(head, pattern, 1)), F.lit(""))
+    """The value of the header of this name, in any case; null if there is none."""
+    pattern = rf"\n\Q{name}\E:[ \t]*([^\r\n]*)"
+    # The search for the usual spelling can skip ahead, and is several times faster.
+    found = (F.regexp_extract(head, flags + pattern, 1) for flags in ("", "(?i)"))
+    return F.rtrim(F.coalesce(*(F.nullif(value, F.lit("")) for value in found)))
 
 
 def fields(head: Column | str = "head") -> Column:
     """All headers after the first line, in order and with repeats, as ``name`` and ``value``."""
-    unfolded = F.regexp_replace(head, r"\r?\n[ \t]+", " ")
+    is_folded = F.contains(head, F.lit("\n ")) | F.contains(head, F.lit("\n\t"))
+    unfolded = F.coalesce(F.when(is_folded, F.regexp_replace(head, r"\r?\n[ \t]+", " ")), head)
     pattern = F.lit(r"\n([^:\r\n]+):[ \t]*([^\r\n]*)")
     names, values = (F.regexp_extract_all(unfolded, pattern, group) for group in (1, 2))
     return F.arrays_zip(names.alias("name"), values.alias("value"))
@@ -43,7 +46,12 @@ def fields(head: Column | str = "head") -> Column:
 
 def digest(data: Column | str) -> Column:
     """The SHA-1 digest of some bytes, as WARC headers spell it."""
-    forty_bits = (F.substring(F.sha1(data), first, 10) for first in range(1, 41, 10))
+    return spell_digest(F.sha1(data))
+
+
+def spell_digest(hex_digits: Column | str) -> Column:
+    """A hexadecimal SHA-1 digest as WARC headers spell it."""
+    forty_bits = (F.substring(hex_digits, first, 10) for first in range(1, 41, 10))
     digits = F.concat(*(F.lpad(F.conv(part, 16, 32), 8, "0") for part in forty_bits))
     spelled = F.translate(digits, _CONV_DIGITS, _BASE32_DIGITS)
     return F.concat(F.lit("sha1:"), spelled)

@@ -31,7 +31,7 @@ def _envelope(conversion_id: Column) -> Column:
         "warc_headers": warc.fields(),
         "block_digest": _checked_digest("block"),
         "payload_digest": _checked_digest("payload"),
-        "payload_length": F.col("payload_length"),
+        "payload_length": F.col("page.payload_length"),
         "http_status": status,
         "http_headers": warc.fields("page.head"),
         "title": F.col("page.title"),
@@ -56,17 +56,15 @@ def derive_records(records: DataFrame, copied: Sequence[str] = COPIED_FIELDS) ->
     responses = records.where(F.lower(warc.field("WARC-Type")) == "response").select(
         "head", F.coalesce("block", F.lit(b"")).alias("block")
     )
-    payload = F.substr("block", F.col("page.body_start") + 1)
-    stand_in = warc.record_id(F.concat(F.col("head").cast("binary"), "block"))
+    stand_in = warc.record_id(F.concat("head", "page.block_sha1"))
     pages = responses.withColumn("page", read("block")).select(
         "head",
         "page",
         F.coalesce(warc.field("WARC-Record-ID"), stand_in).alias("source_id"),
         warc.field("WARC-Block-Digest").alias("stated_block_digest"),
         warc.field("WARC-Payload-Digest").alias("stated_payload_digest"),
-        warc.digest("block").alias("block_digest"),
-        warc.digest(payload).alias("payload_digest"),
-        (F.length("block") - F.col("page.body_start")).alias("payload_length"),
+        warc.spell_digest("page.block_sha1").alias("block_digest"),
+        warc.spell_digest("page.payload_sha1").alias("payload_digest"),
     )
 
     def id_of(kind: Column) -> Column:

@@ -3,13 +3,16 @@
 import html
 import re
 import zlib
+from hashlib import sha1
 
 import pyarrow as pa
 
 PAGE = pa.struct(
     {
         "head": pa.string(),
-        "body_start": pa.int32(),
+        "block_sha1": pa.string(),
+        "payload_sha1": pa.string(),
+        "payload_length": pa.int32(),
         "text": pa.string(),
         "title": pa.string(),
         "links": pa.list_(pa.struct({"tag": pa.string(), "url": pa.string()})),
@@ -47,17 +50,19 @@ def _one_line(markup: str) -> str:
 def read_html(markup: str) -> tuple[str, str | None, list[tuple[str, str]]]:
     """The visible text with a line per block, the title, and the links as they are written."""
     parts = iter(_MARKUP.split(markup))
-    lines, title, links = [[next(parts)]], None, []
+    line = [next(parts)]
+    lines, title, links = [line], None, []
     for hidden, content, tag, attributes, text in zip(*[parts] * 5, strict=True):
         if tag and tag.lower() in _BLOCKS:
-            lines.append([])
+            if line:
+                lines.append(line := [])
         elif attributes and (target := _TARGET.search(attributes)):
             links.append((tag.lower(), target[target.lastindex].replace("&amp;", "&")))
         elif hidden and title is None and hidden.lower() == "title":
             title = _one_line(content)
         if text:
-            lines[-1].append(text)
-    shown = (_one_line("".join(line)) for line in lines if line)
+            line.append(text)
+    shown = map(_one_line, map("".join, lines))
     return "\n".join(filter(None, shown)), title, links
 
 
@@ -98,13 +103,14 @@ def _decode(body: bytes, headers: dict[str, str]) -> str | None:
 def read_response(block: bytes) -> tuple:
     """The fields of ``PAGE``. A block that isn't HTTP is all body; one that isn't text has none."""
     gap = _HEAD_END.search(block).span() if block.startswith(b"HTTP/") else (0, 0)
-    head = block[: gap[0]].decode("latin-1")
+    head, payload = block[: gap[0]].decode("latin-1"), block[gap[1] :]
     named = (line.partition(":") for line in head.lower().split("\n")[1:])
     headers = {name: value.strip() for name, _, value in named}
     kind = headers.get("content-type") or "text/html"
     is_text = "html" in kind or kind.startswith("text/")
-    text = _decode(block[gap[1] :], headers) if is_text else None
-    return head, gap[1], *(read_html(text) if text and "html" in kind else (text, None, []))
+    text = _decode(payload, headers) if is_text else None
+    content = read_html(text) if text and "html" in kind else (text, None, [])
+    return head, sha1(block).hexdigest(), sha1(payload).hexdigest(), len(payload), *content
 
 
 def read_responses(blocks: pa.Array) -> pa.Array:

@@ -4,11 +4,12 @@ import hashlib
 import json
 import uuid
 
+import pyarrow as pa
 import pytest
 
 from quotemill.llm import warc
 from quotemill.llm.warc_derivatives import derive_records, write_derivatives
-from quotemill.llm.web_pages import read_html, read_response
+from quotemill.llm.web_pages import read_html, read_responses
 from tests.llm.corpora import with_clashes
 
 # The pages, records and damaged files below are made up for the tests.
@@ -65,7 +66,7 @@ def test_html_gives_visible_text_title_and_links():
     ids=range(9),
 )
 def test_bodies_are_decoded(block, text):
-    assert read_response(block)[2] == text
+    assert read_responses(pa.array([block]))[0]["text"].as_py() == text
 
 
 def test_derivatives_keep_links_headers_and_digests(spark):
