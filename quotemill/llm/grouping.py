@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.llm.scratch import Scratch
+
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
@@ -39,3 +41,28 @@ def with_totals(
         {name: total(name).over(group) for name, (total, _) in totals.items()}
     )
     return salted.join(whole, [*keys, "_salt"]).drop("_salt")
+
+
+def blocked_join(
+    left: DataFrame, right: DataFrame, key: str, scratch: Scratch, block_rows: int = 32
+) -> DataFrame:
+    """An inner join for keys that may be frequent on both sides.
+
+    On each side, a key's rows are dealt into blocks of about ``block_rows``. Every two blocks meet
+    on their own, so neither the input nor the output of a key piles up in one task.
+    """
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    grids = sides.groupBy(key).agg(
+        F.ceil(F.count_if("is_left") / block_rows).alias("_lefts"),
+        F.ceil(F.count_if(~F.col("is_left")) / block_rows).alias("_rights"),
+    )
+    grids = scratch.table(grids.where(F.least("_lefts", "_rights") > 0))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s")).alias(own)
+        partners = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
+        copies = rows.join(grids, key).select(*rows.columns, block, partners)
+        return copies.repartition(key, "_left", "_right")
+
+    lefts, rights = dealt(left, "_left", "_right"), dealt(right, "_right", "_left")
+    return lefts.join(rights, [key, "_left", "_right"]).drop("_left", "_right")

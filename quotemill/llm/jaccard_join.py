@@ -29,10 +29,9 @@ from pyspark.sql import functions as F
 from quotemill.llm.batches import batch_function, from_lists, mix, row_sums, to_lists
 from quotemill.llm.components import connected_components, with_roots
 from quotemill.llm.documents import unique_documents, unique_texts
-from quotemill.llm.grouping import partitions_for, shuffle_partitions, with_totals
+from quotemill.llm.grouping import blocked_join, partitions_for, shuffle_partitions, with_totals
 from quotemill.llm.scratch import Scratch
 from quotemill.llm.shingles import private_counts, shingle_sets
-from quotemill.operators.distribute import fan_out
 from quotemill.session import materialize
 
 _MIN_HASHES = 4
@@ -147,22 +146,28 @@ class _Join:
     def neighboring_groups(self, queries: DataFrame) -> DataFrame:
         """The pairs of groups, ``one`` and ``other``, that share a token early in two members.
 
-        Linked sets have so many common tokens that the first of them must be early in both. It is
-        earlier still in the smaller set, so tokens that very many sets have are hardly ever tried.
+        Two sets overlap in no more tokens than either has from their first common one on. So each
+        token of a set has a ``reach``: the largest partner for which it could be that first one.
+        Tokens that very many sets have come last, reach no partner, and are never tried.
         """
         above, below = self.threshold.as_integer_ratio()
-        size, left = F.col("size"), F.col("shared") - F.col("rank")
+        size, remaining = F.col("size"), F.col("shared") - F.col("rank")
+        reach = F.floor(remaining * (above + below) / above) - size
         early = F.slice("tokens", 1, (F.col("shared") - size * above / below + 1).cast("int"))
         ranked = queries.select("*", F.posexplode(early).alias("rank", "token"))
-        cells = ranked.groupBy("token", "group").agg(
-            F.min(F.when(left * (above + below) >= 2 * above * size, size)).alias("smaller"),
-            F.max(size).alias("larger"),
+        cell = F.struct("group", F.min(size).alias("smallest"), F.max(reach).alias("reach"))
+        cells = self.scratch.table(ranked.groupBy("token", "group").agg(cell.alias("one")))
+
+        one, other = F.col("one"), F.col("other")
+        # ``one`` stands for the smaller set of a link, which must reach its own size at least.
+        ones = cells.select("token", "one").where(one["smallest"] <= one["reach"])
+        others = cells.select("token", one.alias("other"))
+        met = blocked_join(ones, others, "token", self.scratch).where(
+            (one["group"] != other["group"])
+            & (one["smallest"] <= other["reach"])
+            & (other["smallest"] <= one["reach"])
         )
-        cells = self.scratch.table(cells)
-        ones = cells.select("token", F.col("group").alias("one"), "smaller").dropna()
-        others = cells.select("token", F.col("group").alias("other"), "larger")
-        possible = (F.col("one") != F.col("other")) & (F.col("smaller") <= F.col("larger"))
-        pairs = fan_out(ones, others, "token").where(possible)
+        pairs = met.select(one["group"].alias("one"), other["group"].alias("other"))
         ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
         return self.scratch.table(pairs.select(*ends).distinct())
 
@@ -197,8 +202,8 @@ class _Join:
 
         worth_opening = F.exists(F.array(_overlap("union", query["tokens"])), qualifies)
         has_link = F.exists("members", lambda member: self._linked(query, member))
-        met = fan_out(askers, blocks, "block").where(F.when(worth_opening, has_link))
-        return met.select("home", "block.group")
+        met = blocked_join(askers, blocks, "block", self.scratch)
+        return met.where(F.when(worth_opening, has_link)).select("home", "block.group")
 
     def components(self, texts: DataFrame) -> DataFrame:
         """``doc_id``, ``size`` and the component's first document."""

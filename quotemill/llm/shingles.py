@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from quotemill.llm.batches import (
     GOLDEN,
@@ -68,7 +68,7 @@ def _pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.Table:
     order = np.argsort(narrow, kind="stable")
     bounds = np.append(run_starts(narrow[order]), len(order))
     shares = {name: to_bytes(values[order], bounds) for name, values in columns.items()}
-    return pa.table({"bucket": buckets[order[bounds[:-1]]].astype(np.int64), **shares})
+    return pa.table({"bucket": buckets[order[bounds[:-1]]].astype(np.int32), **shares})
 
 
 def _unpack(rows: pa.Table, name: str, dtype: type = np.int64) -> np.ndarray:
@@ -142,13 +142,14 @@ def private_counts(
                 posts = _post(doc_ids.to_numpy(), owners.to_numpy(), to_sets(sources), buckets)
                 yield from posts.to_batches()
 
+    def per_bucket(packed: DataFrame) -> GroupedData:
+        return packed.repartitionById(buckets, "bucket").groupBy("bucket")
+
     posts = rows.toDF("doc_id", "owner", "source").mapInArrow(
-        post, "bucket long, count binary, doc_id binary, owner binary, size binary, tokens binary"
+        post, "bucket int, count binary, doc_id binary, owner binary, size binary, tokens binary"
     )
-    counts = posts.groupBy("bucket").applyInArrow(
+    counts = per_bucket(posts).applyInArrow(
         lambda bucket: _count_bucket(bucket, buckets),
-        "bucket long, doc_id binary, size binary, private binary",
-    )
-    return counts.groupBy("bucket").applyInArrow(
-        _add_counts, "doc_id long, size long, private long"
+        "bucket int, doc_id binary, size binary, private binary",
     )
+    return per_bucket(counts).applyInArrow(_add_counts, "doc_id long, size long, private long")
