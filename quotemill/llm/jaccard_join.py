@@ -17,6 +17,8 @@ The bound is taken from coarse to fine, so that each finer one runs on far fewer
 Grouping only decides how much work is left. Every link between two groups is found in step 4.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -62,8 +64,8 @@ def _overlap(one: Column | str, other: Column | str) -> Column:
 
 
 def _set() -> Column:
-    """A set as its full ``size`` and those of its ``tokens`` that another set may have."""
-    return F.struct("size", "tokens")
+    """A document's set: its full ``size`` and those of its ``tokens`` that another may have."""
+    return F.struct("doc_id", "size", "tokens")
 
 
 @dataclass(frozen=True)
@@ -171,8 +173,11 @@ class _Join:
         ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
         return self.scratch.table(pairs.select(*ends).distinct())
 
-    def open_groups(self, queries: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The pairs of groups that have a link. Members of the smaller group query the larger."""
+    def qualifying_blocks(self, queries: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Each ``query`` of group ``home`` with the ``members`` of every ``block`` it must open.
+
+        Of each of the ``pairs`` of groups, the members of the smaller query the larger.
+        """
         volumes = self.scratch.table(queries.groupBy("group").agg(F.sum("shared").alias("volume")))
         n_blocks = F.ceil(F.col("volume") / self.block_tokens)
         block = F.struct("group", "number").alias("block")
@@ -195,24 +200,27 @@ class _Join:
             self.scratch.table(visits.select("home", block)), "home"
         )
 
-        query = F.col("query")
+        size = F.col("query.size")
 
         def qualifies(bound: Column) -> Column:
-            return self._reaches(bound, query["size"] + F.greatest("smallest", bound) - bound)
+            return self._reaches(bound, size + F.greatest("smallest", bound) - bound)
 
-        worth_opening = F.exists(F.array(_overlap("union", query["tokens"])), qualifies)
-        has_link = F.exists("members", lambda member: self._linked(query, member))
         met = blocked_join(askers, blocks, "block", self.scratch)
-        return met.where(F.when(worth_opening, has_link)).select("home", "block.group")
+        return met.where(F.exists(F.array(_overlap("union", "query.tokens")), qualifies))
+
+    def _grouped(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        filled = sets.where(F.col("size") > 0)
+        twins = self.merge_equal_sets(filled)
+        return twins, self.partition(filled, twins.where(F.col("doc_id") == F.col("twin")))
 
     def components(self, texts: DataFrame) -> DataFrame:
         """``doc_id``, ``size`` and the component's first document."""
         loners, sets = self.bound_by_corpus(texts)
-        filled = sets.where(F.col("size") > 0)
-        twins = self.merge_equal_sets(filled)
-        grouped = self.partition(filled, twins.where(F.col("doc_id") == F.col("twin")))
+        twins, grouped = self._grouped(sets)
         queries = self.bound_by_other_groups(grouped)
-        links = self.open_groups(queries, self.neighboring_groups(queries))
+        opened = self.qualifying_blocks(queries, self.neighboring_groups(queries))
+        has_link = F.exists("members", lambda member: self._linked(F.col("query"), member))
+        links = opened.where(has_link).select("home", "block.group")
 
         groups = grouped.select(F.col("doc_id").alias("twin"), "group")
         roots = with_roots(groups, "group", connected_components(links, self.scratch))
@@ -224,6 +232,43 @@ class _Join:
             .union(sets.where(F.col("size") == 0).select(*alone))
         )
 
+    def links(self, texts: DataFrame) -> DataFrame:
+        """Both ends and the similarity of each link. For this, a set opens its own group too."""
+        twins, grouped = self._grouped(self.bound_by_corpus(texts)[1])
+        apart = self.bound_by_other_groups(grouped.withColumn("group", F.col("doc_id")))
+        groups = grouped.select("doc_id", "group")
+        queries = self.scratch.table(apart.drop("group").join(groups, "doc_id"))
+        pairs = self.neighboring_groups(queries).union(queries.select("group", "group").distinct())
+
+        query, member = F.col("query"), F.col("member")
+        once = (F.col("home") != F.col("block.group")) | (query["doc_id"] < member["doc_id"])
+        overlap = _overlap(query["tokens"], member["tokens"])
+        found = (
+            self.qualifying_blocks(queries, pairs)
+            .withColumn("member", F.explode("members"))
+            .where(once & self._linked(query, member))
+            .select(
+                F.least(query["doc_id"], member["doc_id"]),
+                F.greatest(query["doc_id"], member["doc_id"]),
+                overlap / (query["size"] + member["size"] - overlap),
+            )
+        )
+        copies = twins.where(F.col("doc_id") != F.col("twin"))
+        return found.union(copies.select("twin", "doc_id", F.lit(1.0)))
+
+
+@contextmanager
+def _joining(
+    texts: DataFrame, threshold: float, shingle_words: int, block_tokens: int
+) -> Iterator[_Join]:
+    if not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
+    buckets = partitions_for(texts, F.octet_length("text"), _BUCKET_TEXT_BYTES)
+    buckets = max(buckets, shuffle_partitions(texts))
+    exact = Fraction(threshold).limit_denominator(10_000)
+    with Scratch(texts.sparkSession) as scratch:
+        yield _Join(exact, shingle_words, block_tokens, buckets, scratch)
+
 
 def jaccard_components(
     docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, block_tokens: int = 1 << 15
@@ -239,15 +284,22 @@ def jaccard_components(
     Rows without an id are left out, rows that share one count once (see ``unique_documents``),
     other columns are ignored, and an empty table gives no rows.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
     texts = unique_texts(docs)
-    buckets = partitions_for(texts, F.octet_length("text"), _BUCKET_TEXT_BYTES)
-    buckets = max(buckets, shuffle_partitions(texts))
-    exact = Fraction(threshold).limit_denominator(10_000)
-    with Scratch(docs.sparkSession) as scratch:
-        found = _Join(exact, shingle_words, block_tokens, buckets, scratch).components(texts)
-        return materialize(found.toDF("doc_id", "n_shingles", "component_id"))
+    with _joining(texts, threshold, shingle_words, block_tokens) as join:
+        return materialize(join.components(texts).toDF("doc_id", "n_shingles", "component_id"))
+
+
+def jaccard_links(
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, block_tokens: int = 1 << 15
+) -> DataFrame:
+    """The links behind ``jaccard_components``: ``doc_id``, a greater ``other_id``, and ``jaccard``.
+
+    Documents with equal sets link to the first of them, which stands for them in all other links.
+    Unlike the components, the links of a family of near copies grow with the square of its size.
+    """
+    texts = unique_texts(docs)
+    with _joining(texts, threshold, shingle_words, block_tokens) as join:
+        return materialize(join.links(texts).toDF("doc_id", "other_id", "jaccard"))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75) -> DataFrame:

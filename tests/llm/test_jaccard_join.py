@@ -7,23 +7,33 @@ import pytest
 
 from quotemill.llm import jaccard_join, queries, queries_sql
 from quotemill.llm.components import connected_components
-from quotemill.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from quotemill.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
 from quotemill.llm.scratch import Scratch
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes, words
 
 
-def brute_force(rows, threshold, size):
+def shingled(rows, size):
     sets = {}
-    for doc_id, text in rows:
+    for doc_id, text in sorted(rows):
         found = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
         starts = range(max(len(found) - size + 1, bool(found)))
-        sets[doc_id] = {tuple(found[start : start + size]) for start in starts}
-    roots = {doc_id: doc_id for doc_id in sets}
+        sets[doc_id] = frozenset(tuple(found[start : start + size]) for start in starts)
+    return sets
+
+
+def all_links(sets, threshold):
     for (i, one), (j, other) in combinations(sets.items(), 2):
         if one and len(one & other) >= Fraction(str(threshold)) * len(one | other):
-            low, high = sorted((roots[i], roots[j]))
-            roots = {doc_id: low if root == high else root for doc_id, root in roots.items()}
+            yield i, j, len(one & other) / len(one | other)
+
+
+def brute_force(rows, threshold, size):
+    sets = shingled(rows, size)
+    roots = {doc_id: doc_id for doc_id in sets}
+    for i, j, _ in all_links(sets, threshold):
+        low, high = sorted((roots[i], roots[j]))
+        roots = {doc_id: low if root == high else root for doc_id, root in roots.items()}
     return sorted((doc_id, len(sets[doc_id]), roots[doc_id]) for doc_id in sets)
 
 
@@ -56,6 +66,15 @@ def test_the_matrix_alone_finds_every_link(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == brute_force(rows, 0.75, 5)
 
 
+def test_links_are_all_pairs_with_copies_folded(spark):
+    rows = families(random.Random(8))
+    links = list(all_links(shingled(rows, 5), 0.75))
+    copies = {j for _, j, jaccard in links if jaccard == 1}
+    expected = [(i, j, x) for i, j, x in links if i not in copies and (x == 1 or j not in copies)]
+    found = jaccard_links(documents(spark, rows), block_tokens=200)
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_odd_ids_and_clashing_columns(spark):
     rows = [(None, "a b"), (2, "a b"), (2, "a b"), (3, "A  B"), (4, None), (5, None)]
     docs = with_clashes(documents(spark, rows), "component_id", "size", "group")
