@@ -1,14 +1,18 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A text is the set of its terms: each word, and each word's first letters, which its inflections
-share. Besides a weight per term, the machine learns a weight for every pair of terms, so an insult
-can count for more beside a mention of a group than either does alone.
-
-Terms count by presence and aren't divided by the length, so an insult weighs as much in a book as
-in a line. To keep a long text's many harmless terms from adding up, the machine is given the terms
-whose association with the label is strongest, and the weaker that is, the more a term is penalized.
+A text is the set of its terms: each word, and its stems of three to eight letters, which its
+inflections and compounds share. A word or stem gives a second term where it is repeated, and a
+third where it is also frequent, which tells a tirade from a passing mention. Besides a weight per
+term, the machine learns a weight for every pair of terms, so an insult can count for more beside a
+mention of a group than either does alone.
+
+Terms count by presence and aren't divided by the length, so a single insult weighs as much in a
+book as in a line. To keep a long text's many harmless terms from adding up, the machine is given
+the terms whose association with the label is strongest, and the weaker that is, the more a term is
+penalized.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -24,15 +28,21 @@ from quotemill.llm.batches import (
     from_bytes,
     from_lists,
     hash_spans,
+    row_sums,
     rows_of,
     run_starts,
+    slices,
     to_lists,
 )
 from quotemill.llm.documents import text_or_empty
 from quotemill.llm.scratch import Scratch
 
-_TERM_BITS = 28
-_STEM_BYTES = 4
+_HASH_BITS = 29
+_STEM_LETTERS = range(3, 9)
+_TALLY_BYTES = 1 << 20
+
+# A repeated word or stem is frequent from this share of a text's words.
+_FREQUENT_SHARE = 1 / 256
 
 # A term's parameters have a penalty of 1 at this evidence. It falls with the cube of the evidence.
 _FAIR_EVIDENCE = 10.0
@@ -45,7 +55,7 @@ class Training:
 
     max_labels: int = 200_000
     max_terms: int = 1 << 16
-    min_evidence: float = 6.0
+    min_evidence: float = 10.0
     factors: int = 4
     shard_rows: int = 25_000
     averagings: int = 3
@@ -54,26 +64,46 @@ class Training:
     seed: int = 0
 
 
-def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct terms of each text, as a ragged array. Words are runs of letters and digits."""
-    lowered = pc.utf8_lower(texts)
-    data, bounds = from_bytes(lowered)
+def _find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of letters and digits in UTF-8 texts."""
     wide = data[data >= 128].tobytes().decode()
     points, index = np.unique(np.frombuffer(wide.encode("utf-32-le"), "<u4"), return_inverse=True)
     is_letter = np.array([chr(point).isalnum() for point in points], bool)
     in_word = (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
     widths = 2 + (points > 0x7FF) + (points > 0xFFFF)
     in_word[data >= 128] = np.repeat(is_letter[index], widths[index])
+    return find_runs(in_word, bounds)
+
+
+def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A key of row and hash for every word and stem, in order, and each row's number of words."""
+    data, bounds = from_bytes(pc.utf8_lower(texts))
+    starts, ends = _find_words(data, bounds)
+    word_bounds = np.searchsorted(starts, bounds)
+    rows = rows_of(word_bounds, np.uint64) << _HASH_BITS
+    keys = [rows | hash_spans(data, starts, ends) >> 64 - _HASH_BITS]
 
-    starts, ends = find_runs(in_word, bounds)
-    rows, long = rows_of(np.searchsorted(starts, bounds), np.uint64), ends - starts > _STEM_BYTES
-    stems = ~hash_spans(data, starts[long], starts[long] + _STEM_BYTES)
-    hashes = np.concatenate([hash_spans(data, starts, ends), stems])
-    keys = np.concatenate([rows, rows[long]]) << _TERM_BITS | hashes >> 64 - _TERM_BITS
-    keys.sort()
-    keys = keys[run_starts(keys)]
-    firsts = np.searchsorted(keys, np.arange(len(texts) + 1, dtype=np.uint64) << _TERM_BITS)
-    return (keys & (1 << _TERM_BITS) - 1).astype(np.int32), firsts
+    stem_ends = starts
+    for letters in range(1, _STEM_LETTERS.stop):
+        longer = np.flatnonzero(stem_ends < ends)
+        rows, starts, ends, stem_ends = (part[longer] for part in (rows, starts, ends, stem_ends))
+        lead = data[stem_ends]
+        stem_ends = stem_ends + 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)
+        if letters in _STEM_LETTERS:
+            keys.append(rows | ~hash_spans(data, starts, stem_ends) >> 64 - _HASH_BITS)
+    return np.sort(np.concatenate(keys)).view(np.int64), np.diff(word_bounds)
+
+
+def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms of each text, as a ragged array. Words are runs of letters and digits."""
+    keys, n_words = _occurrences(texts)
+    firsts = run_starts(keys)
+    keys, counts = keys[firsts], np.diff(firsts, append=len(keys))
+    rows, hashes = keys >> _HASH_BITS, keys & (1 << _HASH_BITS) - 1
+    levels = [counts >= least for least in (1, 2, np.maximum(n_words * _FREQUENT_SHARE, 2)[rows])]
+    found, level = np.nonzero(np.column_stack(levels))
+    terms = hashes[found] * len(levels) + level
+    return terms.astype(np.int32), np.searchsorted(rows[found], np.arange(len(texts) + 1))
 
 
 @dataclass(frozen=True)
@@ -96,16 +126,27 @@ class ToxicityModel:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """The terms and label of the sampled documents. The corpus isn't shuffled."""
+    """The text and label of the sampled documents. The corpus isn't shuffled."""
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
     single = known.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     draw = F.xxhash64("doc_id", F.lit(training.seed))
     sample = single.orderBy(draw, "doc_id").limit(training.max_labels)
     texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
-    terms = batch_function(lambda batch: to_lists(*hashed_terms(batch)), "array<int>")
-    return texts.join(F.broadcast(sample), "doc_id").select(
-        "doc_id", "toxic", terms("text").alias("terms")
-    )
+    return texts.join(F.broadcast(sample), "doc_id")
+
+
+def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per slice of the examples and term, how many toxic and how many clean ones have it."""
+    for batch in batches:
+        for rows in slices(batch["text"], _TALLY_BYTES):
+            terms, bounds = hashed_terms(batch["text"][rows])
+            labels = np.repeat(batch["toxic"][rows].to_numpy(), np.diff(bounds))
+            marked = np.sort(terms.astype(np.int64) << 1 | labels)
+            runs = np.append(run_starts(marked >> 1), len(marked))
+            yes = row_sums(marked & 1, runs)
+            yield pa.record_batch(
+                {"term": marked[runs[:-1]] >> 1, "yes": yes, "no": np.diff(runs) - yes}
+            )
 
 
 def _strongest_terms(examples: DataFrame, toxic: int, clean: int, training: Training) -> pa.Table:
@@ -116,8 +157,9 @@ def _strongest_terms(examples: DataFrame, toxic: int, clean: int, training: Trai
         parts = [count * F.log(F.greatest(count, F.lit(1))) for count in (yes + no, yes, no)]
         return parts[0] - parts[1] - parts[2]
 
-    counts = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-    yes, no = F.sum("toxic"), F.sum(1 - F.col("toxic"))
+    tallies = examples.mapInArrow(_tally_terms, "term long, yes long, no long")
+    counts = tallies.groupBy(F.col("term").cast("int").alias("term"))
+    yes, no = F.sum("yes"), F.sum("no")
     gain = spread(F.lit(toxic), F.lit(clean)) - spread(yes, no) - spread(toxic - yes, clean - no)
     scored = counts.agg((2 * gain).alias("evidence"))
     strong = scored.where(F.col("evidence") >= training.min_evidence)
@@ -163,10 +205,10 @@ def train_toxicity_model(
             return model
 
         known = batch_function(
-            lambda lists: to_lists(*model.features(*from_lists(lists))), "array<int>"
+            lambda texts: to_lists(*model.features(*hashed_terms(texts))), "array<int>"
         )
         shard = F.pmod(F.hash("doc_id"), -(-(toxic + clean) // training.shard_rows)).alias("shard")
-        features = known("terms").alias("features")
+        features = known("text").alias("features")
         shards = scratch.table(examples.select("doc_id", "toxic", shard, features))
         penalties = np.append((_FAIR_EVIDENCE / evidence) ** 3 + _LEAST_PENALTY, 0)
         for _ in range(training.averagings):

@@ -1,16 +1,19 @@
 import random
+import re
 import zlib
+from collections import Counter
 from itertools import combinations, product
 from statistics import mean
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from quotemill.llm import factorization, queries
 from quotemill.llm.documents import read_table
-from quotemill.llm.toxicity import Training, score_toxicity, train_toxicity_model
-from tests.llm.corpora import by_id, documents, with_clashes, words
+from quotemill.llm.toxicity import Training, hashed_terms, score_toxicity, train_toxicity_model
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashes, words
 
 # Made-up insults and groups. Each insult offends only its own group; no sum of weights says that.
 INSULTS, GROUPS = ["grubnik", "slorpy"], ["zentians", "quorbs"]
@@ -54,6 +57,40 @@ def test_the_logit_sums_weights_and_all_pairs():
     assert scores == pytest.approx(1 / (1 + np.exp(-logits)))
 
 
+def plain_terms(text):
+    found = re.findall(r"[^\W_]+", pc.utf8_lower(text).as_py())
+    stems = [word[:size] + "-" for word in found for size in range(3, min(len(word), 8) + 1)]
+    least = 1, 2, max(2, len(found) / 256)
+    counts = Counter(found + stems).items()
+    return {(form, level) for form, count in counts for level in range(3) if count >= least[level]}
+
+
+def test_texts_share_the_terms_that_a_plain_count_finds():
+    texts = [text or "" for text in ODD_TEXTS]
+    texts += ["Ägypter ägyptisch", "ägyptens 𐐀𐐀𐐀𐐁", "𐐨𐐨𐐨 中文字", "word word" + " x" * 511]
+    terms, bounds = hashed_terms(pa.array(texts))
+    hashed = [set(part) for part in np.split(terms, bounds[1:-1])]
+    plain = list(map(plain_terms, texts))
+    assert np.diff(bounds).tolist() == list(map(len, plain))
+    for one, other in combinations(range(len(texts)), 2):
+        assert len(hashed[one] & hashed[other]) == len(plain[one] & plain[other])
+
+
+def test_an_unseen_inflection_is_told_from_a_harmless_word_that_begins_alike(spark):
+    draw = random.Random(4)
+    # Two made-up families of words that differ from their fifth letter on.
+    stems = ["жубрал", "жубрик"]
+
+    def text(label):
+        return " ".join([*draw.choices(FILLER, k=30), stems[label] + words(draw, 1)[0]])
+
+    labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(200)]
+    docs = documents(spark, [(doc_id, text(label)) for doc_id, label in labels])
+    model = train_toxicity_model(docs, labels_of(spark, labels))
+    unseen = [0, 1] * 20
+    assert (model.score(pa.array(map(text, unseen))).to_numpy() >= 0.5).tolist() == unseen
+
+
 def test_pairs_are_learned_that_linear_weights_miss(spark, model):
     assert accuracy(model) > 0.99
     assert accuracy(train(spark, factors=0)) < 0.9
