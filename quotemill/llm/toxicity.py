@@ -56,6 +56,7 @@ class Training:
     max_labels: int = 200_000
     max_terms: int = 1 << 16
     min_evidence: float = 10.0
+    min_odds_ratio: float = 2.0
     factors: int = 4
     shard_rows: int = 25_000
     averagings: int = 3
@@ -149,8 +150,12 @@ def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _strongest_terms(examples: DataFrame, toxic: int, clean: int, training: Training) -> pa.Table:
-    """Terms with their ``evidence``: the G statistic of their association with the label."""
+def _strongest_terms(examples: DataFrame, toxic: int, clean: int, training: Training) -> DataFrame:
+    """Terms with their ``evidence``: the G statistic of their association with the label.
+
+    Given enough labels, the faintest leaning of a common word is significant. So a term must also
+    change the odds of the label by ``min_odds_ratio``, up or down.
+    """
 
     def spread(yes: Column, no: Column) -> Column:
         """The entropy of a split, times its number of rows."""
@@ -161,9 +166,11 @@ def _strongest_terms(examples: DataFrame, toxic: int, clean: int, training: Trai
     counts = tallies.groupBy(F.col("term").cast("int").alias("term"))
     yes, no = F.sum("yes"), F.sum("no")
     gain = spread(F.lit(toxic), F.lit(clean)) - spread(yes, no) - spread(toxic - yes, clean - no)
-    scored = counts.agg((2 * gain).alias("evidence"))
+    ratio = (yes + 0.5) / (no + 0.5) * (clean - no + 0.5) / (toxic - yes + 0.5)
+    matters = F.greatest(ratio, 1 / ratio) >= training.min_odds_ratio
+    scored = counts.agg(F.when(matters, 2 * gain).alias("evidence"))
     strong = scored.where(F.col("evidence") >= training.min_evidence)
-    return strong.orderBy(F.desc("evidence"), "term").limit(training.max_terms).toArrow()
+    return strong.orderBy(F.desc("evidence"), "term").limit(training.max_terms)
 
 
 def _fit_and_average(
@@ -196,7 +203,8 @@ def train_toxicity_model(
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.table(_examples(docs, labels, training))
         toxic, clean = examples.agg(*(F.count_if(F.col("toxic") == x) for x in (1, 0))).first()
-        terms, evidence = map(np.array, _strongest_terms(examples, toxic, clean, training).columns)
+        strongest = scratch.table(_strongest_terms(examples, toxic, clean, training))
+        terms, evidence = map(np.array, strongest.toArrow().sort_by("term").columns)
 
         shape = len(terms) + 1, 1 + training.factors
         model = ToxicityModel(terms, np.random.default_rng(training.seed).normal(0, 0.01, shape))
