@@ -4,16 +4,36 @@ The parameters are a matrix with a row per feature: its linear weight, then its
 logit of a set is the sum of its weights plus the dot products of all pairs of its factors.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 
-from quotemill.llm.batches import bounds_of, row_sums, rows_of
+from quotemill.llm.batches import bounds_of, row_sums
+
+# The L1 penalty of a pass is what one set can pull, plus so many standard deviations of the
+# gradient. Here and below, the first of two rows is for weights and the second for factors.
+_DEVIATIONS = np.float32([[2.0], [2.3]])
+_PACE = np.float32([[1.0], [0.3]])
+_BIAS_PACE = 3.0
+
+# A parameter that starts at this size has half the penalty, so what is learned is hardly shrunk.
+_SETTLED = np.float32([[0.3], [0.05]])
+
+# The spread of a feature's nudge is a multiple of its weight, within these bounds.
+_NUDGE_PER_WEIGHT = 3.0
+_NUDGE_BOUNDS = 0.03, 0.5
+_DIRECTIONS = 1 << 16
 
+# A feature's state: its summed squared gradients, their variance, the relief from the penalty,
+# and then the pull on each parameter.
+_STATE_CUTS = 2, 4, 6
 
-def _logits(own: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The logits, and the sums of the factors, from the parameters of each set's features."""
+
+def _logits(own: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The logits, from the parameters of each set's features."""
     sums = row_sums(own, bounds)
     squares = row_sums(np.einsum("ij,ij->i", own[:, 1:], own[:, 1:]), bounds)
-    return sums[:, 0] + ((sums[:, 1:] ** 2).sum(axis=1) - squares) / 2, sums
+    return sums[:, 0] + ((sums[:, 1:] ** 2).sum(axis=1) - squares) / 2
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -22,46 +42,124 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 def predict(parameters: np.ndarray, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The probability of label 1 for each set of a ragged array. The last weight is the bias."""
-    return _sigmoid(_logits(parameters[features], bounds)[0].astype(float) + parameters[-1, 0])
+    return _sigmoid(_logits(parameters[features], bounds).astype(float) + parameters[-1, 0])
 
 
-def fit(
-    parameters: np.ndarray,
+def _squares(columns: np.ndarray) -> np.ndarray:
+    """The squared size of the weight and of the factors, from a column per feature."""
+    return np.stack([columns[0] ** 2, np.einsum("ij,ij->j", columns[1:], columns[1:])])
+
+
+def _scaled(columns: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    return np.concatenate([columns[:1] * scales[0], columns[1:] * scales[1]])
+
+
+def _stiffness(power: np.ndarray, rate: float) -> np.ndarray:
+    return (1 + np.sqrt(power)) / (rate * _PACE)
+
+
+def _start(parameters: np.ndarray, rate: float) -> np.ndarray:
+    """A row of state per feature, from which a fit goes on."""
+    learned = np.flatnonzero(parameters.any(axis=1))
+    own, nothing = parameters[learned].T, np.zeros((2, len(learned)))
+    relief, pull = np.sqrt(_squares(own)) / _SETTLED, _scaled(own, _stiffness(nothing, rate))
+    states = np.zeros((len(parameters), _STATE_CUTS[-1] + len(own)), np.float32)
+    states[learned] = np.concatenate([nothing, nothing, relief, pull]).T
+    return states
+
+
+def _solve(state: np.ndarray, passes: int, rate: float) -> np.ndarray:
+    """The parameters that balance the gradients so far against the penalty."""
+    power, variance, relief, pull = np.split(state, _STATE_CUTS)
+    penalty = (passes + _DEVIATIONS * np.sqrt(passes * variance)) / (1 + relief)
+    kept = 1 - penalty / np.maximum(np.sqrt(_squares(pull)), penalty)
+    return _scaled(pull, kept / _stiffness(power, rate))
+
+
+def _distinct(values: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values and each value's index among them. ``places`` is room to work in."""
+    numbers = np.arange(len(values), dtype=places.dtype)
+    places[values] = numbers
+    chosen = places.take(values)
+    kept = np.flatnonzero(chosen == numbers)
+    numbers[kept] = np.arange(len(kept))
+    return values[kept], numbers.take(chosen).astype(np.intp)
+
+
+def _gradient(
+    factors: np.ndarray,
     features: np.ndarray,
     bounds: np.ndarray,
+    scores: np.ndarray,
+    labels: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient of a batch's summed log loss and its variance, with a column per feature."""
+
+    def per_feature(values: np.ndarray) -> np.ndarray:
+        totals = np.bincount(features, np.repeat(values, np.diff(bounds)), factors.shape[1])
+        return totals.astype(np.float32)
+
+    errors, doubts = scores - labels, scores * (1 - scores)
+    sums = [row_sums(factor.take(features), bounds) for factor in factors]
+    gradient = np.stack([per_feature(errors * slope) for slope in (1, *sums)])
+    gradient[1:] -= gradient[0] * factors
+    in_pairs = np.maximum(doubts, errors**2) * sum(slope**2 for slope in sums)
+    return gradient, np.stack([per_feature(doubts), per_feature(in_pairs)])
+
+
+def fit(
+    parameters: np.ndarray,
+    sets: Sequence[np.ndarray],
     labels: np.ndarray,
-    penalties: np.ndarray,
     steps: int,
     rate: float,
     seed: int,
     batch_size: int = 256,
 ) -> np.ndarray:
-    """Lower the log loss by Adam, plus half of each parameter's square times its penalty.
+    """Lower the log loss plus an L1 penalty, by FTRL-Proximal (McMahan and others, 2013).
+
+    Every feature of a set gets the gradient of its weight and of its factors, and the penalty holds
+    either at zero while that is no more than noise. As factors that are all zero have no gradient,
+    the first half of the steps takes it at randomly nudged factors. So a pair can be learned even
+    if neither feature tells anything alone.
 
     Every set is visited at least once, in batches of at least ``batch_size`` where there are as
     many.
     """
-    parameters, order = parameters.copy(), np.random.default_rng(seed).permutation(len(labels))
+    random = np.random.default_rng(seed)
+    order = random.permutation(len(labels))
     batches = np.array_split(order, np.clip(len(labels) // batch_size, 1, steps))
-    mean, power = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, steps + 1):
-        chosen = batches[step % len(batches)]
-        own_bounds = bounds_of(bounds[chosen + 1] - bounds[chosen])
-        row = rows_of(own_bounds)
-        present = features[np.arange(len(row)) + (bounds[chosen] - own_bounds[:-1])[row]]
-
-        own = parameters[present]
-        logits, sums = _logits(own, own_bounds)
-        errors = (_sigmoid(logits + parameters[-1, 0]) - labels[chosen]) / len(chosen)
-        slopes = sums[row] - own
-        slopes[:, 0] = 1
-        gradient = penalties * parameters
-        for column, slope in enumerate(slopes.T * errors[row]):
-            gradient[:, column] += np.bincount(present, slope, len(parameters))
-        gradient[-1, 0] = errors.sum()
-
-        mean += (gradient - mean) * 0.1
-        power += (gradient**2 - power) * 0.01
-        move = mean / (1 - 0.9**step) / (np.sqrt(power / (1 - 0.99**step)) + 1e-8)
-        parameters -= rate * (1 - step / (steps + 1)) * move
-    return parameters
+    directions = random.standard_normal((parameters.shape[1] - 1, _DIRECTIONS), np.float32)
+    states, places = _start(parameters, rate), np.empty(len(parameters), np.int32)
+    bias, bias_power = float(parameters[-1, 0]), 0.0
+    for step in range(steps):
+        chosen, passes = batches[step % len(batches)], step // len(batches) + 1
+        bounds = bounds_of([len(sets[row]) for row in chosen])
+        present, features = _distinct(np.concatenate([sets[row] for row in chosen]), places)
+        state = np.ascontiguousarray(states.take(present, axis=0).T)
+        own = _solve(state, passes, rate)
+
+        nonzero = np.flatnonzero(own.any(axis=0).take(features))
+        logits = _logits(own.T[features[nonzero]], np.searchsorted(nonzero, bounds))
+        scores = _sigmoid(logits.astype(float) + bias)
+        spread = np.clip(_NUDGE_PER_WEIGHT * np.abs(own[0]), *_NUDGE_BOUNDS)
+        spread *= max(0, 1 - 2 * step / steps)
+        nudged = own[1:] + spread * directions.take(present % _DIRECTIONS, axis=1)
+        gradient, noise = _gradient(nudged, features, bounds, scores, labels[chosen])
+
+        power, variance, _, pull = np.split(state, _STATE_CUTS)
+        before = _stiffness(power, rate)
+        power += _squares(gradient)
+        variance += noise
+        pull += _scaled(own, _stiffness(power, rate) - before) - gradient
+        states[present] = state.T
+
+        error = (scores - labels[chosen]).sum()
+        bias_power += error**2
+        bias -= _BIAS_PACE * rate * error / (1 + np.sqrt(bias_power))
+
+    fitted = states[:, _STATE_CUTS[-1] :]
+    for part in np.array_split(states, 64):
+        part[:, _STATE_CUTS[-1] :] = _solve(part.T, passes, rate).T
+    fitted[-1, 0] = bias
+    return fitted

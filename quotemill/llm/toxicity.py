@@ -7,18 +7,18 @@ term, the machine learns a weight for every pair of terms, so an insult can coun
 mention of a group than either does alone.
 
 Terms count by presence and aren't divided by the length, so a single insult weighs as much in a
-book as in a line. To keep a long text's many harmless terms from adding up, the machine is given
-the terms whose association with the label is strongest, and the weaker that is, the more a term is
-penalized.
+book as in a line. Every term is hashed to a slot of a fixed-size table, which has a weight and
+factors per slot. To keep a long text's many harmless terms from adding up, the fit has a penalty
+that leaves a slot at zero unless it helps, alone or in a pair.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm import factorization
@@ -26,37 +26,28 @@ from quotemill.llm.batches import (
     batch_function,
     find_runs,
     from_bytes,
-    from_lists,
     hash_spans,
-    row_sums,
     rows_of,
     run_starts,
     slices,
-    to_lists,
 )
 from quotemill.llm.documents import text_or_empty
 from quotemill.llm.scratch import Scratch
 
 _HASH_BITS = 29
 _STEM_LETTERS = range(3, 9)
-_TALLY_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 19
 
 # A repeated word or stem is frequent from this share of a text's words.
 _FREQUENT_SHARE = 1 / 256
 
-# A term's parameters have a penalty of 1 at this evidence. It falls with the cube of the evidence.
-_FAIR_EVIDENCE = 10.0
-_LEAST_PENALTY = 0.01
-
 
 @dataclass(frozen=True)
 class Training:
     """The settings of a fit. ``max_labels`` bounds the sample of labelled rows that it reads."""
 
     max_labels: int = 200_000
-    max_terms: int = 1 << 16
-    min_evidence: float = 10.0
-    min_odds_ratio: float = 2.0
+    table_slots: int = 1 << 22
     factors: int = 4
     shard_rows: int = 25_000
     averagings: int = 3
@@ -109,14 +100,28 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The terms that the machine knows, and its parameters for them in the same order."""
+    """A hash table of parameters, stored as its ``slots`` that aren't zero and then the bias."""
 
-    terms: np.ndarray
+    table_slots: int
+    slots: np.ndarray
     parameters: np.ndarray
 
+    @classmethod
+    def from_table(cls, table: np.ndarray) -> "ToxicityModel":
+        """The model with a row of parameters for each slot, and a last one for the bias."""
+        slots = np.flatnonzero(table[:-1].any(axis=1)).astype(np.int32)
+        return cls(len(table) - 1, slots, table[np.append(slots, -1)])
+
+    def table(self) -> np.ndarray:
+        """The inverse of ``from_table``."""
+        table = np.zeros((self.table_slots + 1, self.parameters.shape[1]), np.float32)
+        table[np.append(self.slots, -1)] = self.parameters
+        return table
+
     def features(self, terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of each row's terms, the numbers of the known ones."""
-        numbers = pc.index_in(pa.array(terms), pa.array(self.terms)).fill_null(-1).to_numpy()
+        """Of each row's terms, where the parameters are of those that aren't zero."""
+        slots = pa.array(terms % self.table_slots)
+        numbers = pc.index_in(slots, pa.array(self.slots)).fill_null(-1).to_numpy()
         known = np.flatnonzero(numbers >= 0)
         return numbers[known], np.searchsorted(known, bounds)
 
@@ -136,59 +141,43 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     return texts.join(F.broadcast(sample), "doc_id")
 
 
-def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice of the examples and term, how many toxic and how many clean ones have it."""
+def _hash_shard(
+    batches: Iterator[pa.RecordBatch], table_slots: int
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The slots of each example's terms, and the labels, in the order of ``doc_id``."""
+    ids, sets, labels = [], [], []
     for batch in batches:
-        for rows in slices(batch["text"], _TALLY_BYTES):
+        ids += batch["doc_id"].to_pylist()
+        labels += batch["toxic"].to_pylist()
+        for rows in slices(batch["text"], _SLICE_BYTES):
             terms, bounds = hashed_terms(batch["text"][rows])
-            labels = np.repeat(batch["toxic"][rows].to_numpy(), np.diff(bounds))
-            marked = np.sort(terms.astype(np.int64) << 1 | labels)
-            runs = np.append(run_starts(marked >> 1), len(marked))
-            yes = row_sums(marked & 1, runs)
-            yield pa.record_batch(
-                {"term": marked[runs[:-1]] >> 1, "yes": yes, "no": np.diff(runs) - yes}
-            )
-
-
-def _strongest_terms(examples: DataFrame, toxic: int, clean: int, training: Training) -> DataFrame:
-    """Terms with their ``evidence``: the G statistic of their association with the label.
-
-    Given enough labels, the faintest leaning of a common word is significant. So a term must also
-    change the odds of the label by ``min_odds_ratio``, up or down.
-    """
-
-    def spread(yes: Column, no: Column) -> Column:
-        """The entropy of a split, times its number of rows."""
-        parts = [count * F.log(F.greatest(count, F.lit(1))) for count in (yes + no, yes, no)]
-        return parts[0] - parts[1] - parts[2]
-
-    tallies = examples.mapInArrow(_tally_terms, "term long, yes long, no long")
-    counts = tallies.groupBy(F.col("term").cast("int").alias("term"))
-    yes, no = F.sum("yes"), F.sum("no")
-    gain = spread(F.lit(toxic), F.lit(clean)) - spread(yes, no) - spread(toxic - yes, clean - no)
-    ratio = (yes + 0.5) / (no + 0.5) * (clean - no + 0.5) / (toxic - yes + 0.5)
-    matters = F.greatest(ratio, 1 / ratio) >= training.min_odds_ratio
-    scored = counts.agg(F.when(matters, 2 * gain).alias("evidence"))
-    strong = scored.where(F.col("evidence") >= training.min_evidence)
-    return strong.orderBy(F.desc("evidence"), "term").limit(training.max_terms)
+            sets += np.split(terms % table_slots, bounds[1:-1])
+    order = sorted(range(len(ids)), key=ids.__getitem__)
+    return [sets[row] for row in order], np.array(labels)[order]
 
 
 def _fit_and_average(
-    shards: DataFrame, model: ToxicityModel, penalties: np.ndarray, training: Training
+    shards: DataFrame, model: ToxicityModel, training: Training, seed: int, scratch: Scratch
 ) -> ToxicityModel:
-    """Fit every shard from the same parameters, and average what they arrive at."""
+    """Fit every shard from the same parameters, and average what they arrive at.
 
-    def fit(shard: pa.Table) -> pa.Table:
-        rows = shard.sort_by("doc_id")
-        data = *from_lists(rows["features"].combine_chunks()), rows["toxic"].to_numpy()
-        settings = training.steps, training.rate, training.seed
-        fitted = factorization.fit(model.parameters, *data, penalties, *settings)
-        return pa.table({"rows": [len(rows)], "parameters": [fitted.tobytes()]})
+    A text is smaller than its terms, so it is hashed in the task that fits it.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, labels = _hash_shard(batches, model.table_slots)
+        settings = training.steps, training.rate, seed
+        fitted = ToxicityModel.from_table(factorization.fit(model.table(), sets, labels, *settings))
+        packed = {"slots": [fitted.slots.tobytes()], "parameters": [fitted.parameters.tobytes()]}
+        yield pa.record_batch({"rows": [len(labels)], **packed})
 
-    fits = shards.groupBy("shard").applyInArrow(fit, "rows long, parameters binary")
-    sizes, parameters = zip(*sorted(fits.collect()), strict=True)
-    mean = np.average([np.frombuffer(packed) for packed in parameters], axis=0, weights=sizes)
-    return replace(model, parameters=mean.reshape(model.parameters.shape))
+    fits = shards.groupBy("shard").applyInArrow(fit, "rows long, slots binary, parameters binary")
+    results = sorted(scratch.table(fits).collect())
+    mean, total = np.zeros_like(model.table()), sum(result.rows for result in results)
+    for rows, slots, parameters in results:
+        own = np.frombuffer(parameters, np.float32).reshape(-1, mean.shape[1])
+        mean[np.append(np.frombuffer(slots, np.int32), -1)] += own * (rows / total)
+    return ToxicityModel.from_table(mean)
 
 
 def train_toxicity_model(
@@ -203,24 +192,16 @@ def train_toxicity_model(
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.table(_examples(docs, labels, training))
         toxic, clean = examples.agg(*(F.count_if(F.col("toxic") == x) for x in (1, 0))).first()
-        strongest = scratch.table(_strongest_terms(examples, toxic, clean, training))
-        terms, evidence = map(np.array, strongest.toArrow().sort_by("term").columns)
-
-        shape = len(terms) + 1, 1 + training.factors
-        model = ToxicityModel(terms, np.random.default_rng(training.seed).normal(0, 0.01, shape))
-        model.parameters[-1, 0] = np.log((toxic + 1) / (clean + 2))
-        if not len(terms):
+        bias = np.zeros((1, 1 + training.factors), np.float32)
+        bias[0, 0] = np.log((toxic + 1) / (clean + 2))
+        model = ToxicityModel(training.table_slots, np.empty(0, np.int32), bias)
+        if not toxic:
             return model
 
-        known = batch_function(
-            lambda texts: to_lists(*model.features(*hashed_terms(texts))), "array<int>"
-        )
-        shard = F.pmod(F.hash("doc_id"), -(-(toxic + clean) // training.shard_rows)).alias("shard")
-        features = known("text").alias("features")
-        shards = scratch.table(examples.select("doc_id", "toxic", shard, features))
-        penalties = np.append((_FAIR_EVIDENCE / evidence) ** 3 + _LEAST_PENALTY, 0)
-        for _ in range(training.averagings):
-            model = _fit_and_average(shards, model, penalties[:, None] / (toxic + clean), training)
+        shard = F.pmod(F.hash("doc_id"), -(-(toxic + clean) // training.shard_rows))
+        shards = examples.withColumn("shard", shard)
+        for number in range(training.averagings):
+            model = _fit_and_average(shards, model, training, training.seed + number, scratch)
         return model
 
 

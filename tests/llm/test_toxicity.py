@@ -96,6 +96,35 @@ def test_pairs_are_learned_that_linear_weights_miss(spark, model):
     assert accuracy(train(spark, factors=0)) < 0.9
 
 
+def train_on(spark, rows, **settings):
+    texts, labels = zip(*rows, strict=True)
+    docs, marks = documents(spark, [*enumerate(texts)]), labels_of(spark, [*enumerate(labels)])
+    return train_toxicity_model(docs, marks, Training(**settings))
+
+
+@pytest.mark.parametrize(
+    "toxic_and_clean",
+    [
+        # With and without the group, a tenth of the texts is toxic.
+        {(0, 0): (225, 2025), (1, 0): (15, 135), (0, 1): (0, 540), (1, 1): (60, 0)},
+        # With and without either word, half of them are.
+        {(0, 0): (0, 300), (1, 0): (300, 0), (0, 1): (300, 0), (1, 1): (0, 300)},
+    ],
+    ids=["neutral group", "both neutral"],
+)
+def test_a_pair_is_learned_although_the_group_alone_leaves_the_odds_even(spark, toxic_and_clean):
+    draw = random.Random(5)
+
+    def text(insult, group):
+        return " ".join(draw.choices(FILLER, k=30) + INSULTS[:insult] + GROUPS[:group])
+
+    marks = {case: [1] * toxic + [0] * clean for case, (toxic, clean) in toxic_and_clean.items()}
+    model = train_on(spark, [(text(*case), label) for case in marks for label in marks[case]])
+    for case, (toxic, clean) in toxic_and_clean.items():
+        scores = model.score(pa.array([text(*case) for _ in range(100)])).to_numpy()
+        assert np.mean((scores >= 0.5) == (toxic > clean)) > 0.95
+
+
 def test_odd_rows_each_get_their_score(spark, model):
     book = " ".join(random.Random(3).choices(FILLER, k=100_000))
     rows = [(1, None), (1, None), (None, ""), (2, book), (3, f"«Grubnik!» {book} ZENTIANS…")]
