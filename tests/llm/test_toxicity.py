@@ -150,3 +150,18 @@ def test_held_out_labels_are_predicted(spark, data_root):
     held_out = [(row.toxic, result[row.doc_id]) for row in labels if result[row.doc_id].held_out]
     assert mean(row.predicted for toxic, row in held_out if toxic) > 0.8
     assert mean(row.predicted for toxic, row in held_out if not toxic) < 0.01
+
+
+def test_a_rare_insult_counts_beside_very_many_terms_with_more_evidence(spark):
+    draw = random.Random(6)
+    # A made-up tirade that shares no term with the other texts.
+    tirade = " ".join(words(draw, 25_000, "абвгдежзиклмнопрстуф"))
+    assert len(hashed_terms(pa.array([tirade]))[0]) > 1 << 16
+
+    def text(label):
+        return " ".join(draw.choices(FILLER, k=30) + INSULTS[:label])
+
+    rows = [(tirade, 1)] * 8 + [(text(label), label) for label in [1] * 6 + [0] * 200]
+    model = train_on(spark, rows, steps=20)
+    unseen = [0, 1] * 20
+    assert (model.score(pa.array(map(text, unseen))).to_numpy() >= 0.5).tolist() == unseen
