@@ -1,11 +1,12 @@
-"""Approximate nearest neighbors under dynamic time warping, with a fixed effort per item.
+"""Approximate nearest neighbors under dynamic time warping.
 
 1. Each series gets a short signature of traits that warping barely changes.
 2. The items are sorted along several random space-filling curves through the signatures, and each
    order is cut into equal blocks. Cutting by position keeps a block small even where most of the
    market has one shape. An item's closest signatures in its blocks are its candidates.
-3. Candidates are measured exactly, on the whole series. Then the neighbors' neighbors are, which
-   recovers most of what the signatures missed (Dong, Charikar and Li, 2011).
+3. Candidates are measured exactly, on the whole series. Then the neighbors' neighbors are, again
+   and again until no list changes, which recovers most of what the signatures missed (Dong,
+   Charikar and Li, 2011).
 """
 
 import math
@@ -37,7 +38,6 @@ class Search:
     orderings: int = 6
     block_size: int = 512
     candidates_per_neighbor: int = 3
-    refinements: int = 1
     seed: int = SEED
 
 
@@ -151,8 +151,11 @@ def similar_items(series: DataFrame, count: int = 5, search: Search = Search())
         raise ValueError(f"Blocks of {search.block_size} are too small for {count} neighbors")
     candidates = _candidates(series, count * search.candidates_per_neighbor, search)
     edges = _measure(_unordered(candidates), series)
-    for _ in range(search.refinements):
-        best = _closest(edges, count).select(_PAIR)
+    while True:
+        closest = materialize(_closest(edges, count))
+        best = closest.select(_PAIR)
         onward = best.toDF("item_id", "via").join(best.toDF("via", "neighbor_id"), "via")
-        edges = edges.union(_measure(_unordered(onward).join(edges, _PAIR, "left_anti"), series))
-    return _closest(edges, count).select("item_id", "neighbor_rank", "neighbor_id", "distance")
+        unmeasured = materialize(_unordered(onward).join(edges, _PAIR, "left_anti"))
+        if unmeasured.isEmpty():
+            return closest.select("item_id", "neighbor_rank", "neighbor_id", "distance")
+        edges = edges.union(_measure(unmeasured, series))

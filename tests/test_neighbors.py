@@ -26,6 +26,19 @@ def test_neighbors_are_nearly_the_closest_although_blocks_hold_a_fraction_of_the
     assert np.mean(distances.sum(axis=1) <= 1.1 * np.sort(exact)[:, :5].sum(axis=1)) >= 0.9
 
 
+def test_no_neighbor_of_a_neighbor_is_closer_than_those_returned(spark):
+    series = list(np.random.default_rng(6).normal(size=(150, 30)).cumsum(axis=1))
+    exact = warping.distance_table(series, series)
+    np.fill_diagonal(exact, np.inf)
+
+    search = Search(orderings=2, block_size=12)
+    found = similar_items(vectors(spark, dict(enumerate(series))), search=search)
+    others = np.array(rows_of(found))[:, 2].astype(int).reshape(150, 5)
+    for item, own in enumerate(others):
+        onward = np.setdiff1d(others[own], own)
+        assert np.all(exact[item, onward] >= exact[item, own].max())
+
+
 def test_with_few_items_everyone_is_a_neighbor_and_ties_go_to_the_lower_id(spark):
     found = similar_items(vectors(spark, {7: [0.0], 2**40: [3.0], 5: [-3.0]}))
     assert rows_of(found.where("item_id = 7")) == [(7, 1, 5, 3), (7, 2, 2**40, 3)]
