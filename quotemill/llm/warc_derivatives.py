@@ -37,6 +37,7 @@ def _envelope(conversion_id: Column) -> Column:
         "title": F.col("page.title"),
         "links": F.col("page.links"),
         "conversion_id": F.when(F.col("page.text").isNotNull(), conversion_id),
+        "conversion_skipped": F.col("page.skipped"),
     }
     return F.to_json(F.struct(*(part.alias(name) for name, part in parts.items())))
 
@@ -49,8 +50,12 @@ def derive_records(records: DataFrame, copied: Sequence[str] = COPIED_FIELDS) ->
     equal records; a response without an id is referred to by one made from its content.
 
     Other types of record and rows without a head give nothing, a null block is empty, an empty page
-    gives an empty conversion, and pages of any length are converted whole. Other columns are
-    ignored, and an empty table gives no rows. Nothing is shuffled.
+    gives an empty conversion. Other columns are ignored, and an empty table gives no rows. Nothing
+    is shuffled.
+
+    Pages are converted whole, packed or not, up to the 2 GiB that one Spark value holds; a task
+    needs several times a page's unpacked size in memory. If a body unpacks to more, or its content
+    encoding is damaged or neither gzip nor deflate, the metadata says so in ``conversion_skipped``.
     """
     read = batch_function(read_responses, from_arrow_type(PAGE).simpleString())
     responses = records.where(F.lower(warc.field("WARC-Type")) == "response").select(

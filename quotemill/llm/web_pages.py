@@ -4,6 +4,7 @@ import html
 import re
 import zlib
 from hashlib import sha1
+from itertools import accumulate
 
 import pyarrow as pa
 
@@ -13,6 +14,7 @@ PAGE = pa.struct(
         "block_sha1": pa.string(),
         "payload_sha1": pa.string(),
         "payload_length": pa.int32(),
+        "skipped": pa.string(),
         "text": pa.string(),
         "title": pa.string(),
         "links": pa.list_(pa.struct({"tag": pa.string(), "url": pa.string()})),
@@ -38,8 +40,16 @@ _HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
 _CHUNK = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,8})[^\n]*\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 
-# A body that unpacks to more than this is taken for a compression bomb.
-_MAX_BODY_BYTES = 1 << 28
+# The most that one value of a Spark column holds, and so the longest page, packed or not.
+_MAX_BODY_BYTES = (1 << 31) - 1
+
+# Deflate unpacks a byte to at most this many.
+_MAX_RATIO = 1032
+_PIECE_BYTES = 1 << 12
+
+
+class _Skipped(Exception):
+    """Why a body of text can't be converted."""
 
 
 def _one_line(markup: str) -> str:
@@ -74,24 +84,32 @@ def _join_chunks(body: bytes) -> bytes:
     return b"".join(chunks) if chunks or header else body
 
 
-def _inflate(body: bytes) -> bytes | None:
+def _fits_unpacked(body: bytes, window: int) -> bool:
+    """Measures piece by piece, so that a body that is too long never fills the memory."""
+    if len(body) * _MAX_RATIO <= _MAX_BODY_BYTES:
+        return True
+    unpack = zlib.decompressobj(window).decompress
+    sizes = (len(unpack(body[at : at + _PIECE_BYTES])) for at in range(0, len(body), _PIECE_BYTES))
+    return all(size <= _MAX_BODY_BYTES for size in accumulate(sizes))
+
+
+def _inflate(body: bytes) -> bytes:
     for window in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
         try:
-            plain = zlib.decompressobj(window).decompress(body, _MAX_BODY_BYTES)
-            return plain if len(plain) < _MAX_BODY_BYTES else None
+            if not _fits_unpacked(body, window):
+                raise _Skipped("unpacks to 2 GiB or more")
+            return zlib.decompressobj(window).decompress(body)
         except zlib.error:
             continue
-    return None
+    raise _Skipped("unsupported or damaged content encoding")
 
 
-def _decode(body: bytes, headers: dict[str, str]) -> str | None:
-    """The body as text, or None if its encoding can't be undone."""
+def _decode(body: bytes, headers: dict[str, str]) -> str:
+    """The body as text. Raises ``_Skipped`` if its encoding can't be undone."""
     if "chunked" in headers.get("transfer-encoding", ""):
         body = _join_chunks(body)
     if headers.get("content-encoding", "") not in ("", "identity"):
         body = _inflate(body)
-    if body is None:
-        return None
     named = _CHARSET.search(f"{headers.get('content-type')} {body[:1024].decode('latin-1')}")
     try:
         text = body.decode(named[1] if named else "utf-8", "replace")
@@ -108,9 +126,12 @@ def read_response(block: bytes) -> tuple:
     headers = {name: value.strip() for name, _, value in named}
     kind = headers.get("content-type") or "text/html"
     is_text = "html" in kind or kind.startswith("text/")
-    text = _decode(payload, headers) if is_text else None
+    try:
+        text, skipped = _decode(payload, headers) if is_text else None, None
+    except _Skipped as reason:
+        text, skipped = None, str(reason)
     content = read_html(text) if text and "html" in kind else (text, None, [])
-    return head, sha1(block).hexdigest(), sha1(payload).hexdigest(), len(payload), *content
+    return head, sha1(block).hexdigest(), sha1(payload).hexdigest(), len(payload), skipped, *content
 
 
 def read_responses(blocks: pa.Array) -> pa.Array:

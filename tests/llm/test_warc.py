@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import json
 import uuid
+import zlib
 
 import pyarrow as pa
 import pytest
@@ -69,6 +70,33 @@ def test_bodies_are_decoded(block, text):
     assert read_responses(pa.array([block]))[0]["text"].as_py() == text
 
 
+def deflated(start, mebibytes, end):
+    """A deflate stream with so much padding between ``start`` and ``end``."""
+    packer = zlib.compressobj(wbits=-zlib.MAX_WBITS)
+    first, padding = (
+        packer.compress(part) + packer.flush(zlib.Z_FULL_FLUSH) for part in (start, b"x" * 2**20)
+    )
+    return first + padding * mebibytes + packer.compress(end) + packer.flush()
+
+
+def test_a_packed_page_of_256_mebibytes_is_read_to_its_end():
+    body = deflated(b'<p class="', 256, b'">' + PAGE.encode())
+    page = read_responses(pa.array([response(body, "Content-Encoding: deflate")]))[0].as_py()
+    assert (page["text"], page["title"], len(page["links"])) == (TEXT, "Café", 1)
+
+
+def test_the_metadata_says_why_a_body_is_not_converted(spark):
+    blocks = [
+        response(deflated(b"", 2048, b""), "Content-Encoding: deflate"),
+        response(b"\xff\xff", "Content-Encoding: br"),
+    ]
+    derived = derive_records(frame(spark, map(record, blocks))).collect()
+    assert [json.loads(row.block).get("conversion_skipped") for row in derived] == [
+        "unpacks to 2 GiB or more",
+        "unsupported or damaged content encoding",
+    ]
+
+
 def test_derivatives_keep_links_headers_and_digests(spark):
     block = response(PAGE.encode(), "Set-Cookie: a", "Set-Cookie: b")
     source = [
