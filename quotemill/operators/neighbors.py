@@ -24,12 +24,18 @@ from quotemill.operators.explore import SEED
 from quotemill.session import materialize
 
 _PAIR = ["item_id", "neighbor_id"]
+_EDGES = "item_id long, neighbor_id long, distance double"
 
 # A curve runs through this many random axes, each cut into 2**bits cells of this width.
 _CURVE_AXES = 7
 _CURVE_BITS = 9
 _CELL_WIDTH = 1 / 64
 
+# A task measures at most this many pairs, and so holds at most twice as many series.
+_BATCH_PAIRS = 4096
+# Up to this many pairs are broadcast to the series, which then needn't be shuffled to find them.
+_BROADCAST_PAIRS = 100_000
+
 
 @dataclass(frozen=True)
 class Search:
@@ -116,7 +122,7 @@ def _candidates(series: DataFrame, count: int, search: Search) -> DataFrame:
         _blocks(series, search)
         .repartition(series.rdd.getNumPartitions(), "block")
         .groupBy("block")
-        .applyInArrow(closest_in_block, "item_id long, neighbor_id long, distance double")
+        .applyInArrow(closest_in_block, _EDGES)
     )
     return _closest(proposals.repartition("item_id").distinct(), count)
 
@@ -127,22 +133,41 @@ def _unordered(pairs: DataFrame) -> DataFrame:
     return apart.select(F.least(*_PAIR), F.greatest(*_PAIR)).toDF(*_PAIR).distinct()
 
 
-def _measure(pairs: DataFrame, series: DataFrame) -> DataFrame:
-    """The exact distance of each pair, as an edge in either direction."""
-
-    @F.arrow_udf("double")
-    def warp_distance(left: pa.Array, right: pa.Array) -> pa.Array:
-        vectors = zip(to_vectors(left), to_vectors(right), strict=True)
-        return pa.array(warping.distances(list(vectors)))
-
-    curves = series.select("item_id", "series")
-    measured = materialize(
-        pairs.join(curves, "item_id")
-        .join(curves.toDF("neighbor_id", "other"), "neighbor_id")
-        .repartition(series.rdd.getNumPartitions())
-        .select(*_PAIR, warp_distance("series", "other").alias("distance"))
+def _batches(pairs: DataFrame, series: DataFrame) -> DataFrame:
+    """The pairs in equal batches, as one row per ``batch`` and series that it needs.
+
+    A row lists the item's ``partners`` in the batch. An item's pairs lie side by side, so at worst
+    about one series is moved per pair. Cutting by position splits the pairs of a popular item.
+    """
+    pair_count = max(1, pairs.count())
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(pair_count / _BATCH_PAIRS / cores)
+    batch = F.floor(F.col("position") * tasks / pair_count).cast("int").alias("batch")
+    ends = with_position(pairs, _PAIR, "position").select(
+        batch, F.explode(F.array(*_PAIR)).alias("item_id"), "neighbor_id"
     )
-    return measured.union(measured.select("neighbor_id", "item_id", "distance"))
+    partners = F.collect_list(F.nullif("neighbor_id", "item_id")).alias("partners")
+    needed = ends.groupBy("batch", "item_id").agg(partners)
+    needed = needed.hint("broadcast" if pair_count <= _BROADCAST_PAIRS else "shuffle_hash")
+    loaded = series.select("item_id", "series").join(needed, "item_id")
+    return loaded.repartitionById(tasks, "batch")
+
+
+def _measure(pairs: DataFrame, series: DataFrame) -> DataFrame:
+    """The exact distance of each pair. The pairs are read more than once, so materialize them."""
+
+    def warp_batch(batch: pa.Table) -> pa.Table:
+        ids, partners = batch["item_id"].to_pylist(), batch["partners"].to_pylist()
+        curves = dict(zip(ids, to_vectors(batch["series"].combine_chunks()), strict=True))
+        ends = [(item, other) for item, own in zip(ids, partners, strict=True) for other in own]
+        distances = warping.distances([(curves[item], curves[other]) for item, other in ends])
+        return pa.table([*np.array(ends, dtype=np.int64).T, distances], [*_PAIR, "distance"])
+
+    return materialize(_batches(pairs, series).groupBy("batch").applyInArrow(warp_batch, _EDGES))
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.union(edges.select("neighbor_id", "item_id", "distance"))
 
 
 def similar_items(series: DataFrame, count: int = 5, search: Search = Search()) -> DataFrame:
@@ -150,12 +175,15 @@ def similar_items(series: DataFrame, count: int = 5, search: Search = Search())
     if search.block_size < 2 * (count + 1):
         raise ValueError(f"Blocks of {search.block_size} are too small for {count} neighbors")
     candidates = _candidates(series, count * search.candidates_per_neighbor, search)
-    edges = _measure(_unordered(candidates), series)
+    measured = materialize(_unordered(candidates))
+    edges = _both_ways(_measure(measured, series))
     while True:
         closest = materialize(_closest(edges, count))
         best = closest.select(_PAIR)
         onward = best.toDF("item_id", "via").join(best.toDF("via", "neighbor_id"), "via")
-        unmeasured = materialize(_unordered(onward).join(edges, _PAIR, "left_anti"))
+        unmeasured = materialize(_unordered(onward).join(measured, _PAIR, "left_anti"))
         if unmeasured.isEmpty():
             return closest.select("item_id", "neighbor_rank", "neighbor_id", "distance")
-        edges = edges.union(_measure(unmeasured, series))
+        measured = measured.union(unmeasured)
+        # An edge that has dropped out of a list can never return to it.
+        edges = closest.drop("neighbor_rank").union(_both_ways(_measure(unmeasured, series)))

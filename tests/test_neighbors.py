@@ -6,6 +6,7 @@ import pytest
 from quotemill.functions import warping
 from quotemill.operators.neighbors import Search, similar_items
 from tests.builders import rows_of, vectors
+from tests.shuffles import shuffled_bytes
 
 
 def test_neighbors_are_nearly_the_closest_although_blocks_hold_a_fraction_of_the_items(spark):
@@ -52,3 +53,13 @@ def test_a_crowd_of_identical_items_is_split_and_still_served(spark):
     assert found.where("distance = 0 AND item_id != neighbor_id").count() == 500
     with pytest.raises(ValueError, match="too small"):
         similar_items(crowd, search=Search(block_size=8))
+
+
+def test_the_pairs_of_a_batch_share_their_series_in_the_shuffle(spark):
+    points = np.random.default_rng(7).normal(size=(40, 300))
+    series, found = vectors(spark, dict(enumerate(points))), []
+    shuffled = shuffled_bytes(spark, lambda: found.extend(rows_of(similar_items(series, 39))))
+    exact = warping.distance_table(points, points)
+    assert len(found) == 40 * 39
+    assert all(distance == exact[item, other] for item, _, other, distance in found)
+    assert shuffled < 1.3 * (len(found) / 2) * points[0].nbytes
