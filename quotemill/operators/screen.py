@@ -1,6 +1,8 @@
 """From stored quotes to the hourly panel of the items that trade enough to be studied."""
 
+import math
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +21,42 @@ COVERAGE = 0.95
 _PROBE_FRACTION = 0.01
 _HEAVY_ROWS = 10_000
 _MAX_HEAVY_ITEMS = 1_000
+# A task sorts at most about this many quotes.
+TASK_QUOTES = 1_000_000
 
 
-def _heavy_items(prices: DataFrame, limit: int) -> list[int]:
-    """Up to ``limit`` items that seem to have far more rows than their history has hours."""
+class QuoteLoad(NamedTuple):
+    """About how many rows a table has, and a condition for those of heavy items, if it has any."""
+
+    row_count: int
+    heavy: Column | None
+
+
+def probe_load(prices: DataFrame) -> QuoteLoad:
+    """Estimate the load from a sample. A heavy item has far more rows than its history hours."""
+    item, rows = F.col("item_id"), F.count("*") / _PROBE_FRACTION
     span = bucket_number(F.max("datetime")) - bucket_number(F.min("datetime"))
-    is_heavy = F.count("*") / _PROBE_FRACTION > F.greatest(2 * span, F.lit(_HEAVY_ROWS))
-    probe = prices.sample(fraction=_PROBE_FRACTION, seed=0)
-    heavy = probe.groupBy("item_id").agg(is_heavy.alias("is_heavy")).where("is_heavy")
-    return [row.item_id for row in heavy.take(limit)]
+    is_heavy = rows > F.greatest(2 * span, F.lit(_HEAVY_ROWS))
+    probe = prices.where(item.isNotNull()).sample(fraction=_PROBE_FRACTION, seed=0)
+    counts = probe.rollup("item_id").agg(rows.alias("rows"), is_heavy.alias("is_heavy"))
+    # The total over all items has no id, and so comes first.
+    listed = counts.where(item.isNull() | F.col("is_heavy")).orderBy("item_id")
+    total, *found = listed.take(_MAX_HEAVY_ITEMS + 2) or [None]
+    row_count = round(total.rows) if total else 0
+    if len(found) > _MAX_HEAVY_ITEMS:
+        return QuoteLoad(row_count, F.lit(True))
+    return QuoteLoad(row_count, item.isin([row.item_id for row in found]) if found else None)
+
+
+def _by_item(prices: DataFrame, row_count: int) -> DataFrame:
+    """Partition by item, into more tasks the more rows there are.
+
+    Spark would go by compressed bytes, and a quote takes some tens of times as much to sort.
+    """
+    if row_count <= TASK_QUOTES:
+        return prices.repartition("item_id")
+    cores = prices.sparkSession.sparkContext.defaultParallelism
+    return prices.repartition(cores * math.ceil(row_count / TASK_QUOTES / cores), "item_id")
 
 
 def distinct_quotes(prices: DataFrame) -> DataFrame:
@@ -35,22 +64,19 @@ def distinct_quotes(prices: DataFrame) -> DataFrame:
 
     This is the only shuffle that the hourly rows need: later aggregates, windows and joins by item
     reuse it. Replayed writes can give one item a large share of the table, so heavy items lose
-    their copies first, spread over all tasks. The probe only picks an item's route; both routes
-    are exact.
+    their copies first, spread over all tasks. The probe only picks an item's route and the number
+    of tasks; both routes are exact.
 
     Every column given is read and compared, so that all readers share the one shuffle. Select the
     columns that are needed first.
     """
     # Joins would add this filter to some readers of the shuffle only, which then couldn't share it.
     prices = prices.where(F.isnotnull("item_id"))
-    found = _heavy_items(prices, _MAX_HEAVY_ITEMS + 1)
-    if len(found) > _MAX_HEAVY_ITEMS:
-        prices = prices.distinct()
-    elif found:
-        heavy = F.col("item_id").isin(sorted(found))
+    row_count, heavy = probe_load(prices)
+    if heavy is not None:
         prices = prices.where(~heavy).union(prices.where(heavy).distinct())
     # A sort on one integer is a radix sort, and leaves little to do for the one on item and time.
-    by_item = prices.repartition("item_id").sortWithinPartitions("item_id")
+    by_item = _by_item(prices, row_count).sortWithinPartitions("item_id")
     # In time order copies are neighbors, so finding them needs no hash table.
     row = F.struct(*prices.columns)
     is_copy = F.lag(row).over(measures.in_time_order()).eqNullSafe(row)

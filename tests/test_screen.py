@@ -56,3 +56,13 @@ def test_copies_of_a_heavy_item_are_dropped_on_either_route(spark, monkeypatch,
     copies = F.explode(F.sequence(F.lit(1), F.when(F.col("item_id") == 0, 20_000).otherwise(2)))
     stored = once.withColumn("copy", copies).drop("copy")
     assert rows_of(screen.distinct_quotes(stored)) == rows_of(once)
+
+
+@pytest.mark.parametrize("row_count", [50_000, 200_000])
+def test_a_task_sorts_no_more_quotes_as_the_market_grows(spark, monkeypatch, row_count):
+    monkeypatch.setattr(screen, "TASK_QUOTES", 5_000, raising=False)
+    item, hour = F.floor(F.col("id") / 10), F.timestamp_seconds(F.col("id") % 10 * 3600)
+    stored = spark.range(row_count).select(item.alias("item_id"), hour.alias("datetime"))
+    tasks = screen.distinct_quotes(stored).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == row_count and max(sizes) < 7_500
