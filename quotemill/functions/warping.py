@@ -3,6 +3,9 @@
 A warping path runs from the two first points to the two last, and each move advances in one
 series or in both. Its cost is the sum of squared differences of its pairs of points. No band
 limits the path (Sakoe and Chiba, 1978, without the adjustment window).
+
+Costs only grow along a path. Where a limit on the whole cost is known, the cells above it are
+therefore skipped, which changes no distance and no path (Silva and Batista, 2016).
 """
 
 from collections import defaultdict
@@ -14,6 +17,14 @@ Pair = tuple[np.ndarray, np.ndarray]
 
 # Pairs are stacked until a diagonal has this many cells, which keeps the work in the CPU's cache.
 _DIAGONAL_CELLS = 24_000
+# The cells within a limit are looked for once in this many diagonals.
+_NARROWING_INTERVAL = 16
+# A limit is raised by this factor, so that rounding never excludes a cost that equals it.
+_ROUNDING_MARGIN = 1.0001
+# An alignment is first sought within this multiple of the distance that is expected of it.
+_EXPECTED_MARGIN = 1.15
+# Lower bounds compare the value ranges of segments of this many points.
+_SEGMENT_POINTS = 8
 
 
 def _stacks(pairs: Sequence[Pair]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
@@ -30,40 +41,63 @@ def _stacks(pairs: Sequence[Pair]) -> Iterator[tuple[list[int], np.ndarray, np.n
 
 
 def _least_costs(
-    left: np.ndarray, right: np.ndarray, moves: np.ndarray | None = None
+    left: np.ndarray,
+    right: np.ndarray,
+    moves: np.ndarray | None = None,
+    limits: np.ndarray | None = None,
+    tops: Pair | None = None,
 ) -> np.ndarray:
     """The cheapest path's cost for each column pair.
 
     A cell depends only on the two anti-diagonals before its own, so a whole diagonal is one array
     operation and only three are kept. ``moves``, if given, records per cell whether the best way
     in advances in both series, and otherwise whether it advances in ``right``.
+
+    A column whose distance exceeds its entry in ``limits`` costs infinity. With ``tops``, each
+    point stands for the range from it up to its top, and a cell costs the gap between two ranges.
     """
     n, m = len(left), len(right)
+    ceilings = np.inf if limits is None else limits**2 * _ROUNDING_MARGIN
     flipped = np.ascontiguousarray(right[::-1])
     # Slot i + 1 of a diagonal belongs to point i of the left series; slot 0 is a border.
-    older, last, current, scratch = np.full((4, n + 1, left.shape[1]), np.inf)
-    last[1] = (left[0] - right[0]) ** 2
-    for diagonal in range(1, n + m - 1):
-        low, high = max(0, diagonal - m + 1), min(diagonal + 1, n)
+    diagonals = np.full((4, n + 1, left.shape[1]), np.inf)
+    older, last, current, scratch = diagonals
+    older[0] = 0
+    first_left = first_right = 0
+    for diagonal in range(n + m - 1):
+        low, high = max(first_left, diagonal - m + 1), min(diagonal - first_right + 1, n)
         in_both, in_left, in_right = older[low:high], last[low:high], last[low + 1 : high + 1]
         best = np.minimum(in_right, in_left, out=current[low + 1 : high + 1])
         if moves is not None:
             np.less_equal(in_both, best, out=moves[0, diagonal, low:high])
             np.less_equal(in_right, in_left, out=moves[1, diagonal, low:high])
         np.minimum(best, in_both, out=best)
-        shift = m - 1 - diagonal
-        facing = flipped[low + shift : high + shift]
-        gap = np.subtract(left[low:high], facing, out=scratch[low:high])
+        facing = slice(low + m - 1 - diagonal, high + m - 1 - diagonal)
+        if tops is None:
+            gap = np.subtract(left[low:high], flipped[facing], out=scratch[: high - low])
+        else:
+            above = left[low:high] - tops[1][::-1][facing]
+            gap = np.maximum(np.maximum(above, flipped[facing] - tops[0][low:high]), 0)
         best += np.square(gap, out=gap)
         older, last, current = last, current, older
-    return last[n]
-
-
-def distances(pairs: Sequence[Pair]) -> np.ndarray:
-    """For each pair, the square root of its cheapest path's cost."""
+        if diagonal == 0:
+            current[0] = np.inf
+        elif limits is not None and diagonal % _NARROWING_INTERVAL == 0:
+            # Every path has a cell on one of two successive diagonals.
+            (live,) = np.nonzero(~np.all(np.minimum(best, in_right) > ceilings, axis=1))
+            if not len(live):
+                return np.full(left.shape[1], np.inf)
+            first_left, last_left = low + int(live[0]), low + int(live[-1])
+            first_right = diagonal - last_left
+            diagonals[:, first_left] = diagonals[:, last_left + 2 : high + 1] = np.inf
+    return np.where(last[n] > ceilings, np.inf, last[n])
+
+
+def distances(pairs: Sequence[Pair], limits: np.ndarray | None = None) -> np.ndarray:
+    """For each pair, the square root of its cheapest path's cost; infinite if above its limit."""
     costs = np.empty(len(pairs))
     for stack, left, right in _stacks(pairs):
-        costs[stack] = _least_costs(left, right)
+        costs[stack] = _least_costs(left, right, limits=None if limits is None else limits[stack])
     return np.sqrt(costs)
 
 
@@ -72,32 +106,86 @@ def distance_table(series: Sequence[np.ndarray], curves: Sequence[np.ndarray]) -
     return distances([(s, c) for s in series for c in curves]).reshape(len(series), len(curves))
 
 
-def _trace_back(moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The left and right indexes along each pair's path, one row per pair, padded with zeros."""
+def _segment_ranges(series: np.ndarray) -> np.ndarray:
+    """The least value of every segment, then the greatest. The last one takes the odd points."""
+    starts = np.arange(max(1, len(series) // _SEGMENT_POINTS)) * _SEGMENT_POINTS
+    return np.concatenate([bound.reduceat(series, starts) for bound in (np.minimum, np.maximum)])
+
+
+def lower_bounds(series: Sequence[np.ndarray], curves: Sequence[np.ndarray]) -> np.ndarray:
+    """A cheap table that :func:`distance_table` is nowhere below (Sakurai and others, 2005).
+
+    A path spends at least a segment's length in every segment of both series, and each of its
+    cells costs at least the gap between the ranges of the two segments.
+    """
+    rows, columns = [[_segment_ranges(curve) for curve in side] for side in (series, curves)]
+    costs = np.empty(len(rows) * len(columns))
+    for stack, left, right in _stacks([(row, column) for row in rows for column in columns]):
+        bottoms, tops = zip(np.split(left, 2), np.split(right, 2), strict=True)
+        costs[stack] = _least_costs(*bottoms, tops=tops)
+    shorter = np.minimum.outer([len(s) for s in series], [len(c) for c in curves])
+    return np.sqrt(costs.reshape(shorter.shape) * np.minimum(shorter, _SEGMENT_POINTS))
+
+
+def nearest_table(series: Sequence[np.ndarray], curves: Sequence[np.ndarray]) -> np.ndarray:
+    """Like :func:`distance_table`, but a distance above the least of its row may be infinite.
+
+    The curve with the lowest bound is measured first. Another is measured only if its bound
+    doesn't rule it out, and only until it proves farther.
+    """
+    table = np.full((len(series), len(curves)), np.inf)
+    if not table.size:
+        return table
+    bounds = lower_bounds(series, curves)
+    guess = bounds.argmin(axis=1)
+    first = distances([(s, curves[c]) for s, c in zip(series, guess, strict=True)])
+    table[np.arange(len(series)), guess] = first
+    ruled_out = bounds > first[:, None] * _ROUNDING_MARGIN
+    columns, rows = np.nonzero((np.isinf(table) & ~ruled_out).T)
+    rivals = [(series[row], curves[column]) for row, column in zip(rows, columns, strict=True)]
+    table[rows, columns] = distances(rivals, first[rows])
+    return table
+
+
+def _trace_back(moves: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The left and right indexes along the paths of the columns ``starts``, padded with zeros."""
     _, diagonals, n, width = moves.shape
     in_both, in_right = moves.reshape(2, -1).view(np.uint8)
     # How far back in the flattened table a move in the left, the right or both series leads.
     strides = np.array([n + 1, n, 2 * n + 1, 2 * n + 1]) * width
-    starts = np.arange(width)
     trail = [starts + (diagonals * n - 1) * width]
-    while (cells := trail[-1]).max() >= width:
+    while (cells := trail[-1]).max(initial=0) >= width:
         move = 2 * in_both.take(cells) + in_right.take(cells)
         trail.append(np.maximum(cells - strides.take(move), starts))
     diagonal, left = np.divmod(np.array(trail).T // width, n, order="C")
     return left, diagonal - left
 
 
-def alignments(pairs: Sequence[Pair]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def alignments(
+    pairs: Sequence[Pair], expected: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each pair, its index and the left and right point indexes along its cheapest path.
 
     Going back from the end, ties prefer a move in both, then in the right series, then the left.
+    The ``expected`` distances only save time: a pair that proves farther is aligned again in full.
     """
+    memory, farther = np.zeros(0, dtype=bool), []
     for stack, left, right in _stacks(pairs):
-        moves = np.zeros((2, len(left) + len(right) - 1, *left.shape), dtype=bool)
-        _least_costs(left, right, moves)
-        for index, i, j in zip(stack, *_trace_back(moves), strict=True):
+        # The stacks share one table of moves, since fresh memory is slow to get.
+        shape = 2, len(left) + len(right) - 1, *left.shape
+        if len(memory) < (size := np.prod(shape)):
+            memory = np.zeros(size, dtype=bool)
+        moves = memory[:size].reshape(shape)
+        limits = None if expected is None else expected[stack] * _EXPECTED_MARGIN
+        missed = np.isinf(_least_costs(left, right, moves, limits)) & (limits is not None)
+        farther += [stack[column] for column in np.flatnonzero(missed)]
+        found = np.flatnonzero(~missed)
+        for column, i, j in zip(found, *_trace_back(moves, found), strict=True):
             length = np.count_nonzero(i + j) + 1
-            yield index, i[:length], j[:length]
+            yield stack[column], i[:length], j[:length]
+    if farther:
+        for index, i, j in alignments([pairs[index] for index in farther]):
+            yield farther[index], i, j
 
 
 def stretch(series: np.ndarray, length: int) -> np.ndarray:

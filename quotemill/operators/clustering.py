@@ -9,7 +9,7 @@ costs far more per byte than Spark's partition sizes assume.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -68,13 +68,15 @@ def centroid_table(spark: SparkSession, centroids: Centroids) -> DataFrame:
     return small_frame(spark, CENTROIDS, list(centroids.items()))
 
 
-def _to_centroids(series: DataFrame, centroids: Centroids) -> Column:
+def _to_centroids(
+    series: DataFrame, centroids: Centroids, measure: Callable = warping.distance_table
+) -> Column:
     """A row's ``distance`` and ``cluster`` for every centroid, as an array of structs."""
     curves = series.sparkSession.sparkContext.broadcast(list(centroids.values()))
 
     @F.arrow_udf("array<double>")
     def warp_distances(batch: pa.Array) -> pa.Array:
-        return to_lists(warping.distance_table(to_vectors(batch), curves.value))
+        return to_lists(measure(to_vectors(batch), curves.value))
 
     clusters = F.lit(list(centroids)).cast("array<bigint>")
     return F.arrays_zip(warp_distances("series").alias("distance"), clusters.alias("cluster"))
@@ -88,7 +90,8 @@ def dtw_distances(series: DataFrame, centroids: Centroids) -> DataFrame:
 
 def dtw_assign(series: DataFrame, centroids: Centroids) -> DataFrame:
     """Add the ``cluster`` and ``distance`` of the nearest centroid; ties go to the lowest."""
-    nearest = series.withColumn("nearest", F.array_min(_to_centroids(series, centroids)))
+    contenders = _to_centroids(series, centroids, warping.nearest_table)
+    nearest = series.withColumn("nearest", F.array_min(contenders))
     labeled = nearest.select(*series.columns, "nearest.cluster", "nearest.distance")
     return labeled if centroids else labeled.limit(0)
 
@@ -105,10 +108,14 @@ def _aligned_sums(batch: pa.RecordBatch, centroids: Centroids) -> Iterator[pa.Re
     Each value is split into a coarse and a fine part on fixed binary grids. Such parts add up
     without rounding, so the totals are the same however the series are ordered or partitioned.
     """
+    expected = None
+    if "distance" in batch.column_names:
+        batch = batch.sort_by([("cluster", "ascending"), ("distance", "ascending")])
+        expected = batch["distance"].to_numpy(zero_copy_only=False)
     series, labels = to_vectors(batch["series"]), batch["cluster"].to_pylist()
     pairs = [(member, centroids[cluster]) for member, cluster in zip(series, labels, strict=True)]
     sums = {cluster: np.zeros((3, len(centroids[cluster]))) for cluster in set(labels)}
-    for index, own, paired in warping.alignments(pairs):
+    for index, own, paired in warping.alignments(pairs, expected):
         values = series[index][own]
         coarse = np.rint(values * 2.0**20) / 2.0**20
         fine = np.rint((values - coarse) * 2.0**46) / 2.0**46
@@ -126,8 +133,9 @@ def _averaging_step(labeled: DataFrame, centroids: Centroids, reducers: int) ->
             yield from _aligned_sums(batch, shared.value)
 
     mean = F.round((F.sum("coarse") + F.sum("fine")) / F.sum("pairs"), CENTROID_DECIMALS)
+    hints = [column for column in labeled.columns if column == "distance"]
     points = (
-        labeled.select("cluster", "series")
+        labeled.select("cluster", "series", *hints)
         .mapInArrow(sum_batches, _SUMS)
         .repartition(reducers, "cluster", "point")
         .groupBy("cluster", "point")
@@ -147,7 +155,8 @@ def _same(first: Centroids, second: Centroids) -> bool:
 def dtw_barycenters(labeled: DataFrame, centroids: Centroids, steps: int = 5) -> Centroids:
     """Move each centroid point to the mean of the member points that warp to it, ``steps`` times.
 
-    Labels are held fixed, so persist ``labeled`` first. A centroid without members stays.
+    Labels are held fixed, so persist ``labeled`` first. A centroid without members stays. If the
+    labels come with a ``distance``, it speeds up the search for the paths without changing them.
     """
     reducers = 1 + labeled.rdd.getNumPartitions() // _REDUCE_FAN_IN
     for _ in range(steps):

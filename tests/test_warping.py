@@ -37,3 +37,44 @@ def test_resizing_covers_the_whole_series():
     assert warping.outline(np.array([1.0, 3, 5, 7, 9, 11]), 2).tolist() == [3, 9]
     assert warping.outline(np.array([4.0]), 2).tolist() == [4, 4]
     assert warping.stretch(np.array([0.0, 4]), 5).tolist() == [0, 1, 2, 3, 4]
+
+
+walks = st.lists(st.sampled_from([-0.1, 0.0, 0.1, 1.0]), min_size=1, max_size=30).map(np.cumsum)
+
+
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
+@given(walks, walks, st.sampled_from([1, 3, 16]), st.sampled_from([0.0, 0.5, 1.0, 1.5]))
+def test_limits_change_no_distance_and_no_path(left, right, interval, factor):
+    pairs = [(left, right), (left + 0.1, right), (left, right[::-1])]
+    exact, paths = zip(*[naive.cheapest_path(*pair) for pair in pairs], strict=True)
+    limits = np.array(exact) * [factor, 1, factor]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(warping, "_NARROWING_INTERVAL", interval)
+        limited, aligned = warping.distances(pairs, limits), list(warping.alignments(pairs, limits))
+    assert np.array_equal(limited, np.where(exact <= limits, exact, np.inf))
+    found = sorted((index, list(zip(i, j, strict=True))) for index, i, j in aligned)
+    assert found == list(enumerate(paths))
+
+
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
+@given(st.lists(walks, min_size=1, max_size=3), st.lists(walks, min_size=1, max_size=3))
+def test_bounds_never_rule_out_a_nearest_curve(series, centroids):
+    centroids = [*centroids, centroids[0]]
+    exact = warping.distance_table(series, centroids)
+    assert np.all(warping.lower_bounds(series, centroids) <= exact * (1 + 1e-12))
+    table, is_farther = warping.nearest_table(series, centroids), exact > exact.min(1)[:, None]
+    assert np.all((table == exact) | (np.isinf(table) & is_farther))
+
+
+def test_far_curves_and_far_cells_are_not_computed(monkeypatch):
+    centroids = [np.sin(np.linspace(0, 5, 200) + phase) for phase in range(6)]
+    series = list(centroids[2] + np.random.default_rng(1).normal(0, 0.05, (10, 200)))
+    sizes, square = [], np.square
+    monkeypatch.setattr(np, "square", lambda gap, out: sizes.append(gap.size) or square(gap, out))
+    cells_per_curve = 10 * 200 * 200
+
+    table = warping.nearest_table(series, centroids)
+    assert table.argmin(axis=1).tolist() == [2] * 10 and sum(sizes) < 1.2 * cells_per_curve
+    sizes.clear()
+    aligned = warping.alignments([(points, centroids[2]) for points in series], table[:, 2])
+    assert len(list(aligned)) == 10 and sum(sizes) < 0.5 * cells_per_curve
