@@ -1,20 +1,54 @@
 """Keep a price store in shape: compact it, merge older history into it, refresh its catalog."""
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.schemas import QUOTE_KEY, QUOTE_MEASURES
+from quotemill.functions.arrays import small_frame
+from quotemill.functions.clock import DAY_HOURS, bucket_number
+from quotemill.operators import screen
+from quotemill.schemas import LONG, QUOTE_KEY, QUOTE_MEASURES
 from quotemill.session import materialize
 from quotemill.sources.payloads import drop_incomplete_quotes, is_complete
 from quotemill.sources.store import PriceStore
-from quotemill.sources.table import Table, days_of
+from quotemill.sources.table import Table, days_of, in_hours_of
+
+_DAY_LANES = schemas.record(day=LONG, start=LONG, lanes=LONG, lane_rows=LONG)
+
+
+def _by_day(rows: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Partition ``rows`` by a new ``task`` column, into about equal runs of the days of ``quotes``.
+
+    A small day stays whole, and so gets one file. A large one is split into lanes by item.
+    """
+    spark, day = rows.sparkSession, bucket_number("datetime", DAY_HOURS)
+    days, total = [], 0
+    for number, size in quotes.groupBy(day).count().collect():
+        lanes = math.ceil(size / screen.TASK_QUOTES)
+        days.append((number, total, lanes, size // lanes))
+        total += size
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / screen.TASK_QUOTES))
+    position = F.col("start") + F.pmod(F.xxhash64("item_id"), "lanes") * F.col("lane_rows")
+    task = F.floor(position * tasks / max(1, total)).cast("int").alias("task")
+    layout = F.broadcast(small_frame(spark, _DAY_LANES, days))
+    placed = rows.join(layout, day.eqNullSafe(F.col("day"))).select(*rows.columns, task)
+    return placed.repartitionById(tasks, "task")
 
 
 def _counted(quotes: DataFrame) -> DataFrame:
-    return quotes.groupBy(quotes.columns).agg(F.count("*").alias("copy_count"))
+    """Each quote once with its ``copy_count``, partitioned so that it can be written as it lies.
+
+    The copies of heavy items are first counted where they are read, so that no task gets them all.
+    """
+    counted = quotes.withColumn("count", F.lit(1))
+    if (heavy := screen.probe_load(quotes).heavy) is not None:
+        light = counted.where(~heavy.eqNullSafe(True))
+        counted = light.union(quotes.where(heavy).groupBy(quotes.columns).count())
+    copies = _by_day(counted, quotes).groupBy("task", *quotes.columns)
+    return copies.agg(F.sum("count").alias("copy_count")).drop("task")
 
 
 def compact_store(store: PriceStore) -> Table:
@@ -26,10 +60,11 @@ def compact_store(store: PriceStore) -> Table:
     """
     prices, version = store.prices, store.prices.version()
     compacted = replace(prices, schema=schemas.record(prices.schema, copy_count=schemas.LONG))
+    writer = replace(compacted, rebalance=False)
     if not version.progress:
-        compacted.overwrite(_counted(prices.read()), progress=version.number + 1)
+        writer.overwrite(_counted(prices.read()), progress=version.number + 1)
     elif days := days_of(prices.written_after(version.progress)):
-        compacted.replace_days(_counted(prices.read(days)), days, progress=version.number + 1)
+        writer.replace_days(_counted(prices.read(days)), days, progress=version.number + 1)
 
     listed = store.blacklist.version()
     if listed.progress < listed.number:
@@ -50,6 +85,7 @@ def merge_legacy_prices(prices: Table, legacy: DataFrame) -> DataFrame:
     )
     stored = (
         prices.read(days_of(offered))
+        .where(in_hours_of(offered))
         .join(offered, QUOTE_KEY, "left_semi")
         .groupBy(QUOTE_KEY)
         .agg(F.bool_and(is_complete()).alias("complete"))
@@ -64,6 +100,14 @@ def merge_legacy_prices(prices: Table, legacy: DataFrame) -> DataFrame:
     return changes.select(*QUOTE_KEY, "outcome")
 
 
+def with_outcome(quotes: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add the ``outcome`` that a merge reported for each quote, or else 'kept'."""
+    touched = in_hours_of(changes)
+    joined = quotes.where(touched).join(changes, QUOTE_KEY, "left")
+    marked = joined.unionByName(quotes.where(~touched), allowMissingColumns=True)
+    return marked.fillna({"outcome": "kept"})
+
+
 def upsert_catalog(catalog: Table, items: DataFrame) -> DataFrame:
     """Store ``items`` in place of the rows with their ids, and keep the catalog's other rows.
 

@@ -194,7 +194,7 @@ def merge_legacy_prices(
     maintenance.compact_store(store)
     legacy = normalize_types(inputs.legacy_prices()).accepted
     changes = maintenance.merge_legacy_prices(store.prices, legacy)
-    return store.prices.read().join(changes, QUOTE_KEY, "left").fillna({"outcome": "kept"})
+    return maintenance.with_outcome(store.prices.read(), changes)
 
 
 def upsert_item_catalog(

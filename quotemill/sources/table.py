@@ -16,13 +16,13 @@ from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from quotemill import schemas
 from quotemill.functions.arrays import small_frame
-from quotemill.functions.clock import instant, utc_day
+from quotemill.functions.clock import bucket_number, instant, utc_day
 from quotemill.session import materialize
 from quotemill.sources.files import Folder
 
@@ -48,18 +48,32 @@ def days_of(rows: DataFrame) -> set[date]:
     return {day for (day,) in rows.select(utc_day("datetime")).distinct().collect()}
 
 
+def in_hours_of(rows: DataFrame) -> Column:
+    """Whether ``datetime`` is in an hour of ``rows``; never null. The calendar bounds the hours.
+
+    Only such rows can match one of ``rows``, so the others needn't be shuffled for a join.
+    """
+    hour = bucket_number("datetime")
+    found = rows.select(hour.alias("hour")).dropna().distinct().collect()
+    return hour.isNotNull() & hour.isin(sorted(row.hour for row in found))
+
+
 def _day_of_folder(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``. With ``by_day`` it has one folder per UTC day of its ``datetime``."""
+    """A table at ``path``. With ``by_day`` it has one folder per UTC day of its ``datetime``.
+
+    Its writes shuffle the rows by day. A writer that has done so itself turns ``rebalance`` off.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     by_day: bool = False
+    rebalance: bool = True
 
     def version(self) -> Version:
         """The version in force. Number 0 stands for a table that was never written."""
@@ -141,12 +155,17 @@ class Table:
         rows = materialize(rows.select(self.schema.names))
         if rows.isEmpty():
             return
-        days = days_of(rows) if self.by_day else None
-        merged = self.read(days).join(rows, list(key), "left_anti").unionByName(rows)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return stored.join(rows, list(key), "left_anti").unionByName(rows)
+
         if self.by_day:
-            self.replace_days(merged, days, progress)
+            days, touched = days_of(rows), in_hours_of(rows)
+            stored = self.read(days)
+            whole_days = merged(stored.where(touched)).unionByName(stored.where(~touched))
+            self.replace_days(whole_days, days, progress)
         else:
-            self.overwrite(merged.hint("rebalance"), progress)
+            self.overwrite(merged(self.read()).hint("rebalance"), progress)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add those of ``rows`` whose ``key`` isn't stored yet, so that a retry adds nothing."""
@@ -186,8 +205,10 @@ class Table:
         if not self.by_day:
             rows.write.parquet(target)
             return [folder]
-        # Rebalancing gives a small day one file and splits a large day over many tasks.
-        daily = rows.withColumn(DAY, utc_day("datetime")).hint("rebalance", DAY)
+        daily = rows.withColumn(DAY, utc_day("datetime"))
+        if self.rebalance:
+            # Rebalancing gives a small day one file and splits a large day over many tasks.
+            daily = daily.hint("rebalance", DAY)
         daily.sortWithinPartitions(DAY, *schemas.QUOTE_KEY).write.partitionBy(DAY).parquet(target)
         names = Folder(self.spark, target).names()
         return [f"{folder}/{name}" for name in names if name.startswith(f"{DAY}=")]

@@ -4,11 +4,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.operators import maintenance
+from quotemill.operators import maintenance, screen
 from quotemill.operators.rollup import PriceRollup
+from quotemill.plans import ingestion
 from quotemill.sources.store import PriceStore
-from tests.builders import catalog, files_in, prices, quote, rows_of
+from tests.builders import catalog, epoch, files_in, prices, quote, rows_of
 from tests.failures import dying_before_publishing
+from tests.shuffles import shuffled_bytes
 
 
 @pytest.fixture
@@ -46,6 +48,48 @@ def test_a_later_compaction_rewrites_only_the_days_written_to_since(spark, store
     assert files_in(tmp_path) == written
 
 
+def test_compaction_splits_a_large_day_and_counts_a_heavy_item(spark, store, monkeypatch):
+    monkeypatch.setattr(screen, "TASK_QUOTES", 10_000, raising=False)
+    keys = [(item, hour) for item in [None, *range(20)] for hour in (0, 1, 24)]
+    is_heavy = (F.col("item_id") == 0) & (F.unix_seconds("datetime") == epoch(0))
+    copies = F.explode(F.sequence(F.lit(1), F.when(is_heavy, 30_000).otherwise(2)))
+    store.prices.append(prices(spark, [quote(*key) for key in keys]).withColumn("copy", copies))
+    compacted = maintenance.compact_store(store).read()
+    counts = rows_of(compacted, "item_id", "datetime", "copy_count")
+    assert counts == [(*key, 30_000 if key == (0, 0) else 2) for key in keys]
+    days = [file.split("utc_day=")[1][:10] for file in compacted.inputFiles()]
+    assert days.count("2022-01-01") > 1 and days.count("2022-01-02") == 1
+
+
+def test_a_merge_shuffles_the_whole_store_only_once(spark, tmp_path):
+    stored = spark.range(240 * 500, numPartitions=2).select(
+        F.floor(F.col("id") / 240).alias("item_id"),
+        F.timestamp_seconds(epoch(0) + F.col("id") % 240 * 3600).alias("datetime"),
+        F.rand(1).alias("avg_high_price"),
+        F.xxhash64("id").alias("high_price_volume"),
+        F.when(F.col("id") > 0, F.rand(100)).alias("avg_low_price"),
+        F.xxhash64(-F.col("id")).alias("low_price_volume"),
+    )
+    stored.write.parquet(f"{tmp_path}/hourly_prices.parquet")
+    legacy = prices(spark, [quote(0, 0), quote(1, 0), quote(900, 5)])
+    as_text = {name: F.col(name).cast("string") for name in ("item_id", "datetime")}
+    exported = legacy.withColumn("row_id", F.col("item_id")).withColumns(as_text)
+    exported.write.parquet(f"{tmp_path}/legacy_prices.parquet")
+
+    def merge():
+        ingestion.merge_legacy_prices(spark, str(tmp_path)).write.parquet(f"{tmp_path}/merged")
+
+    once = shuffled_bytes(spark, lambda: stored.repartition(2).write.parquet(f"{tmp_path}/once"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = shuffled_bytes(spark, merge)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    outcomes = spark.read.parquet(f"{tmp_path}/merged").groupBy("outcome").count()
+    assert rows_of(outcomes) == [("inserted", 1), ("kept", 240 * 500 - 1), ("repaired", 1)]
+    assert shuffled < 1.6 * once
+
+
 def test_legacy_quotes_fill_and_repair_but_never_overrule(spark, store):
     store.prices.append(prices(spark, [quote(1, 0), quote(2, 0, 7, None), quote(3, 0, None)]))
     complete = [quote(1, 0, 11), quote(2, 0, 13), quote(2, 0, 12), quote(4, 30, 14)]
